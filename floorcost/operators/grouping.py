@@ -1,10 +1,10 @@
-"""Reducing groups to one row. These are aggregates, so a hot group shrinks before the shuffle."""
+"""Reducing groups to their leading rows, in ways that shrink a hot group before it meets."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,3 +29,28 @@ def keep_greatest(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per group, holding the greatest non-null value of each other column."""
     greatest = [F.max(name).alias(name) for name in rows.columns if name not in by]
     return rows.groupBy(*by).agg(*greatest)
+
+
+def top(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, numbered by ``position``.
+
+    Spark applies such a limit in every task before the shuffle as well, so a hot group arrives
+    with at most ``count`` rows from each.
+    """
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def top_with_total(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int, value: str
+) -> DataFrame:
+    """``top``, with ``VALUE_overall`` summing ``value`` over the whole group, in one pass.
+
+    Each group is first taken in the parts that it already lies in. A part passes on its leading
+    rows, the first of which carries the part's sum.
+    """
+    parted = rows.withColumn("_part", F.spark_partition_id())
+    part, group = Window.partitionBy(*by, "_part"), Window.partitionBy(*by)
+    leaders = top(parted.withColumn("_sum", F.sum(value).over(part)), [*by, "_part"], order, count)
+    overall = F.sum(F.when(F.col("position") == 1, F.col("_sum"))).over(group)
+    return top(leaders.withColumn(f"{value}_overall", overall), by, order, count).drop("_part", "_sum")

@@ -15,6 +15,9 @@ from floorcost.sources import read_table
 UNMEASURED_USF = Decimal("0.00001")
 UNMEASURED_DESKS = Decimal("0.01")
 
+# Below this area a project consists of stand-ins, and its unit costs say nothing about prices.
+MIN_MEASURED_USF = 1
+
 SIZE = ("project_total_usf", "project_total_desks")
 
 

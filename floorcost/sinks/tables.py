@@ -103,13 +103,15 @@ class AppendTable:
         self.schema = schema
         self.partition_by = list(partition_by)
 
+    def exists(self) -> bool:
+        return bool(self.versions.committed())
+
     def append(self, rows: DataFrame) -> None:
+        # Rebalancing gives each folder few files, and still splits one that holds most rows.
+        balanced = rows.hint("rebalance", *self.partition_by)
         with self.versions.write() as folder:
-            rows.write.partitionBy(*self.partition_by).parquet(folder)
+            balanced.write.partitionBy(*self.partition_by).parquet(folder)
 
     def read(self) -> DataFrame:
-        folders = self.versions.committed()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.versions.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*self.versions.committed()).select(*self.schema.names)
