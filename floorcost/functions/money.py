@@ -32,6 +32,12 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return _column(part).cast("double") / F.when(whole > 0, whole.cast("double"))
 
 
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """``value`` kept between the limits; null stays null."""
+    value = _column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def per_usf(amount: Column | str, usf: Column | str = "project_total_usf") -> Column:
     """Cost per usable square foot."""
     return ratio(amount, usf)

@@ -13,6 +13,9 @@ NUMERIC_CATEGORY = r"\A[0-9.]+\z"
 # What a spreadsheet shows for a failed formula, such as #DIV/0!, #NAME? or #N/A.
 SPREADSHEET_ERROR = r"#(?:[A-Z0-9/]+[!?]|N/A)"
 
+# A whole run of letters, unless it starts a number such as PO-4711.
+WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]++(?![-#]?\d{4})"
+
 
 def _swap(text: Column | str, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
@@ -55,4 +58,9 @@ def clean_category(category: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The distinct runs of letters in a text, lower-cased. Order numbers fall away."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
+
+
+def wording(text: Column | str) -> Column:
+    """A text reduced to its ``words``: ``Task chair PO-4711`` becomes ``task chair``."""
+    return F.concat_ws(" ", words(text))

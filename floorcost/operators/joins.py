@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Marks the rows of an anchored join that hold a row of the anchor.
 ANCHORED = "_anchored"
 
+TILE = ("_left_part", "_right_part")
+
 
 def _names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -77,3 +79,39 @@ def anchored_full_join(anchor: DataFrame, other: DataFrame, on: Sequence[str]) -
         .withColumns({name: F.coalesce(name, renamed) for name, renamed in shared.items()})
         .drop(*shared.values())
     )
+
+
+def tiled(
+    left: DataFrame, right: DataFrame, on: str, rows_per_tile: int
+) -> tuple[DataFrame, DataFrame]:
+    """Prepare two sides that may both have many rows per key to meet on ``on`` and ``TILE``.
+
+    The rows of a large key are salted into parts on each side, and each part is repeated for the
+    other side's parts. Every pair still meets exactly once, in a tile of bounded size.
+    """
+    sides = dict(zip(TILE, (left, right)))
+    parts = {tile: F.greatest(F.ceil(F.count(tile) / rows_per_tile), F.lit(1)) for tile in TILE}
+    large_keys = (
+        pool(*(rows.select(on, F.lit(1).alias(tile)) for tile, rows in sides.items()))
+        .groupBy(on)
+        .agg(*(count.alias(tile) for tile, count in parts.items()))
+        .where(F.greatest(*TILE) > 1)
+    )
+
+    def split(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        return spread(
+            lookup(rows, large_keys, on, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1))))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.coalesce(other, F.lit(1)) - 1))),
+            on,
+            *TILE,
+        )
+
+    return split(*TILE), split(*reversed(TILE))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: str, rows_per_tile: int = 1_000) -> DataFrame:
+    """An inner many-to-many join whose large keys are shared among tasks; see ``tiled``."""
+    left, right = tiled(left, right, on, rows_per_tile)
+    return left.hint("merge").join(right, [on, *TILE]).drop(*TILE)

@@ -2,7 +2,8 @@
 
 Each package keeps them in ``sql/NAME.sql``. They are written to be read rather than to be fast,
 and the tests hold the Spark jobs to them. A first line such as ``-- uses: a_lines, w_lines``
-names other statements that this one reads like tables.
+names other statements that this one reads like tables. ``{NAME}`` stands for a whole statement,
+which then sees the tables as they are defined at that place.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import cache
 from pathlib import Path
 
 USES = re.compile(r"\A-- uses: (.+)\n")
+NESTED = re.compile(r"\{([a-z_]+)\}")
 
 
 @cache
@@ -29,7 +31,7 @@ def _collect(name: str, bodies: dict[str, str]) -> None:
     for used in uses[1].split(", ") if uses else ():
         if used not in bodies:
             _collect(used, bodies)
-    bodies[name] = USES.sub("", text).strip()
+    bodies[name] = NESTED.sub(lambda found: statement(found[1]), USES.sub("", text).strip())
 
 
 def statement(name: str) -> str:

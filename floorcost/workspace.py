@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 9
@@ -54,11 +54,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, plus aggregates of the rows that are gathered in the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    """``materialize``, plus the values of some aggregates over all the stored rows."""
+    stored = materialize(rows)
+    measured = stored.agg(*(metric.alias(name) for name, metric in metrics.items()))
+    return stored, measured.first().asDict()
 
 
 def run_together(
