@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcost.functions.money import money
@@ -17,27 +17,28 @@ from floorcost.sources import ReportSources
 
 EXACT_AMOUNTS = ("a_budget", "w_budget", "w_projected", "w_paid")
 AMOUNTS = ("a_budget", "s_budget", "w_budget", "w_projected", "w_paid")
-
-
-def _cleaned(category: str, item: str) -> list[Column]:
-    return [clean_category(category).alias("cpi"), clean_item(item).alias("line_item")]
+CLEANING = {"cpi": clean_category, "line_item": clean_item}
 
 
 def harmonize(sources: ReportSources, by: Sequence[str] = LINE) -> DataFrame:
     """The ``AMOUNTS`` per project and any of ``cpi`` and ``line_item``; null without values.
 
-    The systems are stacked and summed rather than joined. A coarser ``by`` is applied from the
-    first aggregate on, so texts that it doesn't need are never read.
+    The systems are stacked and summed rather than joined. Texts are cleaned only after a first
+    aggregate has removed their repeats, and those that ``by`` leaves out are never read.
     """
-    a_rows = system_a.current_rows(sources.a_budgets).select(
-        "project_code", *_cleaned("category", "description"), F.col("initial_cost").alias("a_budget")
+    a_rows = system_a.current_rows(sources.a_budgets).selectExpr(
+        "project_code",
+        "category AS cpi",
+        "lower(description) AS line_item",
+        "initial_cost AS a_budget",
     )
-    w_rows = sources.job_costs.select(
-        F.col("project_id").alias("project_code"),
-        *_cleaned("cpi", "purchase_item"),
-        F.col("current_budget").alias("w_budget"),
-        F.col("total_projected_spend").alias("w_projected"),
-        F.col("total_paid_amount").alias("w_paid"),
+    w_rows = sources.job_costs.selectExpr(
+        "project_id AS project_code",
+        "cpi",
+        "lower(purchase_item) AS line_item",
+        "current_budget AS w_budget",
+        "total_projected_spend AS w_projected",
+        "total_paid_amount AS w_paid",
     )
     exact_sums = [money(F.sum(amount)).alias(amount) for amount in EXACT_AMOUNTS]
     by_code = pool(a_rows, w_rows).groupBy("project_code", *by).agg(*exact_sums)
@@ -46,14 +47,10 @@ def harmonize(sources: ReportSources, by: Sequence[str] = LINE) -> DataFrame:
     quotes = system_s.best_quotes(sources.fx)
     s_rows = system_s.unit_cost_lines(
         sources.budgets, sources.revisions, sources.revision_details, quotes, sources.floors
-    ).select(
-        "project_uuid",
-        *_cleaned("cpi", "line_item"),
-        (F.col("sg_budget_per_usf") * F.col("project_total_usf")).alias("s_budget"),
-    )
+    ).withColumn("s_budget", F.col("sg_budget_per_usf") * F.col("project_total_usf"))
     return (
         pool(by_project, s_rows)
-        .groupBy("project_uuid", *by)
+        .groupBy("project_uuid", *(CLEANING[name](name).alias(name) for name in by))
         .agg(*exact_sums, F.sum("s_budget").alias("s_budget"))
         .select("project_uuid", *by, *AMOUNTS)
     )

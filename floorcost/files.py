@@ -7,7 +7,8 @@ import re
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -19,16 +20,16 @@ def escape_glob(path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match ``pattern``."""
-    file_system, location = _open(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isDirectory(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and its folders. Fails if the file exists."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location, False).close()

@@ -1,11 +1,11 @@
 """Linking job costs to the budget lines they were meant for, without hand-labeled examples.
 
-Cost lines whose text equals a budget line's teach both sides of the question. The equal line is a
-true link, and every other similar line of the same project is a false one. From these come, as in
-Fellegi and Sunter's record linkage, the odds that category and amount lend to a link.
+Cost lines that match a budget line exactly teach both sides of the question: the equal line is a
+true link, and every other similar line of the project is a false one. Together they give, as in
+Fellegi and Sunter's record linkage, the odds that a fitting amount lends to a link.
 
-Exact matches can't show how often each difference in wording marks a true link. They do show how
-often it occurs by chance, and whatever the unmatched lines have beyond that rate must be links.
+Exact matches can't show how often a difference in wording or category occurs in true links. They
+do show how often it occurs by chance, and what the unmatched lines have beyond that rate are links.
 """
 
 from __future__ import annotations
@@ -19,132 +19,150 @@ from floorcost.operators.edit_distance import close_pairs
 from floorcost.operators.grouping import top
 from floorcost.operators.joins import lookup, pool
 from floorcost.sources import ReportSources
-from floorcost.workspace import materialize
+from floorcost.workspace import materialize, materialize_and_measure
 
 COST_LINE = ["project_uuid", "cpi", "line_item"]
 MAX_EDITS = 2
 MIN_PROBABILITY = 0.5
-# A cost line is part of a budget line while its own budget is at most this multiple of it.
+# A cost line fits into a budget line while its own budget is at most this multiple of it.
 AMOUNT_LEEWAY = 1.25
 
+# Each difference in words, and whether the budget's and the cost's text must lose one to be equal.
+WORD_DIFFERENCES = {
+    "words: same": (False, False),
+    "words: one more": (False, True),
+    "words: one fewer": (True, False),
+}
 
-def similar_wordings(budget_lines: DataFrame, cost_lines: DataFrame) -> DataFrame:
-    """Per project, ``budget_wording`` and ``wording`` that are alike, and their ``difference``."""
-    budgeted, bought = (
-        lines.select("project_uuid", F.col("wording").alias("text")).distinct()
-        for lines in (budget_lines, cost_lines)
-    )
-    misspelled = close_pairs(budgeted, bought, ["project_uuid"], MAX_EDITS).selectExpr(
-        "project_uuid", "left", "right", "concat('edits: ', distance) AS difference"
+
+def _word_sets(texts: DataFrame, side: str, less_one: bool) -> DataFrame:
+    """A ``key`` for each text's set of words, or one for each way to leave a word out.
+
+    A leading word tends to name another room and a later one to be a remark, so ``place`` says
+    which was left out.
+    """
+    hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+    all_words = F.aggregate(hashes, F.lit(0).cast("long"), lambda key, word: key.bitwiseXOR(word))
+    keyed = texts.withColumns({side: F.col("text"), "key": all_words})
+    if not less_one:
+        return keyed.select("project_uuid", side, "key")
+    return keyed.select("*", F.posexplode(hashes).alias("at", "word")).selectExpr(
+        "project_uuid", side, "key ^ word AS key", "if(at = 0, 'leading', 'later') AS place"
     )
 
-    def keyed(texts: DataFrame, side: str, drop_word: bool) -> DataFrame:
-        hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
-        all_words = F.aggregate(hashes, F.lit(0).cast("long"), lambda key, word: key.bitwiseXOR(word))
-        rows = texts.select("project_uuid", "text", all_words.alias("key"))
-        if drop_word:
-            rows = rows.withColumn("word", F.explode(hashes)).withColumn("key", F.expr("key ^ word"))
-        return rows.select("project_uuid", F.col("text").alias(side), "key")
-
-    reworded = [
-        lookup(keyed(bought, "right", extra), keyed(budgeted, "left", lacking), ["project_uuid", "key"])
-        .drop("key")
-        .withColumn("difference", F.lit(difference))
-        for difference, extra, lacking in [
-            ("words: same", False, False),
-            ("words: one more", True, False),
-            ("words: one fewer", False, True),
-        ]
-    ]
-    pairs = pool(misspelled, *reworded).toDF("project_uuid", "budget_wording", "wording", "difference")
-    return pairs.groupBy(*pairs.columns[:3]).agg(F.min("difference").alias("difference"))
-
-
-def compare_candidates(budget_lines: DataFrame, cost_lines: DataFrame) -> DataFrame:
-    """Each cost line beside the similar budget lines, with the evidence for a link.
-
-    Budget lines with one wording and category offer the same evidence, so the largest stands for all.
+
+def similar_wordings(lines: DataFrame) -> DataFrame:
+    """Per project, a ``budget_wording`` and a cost's ``wording`` with their ``difference``."""
+    texts = materialize(
+        lines.where("wording != ''")
+        .groupBy("project_uuid", F.col("wording").alias("text"))
+        .agg(F.max("budgeted").alias("budgeted"), F.max("spent").alias("spent"))
+    )
+    budgeted, spent = texts.where("budgeted"), texts.where("spent")
+    misspelled = close_pairs(budgeted, spent, ["project_uuid"], MAX_EDITS)
+    found = [misspelled.withColumn("difference", F.concat(F.lit("edits: "), "distance"))]
+    for difference, (budget_loses, cost_loses) in WORD_DIFFERENCES.items():
+        offered = _word_sets(budgeted, "left", budget_loses)
+        alike = lookup(_word_sets(spent, "right", cost_loses), offered, ["project_uuid", "key"])
+        found.append(alike.withColumn("difference", F.lit(difference)))
+    slightest = F.min(F.concat_ws(", ", "difference", "place"))
+    pairs = pool(*found).groupBy("project_uuid", "left", "right").agg(slightest)
+    return pairs.toDF("project_uuid", "budget_wording", "wording", "difference")
+
+
+def compare_candidates(lines: DataFrame) -> DataFrame:
+    """Each cost line beside the similar budget lines, its ``target``s, with the evidence for each.
+
+    Of budget lines with one wording and category, the largest stands for all.
     """
-    largest = F.max(F.struct("budget", F.col("line_item").alias("budget_item"))).alias("largest")
-    offers = (
-        budget_lines.groupBy(
-            "project_uuid", F.col("wording").alias("budget_wording"), F.col("cpi").alias("budget_cpi")
-        )
-        .agg(largest)
-        .select("project_uuid", "budget_wording", "budget_cpi", "largest.*")
+    target = F.expr("max(struct(budget, cpi AS budget_cpi, line_item AS budget_item)) AS target")
+    targets = (
+        lines.where("budgeted")
+        .groupBy("project_uuid", F.col("wording").alias("budget_wording"), "cpi")
+        .agg(target)
+        .drop("cpi")
+    )
+    offered = similar_wordings(lines).join(targets, ["project_uuid", "budget_wording"])
+    own, other = F.col("cpi"), F.col("target.budget_cpi")
+    category = (
+        F.when(own == other, "same")
+        .when(F.lit(DEFAULT_CATEGORY.lower()).isin(own, other), "unfiled")
+        .otherwise("different")
     )
-    offered = similar_wordings(budget_lines, cost_lines).join(offers, ["project_uuid", "budget_wording"])
-    unfiled = F.lit(DEFAULT_CATEGORY.lower()).isin(F.col("cpi"), F.col("budget_cpi"))
-    category = F.when(F.col("cpi") == F.col("budget_cpi"), "same").when(unfiled, "unfiled")
     amount = (
         F.when(F.isnull("w_budget"), "unknown")
         .when(F.col("w_budget") <= 0, "unbudgeted")
-        .when(F.col("w_budget") <= AMOUNT_LEEWAY * F.col("budget"), "within")
+        .when(F.col("w_budget") <= AMOUNT_LEEWAY * F.col("target.budget"), "within")
+        .otherwise("beyond")
     )
-    evidence = {"category": category.otherwise("different"), "amount": amount.otherwise("beyond")}
-    return lookup(cost_lines, offered, ["project_uuid", "wording"]).withColumns(evidence)
+    truth = F.when(F.col("budgeted"), (F.col("wording") == F.col("budget_wording")) & (own == other))
+    return lookup(lines.where("spent"), offered, ["project_uuid", "wording"]).select(
+        *COST_LINE,
+        "target",
+        "difference",
+        category.alias("category"),
+        amount.alias("amount"),
+        truth.alias("truth"),
+    )
+
 
+def weigh_candidates(candidates: DataFrame, open_per_exact: float) -> DataFrame:
+    """Add ``probability`` to the candidates whose ``truth`` is unknown, learned from the others."""
+    true, false, unknown = F.col("truth"), ~F.col("truth"), F.isnull("truth")
+    candidates, known = materialize_and_measure(
+        candidates, true=F.count_if(true), false=F.count_if(false)
+    )
 
-def _learned_odds(pairs: DataFrame, cost_lines: DataFrame) -> list[DataFrame]:
-    """Three small tables that each give a factor of the odds for every value of one evidence."""
-    true, false = F.col("taught") & F.col("is_link"), F.col("taught") & ~F.col("is_link")
+    def frequency(kind: Column, count: int) -> Column:
+        return (F.count_if(kind) + 1) / (count + 2)
 
-    def frequency(condition: Column) -> Column:
-        return (F.count_if(condition) + 1) / pairs.agg(F.count_if(condition) + 2).scalar()
+    amount_odds = frequency(true, known["true"]) / frequency(false, known["false"])
+    by_chance = F.count_if(false) * open_per_exact + 0.5
+    text_odds = F.greatest(F.count_if(unknown) - by_chance, F.lit(0.5)) / by_chance
 
-    open_per_taught = cost_lines.agg(F.count_if(~F.col("taught")) / (F.count_if("taught") + 1))
-    by_chance = (F.count_if(false) + 0.5) * open_per_taught.scalar()
-    surplus = F.greatest(F.count_if(~F.col("taught")) - by_chance, F.lit(0.5))
-    factors = {
-        "difference": F.try_divide(surplus, by_chance),
-        "category": frequency(true) / frequency(false),
-        "amount": frequency(true) / frequency(false),
-    }
-    return [pairs.groupBy(name).agg(factor.alias(f"{name}_odds")) for name, factor in factors.items()]
+    weighed = candidates.where(unknown).withColumn("odds", F.lit(1.0))
+    for evidence, factor in ((["difference", "category"], text_odds), (["amount"], amount_odds)):
+        # The evidence has a fixed handful of values.
+        factors = F.broadcast(candidates.groupBy(*evidence).agg(factor.alias("factor")))
+        weighed = lookup(weighed, factors, evidence).withColumn("odds", F.expr("odds * factor"))
+        weighed = weighed.drop("factor")
+    return weighed.withColumn("probability", F.expr("odds / (1 + odds)"))
 
 
-def link_lines(lines: DataFrame) -> DataFrame:
-    """Give every cost line among harmonized ``lines`` at most one budget line.
+def link_lines(harmonized: DataFrame) -> DataFrame:
+    """Give every harmonized line with costs at most one budget line, which several may share.
 
-    Several cost lines may share a budget line. ``link`` is exact, refiled (same text, other
-    category), reworded or none, and ``probability`` is that of the best candidate, if any.
+    ``link`` is exact, refiled (same text, other category), reworded or none. ``probability`` is
+    that of the best candidate, also where it was too low for a link.
     """
-    lines = materialize(lines.withColumn("wording", wording("line_item")))
     budget = F.coalesce(F.col("a_budget").cast("double"), "s_budget")
-    worded, spent = F.col("wording") != "", F.coalesce("w_budget", "w_projected", "w_paid").isNotNull()
-    budget_lines = lines.where(worded & budget.isNotNull()).select(*COST_LINE, "wording", budget.alias("budget"))
-    cost_lines = lines.where(worded & spent).select(
-        *COST_LINE, "wording", "w_budget", budget.isNotNull().alias("taught")
-    )
-    is_link = F.expr("budget_wording = wording AND budget_cpi = cpi")
-    pairs = materialize(compare_candidates(budget_lines, cost_lines).withColumn("is_link", is_link))
-
-    scored = pairs.where("NOT taught")
-    for factor in _learned_odds(pairs, cost_lines):
-        scored = lookup(scored, factor, factor.columns[0], "left")
-    odds = F.col("difference_odds") * F.col("category_odds") * F.col("amount_odds")
-    order = [F.desc("probability"), F.desc("budget"), "budget_cpi", "budget_item"]
-    best = top(scored.withColumn("probability", odds / (1 + odds)), COST_LINE, order, 1)
-
-    target = F.struct("budget_cpi", "budget_item", "budget")
-    likely = F.when(F.col("probability") >= MIN_PROBABILITY, target).alias("target")
-    itself = F.struct(F.col("cpi").alias("budget_cpi"), F.col("line_item").alias("budget_item"), budget.alias("budget"))
-    link = (
-        F.when(budget.isNotNull(), "exact")
-        .when(F.isnull("target"), "none")
-        .when(F.col("target.budget_item") == F.col("line_item"), "refiled")
-        .otherwise("reworded")
+    described = {
+        "wording": wording("line_item"),
+        "budget": budget,
+        "budgeted": budget.isNotNull(),
+        "spent": F.coalesce("w_budget", "w_projected", "w_paid").isNotNull(),
+    }
+    lines, seen = materialize_and_measure(
+        harmonized.withColumns(described),
+        exact=F.count_if(F.expr("spent AND budgeted")),
+        open=F.count_if(F.expr("spent AND NOT budgeted")),
     )
+    weighed = weigh_candidates(compare_candidates(lines), seen["open"] / max(seen["exact"], 1))
+    best = top(weighed, COST_LINE, [F.desc("probability"), F.desc("target")], 1)
+
+    exact, likely = F.col("budgeted"), F.col("probability") >= MIN_PROBABILITY
+    itself = F.expr("struct(budget, cpi AS budget_cpi, line_item AS budget_item)")
+    same_text = F.col("target.budget_item") == F.col("line_item")
+    link = F.when(exact, "exact").when(likely & same_text, "refiled").when(likely, "reworded")
+    decided = {
+        "link": link.otherwise("none"),
+        "probability": F.when(exact, 1.0).otherwise(F.col("probability")),
+        "target": F.when(exact, itself).when(likely, F.col("target")),
+    }
     return (
-        lines.where(spent)
-        .join(best.select(*COST_LINE, likely, "probability"), COST_LINE, "left")
-        .withColumns(
-            {
-                "link": link,
-                "target": F.when(budget.isNotNull(), itself).otherwise(F.col("target")),
-                "probability": F.when(budget.isNotNull(), 1.0).otherwise(F.col("probability")),
-            }
-        )
+        lines.where("spent")
+        .join(best, COST_LINE, "left")
+        .withColumns(decided)
         .select(*COST_LINE, "w_projected", "w_paid", "link", "probability", "target.*")
     )
 

@@ -13,16 +13,21 @@ from floorcost.operators.ordered import in_order
 from floorcost.sources import read_table
 
 SERIES = ("project_id", "supplier_id", "line_item", "invoiced_amount")
+SPANS_PER_PERIOD = 3
 
 
 def entered_again(job_costs: DataFrame, within: timedelta = timedelta(days=14)) -> DataFrame:
     """Postings that repeat the project, supplier, item and amount of one shortly before.
 
-    Time is cut into periods of ``within``, and each posting is also shown to the period after
-    its own. A long series is thereby split among tasks, and each still sees all it needs.
+    Time is cut into periods, and the postings near the end of one are also shown to the next.
+    A long series is thereby split among tasks, and each still sees all it needs.
     """
     span = within // timedelta(microseconds=1)
-    own_period = F.expr(f"(time - pmod(time, {span})) DIV {span}")
+
+    def period_of(time: Column) -> Column:
+        return time - F.pmod(time, F.lit(SPANS_PER_PERIOD * span))
+
+    own_period, reached_period = period_of(F.col("time")), period_of(F.col("time") + span)
     postings = (
         job_costs.dropna(subset=["project_id", "supplier_id", "posted_at"])
         .where("invoiced_amount > 0")
@@ -30,7 +35,7 @@ def entered_again(job_costs: DataFrame, within: timedelta = timedelta(days=14))
         .select(*SERIES, "posted_at")
         .distinct()
         .withColumn("time", epoch_micros("posted_at"))
-        .withColumn("period", F.explode(F.array(own_period, own_period + 1)))
+        .withColumn("period", F.explode(F.array_distinct(F.array(own_period, reached_period))))
     )
     period = Window.partitionBy(*SERIES, "period").orderBy("time")
     # Two growing frames cost one step per row, whereas Spark recounts a sliding frame each time.

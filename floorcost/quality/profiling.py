@@ -15,32 +15,38 @@ from floorcost.sources import read_tables
 from floorcost.sources.schemas import STATE_TABLES
 
 
-def _as_text(field: T.StructField) -> Column:
-    value = F.col(field.name)
-    # Adding zero turns -0.0 into 0.0, which is the same value but prints differently.
-    return (value + 0.0 if field.dataType == T.DoubleType() else value).cast("string")
+def _cell(field: T.StructField) -> Column:
+    """A value as ``text`` or as a ``number``, both null for a null.
+
+    The sources' other types fit in 64 bits, on which this hash is one-to-one. So it loses
+    nothing, and costs far less than printing timestamps and decimals.
+    """
+    value, is_text = F.col(field.name), field.dataType == T.StringType()
+    text = value if is_text else F.lit(None)
+    number = F.lit(None) if is_text else F.when(value.isNotNull(), F.xxhash64(value))
+    return F.struct(text.cast("string").alias("text"), number.cast("long").alias("number"))
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact counts for every column of the tables, from one scan of each and one shuffle."""
+    """Exact counts for every column of the source tables, from a single scan of each."""
     columns, cells = [], []
     for source, rows in tables.items():
-        values = F.posexplode(F.array(*map(_as_text, rows.schema))).alias("column", "value")
-        cells.append(rows.select(values).withColumn("column", F.col("column") + len(columns)))
+        row = F.posexplode(F.array(*map(_cell, rows.schema))).alias("at", "cell")
+        cells.append(rows.select(row).select((F.col("at") + len(columns)).alias("column"), "cell.*"))
         columns += [(source, field.name, field.dataType == T.StringType()) for field in rows.schema]
 
-    filled = F.isnotnull("value")
+    filled = F.isnotnull("text") | F.isnotnull("number")
     found = (
         pool(*cells)
-        .groupBy("column", "value")
+        .groupBy("column", "text", "number")
         .agg(F.count("*").alias("rows"))
         .groupBy("column")
         .agg(
             F.sum("rows").alias("row_count"),
             F.sum(F.when(~filled, F.col("rows"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
+            F.count_if(filled).alias("distinct_count"),
             F.max(F.when(filled, F.col("rows"))).alias("top_count"),
-            F.max(F.length("value")).alias("max_length"),
+            F.max(F.length("text")).alias("max_length"),
         )
     )
     # Starting from the declared columns keeps those of an empty table.

@@ -11,6 +11,8 @@ from typing import Any, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from floorcost import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 9
 
@@ -45,11 +47,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the files.
 
     Unlike ``DataFrame.checkpoint`` this gives the planner true sizes to choose joins by, and
-    later steps read only the columns they use.
+    later steps read only the columns they use. The files go when the application ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
+    file_system, written = files.locate(spark, folder)
+    file_system.deleteOnExit(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
