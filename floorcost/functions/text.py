@@ -53,7 +53,7 @@ def clean_item(text: Column | str) -> Column:
 def clean_category(category: Column | str) -> Column:
     """``clean_item`` with ``costs`` made ``cost``; null and empty become ``other``."""
     cleaned = _swap(clean_item(category), "costs", "cost")
-    return F.regexp_replace(cleaned, r"\A\z", DEFAULT_CATEGORY.lower())
+    return F.coalesce(F.nullif(cleaned, F.lit("")), F.lit(DEFAULT_CATEGORY.lower()))
 
 
 def words(text: Column | str) -> Column:

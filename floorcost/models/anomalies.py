@@ -2,17 +2,25 @@
 
 Every part of the score is a surprise: minus the natural logarithm of how likely the entry's value
 is relative to a typical one. About 0 is ordinary, and each 2.3 is ten times rarer. The parts add
-up to the score, and the largest names the reason.
+up to the score, the largest names the reason, and unknown values score 0.
+
+- amount: the cost per square foot is high for the item.
+- payment: more was paid than was ordered or billed.
+- supplier: the supplier is rare in the project.
+- category: the category is rare for the item.
+- timing: the entry was booked far from the project's others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcost.functions.dates import day_of
 from floorcost.functions.money import or_zero, ratio
-from floorcost.functions.text import clean_category, wording
+from floorcost.functions.text import category_label, wording
 from floorcost.operators.joins import lookup
 from floorcost.plans.sizes import MIN_MEASURED_USF, sized_projects
 from floorcost.sources import read_tables
@@ -27,76 +35,75 @@ USUAL_WEIGHT = 5
 TAIL_WEIGHT = 4
 
 
-def _norm(value: str) -> Column:
-    """The mean and the spread of ``value`` in a group, as the struct ``VALUE_norm``."""
-    squares = or_zero(F.var_pop(value) * F.count(value)) + USUAL_WEIGHT * USUAL_SPREAD[value] ** 2
-    spread = F.sqrt(squares / (F.count(value) + USUAL_WEIGHT))
-    return F.struct(F.avg(value).alias("mean"), spread.alias("spread")).alias(f"{value}_norm")
-
+def usual_values(entries: DataFrame, group: str, trait: str, measures: Sequence[str]) -> DataFrame:
+    """What is usual in each ``group``, as one row per group and value of ``trait``.
 
-def _surprise(value: str, only_high: bool = False) -> Column:
-    distance = (F.col(value) - F.col(f"{value}_norm.mean")) / F.col(f"{value}_norm.spread")
+    ``TRAIT_rarity`` says how much rarer the value is than that of the group's typical entry.
+    ``MEASURE_mean`` and ``MEASURE_spread`` describe the whole group. Both come in one table so
+    that the entries need one join for them.
+    """
+    sums = [F.sum(F.pow(name, power)).alias(f"{name}_{power}") for name in measures for power in range(3)]
+    known = F.isnotnull(group) & F.isnotnull(trait)
+    cells = materialize(entries.groupBy(group, trait).agg(F.count_if(known).alias("count"), *sums))
+
+    norms = [ratio(F.sum(F.col("count") * F.log("count")), F.sum("count")).alias("typical")]
+    for name in measures:
+        count, total, squares = (F.sum(f"{name}_{power}") for power in range(3))
+        scatter = squares - ratio(total * total, count) + USUAL_WEIGHT * USUAL_SPREAD[name] ** 2
+        norms.append(ratio(total, count).alias(f"{name}_mean"))
+        norms.append(F.sqrt(scatter / (count + USUAL_WEIGHT)).alias(f"{name}_spread"))
+    rarity = F.greatest(F.col("typical") - F.log("count"), F.lit(0.0))
+    described = lookup(cells.select(group, trait, "count"), cells.groupBy(group).agg(*norms), group, "left")
+    return described.withColumn(f"{trait}_rarity", rarity).drop("count", "typical")
+
+
+def _surprise(measure: str, only_high: bool = False) -> Column:
+    distance = (F.col(measure) - F.col(f"{measure}_mean")) / F.col(f"{measure}_spread")
     if only_high:
         distance = F.greatest(distance, F.lit(0.0))
     return (TAIL_WEIGHT + 1) / 2 * F.log1p(F.pow(distance, 2) / TAIL_WEIGHT)
 
 
-def _rarity(entries: DataFrame, within: str, value: str, name: str) -> DataFrame:
-    """How much rarer each ``value`` is ``within`` a group than that of the group's typical entry."""
-    counts = entries.dropna(subset=[within, value]).groupBy(within, value).count()
-    typical = F.sum(F.col("count") * F.log("count")) / F.sum("count")
-    compared = lookup(counts, counts.groupBy(within).agg(typical.alias("typical")), within, "left")
-    return compared.select(within, value, F.greatest(F.col("typical") - F.log("count"), F.lit(0.0)).alias(name))
-
-
-def describe_entries(job_costs: DataFrame, projects: DataFrame, floors: DataFrame) -> DataFrame:
-    """Add what is judged about each entry. Items that differ only in numbers and case are one."""
-    measured = sized_projects(projects, floors).where(F.col("project_total_usf") >= MIN_MEASURED_USF)
-    areas = measured.groupBy(F.col("project_code").alias("project_id")).agg(F.sum("project_total_usf").alias("usf"))
-    paid, agreed = F.abs("total_paid_amount"), F.greatest(F.abs("total_projected_spend"), F.abs("invoiced_amount"))
-    return lookup(job_costs, areas, "project_id", "left").withColumns(
-        {
-            "item": F.xxhash64(wording("purchase_item")),
-            "category": F.when(F.isnotnull("cpi"), clean_category("cpi")),
-            "log_unit_cost": F.log(ratio(F.greatest(paid, agreed), "usf")),
-            "log_paid_share": F.log(F.greatest(ratio(paid, agreed), F.lit(1.0))),
-            "day": F.unix_date(day_of("posted_at")),
-        }
+def compare_within_projects(job_costs: DataFrame, projects: DataFrame, floors: DataFrame) -> DataFrame:
+    """Add the scores that depend on the project, and the figures to compare within an item."""
+    areas = (
+        sized_projects(projects, floors)
+        .where(F.col("project_total_usf") >= MIN_MEASURED_USF)
+        .groupBy(F.col("project_code").alias("project_id"))
+        .agg(F.sum("project_total_usf").alias("usf"))
+    )
+    dated = job_costs.withColumn("day", F.unix_date(day_of("posted_at")))
+    key = ["project_id", "supplier_id"]
+    usual = lookup(usual_values(dated, *key, ["day"]), areas, "project_id", "left")
+    paid = F.abs("total_paid_amount")
+    agreed = F.greatest(F.abs("total_projected_spend"), F.abs("invoiced_amount"))
+    return lookup(dated, usual, key, "left", nulls_match=True).select(
+        *job_costs.columns,
+        F.xxhash64(wording("purchase_item")).alias("item"),
+        F.trim(category_label("cpi")).alias("category"),
+        F.log(ratio(F.greatest(paid, agreed), "usf")).alias("log_unit_cost"),
+        F.log(F.greatest(ratio(paid, agreed), F.lit(1.0))).alias("log_paid_share"),
+        F.col("supplier_id_rarity").alias("supplier_score"),
+        or_zero(_surprise("day")).alias("timing_score"),
     )
 
 
 def score_entries(job_costs: DataFrame, projects: DataFrame, floors: DataFrame) -> DataFrame:
-    """Every entry with ``PART_score`` for each of ``PARTS``, their sum ``score`` and the ``reason``.
-
-    amount: the cost per square foot is high for the item. payment: more was paid than ordered or
-    billed. supplier: the supplier is rare in the project. category: the category is rare for the
-    item. timing: the entry was booked far from the project's others. Unknown values score 0.
-    """
-    entries = materialize(describe_entries(job_costs, projects, floors))
-    norms = {
-        ("item",): entries.groupBy("item").agg(_norm("log_unit_cost"), _norm("log_paid_share")),
-        ("item", "category"): _rarity(entries, "item", "category", "rare_category"),
-        ("project_id",): entries.groupBy("project_id").agg(_norm("day")),
-        ("project_id", "supplier_id"): _rarity(entries, "project_id", "supplier_id", "rare_supplier"),
+    """Every entry with ``PART_score`` for each of ``PARTS``, their sum ``score`` and the ``reason``."""
+    entries = materialize(compare_within_projects(job_costs, projects, floors))
+    key = ["item", "category"]
+    usual = usual_values(entries, *key, ["log_unit_cost", "log_paid_share"])
+    item_scores = {
+        "amount_score": _surprise("log_unit_cost", only_high=True),
+        "payment_score": _surprise("log_paid_share", only_high=True),
+        "category_score": F.col("category_rarity"),
     }
-    for key, table in norms.items():
-        entries = lookup(entries, table, key, "left")
-    surprises = (
-        _surprise("log_unit_cost", only_high=True),
-        _surprise("log_paid_share", only_high=True),
-        F.col("rare_supplier"),
-        F.col("rare_category"),
-        _surprise("day"),
-    )
-    scored = entries.select(
-        *job_costs.columns, *(or_zero(value).alias(f"{part}_score") for part, value in zip(PARTS, surprises))
-    )
-    largest = F.greatest(*(F.struct(F.col(f"{part}_score").alias("score"), F.lit(part).alias("part")) for part in PARTS))
-    return scored.withColumns(
-        {
-            "score": sum(F.col(f"{part}_score") for part in PARTS),
-            "reason": F.when(largest["score"] > 0, largest["part"]),
-        }
+    scored = lookup(entries, usual, key, "left", nulls_match=True).withColumns(item_scores)
+    scores = [F.col(f"{part}_score") for part in PARTS]
+    largest = F.greatest(*scores)
+    reason = F.element_at(F.lit(list(PARTS)), F.array_position(F.array(*scores), largest).cast("int"))
+    return scored.select(*job_costs.columns, *scores).withColumns(
+        {"score": sum(scores), "reason": F.when(largest > 0, reason)}
     )
 
 

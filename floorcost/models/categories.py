@@ -47,7 +47,8 @@ def classify_items(items: DataFrame, examples: DataFrame) -> DataFrame:
     """
     examples = materialize(examples)
     counts = materialize(
-        examples.withColumn("feature", F.explode(text_features("line_item")))
+        examples.withColumn("feature", F.explode_outer(text_features("line_item")))
+        .dropna()
         .groupBy("feature", "label")
         .agg(F.sum("entries").alias("seen"))
     )
@@ -58,7 +59,7 @@ def classify_items(items: DataFrame, examples: DataFrame) -> DataFrame:
     labels = counts.groupBy("label").agg(unseen).join(priors, "label")
 
     features = items.select("line_item", text_features("line_item").alias("features")).select(
-        "line_item", F.size("features").alias("size"), F.explode("features").alias("feature")
+        "line_item", F.size("features").alias("size"), F.explode_outer("features").alias("feature")
     )
     # Each word gives three features that say much the same, so together they count once.
     evidence = (F.col("gain") + F.col("size") * F.col("log_unseen")) / 3

@@ -1,12 +1,12 @@
 """An exact join of texts within a small Levenshtein distance, without comparing all pairs.
 
-Cut a text into ``limit + 1`` segments and at least one of them appears unchanged, at nearly the
-same place, in any text within the limit (Li, Deng, Wang and Feng, "Pass-Join", 2011). Texts that
-share a segment form a block, and only these are compared.
+Texts are only compared inside blocks that hold few of them, so each meets a bounded number of
+others per block. The first blocks go by group and length. A crowded block is split by segments:
+cut a text into ``limit + 1`` of them and at least one appears unchanged, at nearly the same place,
+in any text within the limit (Li, Deng, Wang and Feng, "Pass-Join", 2011).
 
-Many texts may share a segment, such as the words before an order number. Such a crowded block is
-not compared but split again, by the same rule, on what is left of its texts. So a text meets a
-bounded number of others per block and no match is lost.
+Many texts may share a segment, such as the words before an order number. Their block is then split
+again, by the same rule, on what is left of each text. No split loses a match.
 """
 
 from __future__ import annotations
@@ -21,95 +21,101 @@ from floorcost.workspace import materialize, materialize_and_measure
 
 
 def close_pairs(
-    left: DataFrame, right: DataFrame, by: Sequence[str], limit: int, crowd: int = 256
+    left: DataFrame, right: DataFrame, by: Sequence[str], limit: int, crowd: int = 128
 ) -> DataFrame:
     """``by``, ``left``, ``right`` and ``distance`` for all pairs at a distance from 1 to ``limit``.
 
     Both inputs hold distinct, non-null rows of ``by`` and ``text``, and are read more than once.
-    Distances count code points over the whole text. ``crowd`` only affects speed.
+    Distances count code points over the whole text. A block with more than ``crowd`` texts of
+    ``left`` is split, which only affects speed.
     """
-    start = {"block": F.xxhash64(F.lit(0), *by), "rest": F.lit(None).cast("string")}
-    left, right = left.withColumns(start), right.withColumns(start)
+    whole = {"block": F.xxhash64(F.lit(0), *by), "rest": F.col("text")}
+    left, right = (texts.select(*by, "text").withColumns(whole) for texts in (left, right))
+    # Without groups, every block by length would be crowded.
+    left, right = (_split_by_length if by else _split_by_segment)(left, right, limit)
     candidates = []
     while True:
-        left = _cut(left, [(0, part, 0) for part in range(limit + 1)], limit)
-        right = _cut(right, _probes(limit), limit)
-        crowded, seen = materialize_and_measure(_crowded(left, crowd), blocks=F.count("*"))
-        sparse = lookup(left, crowded, "block", "anti") if seen["blocks"] else left
-        texts = sparse.select("block", *by, F.col("text").alias("left"))
-        probes = right.select("block", *by, F.col("text").alias("right"))
-        candidates.append(lookup(probes, texts, ["block", *by]))
+        # A rest no longer than the limit is close to nearly any other, and has nothing to split by.
+        sizes = left.where(F.length("rest") > limit).groupBy("block").count()
+        crowded, seen = materialize_and_measure(sizes.where(F.col("count") > crowd), blocks=F.count("*"))
         if not seen["blocks"]:
+            candidates.append(_meet(left, right, by))
             break
-        sides = pool(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
-        remaining = materialize(_narrow(sides, crowded).select(*by, "text", "block", "rest", "is_left"))
-        left, right = remaining.where("is_left"), remaining.where("NOT is_left").distinct()
+        marked = lookup(left, crowded, "block", "left")
+        goes_on = F.isnotnull("count") & (F.length("rest") > limit)
+        candidates.append(_meet(marked.where(~goes_on), right, by))
+        left, right = _split_by_segment(*_trim(marked.where(goes_on).drop("count"), right), limit)
 
     distance = F.levenshtein("left", "right", limit).alias("distance")
     return pool(*candidates).select(*by, "left", "right", distance).where("distance > 0").distinct()
 
 
-def _probes(limit: int) -> list[tuple[int, int, int]]:
-    """Where to look for each segment of a text that is ``longer_by`` shorter than one's own.
+def _meet(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    few = left.select("block", *by, F.col("text").alias("left"))
+    return lookup(right.select("block", *by, F.col("text").alias("right")), few, ["block", *by])
 
-    Some segment survives with at most ``part`` edits before it and the other edits after it.
+
+def _split_by_length(left: DataFrame, right: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    length = F.length("rest")
+    within_reach = left.withColumn("length", F.explode(F.sequence(length - limit, length + limit)))
+    return (
+        within_reach.withColumn("block", F.xxhash64("block", "length")).drop("length"),
+        right.withColumn("block", F.xxhash64("block", length)),
+    )
+
+
+def _split_by_segment(left: DataFrame, right: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """Cut the left texts evenly, and the right ones wherever such a segment could have moved to.
+
+    Some segment, number ``part``, survives with at most ``part`` edits before it and the others after.
     """
-    return [
-        (longer_by, part, shift)
+    parts = range(limit + 1)
+    probes = [
+        [longer_by, part, shift]
         for longer_by in range(-limit, limit + 1)
-        for part in range(limit + 1)
+        for part in parts
         for shift in range(-part, part + 1)
         if abs(longer_by - shift) <= limit - part
     ]
+    return _cut(left, [[0, part, 0] for part in parts], limit), _cut(right, probes, limit)
 
 
-def _cut(texts: DataFrame, cuts: list[tuple[int, int, int]], limit: int) -> DataFrame:
-    """One row per cut, in the block of the segment at ``start`` with ``width`` code points."""
-    rest = F.coalesce("rest", "text")
+def _cut(texts: DataFrame, cuts: list[list[int]], limit: int) -> DataFrame:
+    """One row per cut, which moves a segment out of ``rest`` and into the name of the block."""
     longer_by, part, shift = (F.col("cut")[at] for at in range(3))
-    length = F.col("length") - longer_by
+    length, start, width = F.col("length") - longer_by, F.col("start"), F.col("width")
     begin, end = (F.floor(length * at / (limit + 1)).cast("int") for at in (part, part + 1))
-    segment = rest.substr(F.col("start") + 1, F.col("width"))
+    moved = {
+        "block": F.xxhash64("block", length, part, F.col("rest").substr(start + 1, width)),
+        "rest": F.overlay("rest", F.lit(""), start + 1, width),
+    }
     return (
-        texts.withColumn("length", F.length(rest))
-        .withColumn("cut", F.explode(F.lit([list(cut) for cut in cuts])))
+        texts.withColumn("length", F.length("rest"))
+        .withColumn("cut", F.explode(F.lit(cuts)))
         .withColumns({"start": begin + shift, "width": end - begin})
-        .where((length >= 0) & F.col("start").between(0, F.col("length") - F.col("width")))
-        .withColumn("block", F.xxhash64("block", length, part, segment))
-        .drop("cut", "length")
+        .where((length >= 0) & start.between(0, F.col("length") - width))
+        .withColumns(moved)
+        .select(texts.columns)
     )
 
 
-def _without_segment() -> Column:
-    return F.overlay(F.coalesce("rest", "text"), F.lit(""), F.col("start") + 1, "width")
+def _trim(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the blocks of ``left`` on both sides, less the ends that all their left rests share.
 
-
-def _crowded(left: DataFrame, crowd: int) -> DataFrame:
-    """The blocks to split, and how many code points all their rests share at either end."""
+    Dropping equally many code points from the same end of two texts never raises their distance.
+    """
 
     def shared_start(text: Column) -> Column:
         first, last = F.split(F.min(text), ""), F.split(F.max(text), "")
         differs = F.zip_with(first, last, lambda a, b: ~a.eqNullSafe(b))
         return F.greatest(F.array_position(differs, True) - 1, F.lit(0)).cast("int")
 
-    rest = _without_segment()
-    return (
-        left.where("width > 0")
-        .groupBy("block")
-        .agg(
-            F.count("*").alias("texts"),
-            shared_start(rest).alias("head"),
-            shared_start(F.reverse(rest)).alias("tail"),
-        )
-        .where(F.col("texts") > crowd)
+    rest, head, tail = F.col("rest"), F.col("head"), F.col("tail")
+    ends = left.groupBy("block").agg(
+        shared_start(rest).alias("head"), shared_start(F.reverse(rest)).alias("tail")
     )
-
-
-def _narrow(texts: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Keep of crowded texts what can tell them apart.
-
-    Dropping equally many code points from the same end of two texts never raises their distance.
-    """
-    rest = _without_segment()
-    kept = rest.substr(F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
-    return lookup(texts, crowded, "block").withColumn("rest", kept)
+    both = pool(left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False)))
+    middle = rest.substr(head + 1, F.length(rest) - head - tail)
+    trimmed = lookup(both, ends, "block").withColumn("rest", middle)
+    stored = materialize(trimmed.select(both.columns).distinct())
+    return stored.where("is_left").drop("is_left"), stored.where("NOT is_left").drop("is_left")

@@ -36,17 +36,20 @@ def nearest_neighbors(
     # Of many copies of one point, one more than ``count`` is all that any answer can need.
     point = F.xxhash64(F.transform("vector", lambda value: F.rint(value * 10**DECIMALS)))
     offered = top(vectors.select("id", point.alias("point")), ["point"], ["id"], count + 1)
-    vectors, seen = materialize_and_measure(
-        vectors.join(offered, "id", "left").select("id", "vector", F.isnotnull("point").alias("offered")),
+    visits, seen = materialize_and_measure(
+        vectors.join(offered, "id", "left").selectExpr(
+            "id", "vector", "point IS NOT NULL AS offered", "'' AS cell", "1 AS position"
+        ),
         offered=F.count_if("offered"),
     )
+    vectors = visits.drop("cell", "position")
 
     levels = math.ceil(math.log(max(seen["offered"] / cell_size, 1), max_children))
-    visits = vectors.withColumns({"cell": F.lit(""), "position": F.lit(1)})
     for levels_left in range(levels, 0, -1):
         centers = materialize(_split_cells(_residents(visits), cell_size, levels_left, max_children))
         nearest = top(_best_in_cell(visits, centers, probes), ["id"], _closest_first(), probes)
-        visits = materialize(nearest.selectExpr("id", "neighbor AS cell", "position")).join(vectors, "id")
+        routes = materialize(nearest.selectExpr("id", "neighbor AS cell", "position"))
+        visits = routes.join(vectors, "id")
 
     found = _best_in_cell(visits, _residents(visits), count + 1).where("id != neighbor")
     return top(found, ["id"], _closest_first(), count).select("id", "position", "neighbor", "similarity")

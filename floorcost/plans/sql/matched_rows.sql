@@ -5,7 +5,7 @@ WITH a AS (SELECT * RENAME (at_cpi AS cpi, at_line_item AS line_item) FROM a_lin
          SELECT * EXCLUDE (sg_exchange_rate) RENAME (sg_cpi AS cpi, sg_line_item AS line_item)
          FROM s_lines
      )
-SELECT a.*, COLUMNS('^(jcr|sg)_'), 'A' AS origin
+SELECT a.*, COLUMNS('^sg_'), COLUMNS('^jcr_'), 'A' AS origin
 FROM a
 LEFT JOIN w USING (project_uuid, cpi, line_item)
 LEFT JOIN s USING (project_uuid, cpi, line_item)

@@ -2,7 +2,7 @@
 WITH w AS (SELECT COLUMNS('^project_'), max(COLUMNS('_per_')) FROM w_lines_project GROUP BY ALL)
 SELECT COLUMNS('^project_'), COLUMNS('_(date|currency)$'), max(COLUMNS('_per_'))
 FROM (
-    SELECT a.*, COLUMNS('^(jcr|sg)_')
+    SELECT a.*, COLUMNS('^sg_'), COLUMNS('^jcr_')
     FROM a_lines_project AS a
     LEFT JOIN w USING (project_uuid)
     LEFT JOIN s_lines_project USING (project_uuid)

@@ -9,11 +9,11 @@ from floorcost.functions.dates import day_start
 from floorcost.functions.money import chosen_rate, rate_source, unit_costs
 from floorcost.functions.text import a_category, is_spreadsheet_error, s_category
 from floorcost.operators.grouping import newest_first
-from floorcost.operators.joins import ANCHORED, lookup
+from floorcost.operators.joins import lookup
 from floorcost.operators.ordered import in_order
 from floorcost.plans import system_a, system_s, system_w
-from floorcost.plans.comparison import Comparison
-from floorcost.plans.reports import DETAIL_COLUMNS
+from floorcost.plans.comparison import A_VARIANT, LINE, S_VARIANT, Comparison
+from floorcost.plans.reports import UNIT_COSTS
 from floorcost.plans.sizes import SIZE, sized_projects
 from floorcost.sources import ReportSources, read_table, read_tables, scans
 
@@ -136,22 +136,26 @@ def s_nonzero_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return system_s.unit_cost_lines(*read_tables(spark, source_dir, *system_s.TABLES, extras=False))
 
 
+def _side_by_side(rows: DataFrame) -> DataFrame:
+    order = ("project_uuid", *SIZE, *LINE, *A_VARIANT, *S_VARIANT, *UNIT_COSTS)
+    return rows.select(*(name for name in order if name in rows.columns))
+
+
 def full_join_a_w(spark: SparkSession, source_dir: str) -> DataFrame:
     """The line keys of systems A and W side by side, before system S joins them."""
-    return Comparison(ReportSources.read(spark, source_dir)).a_with_w().drop(ANCHORED)
+    return _side_by_side(Comparison(ReportSources.read(spark, source_dir)).a_with_w())
 
 
 def full_join_a_w_s(spark: SparkSession, source_dir: str) -> DataFrame:
     """The line keys of all three systems side by side, with categories as they were matched."""
-    return Comparison(ReportSources.read(spark, source_dir)).all_three()
+    return _side_by_side(Comparison(ReportSources.read(spark, source_dir)).all_three())
 
 
 def collapse_max(spark: SparkSession, source_dir: str) -> DataFrame:
     """The matched keys reduced to the greatest value of each measure, before publishing."""
-    return Comparison(ReportSources.read(spark, source_dir)).detail()
+    return _side_by_side(Comparison(ReportSources.read(spark, source_dir)).detail())
 
 
 def project_detail(spark: SparkSession, source_dir: str) -> DataFrame:
     """The project report broken down by sign-off date, budget date and currencies."""
-    detail = Comparison(ReportSources.read(spark, source_dir), per_line=False).detail()
-    return detail.select("project_uuid", *SIZE, *DETAIL_COLUMNS)
+    return _side_by_side(Comparison(ReportSources.read(spark, source_dir), per_line=False).detail())
