@@ -24,6 +24,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", metavar="DIR", help="folder to keep the job's tables in")
     add("--master", help="Spark master, unless spark-submit names it")
     add("--show", type=int, default=20, metavar="N", help="result rows to print")
+    add("--view", metavar="NAME", help="reports: catalog view to point at the new table")
     add("--every", metavar="INTERVAL", help="streams: keep running, e.g. '5 minutes'")
     add("--files-per-batch", type=int, metavar="N", help="streams: files to take at a time")
     add("--days", type=date.fromisoformat, nargs="+", metavar="DAY", help="backfill: days to build")
@@ -35,7 +36,7 @@ def _options(args: argparse.Namespace) -> dict[str, object]:
     """The keyword arguments that were given and that only some jobs take."""
     paced = args.every or args.files_per_batch
     pace = Pace(args.files_per_batch, args.every) if paced else None
-    options = {"pace": pace, "days": args.days, "redo": args.redo}
+    options = {"view": args.view, "pace": pace, "days": args.days, "redo": args.redo}
     return {name: value for name, value in options.items() if value}
 
 

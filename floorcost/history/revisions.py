@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from floorcost.plans.system_s import is_live, with_stage
 from floorcost.sources import read_tables
 
 TABLES = ("revisions", "revision_details", "budget_iterations")
+PAUSE = timedelta(hours=1)
 
 
 def with_totals(revisions: DataFrame, details: DataFrame, *more: str) -> DataFrame:
@@ -59,6 +62,33 @@ def revision_changes(revisions: DataFrame, details: DataFrame) -> DataFrame:
     return line_changes(lines, versions, "budget_uuid", "revision_uuid")
 
 
+def editing_sessions(revisions: DataFrame, details: DataFrame, pause: timedelta = PAUSE) -> DataFrame:
+    """Group the dated revisions of a budget that follow each other within ``pause``.
+
+    ``total_change`` is what the whole session did to the total; a budget starts from 0.
+    """
+    saves = with_totals(revisions.where("created_date IS NOT NULL"), details)
+    budget, order = ["budget_uuid"], ["created_date", "revision_uuid"]
+    continues = F.col("created_date") - F.col("created_date_before") <= F.lit(pause)
+    steps = in_order(saves, budget, order, neighbors=["created_date", "total"]).select(
+        *saves.columns,
+        (F.col("total") - or_zero("total_before")).alias("change"),
+        F.when(continues, 0).otherwise(1).alias("starts"),
+    )
+    return (
+        in_order(steps, budget, order, sums=["starts"])
+        .groupBy("budget_uuid", F.col("starts_running").alias("session"))
+        .agg(
+            F.min("created_date").alias("started_at"),
+            F.max("created_date").alias("ended_at"),
+            F.count("*").alias("saves"),
+            F.max_by("revision_uuid", "position").alias("last_revision_uuid"),
+            F.max_by("total", "position").alias("total"),
+            total("change").alias("total_change"),
+        )
+    )
+
+
 def growth_between_stages(revisions: DataFrame, details: DataFrame, iterations: DataFrame) -> DataFrame:
     """Compare the last version of each stage of a budget with that of the stage before."""
     usable = with_totals(with_stage(revisions, iterations), details, "stage_name").where(
@@ -120,6 +150,11 @@ def s_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return revision_changes(*read_tables(spark, source_dir, "revisions", "revision_details"))
 
 
+def s_editing_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """System S revisions saved in one sitting, as a single step with its effect on the total."""
+    return editing_sessions(*read_tables(spark, source_dir, "revisions", "revision_details"))
+
+
 def budget_growth_by_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much budgets typically grow from one planning stage to the next."""
     return growth_between_stages(*read_tables(spark, source_dir, *TABLES))

@@ -98,10 +98,17 @@ class Comparison:
         key = ["project_uuid", *self.line]
         return anchored_full_join(self.a_with_w(), self.s_greatest(), key).drop(ANCHORED)
 
-    def detail(self) -> DataFrame:
-        """One row per ``key``. Categories that differ only in case fall together here."""
+    def detail(self, ordered: bool = False) -> DataFrame:
+        """One row per ``key``. Categories that differ only in case fall together here.
+
+        If the rows are to be ``ordered`` by the key, one shuffle serves both aggregate and sort.
+        """
         rows = self.all_three()
-        return keep_greatest(rows.withColumn("cpi", F.lower("cpi")) if self.line else rows, self.key)
+        if self.line:
+            rows = rows.withColumn("cpi", F.lower("cpi"))
+        if not ordered:
+            return keep_greatest(rows, self.key)
+        return keep_greatest(rows.repartitionByRange(*self.key), self.key).sortWithinPartitions(*self.key)
 
     def unmatched(self) -> DataFrame:
         """The reduced rows of the three systems one under the other, for uses that need no match."""

@@ -7,6 +7,8 @@ come from system A, with ``sg_`` from system S and with ``jcr_`` from system W.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ DETAIL_COLUMNS = (*A_COLUMNS, *S_COLUMNS, *system_w.UNIT_COSTS)
 SUMMARY_COLUMNS = (*A_COLUMNS, *SIZE, *S_COLUMNS, *system_w.UNIT_COSTS)
 
 
-def _summary(combine) -> list[Column]:
+def _summary(combine: Callable[[str], Column]) -> list[Column]:
     """Unit costs are combined into ``_total`` columns; of anything else the greatest is shown."""
     return [
         combine(name).alias(f"{name}_total") if name in UNIT_COSTS else F.max(name).alias(name)
@@ -39,9 +41,9 @@ def _summary(combine) -> list[Column]:
     ]
 
 
-def line_report(sources: ReportSources, only: DataFrame | None = None) -> DataFrame:
+def line_report(sources: ReportSources, only: DataFrame | None = None, ordered: bool = False) -> DataFrame:
     """One row per ``LINE_KEY``, for all projects or ``only`` those in a table of their uuids."""
-    detail = Comparison(sources, only=only).detail()
+    detail = Comparison(sources, only=only).detail(ordered)
     return detail.select("project_uuid", *SIZE, *LINE, *DETAIL_COLUMNS).withColumnsRenamed(LINE_NAMES)
 
 
@@ -64,26 +66,36 @@ def project_report(sources: ReportSources) -> DataFrame:
     return rows.groupBy("project_uuid").agg(*_summary(F.max))
 
 
-def _publish(report: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+def _publish(report: DataFrame, name: str, output_dir: str | None, view: str | None) -> DataFrame:
+    """Replace the table ``name``, and the catalog ``view`` on it if one is named."""
     spark = report.sparkSession
     table = SnapshotTable(spark, output_folder(spark, output_dir, name))
     table.replace(report)
+    if view:
+        table.expose(view)
     return table.read()
 
 
-def line_level(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def line_level(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, view: str | None = None
+) -> DataFrame:
     """Publish both budgets and the job costs side by side for every line, in project order."""
-    report = line_report(ReportSources.read(spark, source_dir)).orderBy(*LINE_KEY)
-    return _publish(report, output_dir, "line_level").orderBy(*LINE_KEY)
+    report = line_report(ReportSources.read(spark, source_dir), ordered=True)
+    # Spark reads files in order of size, so the order they were written in has to be restored.
+    return _publish(report, "line_level", output_dir, view).orderBy(*LINE_KEY)
 
 
-def cpi_level(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def cpi_level(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, view: str | None = None
+) -> DataFrame:
     """Publish the comparison added up per project and cost category."""
     report = category_report(line_report(ReportSources.read(spark, source_dir)))
-    return _publish(report, output_dir, "cpi_level")
+    return _publish(report, "cpi_level", output_dir, view)
 
 
-def project_level(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def project_level(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, view: str | None = None
+) -> DataFrame:
     """Publish one row per project with each system's greatest values."""
     report = project_report(ReportSources.read(spark, source_dir))
-    return _publish(report, output_dir, "project_level")
+    return _publish(report, "project_level", output_dir, view)

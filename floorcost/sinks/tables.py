@@ -33,6 +33,11 @@ class SnapshotTable:
     def read(self) -> DataFrame:
         return self._read_snapshot(self.versions.current())
 
+    def expose(self, view: str) -> None:
+        """Point a catalog view at the current files, as a lasting name for SQL and BI tools."""
+        files = self.versions.current().replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+
     def _read_snapshot(self, folder: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
         return reader.parquet(folder)
@@ -83,6 +88,11 @@ class KeyedTable(SnapshotTable):
         unchanged = lookup(snapshot, changes.select(*self.key), self.key, "anti", nulls_match=True)
         return unchanged.unionByName(changed)
 
+    def expose(self, view: str) -> None:
+        if len(self._live_folders()) > 1:
+            self.replace(self.read())
+        super().expose(view)
+
     def _live_folders(self) -> list[str]:
         """The last snapshot, followed by the change sets written since."""
         committed = self.versions.committed()

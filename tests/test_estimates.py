@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 
 from floorcost.analytics.benchmarks import TAIL_QUANTILES, approx_cost_quantiles
+from floorcost.analytics.completion import floor_charges
+from floorcost.analytics.harmonized import EXACT_AMOUNTS
 from floorcost.analytics.price_levels import market_cost_index
 from floorcost.analytics.profiles import OWN_DIMENSIONS, spend_profiles
 from floorcost.analytics.purchasing import approx_distinct_items
@@ -100,6 +102,17 @@ def test_market_rates_equal_those_of_raking(spark, source_dir):
     assert_same_rows(market_cost_index(spark, source_dir), cells.append_column("fitted_per_usf", [rate]))
 
 
+def test_floor_charges_follow_the_area_and_add_up_to_the_cent(spark, source_dir):
+    charges = floor_charges(spark, source_dir).toPandas()
+    totals = expected("project_budget_vs_actual", source_dir).to_pandas().set_index("project_uuid")
+    assert set(charges.project_uuid) == set(totals.index)
+    for amount in EXACT_AMOUNTS:
+        summed = charges.dropna(subset=amount).groupby("project_uuid")[amount].sum()
+        assert dict(summed) == dict(totals[amount].dropna())
+        rate = (totals[amount].astype(float) / totals.project_usf)[charges.project_uuid].to_numpy()
+        assert np.nanmax(abs(charges[amount].astype(float) - rate * charges.floor_usf)) <= 0.0101
+
+
 def test_similar_budgets_are_true_pairs_and_nearly_all_of_them(spark, source_dir):
     exact = set(tuples(expected("all_similar_budgets", source_dir)))
     found = similar_budgets(spark, source_dir).collect()

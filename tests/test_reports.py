@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from floorcost.functions.text import a_category, is_numeric_category, s_category, wording
@@ -184,8 +185,12 @@ def test_a_report_replaces_the_previous_one_and_comes_in_project_order(
     spark, sample_dir, messy_dir, tmp_path
 ):
     for source_dir in (messy_dir, sample_dir):
-        uuids = [row.project_uuid for row in line_level(spark, source_dir, str(tmp_path)).collect()]
+        report = line_level(spark, source_dir, str(tmp_path), view="line_report")
+        uuids = [row.project_uuid for row in report.collect()]
         assert uuids == sorted(uuids)
+    in_files = pq.read_table(max((tmp_path / "line_level").iterdir()))
+    assert in_files["project_uuid"].to_pylist() == uuids
+    assert_same_rows(spark.table("line_report"), report)
     stored = SnapshotTable(spark, f"{tmp_path}/line_level").read()
     assert_same_rows(stored, expected("line_level", sample_dir))
 
