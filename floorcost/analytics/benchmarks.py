@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floorcost.functions.money import per_usf
 from floorcost.operators.joins import lookup
-from floorcost.operators.ordered import exact_quantiles
+from floorcost.operators.quantiles import estimated_quantiles, exact_quantiles
 from floorcost.plans import system_w
 from floorcost.plans.sizes import MIN_MEASURED_USF, sized_projects
 from floorcost.sources import read_tables
@@ -20,8 +20,6 @@ MIN_PEERS = 5
 FENCE_WIDTH = 1.5
 
 TAIL_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimated quantile's rank is off by at most the number of entries divided by this.
-RANK_ACCURACY = 2_000
 
 
 def category_unit_costs(job_costs: DataFrame, projects: DataFrame, floors: DataFrame) -> DataFrame:
@@ -73,18 +71,9 @@ def beyond_fences(unit_costs: DataFrame, benchmarks: DataFrame) -> DataFrame:
 
 def entry_cost_quantiles(w_lines: DataFrame) -> DataFrame:
     """The spread of single entries' paid cost per square foot, from mergeable summaries."""
-    cost = F.col("jcr_actuals_per_usf")
-    estimates = F.percentile_approx(cost, list(TAIL_QUANTILES.values()), RANK_ACCURACY)
-    return (
-        w_lines.where(cost.isNotNull())
-        .groupBy(F.lower("jcr_cpi").alias("cpi"))
-        .agg(
-            F.count("*").alias("entries"),
-            F.min(cost).alias("min_cost"),
-            F.max(cost).alias("max_cost"),
-            *(estimates[at].alias(name) for at, name in enumerate(TAIL_QUANTILES)),
-        )
-    )
+    costs = w_lines.selectExpr("lower(jcr_cpi) AS cpi", "jcr_actuals_per_usf AS cost")
+    spread = estimated_quantiles(costs.where("cost IS NOT NULL"), ["cpi"], "cost", TAIL_QUANTILES)
+    return spread.withColumnsRenamed({"count": "entries", "min": "min_cost", "max": "max_cost"})
 
 
 def cost_benchmarks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcost.functions.money import money, ratio, total
+from floorcost.operators.grouping import merge_part
 from floorcost.operators.joins import pool
 from floorcost.operators.ordered import in_order
 from floorcost.sources import read_table
@@ -81,7 +82,8 @@ def estimate_variety(job_costs: DataFrame) -> DataFrame:
     groups = ("cpi", "posted_year")
     sketches = (
         job_costs.select(F.lower("cpi").alias("cpi"), F.year("posted_at").alias("posted_year"), *hashes)
-        .groupBy(*groups)
+        .withColumn("part", merge_part())
+        .groupBy(*groups, "part")
         .agg(
             F.count("*").alias("entries"),
             *(F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in counted),

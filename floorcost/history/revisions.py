@@ -12,7 +12,8 @@ from floorcost.functions.money import money, or_zero, ratio, total
 from floorcost.functions.text import s_category
 from floorcost.history.changes import line_changes
 from floorcost.operators.grouping import latest, newest_first
-from floorcost.operators.ordered import exact_quantiles, in_order
+from floorcost.operators.ordered import in_order
+from floorcost.operators.quantiles import exact_quantiles
 from floorcost.plans.system_s import is_live, with_stage
 from floorcost.sources import read_tables
 

@@ -10,26 +10,58 @@ from pyspark.sql import functions as F
 from floorcost.jobs.merge import changed_lines, overlay, unchanged_lines
 from floorcost.operators.joins import lookup, pool
 from floorcost.plans.reports import category_report, line_report
+from floorcost.plans.system_a import latest_submissions
 from floorcost.sinks import KeyedTable
 from floorcost.sources import ReportSources, read_table
 from floorcost.workspace import materialize, output_folder
 
 
+def _among(rows: DataFrame, column: str, keys: DataFrame, how: str = "semi") -> DataFrame:
+    return lookup(rows, keys.toDF(column).distinct(), column, how)
+
+
 def touched_projects(sources: ReportSources, changes: DataFrame) -> DataFrame:
     """The projects that own a revision which a changed line was in, before or after any change."""
-    left_behind = sources.revision_details.join(changes.select("detail_id").distinct(), "detail_id", "semi")
-    named = pool(*(rows.selectExpr("revision_uuid AS uuid") for rows in (changes, left_behind)))
-    revised = sources.revisions.join(named.distinct(), "uuid", "semi").selectExpr("budget_uuid AS uuid")
-    owners = sources.budgets.join(revised.distinct(), "uuid", "semi").select("project_uuid")
-    return owners.dropna().distinct()
+    originals = _among(sources.revision_details, "detail_id", changes.select("detail_id"))
+    revisions = _among(sources.revisions, "uuid", pool(changes, originals).select("revision_uuid"))
+    budgets = _among(sources.budgets, "uuid", revisions.select("budget_uuid"))
+    return budgets.select("project_uuid").dropna().distinct()
+
+
+def project_keys(sources: ReportSources, projects: DataFrame) -> DataFrame:
+    """The code, budgets and revisions of some projects, as one row per revision."""
+    budgets = _among(sources.budgets, "project_uuid", projects).withColumnRenamed("uuid", "budget_uuid")
+    codes = sources.projects.selectExpr("uuid AS project_uuid", "id AS code")
+    revisions = sources.revisions.selectExpr("uuid AS revision_uuid", "budget_uuid")
+    return lookup(revisions, lookup(budgets, codes, "project_uuid", "left"), "budget_uuid")
+
+
+def narrow(sources: ReportSources, keys: DataFrame) -> ReportSources:
+    """The sources cut down to what the report rows of the projects in ``project_keys`` depend on."""
+    uuids, codes = keys.select("project_uuid"), keys.select("code")
+    # A submission that is another code's latest makes its rows under these codes current too. So
+    # each other code keeps one row that names it, which leads to no project and to no line.
+    others = _among(latest_submissions(sources.a_budgets), "project_code", codes, "anti")
+    return replace(
+        sources,
+        a_budgets=pool(_among(sources.a_budgets, "project_code", codes), others),
+        job_costs=_among(sources.job_costs, "project_id", codes),
+        budgets=_among(sources.budgets, "project_uuid", uuids),
+        revisions=_among(sources.revisions, "uuid", keys.select("revision_uuid")),
+        revision_details=_among(sources.revision_details, "revision_uuid", keys.select("revision_uuid")),
+        projects=_among(sources.projects, "uuid", uuids),
+        floors=_among(sources.floors, "project_uuid", uuids),
+    )
 
 
 def refresh(table: KeyedTable, sources: ReportSources, changes: DataFrame) -> None:
     """Recompute the touched projects and swap all their stored rows in one step."""
-    touched = materialize(touched_projects(sources, changes))
-    details = overlay(unchanged_lines(sources.revision_details), changed_lines(changes))
-    fresh = category_report(line_report(replace(sources, revision_details=details), only=touched))
-    outdated = lookup(table.read(), touched, "project_uuid", "semi")
+    # Once stored, the keys have a known size, so that few of them filter the sources without a shuffle.
+    keys = materialize(project_keys(sources, touched_projects(sources, changes)))
+    touched = narrow(sources, keys)
+    details = overlay(unchanged_lines(touched.revision_details), changed_lines(changes))
+    fresh = category_report(line_report(replace(touched, revision_details=details)))
+    outdated = table.read(only=keys.select("project_uuid").distinct())
     table.upsert(fresh.withColumn("refreshed", F.lit(True)), remove=outdated)
 
 

@@ -7,6 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MERGE_PARTS = 256
+
+
+def merge_part() -> Column:
+    """An extra grouping key for a first stage of merging sketches.
+
+    Every task makes a sketch per group, and without this one task would have to merge them all.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_PARTS))
+
 
 def newest_first(when: str, tie: str) -> list[Column]:
     """The order of versions: undated ones count as newest, and the greater ``tie`` wins a tie."""

@@ -1,4 +1,4 @@
-"""Ranks, running sums, neighbors and exact quantiles for groups too large for one task.
+"""Ranks, running sums and neighbors for groups too large for one task.
 
 A window partitioned by the group alone hands each group to a single task. Here the rows are
 range-partitioned by group and order, so a large group is cut into consecutive slices. Windows
@@ -81,26 +81,3 @@ def _across_cuts(
         carried.append(F.lag(f"_{name}_last").over(group).alias(f"_{name}_before"))
         carried.append(F.lead(f"_{name}_first").over(group).alias(f"_{name}_after"))
     return slices.select("_slice", *by, "_rows", *carried).where("_rows_all > _rows")
-
-
-def exact_quantiles(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    tie: str,
-    quantiles: Mapping[str, float],
-    *aggregates: Column,
-) -> DataFrame:
-    """Linearly interpolated quantiles of a non-null ``value``, beside any other ``aggregates``.
-
-    Spark's ``percentile`` gathers a group's values in one task's memory. This ranks them
-    instead and picks the two around each quantile. ``tie`` tells equal values apart.
-    """
-    ranked = in_order(rows, by, [value, tie])
-    results = []
-    for name, quantile in quantiles.items():
-        place = (F.col("group_size") - 1) * quantile
-        below = F.max(F.when(F.col("position") - 1 == F.floor(place), F.col(value)))
-        above = F.max(F.when(F.col("position") - 1 == F.ceil(place), F.col(value)))
-        results.append((below + (above - below) * F.max(place - F.floor(place))).alias(name))
-    return ranked.groupBy(*by).agg(*aggregates, *results)

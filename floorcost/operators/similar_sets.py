@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorcost.operators.joins import lookup, tiled_join
-from floorcost.workspace import materialize
+from floorcost.workspace import materialize, materialize_and_measure
 
-HASHES_PER_BAND = 5
 BITMAP_WORDS = 4
 
 
@@ -26,11 +25,14 @@ def similar_sets(
     """
     # Stored in ranges of names, a set's members lie together and aggregate before any shuffle.
     members = materialize(members.toDF("name", "member").repartitionByRange("name", "member"))
-    summaries = materialize(_summaries(members).where(F.col("size") >= min_size))
+    large_enough = _summaries(members).where(F.col("size") >= min_size)
+    summaries, seen = materialize_and_measure(large_enough, sets=F.count("*"))
     originals = summaries.groupBy("content", "size", "bitmap").agg(F.min("name").alias("name"))
+    buckets = _buckets(members, *_banding(seen["sets"], threshold, miss_rate))
+    candidates = _candidates(materialize(buckets.join(originals, "name")), threshold)
 
     shared = (
-        lookup(members.toDF("a", "member"), _candidates(members, originals, threshold, miss_rate), "a")
+        lookup(members.toDF("a", "member"), candidates, "a")
         .join(members.toDF("b", "member"), ["b", "member"], "semi")
         .groupBy("content_a", "content_b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
@@ -65,24 +67,34 @@ def _summaries(members: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(
-    members: DataFrame, originals: DataFrame, threshold: float, miss_rate: float
-) -> DataFrame:
-    """Pairs that agree on a band of MinHash values and that their bitmaps don't rule out.
+def _banding(sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
+    """The number of bands and of hashes in each.
 
-    Each bit in which two bitmaps differ is a member that only one set has, so this test inside
-    the join drops most dissimilar pairs of a bucket and never a similar one.
+    Unrelated sets agree on a hash about one time in ten. One more hash for each tenfold number
+    of sets therefore keeps the chance meetings per set and band constant.
     """
-    agreement = min(threshold**HASHES_PER_BAND, 1 - miss_rate)
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-agreement))
-    lowest = [F.min(F.xxhash64("hash", "band", F.lit(at))) for at in range(HASHES_PER_BAND)]
-    signatures = (
+    hashes = max(3, round(math.log10(max(sets, 1))))
+    agreement = min(threshold**hashes, 1 - miss_rate)
+    return math.ceil(math.log(miss_rate) / math.log1p(-agreement)), hashes
+
+
+def _buckets(members: DataFrame, bands: int, hashes: int) -> DataFrame:
+    """Per set and band, the ``bucket`` named by its MinHash values."""
+    lowest = [F.min(F.xxhash64("hash", "band", F.lit(at))) for at in range(hashes)]
+    return (
         members.select("name", F.xxhash64("member").alias("hash"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("name", "band")
         .agg(F.xxhash64(*lowest).alias("bucket"))
     )
-    buckets = materialize(signatures.join(originals, "name"))
+
+
+def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and that their bitmaps don't rule out.
+
+    Each bit in which two bitmaps differ is a member that only one set has, so this test inside
+    the join drops most dissimilar pairs of a bucket and never a similar one.
+    """
     left, right = (
         buckets.select(
             "bucket",

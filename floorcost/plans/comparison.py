@@ -52,26 +52,18 @@ def greatest_unit_costs(by_code: DataFrame, projects: DataFrame) -> DataFrame:
 class Comparison:
     """The steps that lead from one state of the sources to a row per matched key.
 
-    Without ``per_line`` the key is the project alone. ``only``, a table of ``project_uuid``,
-    narrows the work to those projects and leaves their rows as they would be in a full run.
+    Without ``per_line`` the key is the project alone.
     """
 
-    def __init__(self, sources: ReportSources, per_line: bool = True, only: DataFrame | None = None):
+    def __init__(self, sources: ReportSources, per_line: bool = True):
         self.line = LINE if per_line else ()
         self.key = ("project_uuid", *self.line, *A_VARIANT, *S_VARIANT)
-        floors, budgets = sources.floors, sources.budgets
-        a_rows = system_a.translate(system_a.current_rows(sources.a_budgets))
-        w_rows = system_w.translate(sources.job_costs)
-        if only is not None:
-            floors, budgets = (lookup(t, only, "project_uuid", "semi") for t in (floors, budgets))
-            codes = sources.projects.selectExpr("uuid AS project_uuid", "id AS project_code")
-            codes = codes.join(only, "project_uuid", "semi")
-            a_rows, w_rows = (lookup(t, codes, "project_code", "semi") for t in (a_rows, w_rows))
-        self.projects = sized_projects(sources.projects, floors)
-        self.a_rows = a_rows.where("project_code IS NOT NULL")
-        self.w_rows = w_rows.where("project_code IS NOT NULL")
-        s_tables = (budgets, sources.revisions, sources.revision_details, sources.fx.distinct())
-        s_lines = system_s.unit_cost_lines(*s_tables, floors, per_line)
+        self.projects = sized_projects(sources.projects, sources.floors)
+        has_code = "project_code IS NOT NULL"
+        self.a_rows = system_a.translate(system_a.current_rows(sources.a_budgets)).where(has_code)
+        self.w_rows = system_w.translate(sources.job_costs).where(has_code)
+        s_tables = (sources.budgets, sources.revisions, sources.revision_details)
+        s_lines = system_s.unit_cost_lines(*s_tables, sources.fx.distinct(), sources.floors, per_line)
         self.s_rows = s_lines.drop("budget_uuid", "sg_exchange_rate")
 
     def a_extremes(self) -> DataFrame:

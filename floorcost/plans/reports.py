@@ -41,9 +41,9 @@ def _summary(combine: Callable[[str], Column]) -> list[Column]:
     ]
 
 
-def line_report(sources: ReportSources, only: DataFrame | None = None, ordered: bool = False) -> DataFrame:
-    """One row per ``LINE_KEY``, for all projects or ``only`` those in a table of their uuids."""
-    detail = Comparison(sources, only=only).detail(ordered)
+def line_report(sources: ReportSources, ordered: bool = False) -> DataFrame:
+    """One row per ``LINE_KEY``, with the greatest value of each measure."""
+    detail = Comparison(sources).detail(ordered)
     return detail.select("project_uuid", *SIZE, *LINE, *DETAIL_COLUMNS).withColumnsRenamed(LINE_NAMES)
 
 

@@ -13,10 +13,10 @@ from floorcost.plans.sizes import SIZE, sized_projects
 from floorcost.sources import read_table, read_tables
 
 
-def latest_ids(a_budgets: DataFrame) -> DataFrame:
-    """The ``id`` of each code's newest submission; one that is newest for n codes comes n times."""
+def latest_submissions(a_budgets: DataFrame) -> DataFrame:
+    """The date and ``id`` of each code's newest submission. Several codes may name one id."""
     dated = a_budgets.select("project_code", "submitted_date", "id")
-    return latest(dated, ["project_code"], "submitted_date", "id").select("id")
+    return latest(dated, ["project_code"], "submitted_date", "id")
 
 
 def current_rows(a_budgets: DataFrame) -> DataFrame:
@@ -24,15 +24,15 @@ def current_rows(a_budgets: DataFrame) -> DataFrame:
 
     A submission is its ``id``: all its rows count, also those under another code or date.
     """
-    return lookup(a_budgets, latest_ids(a_budgets), "id", "semi")
+    return lookup(a_budgets, latest_submissions(a_budgets).select("id"), "id", "semi")
 
 
 def current_rows_per_code(a_budgets: DataFrame) -> DataFrame:
     """``current_rows``, repeated for each code whose newest submission they belong to."""
-    return lookup(a_budgets, latest_ids(a_budgets), "id")
+    return lookup(a_budgets, latest_submissions(a_budgets).select("id"), "id")
 
 
-def translate(rows: DataFrame) -> DataFrame:
+def translate(rows: DataFrame, *keep: str) -> DataFrame:
     """Rows of system A in the terms of the reports. Amounts are not converted."""
     return rows.select(
         "project_code",
@@ -41,6 +41,7 @@ def translate(rows: DataFrame) -> DataFrame:
         F.col("signed_off_date").alias("at_sign_date"),
         F.col("currency").alias("at_currency"),
         F.col("initial_cost").alias("at_budget_line"),
+        *keep,
     )
 
 

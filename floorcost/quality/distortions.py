@@ -43,20 +43,22 @@ def hidden_amounts(
     a_budgets: DataFrame, job_costs: DataFrame, projects: DataFrame, floors: DataFrame
 ) -> DataFrame:
     """The lines with several budgeted or paid amounts, of which the reports show the greatest."""
-    budgeted = system_a.translate(system_a.current_rows_per_code(a_budgets))
+    # A line counts once for each code that has its submission as the latest.
+    current = system_a.latest_submissions(a_budgets).groupBy("id").agg(F.count("*").alias("times"))
+    budgeted = system_a.translate(lookup(a_budgets, current, "id"), "times")
     amounts = pool(
-        budgeted.withColumns({"source": F.lit("A"), "amount": F.col("at_budget_line")}),
-        system_w.translate(job_costs).withColumns({"source": F.lit("W"), "amount": F.col("jcr_actuals")}),
+        budgeted.selectExpr("*", "'A' AS source", "at_budget_line AS amount"),
+        system_w.translate(job_costs).selectExpr("*", "'W' AS source", "jcr_actuals AS amount", "1 AS times"),
     )
-    line = (*LINE, *A_VARIANT)
+    line, whole = (*LINE, *A_VARIANT), F.sum(money(F.col("amount") * F.col("times")))
     repeated = (
         amounts.where("amount IS NOT NULL")
         .groupBy("source", "project_code", *line)
         .agg(
-            F.count("*").alias("line_count"),
-            money(F.sum("amount")).alias("total"),
+            F.sum("times").alias("line_count"),
+            money(whole).alias("total"),
             money(F.max("amount")).alias("kept"),
-            money(F.sum("amount") - F.max("amount")).alias("lost"),
+            money(whole - F.max("amount")).alias("lost"),
         )
         .where("line_count > 1")
     )

@@ -1,4 +1,4 @@
-"""Parquet result tables that are replaced, appended to or updated by key."""
+"""Parquet result tables that are replaced as a whole or updated by key."""
 
 from __future__ import annotations
 
@@ -70,13 +70,18 @@ class KeyedTable(SnapshotTable):
         if sequence >= self.compact_after:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that match ``only``, a table of some of the key's columns."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else lookup(rows, only, only.columns, "semi", nulls_match=True)
+
         snapshot_folder, *change_folders = self._live_folders()
-        snapshot = self._read_snapshot(snapshot_folder)
+        snapshot = wanted(self._read_snapshot(snapshot_folder))
         if not change_folders:
             return snapshot
         schema = T.StructType([*snapshot.schema]).add("_present", "boolean").add("_sequence", "integer")
-        changes = self.spark.read.schema(schema).parquet(*change_folders)
+        changes = wanted(self.spark.read.schema(schema).parquet(*change_folders))
         values = [name for name in snapshot.columns if name not in self.key]
         newest = F.max_by(F.struct("_present", *values), F.struct("_sequence", "_present"))
         changed = (
@@ -100,28 +105,3 @@ class KeyedTable(SnapshotTable):
         if not snapshots:
             raise FileNotFoundError(f"nothing has been written to {self.versions.path} yet")
         return committed[snapshots[-1] :]
-
-
-class AppendTable:
-    """A table that grows by whole batches, each laid out in folders by ``partition_by``."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str]
-    ):
-        self.spark = spark
-        self.versions = Versions(spark, path)
-        self.schema = schema
-        self.partition_by = list(partition_by)
-
-    def exists(self) -> bool:
-        return bool(self.versions.committed())
-
-    def append(self, rows: DataFrame) -> None:
-        # Rebalancing gives each folder few files, and still splits one that holds most rows.
-        balanced = rows.hint("rebalance", *self.partition_by)
-        with self.versions.write() as folder:
-            balanced.write.partitionBy(*self.partition_by).parquet(folder)
-
-    def read(self) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.versions.path)
-        return reader.parquet(*self.versions.committed()).select(*self.schema.names)

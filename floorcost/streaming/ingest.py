@@ -1,14 +1,16 @@
-"""Landing job-cost entries exactly once."""
+"""Landing job-cost entries exactly once, in plain Parquet tables with one folder per month."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorcost import files
 from floorcost.functions.dates import month_of
 from floorcost.functions.money import total
 from floorcost.operators.joins import lookup, pool
-from floorcost.sinks import AppendTable
 from floorcost.sources import schema_of
 from floorcost.streaming.runner import Pace, StreamRun
 from floorcost.workspace import run_together
@@ -18,6 +20,9 @@ ENTRY_SCHEMA = schema_of("job_costs").add("status", "string").add("month", "date
 # The two tables of the job, and the entries that each takes.
 ZONES = {"landing": "status = 'accepted'", "quarantine": "status != 'accepted'"}
 
+# What Spark writes in a folder's name for a null.
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 def classify(entries: DataFrame) -> DataFrame:
     """Add each entry's ``status`` and the ``month`` that it is filed under."""
@@ -29,26 +34,48 @@ def classify(entries: DataFrame) -> DataFrame:
     return entries.withColumns({"status": status, "month": month_of("posted_at")})
 
 
-def append_unseen(table: AppendTable, entries: DataFrame) -> None:
+def possible_copies(entries: DataFrame, path: str) -> DataFrame | None:
+    """The stored entries that could equal one of ``entries``, if there can be any.
+
+    A copy has the month and the load time of its original. That confines the search to a few
+    folders and, by the statistics of their files, to a few files.
+    """
+    spark = entries.sparkSession
+    folders = {folder.rpartition("=")[2]: folder for folder in files.glob(spark, path, "month=*")}
+    if not folders:
+        return None
+    loaded = F.col("synced_at")
+    months, any_unstamped, *span = entries.agg(
+        F.collect_set(F.coalesce(F.col("month").cast("string"), F.lit(NO_MONTH))),
+        F.max(loaded.isNull()),
+        F.min(loaded).cast("string"),
+        F.max(loaded).cast("string"),
+    ).first()
+    touched = [folders[month] for month in months if month in folders]
+    if not touched:
+        return None
+    in_span = loaded.between(*(F.lit(limit).cast("timestamp_ntz") for limit in span))
+    stored = spark.read.schema(ENTRY_SCHEMA).option("basePath", path).parquet(*touched)
+    return stored.where(in_span | (loaded.isNull() & F.lit(any_unstamped)))
+
+
+def append_unseen(entries: DataFrame, path: str) -> None:
     """Append the distinct entries that the table lacks.
 
-    The table itself is the memory of what was seen, so there is no state that grows without end
-    and a repeated batch adds nothing. A copy has the month and the load time of its original,
-    which confines the comparison to a few folders and, by their statistics, to a few files.
+    The table itself is the memory of what was seen. So there is no state that grows without end,
+    and a batch that is repeated after a stop adds just the entries that didn't make it.
     """
-    unseen = entries.distinct()
-    if table.exists():
-        months, first, last, any_unstamped = entries.agg(
-            F.collect_set("month"),
-            F.min("synced_at").cast("string"),
-            F.max("synced_at").cast("string"),
-            F.max(F.isnull("synced_at")),
-        ).first()
-        in_months = F.col("month").isin(months) | F.isnull("month")
-        in_time = F.col("synced_at").between(*(F.lit(t).cast("timestamp_ntz") for t in (first, last)))
-        stored = table.read().where(in_months & (in_time | (F.isnull("synced_at") & F.lit(any_unstamped))))
+    unseen, stored = entries.distinct(), possible_copies(entries, path)
+    if stored is not None:
         unseen = lookup(unseen, stored, unseen.columns, "anti", nulls_match=True)
-    table.append(unseen)
+    (
+        # Rebalancing gives each month few files, and still splits one that holds most rows.
+        unseen.hint("rebalance", "month")
+        .write.partitionBy("month")
+        # With a staging folder of its own, a write can't adopt files that a killed one left there.
+        .option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        .parquet(path, mode="append")
+    )
 
 
 def stream_ingest_job_costs(
@@ -56,11 +83,13 @@ def stream_ingest_job_costs(
 ) -> DataFrame:
     """Land arriving cost entries once by month, quarantine unusable ones, and count both."""
     run = StreamRun(spark, source_dir, output_dir, "job_cost_intake", pace)
-    tables = {zone: AppendTable(spark, f"{run.folder}/{zone}", ENTRY_SCHEMA, ["month"]) for zone in ZONES}
+    takes = {f"{run.folder}/{zone}": condition for zone, condition in ZONES.items()}
 
     def land(entries: DataFrame, _: int) -> None:
-        run_together(spark, lambda zone: append_unseen(tables[zone], entries.where(ZONES[zone])), ZONES)
+        run_together(spark, lambda path: append_unseen(entries.where(takes[path]), path), takes)
 
     run.consume(classify(run.read("job_costs")), land)
-    written = pool(*(table.read() for table in tables.values())).groupBy("status", "month")
-    return written.agg(F.count("*").alias("entries"), total("total_paid_amount").alias("paid"))
+    written = pool(*(spark.read.schema(ENTRY_SCHEMA).parquet(path) for path in takes))
+    return written.groupBy("status", "month").agg(
+        F.count("*").alias("entries"), total("total_paid_amount").alias("paid")
+    )

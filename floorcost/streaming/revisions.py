@@ -89,11 +89,11 @@ def stream_revision_totals(
             edited.replace(edits)
             return
         earlier = edited.read()
-        before = overlay(original, earlier)
         with cached(not_yet_applied(earlier, changes)) as edits:
-            replaced = before.join(edits, "detail_id", "semi")
-            with cached(pool(replaced, edits).select("revision_uuid").distinct()) as touched:
-                lines = lookup(overlay(before, edits), touched, "revision_uuid", "semi")
+            older_states = lookup(pool(original, earlier), edits, "detail_id", "semi")
+            with cached(pool(older_states, edits).select("revision_uuid").distinct()) as touched:
+                unedited = lookup(original, touched, "revision_uuid", "semi")
+                lines = lookup(overlay(unedited, overlay(earlier, edits)), touched, "revision_uuid", "semi")
                 totals.upsert(live_totals(lines), remove=touched)
             edited.upsert(edits)
 
@@ -126,12 +126,13 @@ def stream_revision_arrivals(
         new_lines = arrived.where("is_line").withColumn("batch", F.lit(batch).cast("long"))
         sums = F.count("*").alias("lines"), total("final_cost").alias("amount")
         loads.upsert(new_lines.groupBy(*load).agg(*sums))
-        touched = arrived.where("NOT is_line").select(*revision)
-        if paired.exists():
-            gained_lines = new_lines.select("revision_uuid").distinct()
-            known = paired.read().join(gained_lines, "revision_uuid", "semi").select(*revision)
-            touched = pool(touched, known).distinct()
-        paired.upsert(timely_totals(touched, loads.read()))
+        new_revisions = arrived.where("NOT is_line").select(*revision)
+        if not paired.exists():
+            paired.replace(timely_totals(new_revisions, loads.read()))
+            return
+        with cached(arrived.select("revision_uuid").distinct()) as touched:
+            known = pool(new_revisions, paired.read(only=touched).select(*revision)).distinct()
+            paired.upsert(timely_totals(known, loads.read(only=touched)))
 
     run.consume(arrivals, update)
     return paired.read()

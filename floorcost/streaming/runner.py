@@ -62,8 +62,13 @@ class StreamRun:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times. A lost block is recomputed from its input."""
+    """Keep rows that one batch uses several times. A lost block is recomputed from its input.
+
+    They are computed at once, so that the planner knows when they are few enough to filter a
+    large table without shuffling it.
+    """
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()

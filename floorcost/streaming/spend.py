@@ -117,8 +117,7 @@ def stream_overrun_alerts(
         with cached(changed_days):
             days.upsert(changed_days)
             codes = changed_days.select("project_code").distinct()
-            their_days = days.read().join(codes, "project_code", "semi")
-            alerts.upsert(first_overruns(their_days, budgets), remove=codes)
+            alerts.upsert(first_overruns(days.read(only=codes), budgets), remove=codes)
 
     run.consume(projection, update)
     return alerts.read()

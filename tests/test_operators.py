@@ -19,7 +19,8 @@ from floorcost.operators.itemsets import frequent_sets
 from floorcost.operators.joins import TILE, lookup, tiled, tiled_join
 from floorcost.operators.margins import fit_margins
 from floorcost.operators.neighbors import nearest_neighbors
-from floorcost.operators.ordered import exact_quantiles, in_order
+from floorcost.operators.ordered import in_order
+from floorcost.operators.quantiles import estimated_quantiles, exact_quantiles
 from floorcost.operators.similar_sets import similar_sets
 from tests.comparing import assert_same_rows
 
@@ -71,6 +72,14 @@ def test_exact_quantiles_equal_the_built_in_ones(skewed):
     assert_same_rows(found, values.groupBy("key").agg(*built_in))
 
 
+def test_estimated_quantiles_hold_across_unlike_parts(spark):
+    small, large = spark.range(0, 70, 1, 20), spark.range(70, 200_000, 1, 3)
+    values = small.union(large).withColumn("key", F.lit(None).cast("string"))
+    (found,) = estimated_quantiles(values, ["key"], "id", {"p10": 0.1, "p99": 0.99}).collect()
+    assert found[:4] == (None, 200_000, 0, 199_999)
+    assert found[4:] == pytest.approx((20_000, 198_000), abs=200)
+
+
 def test_top_rows_carry_the_total_of_the_whole_group(skewed):
     order, group = [F.desc("value"), "at"], Window.partitionBy("key")
     wanted = skewed.withColumn("value_overall", F.sum("value").over(group))

@@ -8,6 +8,7 @@ import pytest
 
 from floorcost.__main__ import main
 from floorcost.catalog import all_jobs
+from floorcost.session import DEFAULTS, build_session
 from floorcost.sinks import SnapshotTable
 from floorcost.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.comparing import assert_same_rows, expected
@@ -46,6 +47,12 @@ def test_wrong_arguments_are_explained(capsys, arguments, complaint):
     assert complaint in capsys.readouterr().err
 
 
+def test_the_session_is_tuned_only_where_nothing_else_was_set(spark, configure):
+    assert {name: spark.conf.get(name) for name in DEFAULTS} == DEFAULTS
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert build_session().conf.get("spark.sql.adaptive.enabled") == "false"
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in stored.inputFiles())

@@ -96,6 +96,20 @@ def test_a_refresh_rewrites_touched_projects_only(spark, sources, tmp_path, stop
     assert sorted(rewritten.collect()) == [("from",), ("to",)]
 
 
+def test_a_refresh_keeps_lines_that_are_current_through_an_untouched_code(spark, sources):
+    submitted = [("1000", 1, "Older"), ("1000", 2, "Newer"), ("2000", 1, "Elsewhere")]
+    source_dir = sources(
+        projects=[{"uuid": "p", "id": "1000"}],
+        floors=[{"project_uuid": "p", "floor_usf": 10}],
+        a_budgets=[dict(zip(("project_code", "id", "category"), row)) for row in submitted],
+        budgets=[{"uuid": "b", "project_uuid": "p"}],
+        revisions=[{"uuid": "r", "budget_uuid": "b"}],
+        detail_changes=[{"change_id": 1, "detail_id": 1, "revision_uuid": "r"}],
+    )
+    report = refresh_cpi_level(spark, source_dir).select("cpi", "refreshed")
+    assert sorted(report.collect()) == [("newer", True), ("older", True)]
+
+
 def test_a_backfill_skips_finished_days_and_redoes_only_those_asked_for(
     spark, messy_dir, tmp_path, stop_before_commit
 ):

@@ -27,9 +27,9 @@ from floorcost.streaming.spend import (
 from tests.comparing import assert_same_rows, expected
 from tests.made_up import arrow_table, messy_tables
 
-# Each job, the sources that it streams, and the table that it writes last in a batch.
+# Each job, the sources that it streams, and the versioned table that it writes last in a batch.
 STREAMS = [
-    (stream_ingest_job_costs, ["job_costs"], "quarantine"),
+    (stream_ingest_job_costs, ["job_costs"], None),
     (stream_spend_per_usf, ["job_costs"], "totals"),
     (stream_weekly_spend, ["job_costs"], "weeks"),
     (stream_overrun_alerts, ["job_costs"], "alerts"),
@@ -80,9 +80,10 @@ def test_shuffled_arrivals_and_stops(inbox, messy_dir, stop_before_commit, job,
 
     inbox.deliver(**tables, **parts[0])
     inbox.deliver(**parts[1])
-    stop_before_commit(lambda path: f"/{written_last}/" in path, skip=1)
-    with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        inbox.run(job)
+    if written_last:
+        stop_before_commit(lambda path: f"/{written_last}/" in path, skip=1)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
+            inbox.run(job)
     inbox.deliver(**parts[2])
     inbox.run(job)
     inbox.forget_last_batch()
@@ -122,12 +123,18 @@ def test_a_move_empties_a_revision_and_a_late_change_does_not_undo_it(inbox):
     assert inbox.run(stream_revision_totals).collect() == [("third", 1, 5, 0)]
 
 
-def test_accepted_entries_are_laid_out_by_month(inbox):
+def test_a_write_killed_between_two_months_is_completed_without_doubling(inbox):
     days = ("2024-01-31 23:59:59", "2024-02-01", None)
     inbox.deliver(job_costs=[{"project_id": "1000", "posted_at": day} for day in days])
-    inbox.run(stream_ingest_job_costs)
-    folders = sorted(folder.name for folder in inbox.output.glob("*/landing/*/month=*"))
-    assert folders == ["month=2024-01-01", "month=2024-02-01"]
+    complete = sorted(inbox.run(stream_ingest_job_costs).collect())
+    january, february = sorted(inbox.output.glob("*/landing/month=*"))
+    assert (january.name, february.name) == ("month=2024-01-01", "month=2024-02-01")
+
+    staged = february.parent / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    staged.mkdir(parents=True)
+    february.rename(staged / february.name)
+    inbox.forget_last_batch()
+    assert sorted(inbox.run(stream_ingest_job_costs).collect()) == complete
 
 
 def test_a_paced_stream_keeps_running_until_it_is_stopped(spark, inbox):
