@@ -14,6 +14,8 @@ from floorcost.sources import read_table, read_tables
 from floorcost.workspace import materialize
 
 SUPPLIER_SWEEPS = 10
+# The steps of one plan share two shuffles of their input, but a longer plan is slower to optimize.
+STEPS_PER_PLAN = 10
 
 
 def market_rates(job_costs: DataFrame, projects: DataFrame, floors: DataFrame) -> DataFrame:
@@ -50,15 +52,14 @@ def supplier_indexes(job_costs: DataFrame, sweeps: int = SUPPLIER_SWEEPS) -> Dat
         )
     )
     refit = ratio(F.sum("projected"), F.sum(F.col("budget") * F.col("factor")))
-
-    def with_refitted(weighted: DataFrame, side: str) -> DataFrame:
-        return lookup(dealings, weighted.groupBy(side).agg(refit.alias("factor")), side, "left")
-
-    by_project = with_refitted(dealings.withColumn("factor", F.lit(1.0)), "project_id")
-    for _ in range(sweeps - 1):
-        indexes = materialize(by_project.groupBy("supplier_id").agg(refit.alias("factor")))
-        by_project = with_refitted(lookup(dealings, indexes, "supplier_id", "left"), "project_id")
-    return by_project.groupBy("supplier_id").agg(
+    weighted = dealings.withColumn("factor", F.lit(1.0))
+    *sides, last_side = ["project_id", "supplier_id"] * sweeps
+    for step, side in enumerate(sides, start=1):
+        factors = weighted.groupBy(side).agg(refit.alias("factor"))
+        if step % STEPS_PER_PLAN == 0:
+            factors = materialize(factors)
+        weighted = lookup(dealings, factors, side, "left")
+    return weighted.groupBy(last_side).agg(
         F.count("*").alias("project_count"),
         ratio(F.sum("projected"), F.sum("budget")).alias("raw_ratio"),
         refit.alias("price_index"),

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from floorcost.sources.schemas import AMOUNT, COLUMNS, DATE, DELETED, TIME, schema_of
+from floorcost.sources.schemas import AMOUNT, COLUMNS, DATE, TIME, schema_of
 
 PARSERS = {AMOUNT: Decimal, DATE: date.fromisoformat, TIME: datetime.fromisoformat}
 
