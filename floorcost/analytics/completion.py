@@ -46,17 +46,22 @@ def charge_to_floors(totals: DataFrame, floors: DataFrame) -> DataFrame:
     Rounding each share would leave stray cents. The running total over the floors is rounded
     instead, and a floor is charged the step from the one before.
     """
-    named = measured_floors(floors).groupBy("project_uuid", "floor_name").agg(F.sum("floor_usf").alias("usf"))
+    named = (
+        measured_floors(floors)
+        .groupBy("project_uuid", "floor_name")
+        .agg(F.sum("floor_usf").alias("usf"))
+    )
     stacked = in_order(named, ["project_uuid"], ["floor_name"], sums=["usf"])
 
     def share(amount: str) -> Column:
         through, before = F.col("usf_running"), F.col("usf_running") - F.col("usf")
-        upper, lower = (money(F.col(amount) * ratio(area, "usf_overall")) for area in (through, before))
+        upper = money(F.col(amount) * ratio(through, "usf_overall"))
+        lower = money(F.col(amount) * ratio(before, "usf_overall"))
         return money(upper - lower).alias(amount)
 
-    return lookup(stacked, totals, "project_uuid").select(
-        "project_uuid", "floor_name", F.col("usf").cast("double").alias("floor_usf"), *map(share, EXACT_AMOUNTS)
-    )
+    area, shares = F.col("usf").cast("double").alias("floor_usf"), map(share, EXACT_AMOUNTS)
+    with_totals = lookup(stacked, totals, "project_uuid")
+    return with_totals.select("project_uuid", "floor_name", area, *shares)
 
 
 def cost_to_complete(spark: SparkSession, source_dir: str) -> DataFrame:

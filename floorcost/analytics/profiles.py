@@ -50,11 +50,12 @@ def spend_profiles(job_costs: DataFrame, norm: int, dimensions: int = OWN_DIMENS
         F.sequence(F.lit(1), F.lit(width).cast("long")),
         lambda at: F.coalesce(F.try_element_at("by_dimension", at) / F.col("length"), F.lit(0.0)),
     )
+    by_dimension = F.map_from_entries(F.collect_list(F.struct("dimension", "paid")))
     vectors = (
         paid.groupBy("project_id", F.when(own > 0, own).otherwise(shared).alias("dimension"))
         .agg(F.sum("paid").alias("paid"))
         .groupBy("project_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("dimension", "paid"))).alias("by_dimension"), length)
+        .agg(by_dimension.alias("by_dimension"), length)
     )
     return Profiles(
         weights.selectExpr("project_id", "cpi", "paid / length AS weight"),

@@ -80,9 +80,9 @@ def estimate_variety(job_costs: DataFrame) -> DataFrame:
     # The sketch ignores empty text, so it is given hashes.
     hashes = [F.when(v.isNotNull(), F.xxhash64(v)).alias(name) for name, v in counted.items()]
     groups = ("cpi", "posted_year")
+    keys = F.lower("cpi").alias("cpi"), F.year("posted_at").alias("posted_year")
     sketches = (
-        job_costs.select(F.lower("cpi").alias("cpi"), F.year("posted_at").alias("posted_year"), *hashes)
-        .withColumn("part", merge_part())
+        job_costs.select(*keys, *hashes, merge_part().alias("part"))
         .groupBy(*groups, "part")
         .agg(
             F.count("*").alias("entries"),

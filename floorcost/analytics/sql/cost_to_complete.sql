@@ -2,7 +2,8 @@
 WITH categories AS (
     SELECT project_uuid, cpi,
            ifnull(
-               if(project_uuid IN (SELECT project_uuid FROM harmonized_lines WHERE a_budget IS NOT NULL),
+               if(project_uuid IN (SELECT project_uuid FROM harmonized_lines
+                                   WHERE a_budget IS NOT NULL),
                   sum(a_budget), round(sum(s_budget)::DECIMAL(32, 6), 2)),
                0
            )::DECIMAL(28, 2) AS budget,

@@ -108,8 +108,9 @@ def one_sided_lines(lines: DataFrame) -> DataFrame:
         or_zero(F.sum(F.when(unspent, budget))).alias("unspent_budget"),
         F.count(budget).alias("budgeted"),
     )
+    project = Window.partitionBy("project_uuid")
     return (
-        categories.withColumn("budgeted", F.sum("budgeted").over(Window.partitionBy("project_uuid")))
+        categories.withColumn("budgeted", F.sum("budgeted").over(project))
         .where("budgeted > 0 AND unbudgeted_lines + unspent_lines > 0")
         .drop("budgeted")
     )

@@ -51,7 +51,10 @@ def per_desk(amount: Column | str, desks: Column | str = "project_total_desks")
 
 def unit_costs(amount: Column | str, measure: str) -> list[Column]:
     """The columns ``MEASURE_per_usf`` and ``MEASURE_per_desk``."""
-    return [per_usf(amount).alias(f"{measure}_per_usf"), per_desk(amount).alias(f"{measure}_per_desk")]
+    return [
+        per_usf(amount).alias(f"{measure}_per_usf"),
+        per_desk(amount).alias(f"{measure}_per_desk"),
+    ]
 
 
 def currency_code(label: Column | str) -> Column:

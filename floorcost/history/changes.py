@@ -24,6 +24,7 @@ def line_changes(lines: DataFrame, versions: DataFrame, owner: str, version: str
     roles = F.inline(F.array(role(version, older, True), role(newer, version, False)))
     old, new = F.col("old_cost"), F.col("new_cost")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    delta = money(or_zero(new) - or_zero(old))
     key = (owner, version, "cpi", "line_item", previous)
     identity = [name for name in (owner, version) if name in lines.columns]
     return (
@@ -37,5 +38,5 @@ def line_changes(lines: DataFrame, versions: DataFrame, owner: str, version: str
             money(F.sum(F.when(F.col("is_new"), or_zero("cost")))).alias("new_cost"),
         )
         .where(~old.eqNullSafe(new))
-        .select(*key, change.alias("change"), old, new, money(or_zero(new) - or_zero(old)).alias("delta"))
+        .select(*key, change.alias("change"), old, new, delta.alias("delta"))
     )

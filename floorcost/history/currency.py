@@ -21,7 +21,8 @@ def daily_calendar(fx: DataFrame) -> DataFrame:
     """Every day from a currency's first quote through the last quote of any currency."""
     quotes = system_s.best_quotes(fx).withColumnRenamed("rate_date", "quoted_date")
     last_day = fx.where("rate IS NOT NULL").agg(F.max("rate_date")).scalar()
-    next_quote = F.lead("quoted_date").over(Window.partitionBy("from_currency").orderBy("quoted_date"))
+    by_date = Window.partitionBy("from_currency").orderBy("quoted_date")
+    next_quote = F.lead("quoted_date").over(by_date)
     days_carried = F.datediff(F.coalesce(F.date_sub(next_quote, 1), last_day), "quoted_date")
     return (
         quotes.withColumn("days_carried", days_carried)
@@ -33,7 +34,8 @@ def daily_calendar(fx: DataFrame) -> DataFrame:
 
 def revalue_budgets(revisions: DataFrame, details: DataFrame, fx: DataFrame) -> DataFrame:
     """Each current budget at the last quote known on its date and at the newest quote."""
-    budgets = system_s.current_amounts(system_s.current_revisions(revisions), details, per_line=False)
+    current = system_s.current_revisions(revisions)
+    budgets = system_s.current_amounts(current, details, per_line=False)
     newest = (
         system_s.best_quotes(fx)
         .groupBy(F.col("from_currency").alias("currency_code"))

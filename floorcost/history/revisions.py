@@ -23,7 +23,8 @@ PAUSE = timedelta(hours=1)
 
 def with_totals(revisions: DataFrame, details: DataFrame, *more: str) -> DataFrame:
     """Each revision with its ``live`` flag and the ``total`` of its live lines."""
-    totals = details.where(is_live()).groupBy("revision_uuid").agg(total("final_cost").alias("total"))
+    live_lines = details.where(is_live())
+    totals = live_lines.groupBy("revision_uuid").agg(total("final_cost").alias("total"))
     return (
         revisions.withColumnRenamed("uuid", "revision_uuid")
         .join(totals, "revision_uuid", "left")
@@ -51,7 +52,7 @@ def revision_history(revisions: DataFrame, details: DataFrame, iterations: DataF
 
 def revision_changes(revisions: DataFrame, details: DataFrame) -> DataFrame:
     """The live lines that each live revision adds, removes or changes against the one before."""
-    live = revisions.where(is_live()).selectExpr("budget_uuid", "uuid AS revision_uuid", "created_date")
+    live = revisions.where(is_live()).withColumnRenamed("uuid", "revision_uuid")
     order = newest_first("created_date", "revision_uuid")
     versions = in_order(live, ["budget_uuid"], order, neighbors=["revision_uuid"])
     lines = details.where(is_live()).select(
@@ -63,7 +64,9 @@ def revision_changes(revisions: DataFrame, details: DataFrame) -> DataFrame:
     return line_changes(lines, versions, "budget_uuid", "revision_uuid")
 
 
-def editing_sessions(revisions: DataFrame, details: DataFrame, pause: timedelta = PAUSE) -> DataFrame:
+def editing_sessions(
+    revisions: DataFrame, details: DataFrame, pause: timedelta = PAUSE
+) -> DataFrame:
     """Group the dated revisions of a budget that follow each other within ``pause``.
 
     ``total_change`` is what the whole session did to the total; a budget starts from 0.
@@ -90,7 +93,9 @@ def editing_sessions(revisions: DataFrame, details: DataFrame, pause: timedelta
     )
 
 
-def growth_between_stages(revisions: DataFrame, details: DataFrame, iterations: DataFrame) -> DataFrame:
+def growth_between_stages(
+    revisions: DataFrame, details: DataFrame, iterations: DataFrame
+) -> DataFrame:
     """Compare the last version of each stage of a budget with that of the stage before."""
     usable = with_totals(with_stage(revisions, iterations), details, "stage_name").where(
         "live AND created_date IS NOT NULL AND stage_name IS NOT NULL AND total > 0"
@@ -123,7 +128,7 @@ def month_end_snapshots(revisions: DataFrame, details: DataFrame) -> DataFrame:
     Only a month's last revision can be in force, so budgets first shrink to one row per month.
     Each then covers the months up to the next.
     """
-    dated = revisions.where("created_date IS NOT NULL").withColumn("month", month_of("created_date"))
+    dated = revisions.withColumn("month", month_of("created_date")).where("month IS NOT NULL")
     closing = latest(dated, ["budget_uuid", "month"], "created_date", "uuid")
     next_month = F.lead("month").over(Window.partitionBy("budget_uuid").orderBy("month"))
     last_month = F.coalesce(F.add_months(next_month, -1), dated.agg(F.max("month")).scalar())

@@ -94,7 +94,9 @@ def age_commitments(job_costs: DataFrame) -> DataFrame:
     """Projected spend not yet paid, by its age on the day of the newest posting of all."""
     today = job_costs.agg(F.max("posted_at").cast("date")).scalar()
     unpaid = or_zero("total_projected_spend") - or_zero("total_paid_amount")
-    buckets = [total(F.when(F.expr(ages), unpaid)).alias(name) for name, ages in AGE_BUCKETS.items()]
+    buckets = [
+        total(F.when(F.expr(ages), unpaid)).alias(name) for name, ages in AGE_BUCKETS.items()
+    ]
     return (
         job_costs.where(unpaid > 0)
         .withColumn("age", F.datediff(today, day_of("posted_at")))

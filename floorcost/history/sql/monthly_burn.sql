@@ -1,12 +1,14 @@
 -- uses: a_submission_history
 WITH booked AS (
-    SELECT project_id, date_trunc('month', posted_at)::DATE AS month, sum(total_paid_amount) AS amount
+    SELECT project_id, date_trunc('month', posted_at)::DATE AS month,
+           sum(total_paid_amount) AS amount
     FROM job_costs
     WHERE project_id IS NOT NULL AND posted_at IS NOT NULL
     GROUP BY ALL
 ),
 calendar AS (
-    SELECT project_id, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    SELECT project_id,
+           unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
     FROM booked
     GROUP BY project_id
 )

@@ -15,7 +15,9 @@ SELECT budget_uuid, session,
        last(total ORDER BY created_date, uuid) AS total,
        sum(change)::DECIMAL(28, 2) AS total_change
 FROM (
-    SELECT *, count(*) FILTER (starts) OVER (PARTITION BY budget_uuid ORDER BY created_date, uuid) AS session
+    SELECT *,
+           count(*) FILTER (starts) OVER (PARTITION BY budget_uuid ORDER BY created_date, uuid)
+               AS session
     FROM saves
 )
 GROUP BY ALL

@@ -10,8 +10,10 @@ WITH steps AS (
 costs AS (
     SELECT budget_uuid, sides.revision_uuid, cpi, lower(cost_description) AS line_item,
            previous_revision_uuid,
-           sum(ifnull(final_cost, 0)) FILTER (side = previous_revision_uuid)::DECIMAL(28, 2) AS old_cost,
-           sum(ifnull(final_cost, 0)) FILTER (side = sides.revision_uuid)::DECIMAL(28, 2) AS new_cost
+           sum(ifnull(final_cost, 0)) FILTER (side = previous_revision_uuid)::DECIMAL(28, 2)
+               AS old_cost,
+           sum(ifnull(final_cost, 0)) FILTER (side = sides.revision_uuid)::DECIMAL(28, 2)
+               AS new_cost
     FROM (SELECT *, unnest([revision_uuid, previous_revision_uuid]) AS side FROM steps) AS sides
     JOIN s_translated AS line ON line.revision_uuid = side AND NOT _fivetran_deleted
     GROUP BY ALL

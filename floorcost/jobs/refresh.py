@@ -30,15 +30,16 @@ def touched_projects(sources: ReportSources, changes: DataFrame) -> DataFrame:
 
 def project_keys(sources: ReportSources, projects: DataFrame) -> DataFrame:
     """The code, budgets and revisions of some projects, as one row per revision."""
-    budgets = _among(sources.budgets, "project_uuid", projects).withColumnRenamed("uuid", "budget_uuid")
+    owned = _among(sources.budgets, "project_uuid", projects)
+    budgets = owned.withColumnRenamed("uuid", "budget_uuid")
     codes = sources.projects.selectExpr("uuid AS project_uuid", "id AS code")
     revisions = sources.revisions.selectExpr("uuid AS revision_uuid", "budget_uuid")
     return lookup(revisions, lookup(budgets, codes, "project_uuid", "left"), "budget_uuid")
 
 
 def narrow(sources: ReportSources, keys: DataFrame) -> ReportSources:
-    """The sources cut down to what the report rows of the projects in ``project_keys`` depend on."""
-    uuids, codes = keys.select("project_uuid"), keys.select("code")
+    """The sources cut down to what matters for the projects in ``project_keys``."""
+    uuids, codes, revisions = map(keys.select, ("project_uuid", "code", "revision_uuid"))
     # A submission that is another code's latest makes its rows under these codes current too. So
     # each other code keeps one row that names it, which leads to no project and to no line.
     others = _among(latest_submissions(sources.a_budgets), "project_code", codes, "anti")
@@ -47,8 +48,8 @@ def narrow(sources: ReportSources, keys: DataFrame) -> ReportSources:
         a_budgets=pool(_among(sources.a_budgets, "project_code", codes), others),
         job_costs=_among(sources.job_costs, "project_id", codes),
         budgets=_among(sources.budgets, "project_uuid", uuids),
-        revisions=_among(sources.revisions, "uuid", keys.select("revision_uuid")),
-        revision_details=_among(sources.revision_details, "revision_uuid", keys.select("revision_uuid")),
+        revisions=_among(sources.revisions, "uuid", revisions),
+        revision_details=_among(sources.revision_details, "revision_uuid", revisions),
         projects=_among(sources.projects, "uuid", uuids),
         floors=_among(sources.floors, "project_uuid", uuids),
     )
@@ -56,7 +57,7 @@ def narrow(sources: ReportSources, keys: DataFrame) -> ReportSources:
 
 def refresh(table: KeyedTable, sources: ReportSources, changes: DataFrame) -> None:
     """Recompute the touched projects and swap all their stored rows in one step."""
-    # Once stored, the keys have a known size, so that few of them filter the sources without a shuffle.
+    # Stored keys have a known size. If they are few, they filter the sources without a shuffle.
     keys = materialize(project_keys(sources, touched_projects(sources, changes)))
     touched = narrow(sources, keys)
     details = overlay(unchanged_lines(touched.revision_details), changed_lines(changes))
@@ -65,7 +66,9 @@ def refresh(table: KeyedTable, sources: ReportSources, changes: DataFrame) -> No
     table.upsert(fresh.withColumn("refreshed", F.lit(True)), remove=outdated)
 
 
-def refresh_cpi_level(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def refresh_cpi_level(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Apply the change feed to the stored category report, recomputing only touched projects."""
     sources = ReportSources.read(spark, source_dir, extras=True)
     changes = read_table(spark, source_dir, "detail_changes")

@@ -95,7 +95,8 @@ def compare_candidates(lines: DataFrame) -> DataFrame:
         .when(F.col("w_budget") <= AMOUNT_LEEWAY * F.col("target.budget"), "within")
         .otherwise("beyond")
     )
-    truth = F.when(F.col("budgeted"), (F.col("wording") == F.col("budget_wording")) & (own == other))
+    is_itself = (F.col("wording") == F.col("budget_wording")) & (own == other)
+    truth = F.when(F.col("budgeted"), is_itself)
     return lookup(lines.where("spent"), offered, ["project_uuid", "wording"]).select(
         *COST_LINE,
         "target",

@@ -28,13 +28,17 @@ def closest_profiles(profiles: Profiles, count: int = 5) -> DataFrame:
     """For each project, ``count`` others with a similar profile, and the exact cosine of each."""
     found = nearest_neighbors(profiles.vectors, count)
     if not profiles.lossless:
-        own = lookup(profiles.weights.toDF("id", "cpi", "own"), found.select("id", "neighbor"), "id")
-        both = lookup(own, profiles.weights.toDF("neighbor", "cpi", "other"), ["neighbor", "cpi"], "left")
+        own = profiles.weights.toDF("id", "cpi", "own")
+        other = profiles.weights.toDF("neighbor", "cpi", "other")
+        both = lookup(lookup(own, found, "id"), other, ["neighbor", "cpi"], "left")
         cosine = or_zero(F.sum(F.col("own") * F.col("other"))).alias("similarity")
         exact = both.groupBy("id", "neighbor").agg(cosine)
         found = top(exact, ["id"], [F.desc("similarity"), "neighbor"], count)
     return found.selectExpr(
-        "id AS project_id", "position", "neighbor AS neighbor_id", "least(similarity, 1d) AS similarity"
+        "id AS project_id",
+        "position",
+        "neighbor AS neighbor_id",
+        "least(similarity, 1d) AS similarity",
     )
 
 

@@ -10,7 +10,8 @@ WITH RECURSIVE spellings AS (
 ),
 -- Two texts are one edit apart when they agree before and after a gap of at most one letter.
 gaps AS (
-    SELECT spelling, cut, md5(left(spelling, cut) || substr(spelling, cut + 1 + unnest([0, 1]))) AS around
+    SELECT spelling, cut,
+           md5(left(spelling, cut) || substr(spelling, cut + 1 + unnest([0, 1]))) AS around
     FROM (SELECT spelling, unnest(range(length(spelling) + 1)) AS cut FROM spellings)
     WHERE length(spelling) >= 5
 ),

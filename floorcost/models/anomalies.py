@@ -42,7 +42,11 @@ def usual_values(entries: DataFrame, group: str, trait: str, measures: Sequence[
     ``MEASURE_mean`` and ``MEASURE_spread`` describe the whole group. Both come in one table so
     that the entries need one join for them.
     """
-    sums = [F.sum(F.pow(name, power)).alias(f"{name}_{power}") for name in measures for power in range(3)]
+    sums = [
+        F.sum(F.pow(name, power)).alias(f"{name}_{power}")
+        for name in measures
+        for power in range(3)
+    ]
     known = F.isnotnull(group) & F.isnotnull(trait)
     cells = materialize(entries.groupBy(group, trait).agg(F.count_if(known).alias("count"), *sums))
 
@@ -53,7 +57,8 @@ def usual_values(entries: DataFrame, group: str, trait: str, measures: Sequence[
         norms.append(ratio(total, count).alias(f"{name}_mean"))
         norms.append(F.sqrt(scatter / (count + USUAL_WEIGHT)).alias(f"{name}_spread"))
     rarity = F.greatest(F.col("typical") - F.log("count"), F.lit(0.0))
-    described = lookup(cells.select(group, trait, "count"), cells.groupBy(group).agg(*norms), group, "left")
+    groups = cells.groupBy(group).agg(*norms)
+    described = lookup(cells.select(group, trait, "count"), groups, group, "left")
     return described.withColumn(f"{trait}_rarity", rarity).drop("count", "typical")
 
 
@@ -64,7 +69,9 @@ def _surprise(measure: str, only_high: bool = False) -> Column:
     return (TAIL_WEIGHT + 1) / 2 * F.log1p(F.pow(distance, 2) / TAIL_WEIGHT)
 
 
-def compare_within_projects(job_costs: DataFrame, projects: DataFrame, floors: DataFrame) -> DataFrame:
+def compare_within_projects(
+    job_costs: DataFrame, projects: DataFrame, floors: DataFrame
+) -> DataFrame:
     """Add the scores that depend on the project, and the figures to compare within an item."""
     areas = (
         sized_projects(projects, floors)
@@ -89,7 +96,7 @@ def compare_within_projects(job_costs: DataFrame, projects: DataFrame, floors: D
 
 
 def score_entries(job_costs: DataFrame, projects: DataFrame, floors: DataFrame) -> DataFrame:
-    """Every entry with ``PART_score`` for each of ``PARTS``, their sum ``score`` and the ``reason``."""
+    """Every entry with a score for each of ``PARTS``, their sum ``score`` and the ``reason``."""
     entries = materialize(compare_within_projects(job_costs, projects, floors))
     key = ["item", "category"]
     usual = usual_values(entries, *key, ["log_unit_cost", "log_paid_share"])
@@ -101,7 +108,7 @@ def score_entries(job_costs: DataFrame, projects: DataFrame, floors: DataFrame)
     scored = lookup(entries, usual, key, "left", nulls_match=True).withColumns(item_scores)
     scores = [F.col(f"{part}_score") for part in PARTS]
     largest = F.greatest(*scores)
-    reason = F.element_at(F.lit(list(PARTS)), F.array_position(F.array(*scores), largest).cast("int"))
+    reason = F.coalesce(*(F.when(score == largest, part) for part, score in zip(PARTS, scores)))
     return scored.select(*job_costs.columns, *scores).withColumns(
         {"score": sum(scores), "reason": F.when(largest > 0, reason)}
     )

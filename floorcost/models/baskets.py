@@ -36,7 +36,7 @@ def budget_baskets(a_budgets: DataFrame) -> DataFrame:
 
 
 def _rules(found: FrequentSets, size: int) -> DataFrame:
-    """Each frequent set of ``size`` once per choice of ``consequent``, with the supports of its parts."""
+    """Each frequent set of ``size`` once per choice of ``consequent``, with its supports."""
     items = [f"item_{at}" for at in range(1, size + 1)]
     leading = items[:-1]
     choices = []
@@ -45,10 +45,10 @@ def _rules(found: FrequentSets, size: int) -> DataFrame:
         renamed = [F.col(item).alias(name) for item, name in others]
         choices.append(F.struct(*renamed, F.col(consequent).alias("consequent")))
     rules = found.by_size[size].select(F.inline(F.array(*choices)), "support")
-    rules = lookup(rules, found.by_size[size - 1].toDF(*leading, "leading_support"), leading, "left")
+    leads = found.by_size[size - 1].toDF(*leading, "leading_support")
     share = (F.col("support") / found.basket_count).alias("consequent_share")
     shares = found.by_size[1].select(F.col("item_1").alias("consequent"), share)
-    return lookup(rules, shares, "consequent", "left")
+    return lookup(lookup(rules, leads, leading, "left"), shares, "consequent", "left")
 
 
 def association_rules(baskets: DataFrame) -> DataFrame:
@@ -89,11 +89,13 @@ def _popular_items(baskets: DataFrame, wanting: DataFrame, count: int) -> DataFr
     """
     listed = baskets.groupBy("line_item").count()
     ranking = in_order(listed, [], [F.desc("count"), "line_item"]).select("line_item", "position")
-    offsets = range(1, count + 1)
-    places = F.array(*(start + offset for start in (F.lit(0), F.col("position")) for offset in offsets))
+    places = F.concat(
+        F.sequence(F.lit(1), F.lit(count)),
+        F.sequence(F.col("position") + 1, F.col("position") + count),
+    )
     own = lookup(wanting, ranking, "line_item", "left")
     wanted = own.select("project_code", F.explode(places).alias("position")).distinct()
-    return lookup(wanted, ranking, "position").select(*BUDGET_ITEM, (-F.col("position")).alias("score"))
+    return lookup(wanted, ranking, "position").selectExpr(*BUDGET_ITEM, "-position AS score")
 
 
 def likely_omissions(baskets: DataFrame, count: int = 5) -> DataFrame:

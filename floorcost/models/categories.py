@@ -64,15 +64,20 @@ def classify_items(items: DataFrame, examples: DataFrame) -> DataFrame:
     # Each word gives three features that say much the same, so together they count once.
     evidence = (F.col("gain") + F.col("size") * F.col("log_unseen")) / 3
     item = Window.partitionBy("line_item")
-    gains = lookup(features, counts, "feature").groupBy("line_item", "size", "label").agg(
-        F.sum(F.log1p(F.col("seen") / SMOOTHING)).alias("gain")
+    gains = (
+        lookup(features, counts, "feature")
+        .groupBy("line_item", "size", "label")
+        .agg(F.sum(F.log1p(F.col("seen") / SMOOTHING)).alias("gain"))
     )
     best = (
         lookup(gains, labels, "label", "left")
         .withColumn("score", F.round(F.log("prior") + evidence, 9))
         .withColumn("odds", F.exp(F.col("score") - F.max("score").over(item)))
         .groupBy("line_item")
-        .agg(F.max(F.struct("score", "label"))["label"].alias("label"), (1 / F.sum("odds")).alias("chance"))
+        .agg(
+            F.max_by("label", F.struct("score", "label")).alias("label"),
+            (1 / F.sum("odds")).alias("chance"),
+        )
     )
     commonest = priors.agg(F.max(F.struct("prior", "label"))).scalar()
     return items.join(best, "line_item", "left").select(
@@ -84,8 +89,9 @@ def classify_items(items: DataFrame, examples: DataFrame) -> DataFrame:
 
 def propose_categories(job_costs: DataFrame, a_budgets: DataFrame) -> DataFrame:
     """Learn from the job costs, and classify each distinct description of system A."""
-    described = a_budgets.where("description != ''").groupBy(F.lower("description").alias("line_item"))
-    return classify_items(described.agg(F.count("*").alias("line_count")), labeled_items(job_costs))
+    described = a_budgets.where("description != ''").selectExpr("lower(description) AS line_item")
+    items = described.groupBy("line_item").agg(F.count("*").alias("line_count"))
+    return classify_items(items, labeled_items(job_costs))
 
 
 def predict_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def distances_to_means(weights: DataFrame, assigned: DataFrame) -> DataFrame:
     members = lookup(weights, assigned, "project_id", "left")
     sizes = assigned.groupBy("cluster").agg(F.count("*").alias("size"))
     sums = members.groupBy("cluster", "cpi").agg(F.sum("weight").alias("sum"))
-    means = materialize(lookup(sums, sizes, "cluster").selectExpr("cluster", "cpi", "sum / size AS mean"))
+    means = materialize(lookup(sums, sizes, "cluster").withColumn("mean", F.expr("sum / size")))
     mean_squares = [F.sum(F.pow("mean", 2)).alias("squares"), F.count("*").alias("categories")]
     whole = means.groupBy("cluster").agg(F.struct(*mean_squares).alias("whole"))
     covered = (
@@ -38,11 +38,13 @@ def distances_to_means(weights: DataFrame, assigned: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: Profiles, clusters: int = 4) -> DataFrame:
     """k-means over the profiles. Every cluster is used if there are that many distinct profiles."""
-    features = profiles.vectors.select("project_id", array_to_vector(F.col("vector")).alias("features"))
+    as_vector = array_to_vector(F.col("vector")).alias("features")
+    features = profiles.vectors.select("project_id", as_vector)
     features, seen = materialize_and_measure(features, projects=F.count("*"))
     if not seen["projects"]:
         return features.selectExpr("project_id", "0 AS cluster", "0d AS distance")
-    model = KMeans(k=clusters, seed=SEED, maxIter=40, tol=1e-3, predictionCol="cluster").fit(features)
+    k_means = KMeans(k=clusters, seed=SEED, maxIter=40, tol=1e-3, predictionCol="cluster")
+    model = k_means.fit(features)
     assigned, seen = materialize_and_measure(
         model.transform(features).drop("features"), used=F.collect_set("cluster")
     )
@@ -53,7 +55,8 @@ def cluster_profiles(profiles: Profiles, clusters: int = 4) -> DataFrame:
         farthest = result.orderBy(F.desc("distance"), "project_id").first()
         if farthest.distance <= SAME_PROFILE:
             break
-        moved = F.when(F.col("project_id") == farthest.project_id, unused).otherwise(F.col("cluster"))
+        moves = F.col("project_id") == farthest.project_id
+        moved = F.when(moves, unused).otherwise(F.col("cluster"))
         assigned = assigned.withColumn("cluster", moved)
         result = distances_to_means(profiles.weights, assigned)
     return result

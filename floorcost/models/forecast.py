@@ -43,8 +43,12 @@ def month_end_positions(job_costs: DataFrame, a_budgets: DataFrame, cutoff: date
     spend = months.agg(F.sum("total_paid_amount").alias("paid")).select(
         "project_id", "month", "paid", F.explode(F.lit(list(range(QUARTER)))).alias("later")
     )
+    # A month with entries makes the project active at its own end and at the next two.
     active = spend.selectExpr(
-        "project_id", "month + later AS month", "if(later = 0, paid, NULL) AS paid", "true AS active"
+        "project_id",
+        "month + later AS month",
+        "if(later = 0, paid, NULL) AS paid",
+        "true AS active",
     )
     submitted = submissions(a_budgets.where(F.col("submitted_date") < midnight(cutoff))).select(
         F.col("project_code").alias("project_id"),
@@ -52,6 +56,7 @@ def month_end_positions(job_costs: DataFrame, a_budgets: DataFrame, cutoff: date
         F.struct("submitted_date", "id", "total").alias("submission"),
     )
     in_time = Window.partitionBy("project_id").orderBy("month")
+    first_month = F.min(F.when(F.col("active"), F.col("month"))).over(in_time)
 
     def paid(first: int, last: int) -> Column:
         return money(or_zero(F.sum("paid").over(in_time.rangeBetween(first, last))))
@@ -59,12 +64,16 @@ def month_end_positions(job_costs: DataFrame, a_budgets: DataFrame, cutoff: date
     return (
         pool(active, submitted)
         .groupBy("project_id", "month")
-        .agg(F.sum("paid").alias("paid"), *(F.max(name).alias(name) for name in ("active", "submission")))
+        .agg(
+            F.sum("paid").alias("paid"),
+            F.max("active").alias("active"),
+            F.max("submission").alias("submission"),
+        )
         .select(
             "project_id",
             "active",
             (_month_number(midnight(cutoff)) - 1 - F.col("month")).alias("months_ago"),
-            (F.col("month") - F.min(F.when(F.col("active"), F.col("month"))).over(in_time)).alias("months_in"),
+            (F.col("month") - first_month).alias("months_in"),
             F.max("submission").over(in_time)["total"].alias("budget"),
             paid(Window.unboundedPreceding, 0).alias("to_date"),
             paid(0, 0).alias("last_month"),
@@ -111,11 +120,12 @@ def forecast_spend(job_costs: DataFrame, a_budgets: DataFrame, cutoff: date = CU
         choices.append(f"typical_{size}")
     overall = examples.agg(F.median(multiple)).scalar()
     unchanged = F.greatest(F.col("last_quarter").cast("double"), F.lit(0.0))
+    forecast = F.coalesce(*choices, overall) * F.col("scale")
     return now.select(
         "project_id",
         F.col("last_quarter").alias("last_quarter_paid"),
         F.col("next_quarter").alias("actual_paid"),
-        F.coalesce(F.coalesce(*choices, overall) * F.col("scale"), unchanged).alias("forecast_paid"),
+        F.coalesce(forecast, unchanged).alias("forecast_paid"),
     )
 
 

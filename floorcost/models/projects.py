@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Estimator, Pipeline
@@ -22,6 +21,7 @@ from floorcost.plans.system_a import submissions
 from floorcost.sources import read_tables
 from floorcost.workspace import materialize_and_measure
 
+TABLES = ("job_costs", "projects", "floors")
 LEARN_BEFORE = date(2024, 1, 1)
 
 TRAITS = ("territory", "market", "project_type")
@@ -33,7 +33,10 @@ def project_facts(job_costs: DataFrame, projects: DataFrame, floors: DataFrame)
     """Every project with its traits, its size and what was budgeted and paid under its code."""
     traits = F.array(*(F.concat_ws("=", F.lit(trait), trait) for trait in TRAITS)).alias("traits")
     listed = projects.select(
-        F.col("uuid").alias("project_uuid"), F.col("id").alias("project_code"), "completed_date", traits
+        F.col("uuid").alias("project_uuid"),
+        F.col("id").alias("project_code"),
+        "completed_date",
+        traits,
     )
     spend = job_costs.groupBy(F.col("project_id").alias("project_code")).agg(
         total("total_paid_amount").alias("paid"), total("current_budget").alias("budget")
@@ -53,7 +56,8 @@ def budgeting_habits(a_budgets: DataFrame) -> DataFrame:
     """Per code, how often it submitted, how much stayed unsigned and how its budget grew."""
     by_age = recency("submitted_date", "id", "total")
     growth = ratio(F.max(by_age)["total"], F.min(by_age)["total"])
-    return submissions(a_budgets).groupBy("project_code").agg(
+    by_code = submissions(a_budgets).groupBy("project_code")
+    return by_code.agg(
         F.log1p(F.count("*")).alias("log_submissions"),
         F.avg(F.isnull("signed_off_date").cast("double")).alias("unsigned_share"),
         clamp(or_zero(F.log(growth)), -0.5, 0.5).alias("log_growth"),
@@ -62,12 +66,14 @@ def budgeting_habits(a_budgets: DataFrame) -> DataFrame:
 
 
 def _fit_and_apply(
-    estimator: Estimator, numbers: Sequence[str], training: DataFrame, others: DataFrame
+    estimator: Estimator, numbers: list[str], facts: DataFrame, others: DataFrame
 ) -> DataFrame:
+    """Learn from the ``facts`` with a ``label``, using the traits and the columns ``numbers``."""
     encode = CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAIT_VALUES)
     assemble = VectorAssembler(inputCols=["trait_flags", *numbers], outputCol="features")
-    model = Pipeline(stages=[encode, assemble, estimator]).fit(training.fillna(0.0, list(numbers)))
-    return model.transform(others.fillna(0.0, list(numbers)))
+    training = facts.dropna(subset="label").fillna(0.0, numbers)
+    model = Pipeline(stages=[encode, assemble, estimator]).fit(training)
+    return model.transform(others.fillna(0.0, numbers))
 
 
 def _finished_before(day: date) -> Column:
@@ -87,7 +93,7 @@ def estimate_costs(facts: DataFrame, learn_before: date = LEARN_BEFORE) -> DataF
     later, log_rate = facts.where(~earlier), F.lit(labels["low"]).cast("double")
     if labels["low"] != labels["high"]:
         ridge = LinearRegression(regParam=1e-4 + 1 / labels["count"], solver="normal")
-        later = _fit_and_apply(ridge, ["log_usf", "log_unmeasured"], facts.dropna(subset="label"), later)
+        later = _fit_and_apply(ridge, ["log_usf", "log_unmeasured"], facts, later)
         log_rate = clamp("prediction", labels["low"], labels["high"])
     return later.select(
         "project_uuid",
@@ -98,9 +104,12 @@ def estimate_costs(facts: DataFrame, learn_before: date = LEARN_BEFORE) -> DataF
     )
 
 
-def score_overruns(facts: DataFrame, habits: DataFrame, learn_before: date = LEARN_BEFORE) -> DataFrame:
+def score_overruns(
+    facts: DataFrame, habits: DataFrame, learn_before: date = LEARN_BEFORE
+) -> DataFrame:
     """Logistic regression on traits and budgeting habits. Job costs only supply the outcome."""
-    earlier, judged = _finished_before(learn_before), F.isnotnull("completed_date") & (F.col("budget") > 0)
+    earlier = _finished_before(learn_before)
+    judged = F.isnotnull("completed_date") & (F.col("budget") > 0)
     facts, labels = materialize_and_measure(
         lookup(facts, habits, "project_code", "left")
         .withColumn("overran", F.when(judged, F.col("paid") > F.col("budget")))
@@ -113,17 +122,17 @@ def score_overruns(facts: DataFrame, habits: DataFrame, learn_before: date = LEA
     if 0 < labels["overran"] < labels["count"]:
         logistic = LogisticRegression(regParam=1e-3 + 5 / labels["count"], tol=1e-5)
         numbers = ["log_usf", *habits.drop("project_code").columns]
-        later = _fit_and_apply(logistic, numbers, facts.dropna(subset="label"), later)
+        later = _fit_and_apply(logistic, numbers, facts, later)
         risk = vector_to_array(F.col("probability"))[1]
     return later.select("project_uuid", "overran", risk.alias("risk"))
 
 
 def estimate_project_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each recent or unfinished project will cost, given its size, type and market."""
-    return estimate_costs(project_facts(*read_tables(spark, source_dir, "job_costs", "projects", "floors")))
+    return estimate_costs(project_facts(*read_tables(spark, source_dir, *TABLES)))
 
 
 def overrun_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """The chance that each recent or unfinished project ends up paying more than its budget."""
-    a_budgets, *others = read_tables(spark, source_dir, "a_budgets", "job_costs", "projects", "floors")
+    a_budgets, *others = read_tables(spark, source_dir, "a_budgets", *TABLES)
     return score_overruns(project_facts(*others), budgeting_habits(a_budgets))

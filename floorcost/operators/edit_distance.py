@@ -37,7 +37,9 @@ def close_pairs(
     while True:
         # A rest no longer than the limit is close to nearly any other, and has nothing to split by.
         sizes = left.where(F.length("rest") > limit).groupBy("block").count()
-        crowded, seen = materialize_and_measure(sizes.where(F.col("count") > crowd), blocks=F.count("*"))
+        crowded, seen = materialize_and_measure(
+            sizes.where(F.col("count") > crowd), blocks=F.count("*")
+        )
         if not seen["blocks"]:
             candidates.append(_meet(left, right, by))
             break
@@ -67,7 +69,7 @@ def _split_by_length(left: DataFrame, right: DataFrame, limit: int) -> tuple[Dat
 def _split_by_segment(left: DataFrame, right: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
     """Cut the left texts evenly, and the right ones wherever such a segment could have moved to.
 
-    Some segment, number ``part``, survives with at most ``part`` edits before it and the others after.
+    Some segment survives that has no more edits than segments before it, and likewise after it.
     """
     parts = range(limit + 1)
     probes = [

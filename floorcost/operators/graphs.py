@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links, remaining = _store_links(edges.toDF("a", "b"))
     moves = []
     while remaining:
-        ends = links.selectExpr("inline(array(struct(a AS node, b AS to), struct(b AS node, a AS to)))")
+        both_ways = F.expr("array(struct(a AS node, b AS to), struct(b AS node, a AS to))")
+        ends = links.select(F.inline(both_ways))
         seed = F.lit(len(moves))
         choices = [F.struct(F.xxhash64(seed, end), F.col(end).alias("to")) for end in ends.columns]
         move = ends.groupBy("node").agg(F.min(F.least(*choices))["to"].alias("to"))
@@ -109,6 +110,6 @@ def _double_reach(state: DataFrame, reach: int, sums: Sequence[str]) -> DataFram
             (F.col("least") == F.col("ahead.least")).alias("loop_named"),
             F.isnotnull("received").alias("reached"),
             "own",
-            *(F.coalesce(F.col(name) + F.col(f"received.{name}"), name).alias(name) for name in sums),
+            *(F.expr(f"coalesce({name} + received.{name}, {name}) AS {name}") for name in sums),
         )
     )

@@ -63,4 +63,5 @@ def top_with_total(
     part, group = Window.partitionBy(*by, "_part"), Window.partitionBy(*by)
     leaders = top(parted.withColumn("_sum", F.sum(value).over(part)), [*by, "_part"], order, count)
     overall = F.sum(F.when(F.col("position") == 1, F.col("_sum"))).over(group)
-    return top(leaders.withColumn(f"{value}_overall", overall), by, order, count).drop("_part", "_sum")
+    summed = leaders.withColumn(f"{value}_overall", overall).drop("_part", "_sum")
+    return top(summed, by, order, count)

@@ -44,7 +44,8 @@ def frequent_sets(
 
     def extend(rows: DataFrame, item: str) -> DataFrame:
         picked = rows.select("*", F.posexplode("later").alias("at", item))
-        return picked.withColumn("later", F.slice("later", F.col("at") + 2, F.size("later"))).drop("at")
+        after_it = F.slice("later", F.col("at") + 2, F.size("later"))
+        return picked.withColumn("later", after_it).drop("at")
 
     singles = frequent(contents, ["item"])
     baskets = spread(lookup(contents, singles, "item", "semi"), "basket").groupBy("basket")

@@ -105,7 +105,8 @@ def _evaluate(blocks: DataFrame, log_factors: np.ndarray) -> _Fit:
                 level_share = np.zeros(size)
                 np.add.at(level_share, levels, share[:, None])
                 np.add.at(observed, levels, amount[:, None])
-                np.add.at(hessian, (levels[:, :, None], levels[:, None, :]), paid * share[:, None, None])
+                level_pairs = (levels[:, :, None], levels[:, None, :])
+                np.add.at(hessian, level_pairs, paid * share[:, None, None])
                 hessian -= paid * np.outer(level_share, level_share)
                 expected += paid * level_share
                 loss -= amount @ np.log(share)

@@ -11,7 +11,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floorcost.operators.grouping import top
@@ -28,9 +28,10 @@ DECIMALS = 8
 def nearest_neighbors(
     vectors: DataFrame, count: int, cell_size: int = 256, probes: int = 16, max_children: int = 512
 ) -> DataFrame:
-    """``id``, ``position``, ``neighbor`` and exact ``similarity``, for rows of a text id and a vector.
+    """``id``, ``position``, ``neighbor`` and exact ``similarity`` of each vector's nearest.
 
-    Raising ``probes``, the number of cells searched, finds more of the true nearest.
+    ``vectors`` has a text id and a vector per row. Raising ``probes``, the number of cells
+    searched, finds more of the true nearest.
     """
     vectors = vectors.toDF("id", "vector")
     # Of many copies of one point, one more than ``count`` is all that any answer can need.
@@ -46,29 +47,34 @@ def nearest_neighbors(
 
     levels = math.ceil(math.log(max(seen["offered"] / cell_size, 1), max_children))
     for levels_left in range(levels, 0, -1):
-        centers = materialize(_split_cells(_residents(visits), cell_size, levels_left, max_children))
+        centers = materialize(
+            _split_cells(_residents(visits), cell_size, levels_left, max_children)
+        )
         nearest = top(_best_in_cell(visits, centers, probes), ["id"], _closest_first(), probes)
         routes = materialize(nearest.selectExpr("id", "neighbor AS cell", "position"))
         visits = routes.join(vectors, "id")
 
     found = _best_in_cell(visits, _residents(visits), count + 1).where("id != neighbor")
-    return top(found, ["id"], _closest_first(), count).select("id", "position", "neighbor", "similarity")
+    nearest = top(found, ["id"], _closest_first(), count)
+    return nearest.select("id", "position", "neighbor", "similarity")
 
 
-def _closest_first() -> list:
-    return [F.desc("similarity"), "neighbor"]
+def _closest_first() -> list[Column]:
+    return [F.desc("similarity"), F.asc("neighbor")]
 
 
 def _residents(visits: DataFrame) -> DataFrame:
     return visits.where("offered AND position = 1").select("cell", "id", "vector")
 
 
-def _split_cells(residents: DataFrame, cell_size: int, levels_left: int, max_children: int) -> DataFrame:
+def _split_cells(
+    residents: DataFrame, cell_size: int, levels_left: int, max_children: int
+) -> DataFrame:
     """The centers of each cell's children, trained on a repeatable sample of bounded size."""
-    children = F.least(F.ceil(F.pow(F.count("*") / cell_size, 1 / levels_left)), F.lit(max_children))
-    plans = residents.groupBy("cell").agg(
-        children.alias("children"), (children * TRAINING_ROWS_PER_CENTER / F.count("*")).alias("share")
-    )
+    even_split = F.ceil(F.pow(F.count("*") / cell_size, 1 / levels_left))
+    children = F.least(even_split, F.lit(max_children))
+    share = children * TRAINING_ROWS_PER_CENTER / F.count("*")
+    plans = residents.groupBy("cell").agg(children.alias("children"), share.alias("share"))
     draw = F.abs(F.xxhash64("cell", "id") / 2.0**63)
     sample = lookup(residents, plans, "cell", "left").withColumn("draw", draw)
 
@@ -107,4 +113,6 @@ def _best_in_cell(visits: DataFrame, targets: DataFrame, count: int) -> DataFram
 
     sides = tiled(visits.select("cell", "id", "vector"), targets, "cell", ROWS_PER_TILE)
     visitors, found = (side.toDF(*side.columns).groupBy("cell", *TILE) for side in sides)
-    return visitors.cogroup(found).applyInArrow(compare, "id string, neighbor string, similarity double")
+    return visitors.cogroup(found).applyInArrow(
+        compare, "id string, neighbor string, similarity double"
+    )

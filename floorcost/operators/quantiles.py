@@ -41,7 +41,7 @@ def exact_quantiles(
 def estimated_quantiles(
     rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """The exact ``count``, ``min`` and ``max`` of a non-null ``value``, and values near its quantiles.
+    """The exact ``count``, ``min`` and ``max`` of a non-null ``value``, and its near quantiles.
 
     The rows themselves are never shuffled. Each part of a group is summarized by evenly spaced
     values, and these, weighted by the size of their part, stand in for the group.

@@ -45,10 +45,10 @@ def similar_sets(
         .union(copied.select("content", "content", "size", F.lit(1.0)))
     )
 
-    one_end = lookup(summaries.selectExpr("content AS content_a", "name AS a"), similar, "content_a")
+    one_end = summaries.selectExpr("content AS content_a", "name AS a")
     other_end = summaries.selectExpr("content AS content_b", "name AS b")
     return (
-        tiled_join(one_end, other_end, "content_b")
+        tiled_join(lookup(one_end, similar, "content_a"), other_end, "content_b")
         .where("content_a != content_b OR a < b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "shared", "jaccard")
     )
@@ -103,7 +103,9 @@ def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
         )
         for side in "ab"
     )
-    differing = sum(F.expr(f"bit_count(bitmap_a[{at}] ^ bitmap_b[{at}])") for at in range(BITMAP_WORDS))
+    differing = sum(
+        F.expr(f"bit_count(bitmap_a[{at}] ^ bitmap_b[{at}])") for at in range(BITMAP_WORDS)
+    )
     both_sizes = F.col("size_a") + F.col("size_b")
     possible = (both_sizes - differing) / (both_sizes + differing) >= threshold
     paired = tiled_join(left, right, "bucket").where((F.col("a") < F.col("b")) & possible)

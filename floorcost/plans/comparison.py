@@ -46,7 +46,8 @@ def greatest_unit_costs(by_code: DataFrame, projects: DataFrame) -> DataFrame:
         costs[f"{measure}_per_usf"] = per_usf(high)
         costs[f"{measure}_per_desk"] = per_desk(F.when(reversed_order, low).otherwise(high))
     used_up = [f"{measure}_{end}" for measure in measures for end in ("high", "low")]
-    return lookup(by_code, projects, "project_code").withColumns(costs).drop("project_code", *used_up)
+    by_project = lookup(by_code, projects, "project_code")
+    return by_project.withColumns(costs).drop("project_code", *used_up)
 
 
 class Comparison:
@@ -62,8 +63,14 @@ class Comparison:
         has_code = "project_code IS NOT NULL"
         self.a_rows = system_a.translate(system_a.current_rows(sources.a_budgets)).where(has_code)
         self.w_rows = system_w.translate(sources.job_costs).where(has_code)
-        s_tables = (sources.budgets, sources.revisions, sources.revision_details)
-        s_lines = system_s.unit_cost_lines(*s_tables, sources.fx.distinct(), sources.floors, per_line)
+        s_lines = system_s.unit_cost_lines(
+            sources.budgets,
+            sources.revisions,
+            sources.revision_details,
+            sources.fx.distinct(),
+            sources.floors,
+            per_line,
+        )
         self.s_rows = s_lines.drop("budget_uuid", "sg_exchange_rate")
 
     def a_extremes(self) -> DataFrame:
@@ -100,9 +107,10 @@ class Comparison:
             rows = rows.withColumn("cpi", F.lower("cpi"))
         if not ordered:
             return keep_greatest(rows, self.key)
-        return keep_greatest(rows.repartitionByRange(*self.key), self.key).sortWithinPartitions(*self.key)
+        in_ranges = rows.repartitionByRange(*self.key)
+        return keep_greatest(in_ranges, self.key).sortWithinPartitions(*self.key)
 
     def unmatched(self) -> DataFrame:
-        """The reduced rows of the three systems one under the other, for uses that need no match."""
+        """The rows of the three systems one under the other, for uses that need no match."""
         by_code = pool(self.a_extremes(), self.w_extremes())
         return pool(greatest_unit_costs(by_code, self.projects), self.s_rows)

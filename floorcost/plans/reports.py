@@ -44,7 +44,8 @@ def _summary(combine: Callable[[str], Column]) -> list[Column]:
 def line_report(sources: ReportSources, ordered: bool = False) -> DataFrame:
     """One row per ``LINE_KEY``, with the greatest value of each measure."""
     detail = Comparison(sources).detail(ordered)
-    return detail.select("project_uuid", *SIZE, *LINE, *DETAIL_COLUMNS).withColumnsRenamed(LINE_NAMES)
+    columns = ("project_uuid", *SIZE, *LINE, *DETAIL_COLUMNS)
+    return detail.select(*columns).withColumnsRenamed(LINE_NAMES)
 
 
 def category_report(lines: DataFrame) -> DataFrame:

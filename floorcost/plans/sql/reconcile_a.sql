@@ -8,7 +8,8 @@ FROM (
 )
 JOIN (
     SELECT project_uuid,
-           ifnull(fsum(at_budget_line_per_usf * project_total_usf), 0)::DECIMAL(28, 2) AS report_total
+           ifnull(fsum(at_budget_line_per_usf * project_total_usf), 0)::DECIMAL(28, 2)
+               AS report_total
     FROM line_level
     GROUP BY ALL
 ) USING (project_uuid)

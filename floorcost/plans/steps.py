@@ -61,7 +61,9 @@ def per_unit_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """System A's current amounts beside their divisors and the resulting unit costs."""
     lines = system_a.current_rows(scans.scan_a_budgets(spark, source_dir))
     sized = lookup(lines, attach_project_total(spark, source_dir), "project_code")
-    return sized.select("project_uuid", "id", "initial_cost", *SIZE, *unit_costs("initial_cost", "cost"))
+    return sized.select(
+        "project_uuid", "id", "initial_cost", *SIZE, *unit_costs("initial_cost", "cost")
+    )
 
 
 def s_revision_rank(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,7 +81,9 @@ def s_live_revision(spark: SparkSession, source_dir: str) -> DataFrame:
 def s_budget_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The day on which each revision is dated and converted."""
     revisions = scans.scan_revisions(spark, source_dir)
-    return revisions.select("uuid", "created_date", day_start("created_date").alias("sg_budget_date"))
+    return revisions.select(
+        "uuid", "created_date", day_start("created_date").alias("sg_budget_date")
+    )
 
 
 def s_iteration_join(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How the matching of lines distorts the reports: keys that miss, amounts lost and amounts doubled."""
+"""How matching distorts the reports: keys that miss, amounts lost and amounts doubled."""
 
 from __future__ import annotations
 
@@ -30,13 +30,14 @@ def key_coverage(sources: ReportSources) -> DataFrame:
 
     code, uuid = "project_code", "project_uuid"
     by_code = merged(code, keys(comparison.a_rows, code, "A"), keys(comparison.w_rows, code, "W"))
-    all_keys = merged(uuid, lookup(by_code, comparison.projects, code), keys(comparison.s_rows, uuid, "S"))
+    by_project = lookup(by_code, comparison.projects, code)
+    all_keys = merged(uuid, by_project, keys(comparison.s_rows, uuid, "S"))
 
     letters = F.concat_ws("", *(F.when(F.col(system), system) for system in SYSTEMS))
     combination = F.when(F.isnull("cpi") | F.isnull("line_item"), "unmatchable").otherwise(letters)
     share = F.col("key_count") / F.sum("key_count").over(Window.partitionBy(uuid))
-    counts = all_keys.groupBy(uuid, combination.alias("sources")).agg(F.count("*").alias("key_count"))
-    return counts.withColumn("share", share)
+    groups = all_keys.groupBy(uuid, combination.alias("sources"))
+    return groups.agg(F.count("*").alias("key_count")).withColumn("share", share)
 
 
 def hidden_amounts(
@@ -46,9 +47,10 @@ def hidden_amounts(
     # A line counts once for each code that has its submission as the latest.
     current = system_a.latest_submissions(a_budgets).groupBy("id").agg(F.count("*").alias("times"))
     budgeted = system_a.translate(lookup(a_budgets, current, "id"), "times")
+    paid = system_w.translate(job_costs)
     amounts = pool(
         budgeted.selectExpr("*", "'A' AS source", "at_budget_line AS amount"),
-        system_w.translate(job_costs).selectExpr("*", "'W' AS source", "jcr_actuals AS amount", "1 AS times"),
+        paid.selectExpr("*", "'W' AS source", "jcr_actuals AS amount", "1 AS times"),
     )
     line, whole = (*LINE, *A_VARIANT), F.sum(money(F.col("amount") * F.col("times")))
     repeated = (
@@ -84,7 +86,7 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 
 
 def source_match_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How well the three systems line up: each project's line keys by the systems that have them."""
+    """How well the systems line up: each project's line keys by the systems that have them."""
     return key_coverage(ReportSources.read(spark, source_dir))
 
 

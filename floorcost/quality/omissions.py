@@ -19,7 +19,9 @@ def unreported_codes(
     budgeted = system_a.current_rows(a_budgets)
     amounts = pool(
         budgeted.selectExpr("'A' AS source", "project_code", "initial_cost AS amount"),
-        job_costs.selectExpr("'W' AS source", "project_id AS project_code", "total_paid_amount AS amount"),
+        job_costs.selectExpr(
+            "'W' AS source", "project_id AS project_code", "total_paid_amount AS amount"
+        ),
     )
     by_code = amounts.groupBy("source", "project_code").agg(
         F.count("*").alias("row_count"), total("amount").alias("amount")
@@ -52,7 +54,8 @@ def unreported_budgets(
     lines = system_s.current_amounts(current, details, per_line=True)
     # Summed lines are above 0, so only the rate can make one worth nothing.
     has_value = F.max(chosen_rate("rate", "published_rate") != 0).alias("has_value")
-    valued = system_s.with_published_rate(lines, fx.distinct()).groupBy("budget_uuid").agg(has_value)
+    rated = system_s.with_published_rate(lines, fx.distinct())
+    valued = rated.groupBy("budget_uuid").agg(has_value)
     reason = (
         F.when(F.isnull("project_total_usf"), "no_area")
         .when(F.isnull("live"), "no_revision")

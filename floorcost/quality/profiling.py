@@ -32,7 +32,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     columns, cells = [], []
     for source, rows in tables.items():
         row = F.posexplode(F.array(*map(_cell, rows.schema))).alias("at", "cell")
-        cells.append(rows.select(row).select((F.col("at") + len(columns)).alias("column"), "cell.*"))
+        number = (F.col("at") + len(columns)).alias("column")
+        cells.append(rows.select(row).select(number, "cell.*"))
         columns += [(source, field.name, field.dataType == T.StringType()) for field in rows.schema]
 
     filled = F.isnotnull("text") | F.isnotnull("number")
@@ -63,7 +64,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def translate_categories(a_budgets: DataFrame, job_costs: DataFrame, details: DataFrame) -> DataFrame:
+def translate_categories(
+    a_budgets: DataFrame, job_costs: DataFrame, details: DataFrame
+) -> DataFrame:
     """Each system's distinct category spellings, and what the reports make of them."""
     spellings = pool(
         a_budgets.selectExpr("'A' AS source", "category AS raw_category"),
@@ -76,7 +79,8 @@ def translate_categories(a_budgets: DataFrame, job_costs: DataFrame, details: Da
     return (
         spellings.groupBy(source, raw)
         .agg(translated.otherwise(raw).alias("translated"), F.count("*").alias("row_count"))
-        .withColumns({"dropped": (source == "S") & is_numeric_category(raw), "known_to_a": used_in_a})
+        .withColumn("dropped", (source == "S") & is_numeric_category(raw))
+        .withColumn("known_to_a", used_in_a)
     )
 
 
@@ -87,5 +91,7 @@ def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def category_translation(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each category spelling becomes, and whether it can ever match one of system A."""
-    tables = read_tables(spark, source_dir, "a_budgets", "job_costs", "revision_details", extras=False)
+    tables = read_tables(
+        spark, source_dir, "a_budgets", "job_costs", "revision_details", extras=False
+    )
     return translate_categories(*tables)

@@ -1,5 +1,6 @@
 WITH postings AS (
-    SELECT DISTINCT project_id, supplier_id, lower(purchase_item) AS line_item, invoiced_amount, posted_at
+    SELECT DISTINCT project_id, supplier_id, lower(purchase_item) AS line_item,
+           invoiced_amount, posted_at
     FROM job_costs
     WHERE invoiced_amount > 0
 )

@@ -27,7 +27,8 @@ WITH checks (source, rule, passes) AS (
     SELECT 'budget_iterations', 'repeated_key', row_number() OVER (PARTITION BY uuid) = 1
     FROM budget_iterations
     UNION ALL
-    SELECT 'fx', 'repeated_key', row_number() OVER (PARTITION BY rate_date, from_currency) = 1 FROM fx
+    SELECT 'fx', 'repeated_key', row_number() OVER (PARTITION BY rate_date, from_currency) = 1
+    FROM fx
 )
 SELECT source, rule, count(*) AS checked_rows, count(*) FILTER (passes IS NOT TRUE) AS bad_rows
 FROM checks

@@ -83,7 +83,9 @@ def tally(source: str, rows: DataFrame, failing: DataFrame) -> DataFrame:
     return counts.select(F.lit(source).alias("source"), "rule", checked, "bad_rows")
 
 
-def validate_sources(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def validate_sources(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Test keys and references, quarantine the failing rows per source, and count them by rule."""
     tables = dict(zip(STATE_TABLES, read_tables(spark, source_dir, *STATE_TABLES)))
     folder = output_folder(spark, output_dir, "quarantine")

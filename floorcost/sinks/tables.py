@@ -74,13 +74,15 @@ class KeyedTable(SnapshotTable):
         """All rows, or those that match ``only``, a table of some of the key's columns."""
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else lookup(rows, only, only.columns, "semi", nulls_match=True)
+            if only is None:
+                return rows
+            return lookup(rows, only, only.columns, "semi", nulls_match=True)
 
         snapshot_folder, *change_folders = self._live_folders()
         snapshot = wanted(self._read_snapshot(snapshot_folder))
         if not change_folders:
             return snapshot
-        schema = T.StructType([*snapshot.schema]).add("_present", "boolean").add("_sequence", "integer")
+        schema = f"{snapshot.schema.toDDL()}, _present boolean, _sequence int"
         changes = wanted(self.spark.read.schema(schema).parquet(*change_folders))
         values = [name for name in snapshot.columns if name not in self.key]
         newest = F.max_by(F.struct("_present", *values), F.struct("_sequence", "_present"))

@@ -20,17 +20,13 @@ TIMELY_WITHIN = timedelta(hours=24)
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
     """Per budget, its newest revision, whether that is live, and how many it has."""
-    return (
-        revisions.withColumn("live", is_live())
-        .groupBy("budget_uuid")
-        .agg(F.max(recency("created_date", "uuid", "live")).alias("newest"), F.count("*").alias("count"))
-        .selectExpr(
-            "budget_uuid",
-            "newest.uuid AS revision_uuid",
-            "newest.created_date",
-            "newest.live",
-            "count AS revision_count",
-        )
+    newest = F.max(recency("created_date", "uuid", "live"))
+    by_budget = revisions.withColumn("live", is_live()).groupBy("budget_uuid")
+    return by_budget.agg(
+        newest["uuid"].alias("revision_uuid"),
+        newest["created_date"].alias("created_date"),
+        newest["live"].alias("live"),
+        F.count("*").alias("revision_count"),
     )
 
 
@@ -79,7 +75,8 @@ def stream_revision_totals(
     """
     run = StreamRun(spark, source_dir, output_dir, "revision_totals", pace)
     original = unchanged_lines(read_table(spark, source_dir, "revision_details"))
-    edited, totals = run.table("edited_lines", ["detail_id"]), run.table("totals", ["revision_uuid"])
+    edited = run.table("edited_lines", ["detail_id"])
+    totals = run.table("totals", ["revision_uuid"])
 
     # The edits are stored last. Until then a repeated batch still finds the revisions they left.
     def update(changes: DataFrame, _: int) -> None:
@@ -93,7 +90,8 @@ def stream_revision_totals(
             older_states = lookup(pool(original, earlier), edits, "detail_id", "semi")
             with cached(pool(older_states, edits).select("revision_uuid").distinct()) as touched:
                 unedited = lookup(original, touched, "revision_uuid", "semi")
-                lines = lookup(overlay(unedited, overlay(earlier, edits)), touched, "revision_uuid", "semi")
+                current = overlay(unedited, overlay(earlier, edits))
+                lines = lookup(current, touched, "revision_uuid", "semi")
                 totals.upsert(live_totals(lines), remove=touched)
             edited.upsert(edits)
 
@@ -116,7 +114,9 @@ def stream_revision_arrivals(
     lines = run.read("revision_details").where(is_live())
     arrivals = pool(
         revisions.withColumn("is_line", F.lit(False)),
-        lines.selectExpr("revision_uuid", "synced_at AS loaded_at", "final_cost", "true AS is_line"),
+        lines.selectExpr(
+            "revision_uuid", "synced_at AS loaded_at", "final_cost", "true AS is_line"
+        ),
     )
     # With the batch number in the key, a repeated batch overwrites its own sums.
     load = ["revision_uuid", "loaded_at", "batch"]

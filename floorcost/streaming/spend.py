@@ -24,7 +24,8 @@ DAYS_TO_CLOSE_WEEK = 9
 
 def category_spend(job_costs: DataFrame) -> DataFrame:
     """Entries, paid and projected spend per code and lower-cased category."""
-    return job_costs.groupBy(F.col("project_id").alias("project_code"), F.lower("cpi").alias("cpi")).agg(
+    code, category = F.col("project_id").alias("project_code"), F.lower("cpi").alias("cpi")
+    return job_costs.groupBy(code, category).agg(
         F.count("*").alias("entries"),
         total("total_paid_amount").alias("paid"),
         total("total_projected_spend").alias("projected"),
@@ -63,7 +64,8 @@ def weekly_spend(job_costs: DataFrame) -> DataFrame:
 def daily_projection(job_costs: DataFrame) -> DataFrame:
     """The ``projected`` spend booked per code and day."""
     code, day = F.col("project_id").alias("project_code"), day_of("posted_at").alias("day")
-    return booked(job_costs).groupBy(code, day).agg(total("total_projected_spend").alias("projected"))
+    days = booked(job_costs).groupBy(code, day)
+    return days.agg(total("total_projected_spend").alias("projected"))
 
 
 def first_overruns(days: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -74,14 +76,17 @@ def first_overruns(days: DataFrame, budgets: DataFrame) -> DataFrame:
         .join(budgets, "project_code")
         .where("running > budget")
         .groupBy("project_code", "budget")
-        .agg(F.min("day").alias("alert_date"), F.min_by("running", "day").alias("projected_to_date"))
+        .agg(
+            F.min("day").alias("alert_date"),
+            F.min_by("running", "day").alias("projected_to_date"),
+        )
     )
 
 
 def stream_spend_per_usf(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep paid and projected spend per square foot and per desk current, by project and category."""
+    """Keep spend per square foot and per desk current for every project and category."""
     run = StreamRun(spark, source_dir, output_dir, "spend_per_usf", pace)
     projects = sized_projects(*read_tables(spark, source_dir, "projects", "floors", extras=False))
     table = run.table("totals", ["project_uuid", "cpi"])
@@ -110,7 +115,8 @@ def stream_overrun_alerts(
     """
     run = StreamRun(spark, source_dir, output_dir, "overrun_alerts", pace)
     projection = daily_projection(run.read("job_costs"))
-    budgets = materialize(current_budgets(read_table(spark, source_dir, "a_budgets")).where("budget > 0"))
+    a_budgets = read_table(spark, source_dir, "a_budgets")
+    budgets = materialize(current_budgets(a_budgets).where("budget > 0"))
     days, alerts = run.table("days", ["project_code", "day"]), run.table("alerts", ["project_code"])
 
     def update(changed_days: DataFrame, _: int) -> None:

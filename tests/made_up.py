@@ -100,6 +100,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             for _ in range(draw.randrange(1, 20))
         ]
 
+    def revision(number: int) -> tuple:
+        budget = f"b{draw.randrange(34)}"
+        return f"r{number}", budget, maybe(moment()), maybe(pick("ijkl")), flag(), moment()
+
     def entry() -> tuple:
         texts, amounts = (pick(ITEMS), pick(BOOKED_CATEGORIES)), [amount() for _ in range(5)]
         return code(), *texts, *amounts, maybe(pick([1, 1, 2, 3])), maybe(moment()), maybe(moment())
@@ -115,8 +119,9 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ("p4", 0, 10, "L1"),
         (None, 70, 1, "L1"),
     ]
+    areas, desks = [250, 1000.5, 300, None, -20], [10, 7.5, 0, None]
     floors = [
-        (uuid, pick([250, 1000.5, 300, None, -20]), pick([10, 7.5, 0, None]), pick(["L1", "L2", None]))
+        (uuid, pick(areas), pick(desks), pick(["L1", "L2", None]))
         for uuid in [uuids[0], *uuids[6:]] * 3
     ]
     quote_days = [(FIRST_DAY + timedelta(days=offset)).date() for offset in DAY_OFFSETS[:-2]]
@@ -127,15 +132,14 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "a_budgets": with_repeats([row for number in range(40) for row in submission(number)]),
         "job_costs": with_repeats([entry() for _ in range(900)]),
         "budgets": [(f"b{n}", maybe(pick([*uuids, *uuids[:4] * 3]))) for n in range(32)],
-        "revisions": [
-            (f"r{n}", f"b{draw.randrange(34)}", maybe(moment()), maybe(pick("ijkl")), flag(), moment())
-            for n in range(60)
-        ],
+        "revisions": [revision(number) for number in range(60)],
         "revision_details": [(n, *line(), moment()) for n in range(900)],
         "detail_changes": with_repeats(
             [(n, draw.randrange(885, 905), *line(), maybe(moment())) for n in range(40)]
         ),
         "budget_iterations": with_repeats([("i", "concept"), ("j", "tender"), ("k", None)]),
-        "fx": with_repeats([(pick(quote_days), pick(["EUR", "USD"]), pick(rates)) for _ in range(30)]),
+        "fx": with_repeats(
+            [(pick(quote_days), pick(["EUR", "USD"]), pick(rates)) for _ in range(30)]
+        ),
     }
     return {name: [dict(zip(COLUMNS[name], row)) for row in rows] for name, rows in tables.items()}

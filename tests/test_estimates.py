@@ -85,7 +85,8 @@ def test_estimated_quantiles_stand_near_their_rank(spark, source_dir):
 def test_market_rates_equal_those_of_raking(spark, source_dir):
     sql = f"""
         SELECT market, project_type, year(completed_date)::INT AS completed_year,
-               count(*) AS project_count, sum(project_usf) AS usf, sum(spent)::DECIMAL(28, 2) AS paid
+               count(*) AS project_count, sum(project_usf) AS usf,
+               sum(spent)::DECIMAL(28, 2) AS paid
         FROM projects
         JOIN ({statement("project_total")}) ON project_uuid = uuid
         JOIN (SELECT project_id, sum(total_paid_amount) AS spent FROM job_costs GROUP BY ALL)
@@ -99,7 +100,9 @@ def test_market_rates_equal_those_of_raking(spark, source_dir):
     rate = np.ones(len(cells))
     for level in margins * 20_000:
         rate *= (np.bincount(level, paid) / np.bincount(level, usf * rate))[level]
-    assert_same_rows(market_cost_index(spark, source_dir), cells.append_column("fitted_per_usf", [rate]))
+    assert_same_rows(
+        market_cost_index(spark, source_dir), cells.append_column("fitted_per_usf", [rate])
+    )
 
 
 def test_floor_charges_follow_the_area_and_add_up_to_the_cent(spark, source_dir):

@@ -27,7 +27,8 @@ from tests.comparing import assert_same_rows, expected, run_sql
 def test_categories_agree_with_those_that_budgets_were_filed_under(spark, sample_dir):
     predicted = predict_category(spark, sample_dir).toPandas()
     lines = expected("a_translated", sample_dir).to_pandas().query("line_item > ''")
-    assert dict(zip(predicted.line_item, predicted.line_count)) == dict(lines.line_item.value_counts())
+    counts = dict(zip(predicted.line_item, predicted.line_count))
+    assert counts == dict(lines.line_item.value_counts())
     assert predicted.confidence.between(0, 1).all()
     judged = lines[lines.cpi.isin(predicted.predicted_cpi)].merge(predicted)
     assert np.mean(judged.cpi == judged.predicted_cpi) > 0.85
@@ -80,10 +81,14 @@ def test_projects_are_scored_with_little_or_nothing_to_learn_from(spark, sources
     source_dir = sources(
         projects=[*projects, {"uuid": "no floors", "id": "x"}],
         floors=[{"project_uuid": project["uuid"], "floor_usf": 10} for project in projects],
-        job_costs=[{"project_id": str(n), "total_paid_amount": n, "current_budget": 99} for n in paid],
+        job_costs=[
+            {"project_id": str(n), "total_paid_amount": n, "current_budget": 99} for n in paid
+        ],
     )
     (new,) = estimate_project_cost(spark, source_dir).collect()
-    assert new.estimated_paid == (pytest.approx(math.prod(paid) ** (1 / len(paid))) if paid else None)
+    assert new.estimated_paid == (
+        pytest.approx(math.prod(paid) ** (1 / len(paid))) if paid else None
+    )
     risks = overrun_risk(spark, source_dir).collect()
     assert len(risks) == 2 and all(0 < row.risk < 1 and row.overran is None for row in risks)
 
@@ -91,7 +96,8 @@ def test_projects_are_scored_with_little_or_nothing_to_learn_from(spark, sources
 def test_the_forecast_beats_repeating_the_last_quarter_and_expecting_nothing(spark, large_dir):
     sql = """
         SELECT project_id,
-               ifnull(sum(total_paid_amount) FILTER (quarter = 3), 0)::DECIMAL(28, 2) AS last_quarter_paid,
+               ifnull(sum(total_paid_amount) FILTER (quarter = 3), 0)::DECIMAL(28, 2)
+                   AS last_quarter_paid,
                ifnull(sum(total_paid_amount) FILTER (quarter = 4), 0)::DECIMAL(28, 2) AS actual_paid
         FROM (SELECT *, quarter(posted_at) AS quarter FROM job_costs WHERE year(posted_at) = 2024)
         WHERE project_id IS NOT NULL
@@ -106,7 +112,8 @@ def test_the_forecast_beats_repeating_the_last_quarter_and_expecting_nothing(spa
 
 def test_the_forecast_ignores_everything_from_the_cutoff_on(spark, sample_dir):
     job_costs, a_budgets = read_tables(spark, sample_dir, "job_costs", "a_budgets")
-    known = job_costs.where(f"posted_at < '{CUTOFF}'"), a_budgets.where(f"submitted_date < '{CUTOFF}'")
+    before = f"< '{CUTOFF}'"
+    known = job_costs.where(f"posted_at {before}"), a_budgets.where(f"submitted_date {before}")
     with_future, without = forecast_spend(job_costs, a_budgets), forecast_spend(*known)
     assert_same_rows(with_future.drop("actual_paid"), without.drop("actual_paid"))
     with pytest.raises(ValueError, match="first day of a month"):
@@ -120,13 +127,17 @@ def test_without_history_the_last_quarter_is_repeated(spark, sources):
         for project, amount in paid.items()
     ]
     found = forecast_project_spend(spark, sources(job_costs=job_costs)).collect()
-    assert {row[0]: row.forecast_paid for row in found} == {"steady": 70, "refunded": 0, "unpaid": 0}
+    assert {row[0]: row.forecast_paid for row in found} == {
+        "steady": 70, "refunded": 0, "unpaid": 0
+    }
 
 
 def test_suggestions_are_bought_far_more_often_than_popular_items(spark, sample_dir):
     items = expected("budget_items", sample_dir).to_pandas().query("line_item != ''")
     budgets = items.groupby("project_code").line_item.agg(set)
-    popular = items.line_item.value_counts().sort_index().sort_values(ascending=False, kind="stable")
+    popular = (
+        items.line_item.value_counts().sort_index().sort_values(ascending=False, kind="stable")
+    )
     purchases = run_sql(sample_dir, "SELECT project_id, lower(purchase_item) FROM job_costs")
     bought = set(zip(*purchases.to_pydict().values()))
     by_popularity = [
@@ -135,7 +146,9 @@ def test_suggestions_are_bought_far_more_often_than_popular_items(spark, sample_
         for item in [item for item in popular.index if item not in own][:5]
     ]
     found = suggest_missing_lines(spark, sample_dir).collect()
-    assert sorted(row[:2] for row in found) == [(code, n) for code in budgets.index for n in range(1, 6)]
+    assert sorted(row[:2] for row in found) == [
+        (code, n) for code in budgets.index for n in range(1, 6)
+    ]
     for code, _, item, was_bought in found:
         assert item not in budgets[code] and was_bought == ((code, item) in bought)
     assert np.mean([row.was_bought for row in found]) > 3 * np.mean(by_popularity)
@@ -159,7 +172,7 @@ def test_reworded_and_refiled_costs_find_their_budget_line_again(spark, sample_d
     ]
     lines, draw = harmonized_lines(spark, sample_dir), random.Random(0)
     rows, truth = [], {}
-    for project, cpi, item, a_budget, s_budget, *costs in lines.orderBy(lines.columns[:3]).collect():
+    for project, cpi, item, a_budget, s_budget, *costs in sorted(lines.collect()):
         if a_budget and costs[0] and len(item) > 5 and draw.random() < 0.2:
             changed = (project, *draw.choice(changes)(cpi, item))
             if changed not in truth:
@@ -170,7 +183,9 @@ def test_reworded_and_refiled_costs_find_their_budget_line_again(spark, sample_d
     stray = (project, cpi, "something else entirely")
     rows.append((*stray, None, None, None, None, Decimal(1)))
 
-    links = {row[:3]: row for row in link_lines(spark.createDataFrame(rows, lines.schema)).collect()}
+    links = {
+        row[:3]: row for row in link_lines(spark.createDataFrame(rows, lines.schema)).collect()
+    }
     linked = {line: links[line] for line in truth if links[line].link != "none"}
     right = [(link.budget_cpi, link.budget_item) == truth[line] for line, link in linked.items()]
     assert len(linked) > 0.95 * len(truth) > 300 and np.mean(right) > 0.9
@@ -181,7 +196,9 @@ def test_planted_oddities_get_the_top_scores_for_the_right_reason(spark, sources
     draw = random.Random(0)
 
     def entry(cost: int, **other) -> dict:
-        usual = {"project_id": "1000", "purchase_item": "Chair", "cpi": "FURNITURE", "supplier_id": 1}
+        usual = {
+            "project_id": "1000", "purchase_item": "Chair", "cpi": "FURNITURE", "supplier_id": 1
+        }
         amounts = {"total_paid_amount": cost, "total_projected_spend": cost}
         return {**usual, **amounts, "posted_at": date(2024, 5, draw.randint(1, 28)), **other}
 
@@ -204,6 +221,7 @@ def test_planted_oddities_get_the_top_scores_for_the_right_reason(spark, sources
 
 
 def test_every_entry_gets_exactly_one_score(spark, messy_dir):
-    job_costs, scored = read_table(spark, messy_dir, "job_costs"), entry_anomaly_scores(spark, messy_dir)
+    job_costs = read_table(spark, messy_dir, "job_costs")
+    scored = entry_anomaly_scores(spark, messy_dir)
     assert_same_rows(scored.select(job_costs.columns), job_costs)
     assert all(0 <= row.score < math.inf for row in scored.collect())

@@ -84,7 +84,9 @@ def test_top_rows_carry_the_total_of_the_whole_group(skewed):
     order, group = [F.desc("value"), "at"], Window.partitionBy("key")
     wanted = skewed.withColumn("value_overall", F.sum("value").over(group))
     wanted = wanted.withColumn("position", F.row_number().over(group.orderBy(*order)))
-    assert_same_rows(top_with_total(skewed, ["key"], order, 3, "value"), wanted.where("position <= 3"))
+    assert_same_rows(
+        top_with_total(skewed, ["key"], order, 3, "value"), wanted.where("position <= 3")
+    )
 
 
 def test_a_lookup_between_aggregates_on_its_key_is_still_split(spark, configure):
@@ -104,7 +106,8 @@ def test_a_lookup_between_aggregates_on_its_key_is_still_split(spark, configure)
 
 
 def test_a_tiled_join_pairs_every_row_once_in_small_tiles(skewed):
-    left, right = skewed.select("key", "at"), skewed.selectExpr("key", "at AS other").where("at > 300")
+    left = skewed.select("key", "at")
+    right = skewed.where("at > 300").selectExpr("key", "at AS other")
     assert_same_rows(tiled_join(left, right, "key", rows_per_tile=20), left.join(right, "key"))
     tiles = tiled(left.dropna(), right, "key", rows_per_tile=20)[0].groupBy("key", *TILE).count()
     assert max(row["count"] for row in tiles.collect()) < 40
@@ -124,11 +127,14 @@ def test_close_pairs_are_all_found_also_in_crowded_blocks(spark, draw, limit, cr
     # Made-up texts over few letters, with shared beginnings and ends.
     def text() -> tuple[int, str]:
         middle = "".join(draw.choices("ab🚧", k=draw.randrange(6)))
-        return draw.randrange(2), draw.choice(["", "order no ", "ordr no "]) + middle + draw.choice(["", "\n."])
+        start, end = draw.choice(["", "order no ", "ordr no "]), draw.choice(["", "\n."])
+        return draw.randrange(2), start + middle + end
 
     left, right = ({text() for _ in range(250)} for _ in range(2))
     distances = {(g, a, b): edits(a, b) for (g, a), (h, b) in product(left, right) if g == h}
-    tables = (spark.createDataFrame(sorted(side), "group int, text string") for side in (left, right))
+    tables = (
+        spark.createDataFrame(sorted(side), "group int, text string") for side in (left, right)
+    )
     found = close_pairs(*tables, ["group"], limit, crowd).collect()
     assert sorted(found) == sorted((*pair, d) for pair, d in distances.items() if 0 < d <= limit)
 
@@ -136,7 +142,9 @@ def test_close_pairs_are_all_found_also_in_crowded_blocks(spark, draw, limit, cr
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, draw):
     nodes = draw.sample(range(1000), 360)
     chain, star, ring = nodes[:200], nodes[200:350], nodes[350:]
-    edges = [*zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(ring, ring[1:] + ring[:1])]
+    edges = [
+        *zip(chain, chain[1:]), *((star[0], node) for node in star), *zip(ring, ring[1:] + ring[:1])
+    ]
     found = connected_components(spark.createDataFrame([*edges, (-1, -1)], "a int, b int"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in members) == sorted(map(sorted, (chain, star, ring)))
@@ -162,7 +170,8 @@ def test_roll_up_through_deep_chains_and_long_loops(spark, draw, chain, loop):
         place = (upward[-1], len(upward) - 1) if parents[upward[-1]] is None else (None, None)
         wanted[node] = (*place, sum(other for other in parents if node in path(other)))
     rows = [(node, parent, node) for node, parent in parents.items()]
-    found = roll_up(spark.createDataFrame(rows, "node int, parent int, value long"), ["value"]).collect()
+    table = spark.createDataFrame(rows, "node int, parent int, value long")
+    found = roll_up(table, ["value"]).collect()
     assert len(found) == len(wanted) and {node: tuple(rest) for node, *rest in found} == wanted
 
 
@@ -170,10 +179,11 @@ def test_similar_sets_include_all_copies_and_only_true_pairs(spark, draw):
     originals = [set(draw.sample(range(60), 12)) for _ in range(12)]
     sets = [base ^ set(draw.sample(range(60), draw.randrange(6))) for base in originals * 6]
     sets += [originals[0]] * 15 + [{1, 2}] * 2
-    jaccard = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(range(len(sets) - 2), 2)}
+    pairs = combinations(range(len(sets) - 2), 2)
+    jaccard = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}
     wanted = {(a, b, len(sets[a] & sets[b]), j) for (a, b), j in jaccard.items() if j >= 0.6}
     rows = [(name, member) for name, members in enumerate(sets) for member in members]
-    found = similar_sets(spark.createDataFrame(rows, "name int, member int"), 0.6, min_size=3).collect()
+    found = similar_sets(spark.createDataFrame(rows), 0.6, min_size=3).collect()
     missed = wanted - set(map(tuple, found))
     assert len(found) == len(wanted) - len(missed)
     assert len(missed) <= len(wanted) / 100 and all(pair[3] < 1 for pair in missed)
@@ -201,14 +211,17 @@ def test_frequent_sets_equal_counting_every_combination(spark, draw):
     assert found.basket_count == 90
     for size, sets in found.by_size.items():
         counts = Counter(items for basket in baskets for items in combinations(basket, size))
-        assert sorted(sets.collect()) == sorted((*items, n) for items, n in counts.items() if n >= 6)
+        frequent = [(*items, count) for items, count in counts.items() if count >= 6]
+        assert sorted(sets.collect()) == sorted(frequent)
 
 
 def test_fitted_rates_are_products_that_match_every_margin(spark, draw):
     grid = draw.sample(list(product(["m1", "m2", "m3", None], ["t1", "t2", None], [1, 2, 3])), 24)
     cells = [(*cell, 10 ** draw.uniform(0, 4), 10 ** draw.uniform(0, 6)) for cell in grid]
     cells.append(("unconnected", "unconnected", 9, 2.0, 0.01))
-    table = spark.createDataFrame(cells, "market string, kind string, year int, area double, paid double")
+    table = spark.createDataFrame(
+        cells, "market string, kind string, year int, area double, paid double"
+    )
     fitted = fit_margins(table, "market", ["kind", "year"], "area", "paid").collect()
     levels = sorted({(at, str(row[at])) for row in fitted for at in range(3)})
     design = np.array([[str(row[at]) == level for at, level in levels] for row in fitted], float)

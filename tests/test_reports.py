@@ -43,7 +43,9 @@ def revision(uuid, budget, created, deleted=False) -> dict:
 
 def revised(*budgets: list[dict]) -> dict[str, list[dict]]:
     """One budget of system S per list of lines, saved on successive days."""
-    line = {"category": "site costs", "cost_description": "fence", "currency": "€ EUR", DELETED: False}
+    line = {
+        "category": "site costs", "cost_description": "fence", "currency": "€ EUR", DELETED: False
+    }
     numbers = range(1, len(budgets) + 1)
     return {
         "budgets": [{"uuid": f"b{n}", "project_uuid": "p"} for n in numbers],
@@ -95,7 +97,11 @@ def test_unmeasured_floors_keep_a_project_and_no_area_drops_it(spark, sources):
 
 @pytest.mark.parametrize(
     ("dates", "current"),
-    [(("2024-02-01", "2024-01-01"), 7), (("2024-01-01", "2024-01-01"), 8), ((None, "2024-01-01"), 7)],
+    [
+        (("2024-02-01", "2024-01-01"), 7),
+        (("2024-01-01", "2024-01-01"), 8),
+        ((None, "2024-01-01"), 7),
+    ],
     ids=["newest", "greater id on a tie", "undated first"],
 )
 def test_all_lines_of_the_latest_submission_count(spark, sources, dates, current):
@@ -204,7 +210,9 @@ def test_repeats_row_order_and_join_strategy_change_nothing(spark, sources, mess
 
 
 def test_the_plan_scans_large_tables_once_and_forces_no_broadcast(spark, sample_dir, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    )
     report = line_report(ReportSources.read(spark, sample_dir, extras=True))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan and "Window" not in plan

@@ -28,7 +28,9 @@ def test_without_arguments_every_job_is_listed_with_its_purpose(capsys):
         ("stream_weekly_spend", "weekly_spend/weeks", ["--files-per-batch", "1"]),
     ],
 )
-def test_a_job_leaves_its_table_in_the_output_folder(spark, messy_dir, tmp_path, job, table, options):
+def test_a_job_leaves_its_table_in_the_output_folder(
+    spark, messy_dir, tmp_path, job, table, options
+):
     main([job, "--sources", messy_dir, "--output", str(tmp_path), *options])
     assert_same_rows(SnapshotTable(spark, f"{tmp_path}/{table}").read(), expected(job, messy_dir))
 

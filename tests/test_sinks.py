@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from floorcost.sinks import CsvExtract, KeyedTable, SnapshotTable
 
 # Made-up texts that CSV readers and writers tend to damage.
-AWKWARD = [None, "", " ", '"', '""', "\\", '\\"', "a,b", "a\r\nb", "\r", "\n", " x ", "#x", "\0", "﻿"]
+AWKWARD = [None, "", '""', '\\"', "a,b", "a\r\nb", " x ", "#x", *' "\\\r\n\0﻿']
 
 
 def pairs(spark, **values):

@@ -21,7 +21,9 @@ def rewrite(source_dir: str, table: str, change) -> None:
 def test_every_missing_or_mistyped_column_is_named(spark, sources, read):
     source_dir = sources()
     rewrite(source_dir, "fx", lambda _: pa.table({"from_currency": ["EUR"], "rate": ["1.1"]}))
-    with pytest.raises(SchemaError, match="fx: rate_date is missing; rate is string, expected double"):
+    with pytest.raises(
+        SchemaError, match="fx: rate_date is missing; rate is string, expected double"
+    ):
         read(spark, source_dir, "fx")
 
 

@@ -79,8 +79,12 @@ def test_a_refresh_rewrites_touched_projects_only(spark, sources, tmp_path, stop
         floors=[{"project_uuid": name, "floor_usf": 10} for name in names],
         budgets=[{"uuid": name, "project_uuid": name} for name in names],
         revisions=[{"uuid": name, "budget_uuid": name, DELETED: False} for name in names],
-        revision_details=[{**line, "detail_id": n, "revision_uuid": r} for n, r in enumerate(names)],
-        detail_changes=[{**line, "change_id": 1, "detail_id": 0, "revision_uuid": "to", "category": "IT"}],
+        revision_details=[
+            {**line, "detail_id": n, "revision_uuid": r} for n, r in enumerate(names)
+        ],
+        detail_changes=[
+            {**line, "change_id": 1, "detail_id": 0, "revision_uuid": "to", "category": "IT"}
+        ],
     )
     stop_before_commit(lambda path: "-changes/" in path)
     with pytest.raises(InterruptedError):

@@ -1,4 +1,4 @@
-"""Streams give the result of their SQL statement, however the rows arrive and whenever they stop."""
+"""Streams give the same result however the rows arrive and whenever they are stopped."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ class Inbox:
         return job(self.spark, str(self.sources), str(self.output), pace)
 
     def forget_last_batch(self) -> None:
-        """Leave things as after a stop between a batch's writes and Spark's note that it is done."""
+        """Act as if a stop came between a batch's writes and Spark's note that it is done."""
         last = max(self.output.glob("*/progress/commits/[0-9]*"))
         for note in last.parent.glob(f"*{last.name}*"):
             note.unlink()
@@ -71,7 +71,9 @@ def inbox(spark, tmp_path, configure) -> Inbox:
 
 
 @pytest.mark.parametrize(("job", "streamed", "written_last"), STREAMS)
-def test_shuffled_arrivals_and_stops(inbox, messy_dir, stop_before_commit, job, streamed, written_last):
+def test_shuffled_arrivals_and_stops(
+    inbox, messy_dir, stop_before_commit, job, streamed, written_last
+):
     tables = messy_tables(seed=1)
     arriving = {table: tables.pop(table) for table in streamed}
     for rows in arriving.values():
