@@ -26,12 +26,12 @@ def harmonize(sources: ReportSources, by: Sequence[str] = LINE) -> DataFrame:
     The systems are stacked and summed rather than joined. Texts are cleaned only after a first
     aggregate has removed their repeats, and those that ``by`` leaves out are never read.
     """
-    a_rows = system_a.current_rows(sources.a_budgets).selectExpr(
-        "project_code",
-        "category AS cpi",
-        "lower(description) AS line_item",
-        "initial_cost AS a_budget",
-    )
+    if by:
+        texts = {"cpi": F.col("category"), "line_item": F.lower("description")}
+        a_rows = system_a.current_rows(sources.a_budgets).withColumns(texts)
+    else:
+        a_rows = system_a.current_costs(sources.a_budgets)
+    a_rows = a_rows.select("project_code", *by, F.col("initial_cost").alias("a_budget"))
     w_rows = sources.job_costs.selectExpr(
         "project_id AS project_code",
         "cpi",

@@ -50,6 +50,16 @@ def greatest_unit_costs(by_code: DataFrame, projects: DataFrame) -> DataFrame:
     return by_project.withColumns(costs).drop("project_code", *used_up)
 
 
+def _current_a_rows(a_budgets: DataFrame, per_line: bool) -> DataFrame:
+    """Translated current rows. Without lines, a submission first shrinks to its extreme amounts."""
+    if per_line:
+        return system_a.translate(system_a.current_rows(a_budgets))
+    rows = system_a.translate(a_budgets, "submitted_date", "id")
+    ends = extremes(rows, [*system_a.SUBMISSION, *A_VARIANT], A_MEASURES)
+    both = F.explode(F.array("at_budget_line_low", "at_budget_line_high"))
+    return system_a.current_rows(ends).withColumn("at_budget_line", both)
+
+
 class Comparison:
     """The steps that lead from one state of the sources to a row per matched key.
 
@@ -61,7 +71,7 @@ class Comparison:
         self.key = ("project_uuid", *self.line, *A_VARIANT, *S_VARIANT)
         self.projects = sized_projects(sources.projects, sources.floors)
         has_code = "project_code IS NOT NULL"
-        self.a_rows = system_a.translate(system_a.current_rows(sources.a_budgets)).where(has_code)
+        self.a_rows = _current_a_rows(sources.a_budgets, per_line).where(has_code)
         self.w_rows = system_w.translate(sources.job_costs).where(has_code)
         s_lines = system_s.unit_cost_lines(
             sources.budgets,

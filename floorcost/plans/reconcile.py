@@ -75,7 +75,8 @@ def between_levels(categories: DataFrame, projects: DataFrame) -> DataFrame:
 def reconcile_a(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per project, how far the line report is from system A's current budget."""
     sources = ReportSources.read(spark, source_dir)
-    budget = system_a.translate(system_a.current_rows(sources.a_budgets))
+    costs = system_a.current_costs(sources.a_budgets)
+    budget = costs.withColumnRenamed("initial_cost", "at_budget_line")
     projects = sized_projects(sources.projects, sources.floors)
     return against_source(line_report(sources), budget, projects, A_MEASURES).drop("measure")
 

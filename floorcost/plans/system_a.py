@@ -12,17 +12,21 @@ from floorcost.operators.joins import lookup
 from floorcost.plans.sizes import SIZE, sized_projects
 from floorcost.sources import read_table, read_tables
 
+# The columns that decide whether a row is current.
+SUBMISSION = ("project_code", "submitted_date", "id")
+
 
 def latest_submissions(a_budgets: DataFrame) -> DataFrame:
     """The date and ``id`` of each code's newest submission. Several codes may name one id."""
-    dated = a_budgets.select("project_code", "submitted_date", "id")
+    dated = a_budgets.select(*SUBMISSION).distinct()
     return latest(dated, ["project_code"], "submitted_date", "id")
 
 
 def current_rows(a_budgets: DataFrame) -> DataFrame:
     """The rows of the current submissions, as often as they are stored.
 
-    A submission is its ``id``: all its rows count, also those under another code or date.
+    A submission is its ``id``: all its rows count, also those under another code or date. Where
+    lines don't matter, pass rows already aggregated by ``SUBMISSION`` so that fewer are shuffled.
     """
     return lookup(a_budgets, latest_submissions(a_budgets).select("id"), "id", "semi")
 
@@ -32,6 +36,12 @@ def current_rows_per_code(a_budgets: DataFrame) -> DataFrame:
     return lookup(a_budgets, latest_submissions(a_budgets).select("id"), "id")
 
 
+def current_costs(a_budgets: DataFrame) -> DataFrame:
+    """``current_rows`` per ``SUBMISSION``: their ``row_count`` and summed ``initial_cost``."""
+    sums = F.count("*").alias("row_count"), F.sum("initial_cost").alias("initial_cost")
+    return current_rows(a_budgets.groupBy(*SUBMISSION).agg(*sums))
+
+
 def translate(rows: DataFrame, *keep: str) -> DataFrame:
     """Rows of system A in the terms of the reports. Amounts are not converted."""
     return rows.select(

@@ -91,8 +91,14 @@ def add_up(details: DataFrame, by: Sequence[str], per_line: bool) -> DataFrame:
 
 
 def current_amounts(current: DataFrame, details: DataFrame, per_line: bool) -> DataFrame:
-    """``add_up`` for the ``current`` revisions only; the older ones are never aggregated."""
-    return add_up(lookup(details, current, "revision_uuid"), current.columns, per_line)
+    """``add_up`` for the ``current`` revisions, with whichever step removes more rows first.
+
+    Summing whole revisions leaves a small share of the details. Summing lines leaves nearly all,
+    so there the older revisions are dropped first.
+    """
+    if per_line:
+        return add_up(lookup(details, current, "revision_uuid"), current.columns, per_line)
+    return add_up(details, ["revision_uuid"], per_line).join(current, "revision_uuid")
 
 
 def best_quotes(fx: DataFrame) -> DataFrame:

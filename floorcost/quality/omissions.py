@@ -16,15 +16,14 @@ def unreported_codes(
     a_budgets: DataFrame, job_costs: DataFrame, projects: DataFrame, floors: DataFrame
 ) -> DataFrame:
     """Current budget and paid spend under codes that lead to no project with area."""
-    budgeted = system_a.current_rows(a_budgets)
+    budgeted = system_a.current_costs(a_budgets).withColumnRenamed("initial_cost", "amount")
+    paid = job_costs.selectExpr("project_id AS project_code", "total_paid_amount AS amount")
     amounts = pool(
-        budgeted.selectExpr("'A' AS source", "project_code", "initial_cost AS amount"),
-        job_costs.selectExpr(
-            "'W' AS source", "project_id AS project_code", "total_paid_amount AS amount"
-        ),
+        budgeted.selectExpr("'A' AS source", "project_code", "amount", "row_count"),
+        paid.selectExpr("'W' AS source", "project_code", "amount", "1 AS row_count"),
     )
     by_code = amounts.groupBy("source", "project_code").agg(
-        F.count("*").alias("row_count"), total("amount").alias("amount")
+        F.sum("row_count").alias("row_count"), total("amount").alias("amount")
     )
     areas = measured_floors(floors).groupBy("project_uuid").agg(F.sum("floor_usf").alias("area"))
     known_codes = (

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings that can only be made before the session starts.
 AT_START = {
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides hot partitions.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # One report has more generated classes than the default cache holds, and reports share most.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

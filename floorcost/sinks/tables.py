@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from floorcost.operators.joins import lookup
-from floorcost.sinks.versions import Versions
-
-CHANGES_TAG = "changes"
+from floorcost.sinks.versions import CHANGES_TAG, Versions
 
 
 class SnapshotTable:
@@ -64,7 +62,7 @@ class KeyedTable(SnapshotTable):
         if remove is not None:
             removals = remove.select(*self.key, F.lit(False).alias("_present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        sequence = len(self._live_folders())
+        sequence = len(self.versions.live())
         with self.versions.write(CHANGES_TAG) as folder:
             changes.withColumn("_sequence", F.lit(sequence)).write.parquet(folder)
         if sequence >= self.compact_after:
@@ -78,7 +76,7 @@ class KeyedTable(SnapshotTable):
                 return rows
             return lookup(rows, only, only.columns, "semi", nulls_match=True)
 
-        snapshot_folder, *change_folders = self._live_folders()
+        snapshot_folder, *change_folders = self.versions.live()
         snapshot = wanted(self._read_snapshot(snapshot_folder))
         if not change_folders:
             return snapshot
@@ -96,14 +94,6 @@ class KeyedTable(SnapshotTable):
         return unchanged.unionByName(changed)
 
     def expose(self, view: str) -> None:
-        if len(self._live_folders()) > 1:
+        if len(self.versions.live()) > 1:
             self.replace(self.read())
         super().expose(view)
-
-    def _live_folders(self) -> list[str]:
-        """The last snapshot, followed by the change sets written since."""
-        committed = self.versions.committed()
-        snapshots = [at for at, folder in enumerate(committed) if not folder.endswith(CHANGES_TAG)]
-        if not snapshots:
-            raise FileNotFoundError(f"nothing has been written to {self.versions.path} yet")
-        return committed[snapshots[-1] :]

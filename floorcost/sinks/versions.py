@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from floorcost import files
 
 COMMIT_MARKER = "_COMMITTED"
+CHANGES_TAG = "changes"
 
 
 class Versions:
@@ -33,10 +34,23 @@ class Versions:
 
     def current(self) -> str:
         """The folder of the newest finished write."""
+        return self.live()[-1]
+
+    def live(self) -> list[str]:
+        """The newest finished write of the whole content, followed by the change sets since."""
         committed = self.committed()
-        if not committed:
+        whole = [at for at, folder in enumerate(committed) if not folder.endswith(CHANGES_TAG)]
+        if not whole:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        return committed[-1]
+        return committed[whole[-1] :]
+
+    def superseded(self) -> list[str]:
+        """The folders, finished or not, that a reader who starts now doesn't need."""
+        oldest_needed = self.live()[0]
+        return [folder for folder in self._all() if folder < oldest_needed]
+
+    def _all(self) -> list[str]:
+        return files.glob(self.spark, self.path, "version=*")
 
     @contextmanager
     def write(self, tag: str = "", resume: bool = False) -> Iterator[str]:
@@ -45,7 +59,7 @@ class Versions:
         With ``resume``, the newest folder is taken up again if it is unfinished and has this tag.
         """
         suffix = f"-{tag}" if tag else ""
-        newest = max(files.glob(self.spark, self.path, "version=*"), default=None)
+        newest = max(self._all(), default=None)
         if resume and newest and newest.endswith(suffix) and newest not in self.committed():
             folder = newest
         else:

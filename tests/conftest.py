@@ -17,11 +17,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone that has skipped midnights, to show that no result depends on the zone.
         "spark.sql.session.timeZone": "America/Havana",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the Python workers can't import the package, just as on a cluster.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.chdir(tmp_path_factory.mktemp("spark"))
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -34,6 +34,7 @@ def test_a_write_that_stops_leaves_the_previous_table(spark, tmp_path, stop_befo
     assert content(table) == {"a": 1}
     table.replace(pairs(spark, c=3))
     assert content(SnapshotTable(spark, str(tmp_path))) == {"c": 3}
+    assert [folder[-1] for folder in table.versions.superseded()] == ["1", "2"]
 
 
 @pytest.mark.parametrize("compact_after", [2, 24])
@@ -45,6 +46,9 @@ def test_updates_by_key_with_and_without_compaction(spark, tmp_path, compact_aft
     table.upsert(pairs(spark, a=3, b=None), remove=pairs(spark, null=0))
     table.upsert(pairs(spark), remove=pairs(spark, c=0, unknown=0))
     assert content(KeyedTable(spark, str(tmp_path), ["key"])) == {"a": 3, "b": None}
+    assert bool(table.versions.superseded()) == (compact_after == 2)
+    table.expose("keyed")
+    assert dict(spark.table("keyed").collect()) == {"a": 3, "b": None}
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
