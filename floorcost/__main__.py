@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -67,6 +68,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if unknown := options.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{args.job} has no setting for {', '.join(sorted(unknown))}")
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("floorcost").setLevel(logging.INFO)
     try:
         result = run(build_session(args.master), job, args.sources, args.output, **options)
     except SchemaError as error:

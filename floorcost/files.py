@@ -24,6 +24,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.isDirectory(location)

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorcost import files
 from floorcost.functions.dates import midnight
 from floorcost.operators.joins import pool
 from floorcost.plans.reports import category_report, line_report
@@ -36,6 +37,24 @@ def known_before(sources: ReportSources, day: date) -> ReportSources:
     return replace(sources, **earlier)
 
 
+def _snapshot(spark: SparkSession, path: str, day: date | str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{path}/as_of={day}")
+
+
+def _dated(table: SnapshotTable, day: date | str) -> DataFrame:
+    return table.read().select(midnight(day).cast("date").alias("as_of"), "*")
+
+
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """The whole table under ``path``: every finished day, whichever run wrote it."""
+    days = [folder.rpartition("=")[2] for folder in files.glob(spark, path, "as_of=*")]
+    tables = {day: _snapshot(spark, path, day) for day in days}
+    finished = [_dated(table, day) for day, table in tables.items() if table.exists()]
+    if not finished:
+        raise FileNotFoundError(f"nothing has been written to {path} yet")
+    return pool(*finished)
+
+
 def cpi_level_as_of(
     spark: SparkSession,
     source_dir: str,
@@ -51,10 +70,10 @@ def cpi_level_as_of(
     sources = ReportSources.read(spark, source_dir, extras=True)
     path = output_folder(spark, output_dir, "cpi_level_as_of")
 
-    def snapshot(day: date) -> DataFrame:
-        table = SnapshotTable(spark, f"{path}/as_of={day}")
+    def backfill(day: date) -> DataFrame:
+        table = _snapshot(spark, path, day)
         if redo or not table.exists():
             table.replace(category_report(line_report(known_before(sources, day))))
-        return table.read().select(midnight(day).cast("date").alias("as_of"), "*")
+        return _dated(table, day)
 
-    return pool(*run_together(spark, snapshot, sorted(set(days))))
+    return pool(*run_together(spark, backfill, sorted(set(days))))

@@ -5,7 +5,8 @@ is relative to a typical one. About 0 is ordinary, and each 2.3 is ten times rar
 up to the score, the largest names the reason, and unknown values score 0.
 
 - amount: the cost per square foot is high for the item.
-- payment: more was paid than was ordered or billed.
+- budget: the cost is far above the entry's own budget, as after a slipped decimal point.
+- payment: more was paid, expenses aside, than was ordered or billed.
 - supplier: the supplier is rare in the project.
 - category: the category is rare for the item.
 - timing: the entry was booked far from the project's others.
@@ -26,10 +27,10 @@ from floorcost.plans.sizes import MIN_MEASURED_USF, sized_projects
 from floorcost.sources import read_tables
 from floorcost.workspace import materialize
 
-PARTS = ("amount", "payment", "supplier", "category", "timing")
+PARTS = ("amount", "budget", "payment", "supplier", "category", "timing")
 
 # The spread assumed before any entry is seen, so that a few alike entries don't make the next odd.
-USUAL_SPREAD = {"log_unit_cost": 1.5, "log_paid_share": 0.3, "day": 60.0}
+USUAL_SPREAD = {"log_unit_cost": 1.5, "log_overrun": 0.3, "log_paid_share": 0.3, "day": 60.0}
 USUAL_WEIGHT = 5
 # Degrees of freedom of the Student t distribution; costs have far heavier tails than a normal one.
 TAIL_WEIGHT = 4
@@ -82,13 +83,15 @@ def compare_within_projects(
     dated = job_costs.withColumn("day", F.unix_date(day_of("posted_at")))
     key = ["project_id", "supplier_id"]
     usual = lookup(usual_values(dated, *key, ["day"]), areas, "project_id", "left")
-    paid = F.abs("total_paid_amount")
+    paid = F.abs(F.col("total_paid_amount") - or_zero("expense_report"))
     agreed = F.greatest(F.abs("total_projected_spend"), F.abs("invoiced_amount"))
+    cost = F.greatest(paid, agreed)
     return lookup(dated, usual, key, "left", nulls_match=True).select(
         *job_costs.columns,
         F.xxhash64(wording("purchase_item")).alias("item"),
         F.trim(category_label("cpi")).alias("category"),
-        F.log(ratio(F.greatest(paid, agreed), "usf")).alias("log_unit_cost"),
+        F.log(ratio(cost, "usf")).alias("log_unit_cost"),
+        F.log(ratio(cost, "current_budget")).alias("log_overrun"),
         F.log(F.greatest(ratio(paid, agreed), F.lit(1.0))).alias("log_paid_share"),
         F.col("supplier_id_rarity").alias("supplier_score"),
         or_zero(_surprise("day")).alias("timing_score"),
@@ -99,9 +102,10 @@ def score_entries(job_costs: DataFrame, projects: DataFrame, floors: DataFrame)
     """Every entry with a score for each of ``PARTS``, their sum ``score`` and the ``reason``."""
     entries = materialize(compare_within_projects(job_costs, projects, floors))
     key = ["item", "category"]
-    usual = usual_values(entries, *key, ["log_unit_cost", "log_paid_share"])
+    usual = usual_values(entries, *key, ["log_unit_cost", "log_overrun", "log_paid_share"])
     item_scores = {
         "amount_score": _surprise("log_unit_cost", only_high=True),
+        "budget_score": _surprise("log_overrun", only_high=True),
         "payment_score": _surprise("log_paid_share", only_high=True),
         "category_score": F.col("category_rarity"),
     }

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # Marks the rows of an anchored join that hold a row of the anchor.
 ANCHORED = "_anchored"
 
+# The columns that name a tile: one part of the left rows of a key and one of the right.
 TILE = ("_left_part", "_right_part")
 
 

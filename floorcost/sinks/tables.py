@@ -21,7 +21,7 @@ class SnapshotTable:
         self._schema: T.StructType | None = None
 
     def exists(self) -> bool:
-        return bool(self.versions.committed())
+        return self.versions.exists()
 
     def replace(self, rows: DataFrame) -> None:
         with self.versions.write() as folder:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 from collections.abc import Iterator
@@ -14,6 +15,8 @@ from floorcost import files
 COMMIT_MARKER = "_COMMITTED"
 CHANGES_TAG = "changes"
 
+log = logging.getLogger(__name__)
+
 
 class Versions:
     """The folders ``PATH/version=00000001[-TAG]`` and so on, for one writer at a time.
@@ -27,31 +30,28 @@ class Versions:
         self.spark = spark
         self.path = path
 
-    def committed(self) -> list[str]:
-        """The folders of all finished writes, oldest first."""
-        markers = files.glob(self.spark, self.path, f"version=*/{COMMIT_MARKER}")
-        return [posixpath.dirname(marker) for marker in markers]
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return any(map(self._is_committed, reversed(self._all())))
+
+    def live(self) -> list[str]:
+        """The newest finished write of the whole content, followed by the change sets since."""
+        folders = []
+        for folder in filter(self._is_committed, reversed(self._all())):
+            folders.insert(0, folder)
+            if not folder.endswith(CHANGES_TAG):
+                return folders
+        raise FileNotFoundError(f"nothing has been written to {self.path} yet")
 
     def current(self) -> str:
         """The folder of the newest finished write."""
         return self.live()[-1]
 
-    def live(self) -> list[str]:
-        """The newest finished write of the whole content, followed by the change sets since."""
-        committed = self.committed()
-        whole = [at for at, folder in enumerate(committed) if not folder.endswith(CHANGES_TAG)]
-        if not whole:
-            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-        return committed[whole[-1] :]
-
     def superseded(self) -> list[str]:
         """The folders, finished or not, that a reader who starts now doesn't need."""
         oldest_needed = self.live()[0]
         return [folder for folder in self._all() if folder < oldest_needed]
 
-    def _all(self) -> list[str]:
-        return files.glob(self.spark, self.path, "version=*")
-
     @contextmanager
     def write(self, tag: str = "", resume: bool = False) -> Iterator[str]:
         """Yield a folder to fill, and commit it if the block ends without an error.
@@ -60,10 +60,18 @@ class Versions:
         """
         suffix = f"-{tag}" if tag else ""
         newest = max(self._all(), default=None)
-        if resume and newest and newest.endswith(suffix) and newest not in self.committed():
+        if resume and newest and newest.endswith(suffix) and not self._is_committed(newest):
             folder = newest
+            log.info("resuming %s", folder)
         else:
             number = int(re.search(r"\d+", posixpath.basename(newest))[0]) if newest else 0
             folder = f"{self.path}/version={number + 1:08d}{suffix}"
         yield folder
         files.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
+        log.info("committed %s", folder)
+
+    def _all(self) -> list[str]:
+        return files.glob(self.spark, self.path, "version=*")
+
+    def _is_committed(self, folder: str) -> bool:
+        return files.exists(self.spark, f"{folder}/{COMMIT_MARKER}")

@@ -18,7 +18,8 @@ def table_path(source_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, table: str, extras: bool = True) -> DataFrame:
     """Read one table with its declared schema, failing at once if the files don't fit it.
 
-    The files are listed here, so every plan built on the result sees the same ones.
+    The check reads one file's footer. The files are listed here, so every plan built on the
+    result sees the same ones.
     """
     path, declared = table_path(source_dir, table), schema_of(table, extras)
     check_schema(table, spark.read.parquet(path).schema, declared)

@@ -199,11 +199,12 @@ def test_planted_oddities_get_the_top_scores_for_the_right_reason(spark, sources
         usual = {
             "project_id": "1000", "purchase_item": "Chair", "cpi": "FURNITURE", "supplier_id": 1
         }
-        amounts = {"total_paid_amount": cost, "total_projected_spend": cost}
+        amounts = {"total_paid_amount": cost, "total_projected_spend": cost, "current_budget": cost}
         return {**usual, **amounts, "posted_at": date(2024, 5, draw.randint(1, 28)), **other}
 
     planted = {
         "amount": entry(100_000),
+        "budget": entry(100, current_budget=1),
         "payment": entry(10, total_paid_amount=100),
         "supplier": entry(100, supplier_id=2),
         "category": entry(100, cpi="PLUMBING"),
@@ -220,6 +221,14 @@ def test_planted_oddities_get_the_top_scores_for_the_right_reason(spark, sources
     assert {row.expense_report: row.reason for row in highest} == dict(enumerate(planted))
 
 
+def test_hundredfold_amounts_in_the_sample_rank_in_the_top_half_percent(spark, large_dir):
+    scored = entry_anomaly_scores(spark, large_dir).selectExpr(
+        "score", "(current_budget > 0 AND invoiced_amount > 50 * current_budget) IS TRUE AS slipped"
+    )
+    entries = scored.toPandas()
+    assert entries.score.rank(pct=True)[entries.slipped].min() > 0.995
+
+
 def test_every_entry_gets_exactly_one_score(spark, messy_dir):
     job_costs = read_table(spark, messy_dir, "job_costs")
     scored = entry_anomaly_scores(spark, messy_dir)

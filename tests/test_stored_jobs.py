@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from floorcost.jobs.backfill import cpi_level_as_of
+from floorcost.jobs.backfill import cpi_level_as_of, read_snapshots
 from floorcost.jobs.merge import merge_detail_changes, merge_into, unchanged_lines
 from floorcost.jobs.publish import publish_reports, read_release
 from floorcost.jobs.refresh import refresh_cpi_level
@@ -121,7 +121,9 @@ def test_a_backfill_skips_finished_days_and_redoes_only_those_asked_for(
     with pytest.raises(InterruptedError):
         cpi_level_as_of(spark, messy_dir, str(tmp_path))
     cpi_level_as_of(spark, messy_dir, str(tmp_path), [date(2024, 1, 1)], redo=True)
+    finished = read_snapshots(spark, f"{tmp_path}/cpi_level_as_of")
     snapshots = cpi_level_as_of(spark, messy_dir, str(tmp_path))
+    assert_same_rows(finished, snapshots.where("year(as_of) != 2023"))
     assert_same_rows(snapshots, expected("cpi_level_as_of", messy_dir))
     assert finished_writes(tmp_path, "*/*") == {
         "as_of=2022-01-01": 1,
