@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from floorcost.operators.joins import lookup, pool
 from floorcost.workspace import materialize, materialize_and_measure
 
+# Once all crowded blocks together hold no more than this many crowds, comparing beats another pass.
+LAST_CROWDS = 4
+
 
 def close_pairs(
     left: DataFrame, right: DataFrame, by: Sequence[str], limit: int, crowd: int = 128
@@ -38,9 +41,9 @@ def close_pairs(
         # A rest no longer than the limit is close to nearly any other, and has nothing to split by.
         sizes = left.where(F.length("rest") > limit).groupBy("block").count()
         crowded, seen = materialize_and_measure(
-            sizes.where(F.col("count") > crowd), blocks=F.count("*")
+            sizes.where(F.col("count") > crowd), texts=F.sum("count")
         )
-        if not seen["blocks"]:
+        if (seen["texts"] or 0) <= LAST_CROWDS * crowd:
             candidates.append(_meet(left, right, by))
             break
         marked = lookup(left, crowded, "block", "left")

@@ -77,7 +77,7 @@ class Comparison:
             sources.budgets,
             sources.revisions,
             sources.revision_details,
-            sources.fx.distinct(),
+            system_s.outermost_quotes(sources.fx),
             sources.floors,
             per_line,
         )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcost.functions.dates import day_of, day_start
-from floorcost.functions.money import chosen_rate, currency_code, rate_between, unit_costs
+from floorcost.functions.money import chosen_rate, currency_code, or_zero, rate_between, unit_costs
 from floorcost.functions.text import is_numeric_category, s_category
 from floorcost.operators.grouping import recency
 from floorcost.operators.joins import lookup, pool
@@ -107,6 +107,17 @@ def best_quotes(fx: DataFrame) -> DataFrame:
     return quoted.groupBy("from_currency", "rate_date").agg(F.max("rate").alias("rate"))
 
 
+def outermost_quotes(fx: DataFrame) -> DataFrame:
+    """At most two rates per currency and day that give the same greatest unit costs as all do.
+
+    A missing rate converts like 1. A rate of 0 makes a line worthless, so it only counts alone.
+    """
+    worth = F.nullif(F.coalesce("rate", F.lit(1.0)), F.lit(0.0))
+    ends = F.array_distinct(F.array(or_zero(F.min(worth)), or_zero(F.max(worth))))
+    days = fx.groupBy("from_currency", "rate_date").agg(ends.alias("rate"))
+    return days.withColumn("rate", F.explode("rate"))
+
+
 def with_published_rate(amounts: DataFrame, fx: DataFrame) -> DataFrame:
     """Add ``currency_code`` and its ``published_rate`` on the budget date, once per ``fx`` row."""
     quotes = fx.select(

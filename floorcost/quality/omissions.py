@@ -53,7 +53,7 @@ def unreported_budgets(
     lines = system_s.current_amounts(current, details, per_line=True)
     # Summed lines are above 0, so only the rate can make one worth nothing.
     has_value = F.max(chosen_rate("rate", "published_rate") != 0).alias("has_value")
-    rated = system_s.with_published_rate(lines, fx.distinct())
+    rated = system_s.with_published_rate(lines, system_s.outermost_quotes(fx))
     valued = rated.groupBy("budget_uuid").agg(has_value)
     reason = (
         F.when(F.isnull("project_total_usf"), "no_area")

@@ -143,6 +143,17 @@ def test_the_implied_rate_comes_before_the_published_one_and_that_before_one(spa
     }
 
 
+@pytest.mark.parametrize(
+    ("rates", "unit_costs"),
+    [([3.0, None, 2.0, 0.0], [(30, -50)]), ([0.0, -1.0], [(-10, 50)]), ([0.0, 0.0], [])],
+)
+def test_of_several_rates_for_a_day_the_greatest_result_counts(spark, sources, rates, unit_costs):
+    fx = [{"rate_date": "2024-02-01", "from_currency": "EUR", "rate": rate} for rate in rates]
+    source_dir = sources(**one_project(desks=-2), **revised([{"final_cost": 100}]), fx=fx)
+    lines = line_level(spark, source_dir)
+    assert lines.select("sg_cpi_budget_per_usf", "sg_cpi_budget_per_desk").collect() == unit_costs
+
+
 def test_numeric_categories_count_toward_whole_budgets_only(spark, sources):
     lines = [{"final_cost": 100}, {"final_cost": 50, "category": "12.5"}]
     source_dir = sources(**one_project(), **revised(lines))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from floorcost.__main__ import main
-from floorcost.catalog import all_jobs
+from floorcost.catalog import all_jobs, summary
 from floorcost.session import DEFAULTS, build_session
 from floorcost.sinks import SnapshotTable
 from floorcost.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
@@ -21,6 +22,12 @@ def test_without_arguments_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_the_documentation_lists_every_job_with_its_purpose():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name, job in all_jobs().items():
+        assert f"[`{name}`]" in listing and summary(job) in listing
+
+
 @pytest.mark.parametrize(
     ("job", "table", "options"),
     [
@@ -61,6 +68,17 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert stored.count() == 3
 
 
+@pytest.mark.parametrize("job", ["program_rollup", "item_pareto"])
+def test_a_result_outlives_everything_that_executors_hold(spark, messy_dir, job):
+    result = all_jobs()[job](spark, messy_dir)
+    result.collect()
+    for blocks in spark._jsc.getPersistentRDDs().values():
+        blocks.unpersist(True)
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, expected(job, messy_dir))
+
+
 def test_a_cluster_without_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
