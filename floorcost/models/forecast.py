@@ -3,6 +3,7 @@
 Every past month end of every project is an example: how far the project had come, whether its
 spend was rising, and what it then paid in the following three months. A project is forecast by
 the median of the examples that stood where it stands now, which minimizes the absolute error.
+One that has run long enough to have many examples of its own is forecast from those instead.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ def month_end_positions(job_costs: DataFrame, a_budgets: DataFrame, cutoff: date
 
 
 def with_situation(positions: DataFrame) -> DataFrame:
-    """Add the ``SITUATION`` in coarse steps, and the ``scale`` that spend is measured against."""
+    """Add the ``SITUATION`` in coarse steps, and two yardsticks, ``recent`` and ``scale``."""
     recent = F.greatest(F.col("last_quarter").cast("double"), F.lit(0.0))
     left = F.greatest((F.col("budget") - F.col("to_date")).cast("double"), F.lit(0.0))
 
@@ -94,6 +95,7 @@ def with_situation(positions: DataFrame) -> DataFrame:
 
     return positions.withColumns(
         {
+            "recent": recent,
             "scale": recent + left,
             "left": step(F.when(F.col("budget") > 0, ratio(left, recent + left)), 6),
             "trend": step(ratio("last_month", recent), 5),
@@ -102,30 +104,36 @@ def with_situation(positions: DataFrame) -> DataFrame:
     )
 
 
+def _typical_multiple(of: str, min_examples: int) -> Column:
+    """The median of the next quarter's spend as a multiple ``of`` a column, if seen enough."""
+    # In steps of a hundredth, the median needs a count per step rather than every example.
+    multiple = F.round(clamp(ratio("next_quarter", of), 0.0, MAX_MULTIPLE), 2)
+    return F.when(F.count(multiple) >= min_examples, F.median(multiple))
+
+
 def forecast_spend(job_costs: DataFrame, a_budgets: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """Forecast the three months from ``cutoff``, the first of a month, from what came before it."""
     if cutoff.day != 1:
         raise ValueError(f"the cutoff must be the first day of a month, not {cutoff}")
     positions = materialize(with_situation(month_end_positions(job_costs, a_budgets, cutoff)))
     examples = positions.where((F.col("months_ago") >= QUARTER) & (F.col("scale") > 0))
-    # In steps of a hundredth, the median needs a count per step rather than every example.
-    multiple = F.round(clamp(ratio("next_quarter", "scale"), 0.0, MAX_MULTIPLE), 2)
-
-    now, choices = positions.where("months_ago = 0"), []
+    now, multiples = positions.where("months_ago = 0"), []
     for size in range(len(SITUATION), 0, -1):
-        typical = F.when(F.count("*") >= MIN_EXAMPLES, F.median(multiple)).alias(f"typical_{size}")
+        typical = _typical_multiple("scale", MIN_EXAMPLES).alias(f"typical_{size}")
         # A situation has a few hundred possible values, whatever the size of the data.
         curve = F.broadcast(examples.groupBy(*SITUATION[:size]).agg(typical))
         now = lookup(now, curve, SITUATION[:size], "left")
-        choices.append(f"typical_{size}")
-    overall = examples.agg(F.median(multiple)).scalar()
-    unchanged = F.greatest(F.col("last_quarter").cast("double"), F.lit(0.0))
-    forecast = F.coalesce(*choices, overall) * F.col("scale")
-    return now.select(
+        multiples.append(f"typical_{size}")
+    overall = examples.agg(_typical_multiple("scale", 1)).scalar()
+    own = examples.groupBy("project_id").agg(_typical_multiple("recent", MIN_EXAMPLES).alias("own"))
+    forecast = F.coalesce(
+        F.col("own") * F.col("recent"), F.coalesce(*multiples, overall) * F.col("scale"), "recent"
+    )
+    return now.join(own, "project_id", "left").select(
         "project_id",
         F.col("last_quarter").alias("last_quarter_paid"),
         F.col("next_quarter").alias("actual_paid"),
-        F.coalesce(forecast, unchanged).alias("forecast_paid"),
+        forecast.alias("forecast_paid"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorcost.operators.joins import lookup, pool
-from floorcost.workspace import materialize_and_measure
+from floorcost.workspace import materialize, materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,16 +18,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which shrinks the graph by a constant share whatever its shape (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020). Nodes linked to no other have no row.
     """
-    links, remaining = _store_links(edges.toDF("a", "b"))
+    links = _store_links(edges.toDF("a", "b"))
     moves = []
-    while remaining:
+    while not links.isEmpty():
         both_ways = F.expr("array(struct(a AS node, b AS to), struct(b AS node, a AS to))")
         ends = links.select(F.inline(both_ways))
         seed = F.lit(len(moves))
         choices = [F.struct(F.xxhash64(seed, end), F.col(end).alias("to")) for end in ends.columns]
         move = ends.groupBy("node").agg(F.min(F.least(*choices))["to"].alias("to"))
         moves.append(move)
-        links, remaining = _store_links(_follow(_follow(links, "a", move), "b", move))
+        links = _store_links(_follow(_follow(links, "a", move), "b", move))
 
     labels = moves.pop() if moves else links
     for move in reversed(moves):
@@ -35,10 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
-def _store_links(links: DataFrame) -> tuple[DataFrame, int]:
+def _store_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    stored, seen = materialize_and_measure(ordered.where("a != b").distinct(), links=F.count("*"))
-    return stored, seen["links"]
+    return materialize(ordered.where("a != b").distinct())
 
 
 def _follow(rows: DataFrame, column: str, move: DataFrame) -> DataFrame:

@@ -132,6 +132,18 @@ def test_without_history_the_last_quarter_is_repeated(spark, sources):
     }
 
 
+def test_a_standing_project_is_not_expected_to_wind_down_like_the_others(spark, sources):
+    months = [date(year, month, 15) for year in (2021, 2022, 2023, 2024) for month in range(1, 13)]
+    spans = {"standing": months, **{str(number): months[:16] for number in range(40)}}
+    job_costs = [
+        {"project_id": project, "posted_at": month, "total_paid_amount": 100}
+        for project, span in spans.items()
+        for month in span
+    ]
+    (found,) = forecast_project_spend(spark, sources(job_costs=job_costs)).collect()
+    assert found == ("standing", 300, 300, 300)
+
+
 def test_suggestions_are_bought_far_more_often_than_popular_items(spark, sample_dir):
     items = expected("budget_items", sample_dir).to_pandas().query("line_item != ''")
     budgets = items.groupby("project_code").line_item.agg(set)
