@@ -18,7 +18,7 @@ SUBMISSION = ("project_code", "submitted_date", "id")
 
 def latest_submissions(a_budgets: DataFrame) -> DataFrame:
     """The date and ``id`` of each code's newest submission. Several codes may name one id."""
-    # Picking the latest sorts its input, so a hash aggregate first reduces the lines to their dates.
+    # Picking the latest sorts its input, so a hash aggregate first reduces lines to their dates.
     dated = a_budgets.groupBy("project_code", "submitted_date").agg(F.max("id").alias("id"))
     return latest(dated, ["project_code"], "submitted_date", "id")
 

@@ -83,6 +83,17 @@ def first_overruns(days: DataFrame, budgets: DataFrame) -> DataFrame:
     )
 
 
+def revise_alerts(table: KeyedTable, alerts: DataFrame, codes: DataFrame) -> None:
+    """Make ``alerts`` the stored ones of ``codes``, writing none again that stands unchanged."""
+    if not table.exists():
+        table.replace(alerts)
+        return
+    standing = table.read(only=codes)
+    with cached(alerts):
+        withdrawn = standing.join(alerts, "project_code", "anti")
+        table.upsert(alerts.subtract(standing), remove=withdrawn)
+
+
 def stream_spend_per_usf(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -123,7 +134,7 @@ def stream_overrun_alerts(
         with cached(changed_days):
             days.upsert(changed_days)
             codes = changed_days.select("project_code").distinct()
-            alerts.upsert(first_overruns(days.read(only=codes), budgets), remove=codes)
+            revise_alerts(alerts, first_overruns(days.read(only=codes), budgets), codes)
 
     run.consume(projection, update)
     return alerts.read()

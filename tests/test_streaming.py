@@ -113,6 +113,7 @@ def test_late_entries_move_and_withdraw_an_alert(inbox):
     inbox.deliver(a_budgets=[{"id": 1, "project_code": "1000", "initial_cost": 100}])
     assert alerts_after("2024-05-10", 120) == [("2024-05-10", 120)]
     assert alerts_after("2024-05-20", -500) == [("2024-05-10", 120)]
+    assert inbox.spark.read.parquet(f"{inbox.output}/*/alerts/version=*").count() == 1
     assert alerts_after("2024-05-05", 101) == [("2024-05-05", 101)]
     assert alerts_after("2024-05-01", -121) == []
 
