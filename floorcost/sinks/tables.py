@@ -53,11 +53,14 @@ class KeyedTable(SnapshotTable):
         self.key = list(key)
         self.compact_after = compact_after
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """In one step, store ``rows`` and drop the keys of ``remove`` that are not among them."""
+    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
+        """In one step, store ``rows`` and drop the keys of ``remove`` that are not among them.
+
+        Returns ``rows`` as read from the new files.
+        """
         if not self.exists():
             self.replace(rows)
-            return
+            return self.read()
         changes = rows.withColumn("_present", F.lit(True))
         if remove is not None:
             removals = remove.select(*self.key, F.lit(False).alias("_present"))
@@ -67,6 +70,8 @@ class KeyedTable(SnapshotTable):
             changes.withColumn("_sequence", F.lit(sequence)).write.parquet(folder)
         if sequence >= self.compact_after:
             self.replace(self.read())
+        written = self.spark.read.schema(changes.schema).parquet(folder)
+        return written.where("_present").drop("_present")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """All rows, or those that match ``only``, a table of some of the key's columns."""

@@ -13,7 +13,8 @@ from floorcost.operators.grouping import recency
 from floorcost.operators.joins import lookup, pool
 from floorcost.plans.system_s import is_live
 from floorcost.sources import read_table
-from floorcost.streaming.runner import Pace, StreamRun, cached
+from floorcost.streaming.runner import Pace, StreamRun
+from floorcost.workspace import held
 
 TIMELY_WITHIN = timedelta(hours=24)
 
@@ -86,9 +87,9 @@ def stream_revision_totals(
             edited.replace(edits)
             return
         earlier = edited.read()
-        with cached(not_yet_applied(earlier, changes)) as edits:
+        with held(not_yet_applied(earlier, changes)) as edits:
             older_states = lookup(pool(original, earlier), edits, "detail_id", "semi")
-            with cached(pool(older_states, edits).select("revision_uuid").distinct()) as touched:
+            with held(pool(older_states, edits).select("revision_uuid").distinct()) as touched:
                 unedited = lookup(original, touched, "revision_uuid", "semi")
                 current = overlay(unedited, overlay(earlier, edits))
                 lines = lookup(current, touched, "revision_uuid", "semi")
@@ -130,7 +131,7 @@ def stream_revision_arrivals(
         if not paired.exists():
             paired.replace(timely_totals(new_revisions, loads.read()))
             return
-        with cached(arrived.select("revision_uuid").distinct()) as touched:
+        with held(arrived.select("revision_uuid").distinct()) as touched:
             known = pool(new_revisions, paired.read(only=touched).select(*revision)).distinct()
             paired.upsert(timely_totals(known, loads.read(only=touched)))
 

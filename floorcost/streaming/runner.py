@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,17 +57,3 @@ class StreamRun:
             query.stop()
         if not files.glob(self.spark, progress, "commits/*"):
             on_batch(self.spark.createDataFrame([], stream.schema), -1)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times. A lost block is recomputed from its input.
-
-    They are computed at once, so that the planner knows when they are few enough to filter a
-    large table without shuffling it.
-    """
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()

@@ -15,9 +15,10 @@ from floorcost.history.spend import booked
 from floorcost.operators.joins import lookup
 from floorcost.plans.sizes import sized_projects
 from floorcost.plans.system_a import current_budgets
+from floorcost.sinks import KeyedTable
 from floorcost.sources import read_table, read_tables
-from floorcost.streaming.runner import Pace, StreamRun, cached
-from floorcost.workspace import materialize
+from floorcost.streaming.runner import Pace, StreamRun
+from floorcost.workspace import held, materialize
 
 DAYS_TO_CLOSE_WEEK = 9
 
@@ -89,9 +90,9 @@ def revise_alerts(table: KeyedTable, alerts: DataFrame, codes: DataFrame) -> Non
         table.replace(alerts)
         return
     standing = table.read(only=codes)
-    with cached(alerts):
-        withdrawn = standing.join(alerts, "project_code", "anti")
-        table.upsert(alerts.subtract(standing), remove=withdrawn)
+    with held(alerts) as current:
+        withdrawn = standing.join(current, "project_code", "anti")
+        table.upsert(current.subtract(standing), remove=withdrawn)
 
 
 def stream_spend_per_usf(
@@ -131,9 +132,9 @@ def stream_overrun_alerts(
     days, alerts = run.table("days", ["project_code", "day"]), run.table("alerts", ["project_code"])
 
     def update(changed_days: DataFrame, _: int) -> None:
-        with cached(changed_days):
-            days.upsert(changed_days)
-            codes = changed_days.select("project_code").distinct()
+        # Going on from the stored rows keeps Spark from updating its state a second time.
+        stored = days.upsert(changed_days)
+        with held(stored.select("project_code").distinct()) as codes:
             revise_alerts(alerts, first_overruns(days.read(only=codes), budgets), codes)
 
     run.consume(projection, update)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -64,6 +65,19 @@ def materialize_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFra
     return stored, measured.first().asDict()
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block, so that a stream's batches leave nothing."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "batch")
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        file_system, written = files.locate(spark, folder)
+        file_system.delete(written, True)
+
+
 def run_together(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from floorcost import files
 from floorcost.__main__ import main
 from floorcost.catalog import all_jobs, summary
 from floorcost.session import DEFAULTS, build_session
 from floorcost.sinks import SnapshotTable
-from floorcost.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from floorcost.workspace import SHARED_FOLDER_SETTING, held, materialize, shared_folder
 from tests.comparing import assert_same_rows, expected
 
 
@@ -68,6 +69,12 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert stored.count() == 3
 
 
+def test_rows_held_for_a_block_are_gone_after_it(spark):
+    with held(spark.range(3)) as stored:
+        assert stored.count() == 3
+    assert not any(files.exists(spark, path) for path in stored.inputFiles())
+
+
 @pytest.mark.parametrize("job", ["program_rollup", "item_pareto"])
 def test_a_result_outlives_everything_that_executors_hold(spark, messy_dir, job):
     result = all_jobs()[job](spark, messy_dir)

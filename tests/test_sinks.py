@@ -41,8 +41,8 @@ def test_a_write_that_stops_leaves_the_previous_table(spark, tmp_path, stop_befo
 def test_updates_by_key_with_and_without_compaction(spark, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), ["key"], compact_after)
     table.upsert(pairs(spark, a=1, b=1, null=1))
-    table.upsert(pairs(spark, b=2, c=2, null=2), remove=pairs(spark, a=0, b=0))
-    assert content(table) == {"b": 2, "c": 2, None: 2}
+    stored = table.upsert(pairs(spark, b=2, c=2, null=2), remove=pairs(spark, a=0, b=0))
+    assert content(table) == dict(stored.collect()) == {"b": 2, "c": 2, None: 2}
     table.upsert(pairs(spark, a=3, b=None), remove=pairs(spark, null=0))
     table.upsert(pairs(spark), remove=pairs(spark, c=0, unknown=0))
     assert content(KeyedTable(spark, str(tmp_path), ["key"])) == {"a": 3, "b": None}
