@@ -1,31 +1,45 @@
-"""Finding the library's jobs: the functions that take ``(spark, source_dir)``."""
+"""Finding the cost jobs: the functions that take ``(spark, source_dir)``."""
 
 from __future__ import annotations
 
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-import floorcost
-
 Job = Callable[..., DataFrame]
 
+JOB_PACKAGES = (
+    "analytics",
+    "history",
+    "jobs",
+    "matching",
+    "models",
+    "plans",
+    "quality",
+    "sources",
+    "streaming",
+)
+
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, grouped by the module that defines it."""
     jobs = {}
-    for found in pkgutil.walk_packages(floorcost.__path__, "floorcost."):
-        if found.name.count(".") < 2:
-            continue
-        for name, member in vars(importlib.import_module(found.name)).items():
-            if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member):
+    for module in _modules():
+        for name, member in vars(importlib.import_module(module)).items():
+            if inspect.isfunction(member) and member.__module__ == module and _is_job(member):
                 jobs[name] = member
     return jobs
 
 
+def _modules() -> Iterator[str]:
+    for name in JOB_PACKAGES:
+        package = importlib.import_module(f"floorcost.{name}")
+        yield from (m.name for m in pkgutil.iter_modules(package.__path__, f"{package.__name__}."))
+
+
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
     required = [p.name for p in parameters if p.default is inspect.Parameter.empty]
