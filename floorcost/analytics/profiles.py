@@ -2,63 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from floorcost.operators.joins import lookup
 from floorcost.workspace import materialize
 
-# Categories are free text. The largest get a dimension each, and any beyond share a few more.
-OWN_DIMENSIONS = 96
-SHARED_DIMENSIONS = 32
-
 
-@dataclass(frozen=True)
-class Profiles:
-    """The same profiles in two forms, both scaled to length 1.
+def spend_profiles(job_costs: DataFrame, norm: int) -> DataFrame:
+    """``project_id``, ``cpi`` and ``weight`` of every category with spend, however many there are.
 
-    ``weights`` has a row of ``project_id``, ``cpi`` and ``weight`` per category with spend, and
-    ``vectors`` a row of ``project_id`` and ``vector`` per project. Unless ``lossless``, some
-    categories share a dimension, so that exact figures must come from ``weights``.
+    A profile is scaled by its sum (``norm`` 1) or Euclidean length (2). Net credits count 0.
     """
-
-    weights: DataFrame
-    vectors: DataFrame
-    lossless: bool
-
-
-def spend_profiles(job_costs: DataFrame, norm: int, dimensions: int = OWN_DIMENSIONS) -> Profiles:
-    """Profiles scaled by their sum (``norm`` 1) or Euclidean length (2); net credits count 0."""
-    paid = materialize(
+    paid = (
         job_costs.dropna(subset=["project_id", "cpi"])
         .groupBy("project_id", F.lower("cpi").alias("cpi"))
         .agg(F.sum("total_paid_amount").cast("double").alias("paid"))
         .where("paid > 0")
     )
     length = F.pow(F.sum(F.pow("paid", norm)), 1 / norm).alias("length")
-    weights = lookup(paid, paid.groupBy("project_id").agg(length), "project_id", "left")
-
-    by_size = paid.groupBy("cpi").agg(F.sum("paid").alias("paid")).orderBy(F.desc("paid"), "cpi")
-    largest = [row.cpi for row in by_size.take(dimensions + 1)]
-    lossless = len(largest) <= dimensions
-    own = F.array_position(F.lit(largest[:dimensions]).cast("array<string>"), F.col("cpi"))
-    shared = dimensions + 1 + F.pmod(F.xxhash64("cpi"), F.lit(SHARED_DIMENSIONS))
-    width = len(largest) if lossless else dimensions + SHARED_DIMENSIONS
-    vector = F.transform(
-        F.sequence(F.lit(1), F.lit(width).cast("long")),
-        lambda at: F.coalesce(F.try_element_at("by_dimension", at) / F.col("length"), F.lit(0.0)),
-    )
-    by_dimension = F.map_from_entries(F.collect_list(F.struct("dimension", "paid")))
-    vectors = (
-        paid.groupBy("project_id", F.when(own > 0, own).otherwise(shared).alias("dimension"))
-        .agg(F.sum("paid").alias("paid"))
-        .groupBy("project_id")
-        .agg(by_dimension.alias("by_dimension"), length)
-    )
-    return Profiles(
-        weights.selectExpr("project_id", "cpi", "paid / length AS weight"),
-        vectors.select("project_id", vector.alias("vector")),
-        lossless,
-    )
+    scaled = lookup(paid, paid.groupBy("project_id").agg(length), "project_id", "left")
+    return materialize(scaled.selectExpr("project_id", "cpi", "paid / length AS weight"))

@@ -3,12 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from floorcost.analytics.profiles import Profiles, spend_profiles
-from floorcost.functions.money import or_zero
-from floorcost.operators.grouping import top
-from floorcost.operators.joins import lookup
+from floorcost.analytics.profiles import spend_profiles
 from floorcost.operators.neighbors import nearest_neighbors
 from floorcost.operators.similar_sets import similar_sets
 from floorcost.plans.system_a import current_items
@@ -24,17 +20,9 @@ def copied_budgets(a_budgets: DataFrame) -> DataFrame:
     return pairs.toDF("code_a", "code_b", "shared_items", "jaccard")
 
 
-def closest_profiles(profiles: Profiles, count: int = 5) -> DataFrame:
+def closest_profiles(profiles: DataFrame, count: int = 5) -> DataFrame:
     """For each project, ``count`` others with a similar profile, and the exact cosine of each."""
-    found = nearest_neighbors(profiles.vectors, count)
-    if not profiles.lossless:
-        own = profiles.weights.toDF("id", "cpi", "own")
-        other = profiles.weights.toDF("neighbor", "cpi", "other")
-        both = lookup(lookup(own, found, "id"), other, ["neighbor", "cpi"], "left")
-        cosine = or_zero(F.sum(F.col("own") * F.col("other"))).alias("similarity")
-        exact = both.groupBy("id", "neighbor").agg(cosine)
-        found = top(exact, ["id"], [F.desc("similarity"), "neighbor"], count)
-    return found.selectExpr(
+    return nearest_neighbors(profiles, count).selectExpr(
         "id AS project_id",
         "position",
         "neighbor AS neighbor_id",

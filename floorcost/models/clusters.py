@@ -1,20 +1,29 @@
-"""Kinds of projects, by how their spend divides over the cost categories."""
+"""Kinds of projects, by how their spend divides over the cost categories.
+
+This is k-means by joins: profiles and means both stay tables with a row per category.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floorcost.analytics.profiles import Profiles, spend_profiles
+from floorcost.analytics.profiles import spend_profiles
+from floorcost.functions.money import or_zero, ratio
 from floorcost.operators.joins import lookup
-from floorcost.sources import read_table
 from floorcost.workspace import materialize, materialize_and_measure
 
-SEED = 7
+# The first means are the best few of this many projects, as judged on all projects.
+CANDIDATES = 24
+# The clusters stand once at most this share of the projects would rather be in another, and
+# moving them would save at most this share of the squared distances.
+UNSETTLED_SHARE = 0.02
 # A profile this near to its cluster's mean differs from it by rounding alone.
 SAME_PROFILE = 1e-12
+# Squared distances that differ by less than this are a tie.
+ROUNDING = 1e-14
 
 
 def distances_to_means(weights: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -36,30 +45,63 @@ def distances_to_means(weights: DataFrame, assigned: DataFrame) -> DataFrame:
     return lookup(covered, whole, "cluster", "left").select("project_id", "cluster", distance)
 
 
-def cluster_profiles(profiles: Profiles, clusters: int = 4) -> DataFrame:
-    """k-means over the profiles. Every cluster is used if there are that many distinct profiles."""
-    as_vector = array_to_vector(F.col("vector")).alias("features")
-    features = profiles.vectors.select("project_id", as_vector)
-    features, seen = materialize_and_measure(features, projects=F.count("*"))
-    if not seen["projects"]:
-        return features.selectExpr("project_id", "0 AS cluster", "0d AS distance")
-    k_means = KMeans(k=clusters, seed=SEED, maxIter=40, tol=1e-3, predictionCol="cluster")
-    model = k_means.fit(features)
-    assigned, seen = materialize_and_measure(
-        model.transform(features).drop("features"), used=F.collect_set("cluster")
+def _squared_distances(weights: DataFrame, assigned: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Per project, its ``cluster`` if it has one, and how far it is ``to`` each cluster's mean."""
+    members, weight = lookup(weights, assigned, "project_id", "left"), F.col("weight")
+    names = [f"mean_{cluster}" for cluster in range(len(sizes))]
+    shares = [F.when(F.col("cluster") == at, weight / max(n, 1)) for at, n in enumerate(sizes)]
+    by_category = members.dropna(subset="cluster").groupBy("cpi")
+    means, lengths = materialize_and_measure(
+        by_category.agg(*map(F.sum, shares)).toDF("cpi", *names),
+        **{name: F.sum(F.pow(name, 2)) for name in names},
     )
-    result = distances_to_means(profiles.weights, assigned)
+    squares = [F.sum(weight * (weight - 2 * or_zero(name))) + lengths[name] for name in names]
+    by_project = lookup(members, means, "cpi", "left").groupBy("project_id", "cluster")
+    return by_project.agg(F.array(*squares).alias("to"))
+
+
+def _first_assignment(weights: DataFrame, clusters: int) -> DataFrame:
+    """Each project with the nearest of the candidates that, one by one, help all projects most."""
+    drawn = weights.select("project_id").distinct().orderBy(F.xxhash64("project_id"))
+    listed = drawn.limit(CANDIDATES).agg(F.sort_array(F.collect_list("project_id")).alias("ids"))
+    candidates = materialize(listed.select(F.posexplode("ids").alias("cluster", "project_id")))
+    distances = materialize(_squared_distances(weights, candidates, [1] * CANDIDATES))
+    options, chosen = [F.col("to")[at] for at in range(CANDIDATES)], []
+    for _ in range(clusters):
+        left = distances.agg(*(F.sum(F.array_min(F.array(*chosen, to))) for to in options)).first()
+        chosen.append(options[left.index(min(total for total in left if total is not None))])
+    nearest = F.array_position(F.array(*chosen), F.array_min(F.array(*chosen))) - 1
+    return distances.select("project_id", nearest.cast("int").alias("cluster"))
+
+
+def cluster_profiles(weights: DataFrame, clusters: int = 4) -> DataFrame:
+    """k-means over the profiles. Every cluster is used if there are that many distinct profiles."""
+    if weights.isEmpty():
+        return weights.selectExpr("project_id", "0 AS cluster", "0d AS distance")
+    cluster, own, closest = F.col("cluster"), F.get("to", "cluster"), F.array_min("to")
+    misplaced = own > closest + ROUNDING
+    nearest = F.when(misplaced, F.array_position("to", closest).cast("int") - 1).otherwise(cluster)
 
-    # k-means can leave a cluster empty, above all among many equal profiles.
-    for unused in sorted(set(range(clusters)) - set(seen["used"])):
+    assigned = _first_assignment(weights, clusters)
+    while True:
+        sizes = assigned.agg(*(F.count_if(cluster == at) for at in range(clusters))).first()
+        distances, seen = materialize_and_measure(
+            _squared_distances(weights, assigned, sizes),
+            projects=F.count_if(misplaced) / F.count("*"),
+            saving=or_zero(ratio(F.sum(F.when(misplaced, own - closest)), F.sum(own))),
+        )
+        if max(seen.values()) > UNSETTLED_SHARE:
+            assigned = distances.select("project_id", nearest.alias("cluster"))
+            continue
+        result = distances_to_means(weights, assigned)
+        if all(sizes):
+            return result
+        # k-means can leave a cluster empty, above all among many equal profiles.
         farthest = result.orderBy(F.desc("distance"), "project_id").first()
         if farthest.distance <= SAME_PROFILE:
-            break
-        moves = F.col("project_id") == farthest.project_id
-        moved = F.when(moves, unused).otherwise(F.col("cluster"))
-        assigned = assigned.withColumn("cluster", moved)
-        result = distances_to_means(profiles.weights, assigned)
-    return result
+            return result
+        moved = F.when(F.col("project_id") == farthest.project_id, sizes.index(0))
+        assigned = assigned.withColumn("cluster", moved.otherwise(cluster))
 
 
 def cost_profile_clusters(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Approximate nearest neighbors among unit vectors, by cosine similarity.
+"""Approximate nearest neighbors among sparse unit vectors, by cosine similarity.
 
 The vectors are sorted into cells by a k-means tree, and each is compared with the members of the
-cells nearest to it. The tree is a table like any other: every cell trains its own children, so
-no step holds all vectors or all centers, and each vector meets a bounded number of others.
+cells nearest to it. The tree is a table like any other, whose centers are sums over all vectors,
+so no step holds all vectors, all centers or all dimensions.
 """
 
 from __future__ import annotations
@@ -18,38 +18,40 @@ from floorcost.operators.grouping import top
 from floorcost.operators.joins import TILE, lookup, tiled
 from floorcost.workspace import materialize, materialize_and_measure
 
-TRAINING_ROWS_PER_CENTER = 40
-TRAINING_PASSES = 8
-ROWS_PER_TILE = 4_000
+TRAINING_PASSES = 3
+ROWS_PER_TILE = 2_000
 # Vectors that agree to this many decimals are the same point.
 DECIMALS = 8
+# A vector less similar than this to every seed starts out with those of its main dimension.
+NEAR_A_SEED = 0.5
 
 
 def nearest_neighbors(
-    vectors: DataFrame, count: int, cell_size: int = 256, probes: int = 16, max_children: int = 512
+    weights: DataFrame, count: int, cell_size: int = 256, probes: int = 16, max_children: int = 512
 ) -> DataFrame:
     """``id``, ``position``, ``neighbor`` and exact ``similarity`` of each vector's nearest.
 
-    ``vectors`` has a text id and a vector per row. Raising ``probes``, the number of cells
-    searched, finds more of the true nearest.
+    ``weights`` has a text id, a dimension of any type and a weight per row. Raising ``probes``,
+    the number of cells searched, finds more of the true nearest.
     """
-    vectors = vectors.toDF("id", "vector")
+    weights = weights.toDF("id", "dimension", "weight")
+    vectors = weights.withColumn("dimension", F.xxhash64("dimension")).groupBy("id").agg(_vector())
     # Of many copies of one point, one more than ``count`` is all that any answer can need.
-    point = F.xxhash64(F.transform("vector", lambda value: F.rint(value * 10**DECIMALS)))
-    offered = top(vectors.select("id", point.alias("point")), ["point"], ["id"], count + 1)
+    rounded = F.transform("vector.weight", lambda weight: F.rint(weight * 10**DECIMALS))
+    points = vectors.select("id", F.xxhash64("vector.dimension", rounded).alias("point"))
     visits, seen = materialize_and_measure(
-        vectors.join(offered, "id", "left").selectExpr(
+        vectors.join(top(points, ["point"], ["id"], count + 1), "id", "left").selectExpr(
             "id", "vector", "point IS NOT NULL AS offered", "'' AS cell", "1 AS position"
         ),
         offered=F.count_if("offered"),
     )
     vectors = visits.drop("cell", "position")
 
-    levels = math.ceil(math.log(max(seen["offered"] / cell_size, 1), max_children))
+    # A tree whose every cell would be searched is not worth building.
+    cells = seen["offered"] / cell_size
+    levels = math.ceil(math.log(cells, max_children)) if cells > probes else 0
     for levels_left in range(levels, 0, -1):
-        centers = materialize(
-            _split_cells(_residents(visits), cell_size, levels_left, max_children)
-        )
+        centers = _split_cells(_residents(visits), cell_size, levels_left, max_children)
         nearest = top(_best_in_cell(visits, centers, probes), ["id"], _closest_first(), probes)
         routes = materialize(nearest.selectExpr("id", "neighbor AS cell", "position"))
         visits = routes.join(vectors, "id")
@@ -59,6 +61,10 @@ def nearest_neighbors(
     return nearest.select("id", "position", "neighbor", "similarity")
 
 
+def _vector() -> Column:
+    return F.sort_array(F.collect_list(F.struct("dimension", "weight"))).alias("vector")
+
+
 def _closest_first() -> list[Column]:
     return [F.desc("similarity"), F.asc("neighbor")]
 
@@ -70,41 +76,59 @@ def _residents(visits: DataFrame) -> DataFrame:
 def _split_cells(
     residents: DataFrame, cell_size: int, levels_left: int, max_children: int
 ) -> DataFrame:
-    """The centers of each cell's children, trained on a repeatable sample of bounded size."""
+    """The centers of each cell's children, by spherical k-means over all its residents."""
     even_split = F.ceil(F.pow(F.count("*") / cell_size, 1 / levels_left))
-    children = F.least(even_split, F.lit(max_children))
-    share = children * TRAINING_ROWS_PER_CENTER / F.count("*")
-    plans = residents.groupBy("cell").agg(children.alias("children"), share.alias("share"))
-    draw = F.abs(F.xxhash64("cell", "id") / 2.0**63)
-    sample = lookup(residents, plans, "cell", "left").withColumn("draw", draw)
-
-    def train(rows: pa.Table) -> pa.Table:
-        cell = rows["cell"][0].as_py()
-        points = np.stack(rows.sort_by("draw")["vector"].to_numpy())
-        centers = points[: rows["children"][0].as_py()]
-        for _ in range(TRAINING_PASSES):
-            sums = np.zeros_like(centers)
-            np.add.at(sums, (points @ centers.T).argmax(axis=1), points)
-            lengths = np.linalg.norm(sums, axis=1)
-            if lengths.any():
-                centers = sums[lengths > 0] / lengths[lengths > 0, None]
-        names = [f"{cell}/{at}" for at in range(len(centers))]
-        return pa.table({"cell": [cell] * len(names), "id": names, "vector": centers.tolist()})
-
-    trained = sample.where("draw <= share").groupBy("cell")
-    return trained.applyInArrow(train, "cell string, id string, vector array<double>")
+    plans = residents.groupBy("cell").agg(F.least(even_split, F.lit(max_children)).alias("parts"))
+    main_dimension = F.array_max(F.arrays_zip("vector.weight", "vector.dimension"))["dimension"]
+    residents = materialize(
+        lookup(residents, plans, "cell").withColumn("part", F.pmod(main_dimension, "parts") + 1)
+    )
+    seeds = top(residents, ["cell"], [F.xxhash64("cell", "id")], max_children)
+    centers = seeds.where("position <= parts").select(
+        "cell", F.concat_ws("/", "cell", "position").alias("id"), "vector"
+    )
+    seeded = F.when(F.col("similarity") >= NEAR_A_SEED, F.col("neighbor"))
+    child = seeded.otherwise(F.concat_ws("/", "cell", "part"))
+    for _ in range(TRAINING_PASSES):
+        assigned = residents.join(_best_in_cell(residents, centers, 1), "id")
+        centers, child = materialize(_unit_sums(assigned, child)), F.col("neighbor")
+    return centers
+
+
+def _unit_sums(members: DataFrame, child: Column) -> DataFrame:
+    scaled = F.transform("vector", lambda at: at.withField("weight", at.weight / F.col("length")))
+    return (
+        members.select("cell", child.alias("id"), F.inline("vector"))
+        .groupBy("cell", "id", "dimension")
+        .agg(F.sum("weight").alias("weight"))
+        .where("weight != 0")
+        .groupBy("cell", "id")
+        .agg(_vector(), F.sqrt(F.sum(F.pow("weight", 2))).alias("length"))
+        .select("cell", "id", scaled.alias("vector"))
+    )
 
 
 def _best_in_cell(visits: DataFrame, targets: DataFrame, count: int) -> DataFrame:
     """For each visit, at least its ``count`` most similar targets in the visited cell."""
     schema = pa.schema({"id": pa.string(), "neighbor": pa.string(), "similarity": pa.float64()})
 
+    def by_dimension(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+        vectors = rows["vector"].combine_chunks()
+        dimensions, weights = (field.to_numpy() for field in vectors.flatten().flatten())
+        order = np.argsort(dimensions, kind="stable")
+        names, starts = np.unique(dimensions[order], return_index=True)
+        columns = vectors.value_parent_indices().to_numpy(), weights
+        return dict(zip(names, zip(*(np.split(column[order], starts[1:]) for column in columns))))
+
     def compare(visitors: pa.Table, found: pa.Table) -> pa.Table:
         if not visitors.num_rows or not found.num_rows:
             return schema.empty_table()
         found = found.sort_by("id")
-        one, other = (np.stack(side["vector"].to_numpy()) for side in (visitors, found))
-        similarity = one @ other.T
+        similarity, theirs = np.zeros((visitors.num_rows, found.num_rows)), by_dimension(found)
+        for dimension, (rows, own) in by_dimension(visitors).items():
+            if dimension in theirs:
+                columns, other = theirs[dimension]
+                similarity[np.ix_(rows, columns)] += np.outer(own, other)
         kept = min(count, found.num_rows)
         columns = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
         rows = np.repeat(np.arange(visitors.num_rows), kept)
