@@ -23,7 +23,6 @@ RULE_SHARE = Fraction(1, 200)
 RULE_CONFIDENCE = 0.5
 
 HINT_SUPPORT = 2
-HINT_SHARE = Fraction(1, 1000)
 # An item hints at another if it raises the chance of that one by at least this much.
 MIN_HINT = 0.1
 # A hint is weighed as if this many more budgets had the first item without the second.
@@ -71,7 +70,7 @@ def association_rules(baskets: DataFrame) -> DataFrame:
 
 def _hinted_items(baskets: DataFrame) -> DataFrame:
     """Items that a budget's own items hint at. Squaring favors one strong hint over many weak."""
-    rules = _rules(frequent_sets(baskets, 2, HINT_SUPPORT, HINT_SHARE), 2)
+    rules = _rules(frequent_sets(baskets, 2, HINT_SUPPORT), 2)
     gain = F.col("support") / (F.col("leading_support") + DOUBT) - F.col("consequent_share")
     hints = rules.select(F.col("item_1").alias("line_item"), "consequent", gain.alias("gain"))
     return (

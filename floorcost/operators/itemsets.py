@@ -1,7 +1,8 @@
 """Frequent item sets up to a given size.
 
 Spark's FP-growth has no size limit, and a few copied baskets of thirty items already make it list
-a billion sets. This grows sets one item at a time and only from those found frequent.
+a billion sets. This grows sets one item at a time and only from those found frequent. Baskets stay
+rows, and those that are large are joined in tiles.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorcost.operators.joins import lookup, spread
-from floorcost.workspace import materialize
+from floorcost.operators.joins import lookup, tiled_join
+from floorcost.workspace import materialize, materialize_and_measure
+
+MASK_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -26,34 +29,45 @@ class FrequentSets:
 
 
 def frequent_sets(
-    contents: DataFrame, max_size: int, min_support: int, min_share: Fraction
+    contents: DataFrame, max_size: int, min_support: int, min_share: Fraction = Fraction(0)
 ) -> FrequentSets:
     """The sets that at least ``min_support`` baskets, and ``min_share`` of all baskets, hold.
 
-    ``contents`` has distinct rows of a basket and an item. Rare items are dropped before baskets
-    are gathered. At most the mean basket size divided by ``min_share`` items can be frequent,
-    which bounds even a basket that holds much of the table.
+    ``contents`` has distinct rows of a basket and an item. A set that needs n baskets also lies in
+    one that is not among the n - 1 largest. So those never list their sets: each item carries a
+    bit mask of the largest baskets that hold it, from which their support is added exactly.
     """
     contents = contents.toDF("basket", "item")
-    basket_count = contents.select("basket").distinct().count()
-    needed = max(min_support, math.ceil(basket_count * min_share))
-
-    def frequent(rows: DataFrame, items: list[str]) -> DataFrame:
-        counted = rows.groupBy(*items).agg(F.count("*").alias("support"))
-        return materialize(counted.where(F.col("support") >= needed))
-
-    def extend(rows: DataFrame, item: str) -> DataFrame:
-        picked = rows.select("*", F.posexplode("later").alias("at", item))
-        after_it = F.slice("later", F.col("at") + 2, F.size("later"))
-        return picked.withColumn("later", after_it).drop("at")
-
-    singles = frequent(contents, ["item"])
-    baskets = spread(lookup(contents, singles, "item", "semi"), "basket").groupBy("basket")
-    growing = extend(baskets.agg(F.sort_array(F.collect_list("item")).alias("later")), "item_1")
-    by_size = {1: singles.withColumnRenamed("item", "item_1")}
+    sizes, seen = materialize_and_measure(contents.groupBy("basket").count(), baskets=F.count("*"))
+    needed = max(min_support, math.ceil(seen["baskets"] * min_share), 1)
+    largest = (
+        sizes.orderBy(F.desc("count"), "basket")
+        .limit(min(needed - 1, MASK_BITS))
+        .agg(F.sort_array(F.collect_list("basket")).alias("baskets"))
+        .select(F.posexplode("baskets").alias("bit", "basket"))
+    )
+    contents = contents.join(F.broadcast(largest), "basket", "left")
+    mask = F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask")
+    singles = contents.groupBy("item").agg(F.count("*").alias("support"), mask)
+    singles = materialize(singles.where(F.col("support") >= needed))
+
+    by_size = {1: singles.selectExpr("item AS item_1", "support")}
+    held = lookup(contents.where("bit IS NULL"), singles, "item")
+    held = held.selectExpr("basket", "item AS item_1", "mask")
     for size in range(2, max_size + 1):
         items = [f"item_{at}" for at in range(1, size + 1)]
-        growing = extend(growing, items[-1])
-        by_size[size] = frequent(growing, items)
-        growing = lookup(growing, by_size[size], items, "semi")
-    return FrequentSets(basket_count, by_size)
+        held = _combine(materialize(held), items)
+        counted = held.groupBy(*items).agg(F.expr("count(*) + bit_count(max(mask)) AS support"))
+        by_size[size] = materialize(counted.where(F.col("support") >= needed))
+        held = lookup(held, by_size[size], items, "semi")
+    return FrequentSets(seen["baskets"], by_size)
+
+
+def _combine(held: DataFrame, items: list[str]) -> DataFrame:
+    """Unite each two frequent sets of a basket that differ in their last item only."""
+    *shared, last, added = items
+    left = held.select(F.struct("basket", *shared).alias("stem"), last, "mask")
+    both = tiled_join(left, left.toDF("stem", added, "other_mask"), "stem")
+    return both.where(F.col(last) < F.col(added)).selectExpr(
+        "stem.*", last, added, "mask & other_mask AS mask"
+    )
