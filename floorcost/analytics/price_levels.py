@@ -32,7 +32,7 @@ def market_rates(job_costs: DataFrame, projects: DataFrame, floors: DataFrame) -
             total("paid").alias("paid"),
         )
     )
-    fitted = fit_margins(cells, "market", ["project_type", "completed_year"], "usf", "paid")
+    fitted = fit_margins(cells, ["market", "project_type", "completed_year"], "usf", "paid")
     return fitted.withColumnRenamed("fitted_rate", "fitted_per_usf")
 
 

@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcost.functions.dates import midnight
 from floorcost.functions.money import clamp, or_zero, ratio, total
+from floorcost.operators.effects import linear, logistic, predict_from_effects
 from floorcost.operators.grouping import recency
 from floorcost.operators.joins import lookup
 from floorcost.plans.sizes import MIN_MEASURED_USF, project_sizes
@@ -24,19 +20,20 @@ from floorcost.workspace import materialize_and_measure
 TABLES = ("job_costs", "projects", "floors")
 LEARN_BEFORE = date(2024, 1, 1)
 
-TRAITS = ("territory", "market", "project_type")
-# The most frequent values of the traits get a coefficient; rarer and unseen ones count as average.
-MAX_TRAIT_VALUES = 2_000
+TRAITS = ("project_type", "territory", "market")
+# An effect is shrunk as if this many more projects of its kind had cost just what was expected.
+COST_PENALTY = 0.5
+# One over the variance that effects on the log-odds are expected to have.
+RISK_PENALTY = 3.0
 
 
 def project_facts(job_costs: DataFrame, projects: DataFrame, floors: DataFrame) -> DataFrame:
     """Every project with its traits, its size and what was budgeted and paid under its code."""
-    traits = F.array(*(F.concat_ws("=", F.lit(trait), trait) for trait in TRAITS)).alias("traits")
     listed = projects.select(
         F.col("uuid").alias("project_uuid"),
         F.col("id").alias("project_code"),
         "completed_date",
-        traits,
+        *TRAITS,
     )
     spend = job_costs.groupBy(F.col("project_id").alias("project_code")).agg(
         total("total_paid_amount").alias("paid"), total("current_budget").alias("budget")
@@ -65,17 +62,6 @@ def budgeting_habits(a_budgets: DataFrame) -> DataFrame:
     )
 
 
-def _fit_and_apply(
-    estimator: Estimator, numbers: list[str], facts: DataFrame, others: DataFrame
-) -> DataFrame:
-    """Learn from the ``facts`` with a ``label``, using the traits and the columns ``numbers``."""
-    encode = CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=MAX_TRAIT_VALUES)
-    assemble = VectorAssembler(inputCols=["trait_flags", *numbers], outputCol="features")
-    training = facts.dropna(subset="label").fillna(0.0, numbers)
-    model = Pipeline(stages=[encode, assemble, estimator]).fit(training)
-    return model.transform(others.fillna(0.0, numbers))
-
-
 def _finished_before(day: date) -> Column:
     return F.coalesce(F.col("completed_date") < midnight(day).cast("date"), F.lit(False))
 
@@ -86,16 +72,15 @@ def estimate_costs(facts: DataFrame, learn_before: date = LEARN_BEFORE) -> DataF
     label = F.when(earlier & (F.col("paid") > 0), F.log(F.col("paid") / area))
     facts, labels = materialize_and_measure(
         facts.where(area >= MIN_MEASURED_USF).withColumn("label", label),
-        count=F.count("label"),
         low=F.min("label"),
         high=F.max("label"),
     )
-    later, log_rate = facts.where(~earlier), F.lit(labels["low"]).cast("double")
+    log_rate = F.lit(labels["low"]).cast("double")
     if labels["low"] != labels["high"]:
-        ridge = LinearRegression(regParam=1e-4 + 1 / labels["count"], solver="normal")
-        later = _fit_and_apply(ridge, ["log_usf", "log_unmeasured"], facts, later)
+        numbers = ["log_usf", "log_unmeasured"]
+        facts = predict_from_effects(facts, TRAITS, numbers, linear, COST_PENALTY)
         log_rate = clamp("prediction", labels["low"], labels["high"])
-    return later.select(
+    return facts.where(~earlier).select(
         "project_uuid",
         "completed_date",
         area.alias("project_usf"),
@@ -118,13 +103,12 @@ def score_overruns(
         overran=F.count_if(F.col("label") == 1),
     )
     # Without both outcomes to learn from, every project gets the smoothed overall rate.
-    later, risk = facts.where(~earlier), F.lit((labels["overran"] + 1) / (labels["count"] + 2))
+    risk = F.lit((labels["overran"] + 1) / (labels["count"] + 2))
     if 0 < labels["overran"] < labels["count"]:
-        logistic = LogisticRegression(regParam=1e-3 + 5 / labels["count"], tol=1e-5)
         numbers = ["log_usf", *habits.drop("project_code").columns]
-        later = _fit_and_apply(logistic, numbers, facts, later)
-        risk = vector_to_array(F.col("probability"))[1]
-    return later.select("project_uuid", "overran", risk.alias("risk"))
+        facts = predict_from_effects(facts, TRAITS, numbers, logistic, RISK_PENALTY)
+        risk = F.col("prediction")
+    return facts.where(~earlier).select("project_uuid", "overran", risk.alias("risk"))
 
 
 def estimate_project_cost(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,122 +1,100 @@
 """Fitting a rate as a product of one factor per dimension, so that every margin adds up.
 
-This is Poisson regression on categories. The factors of one dimension, which may have any number
-of levels, follow from the others in closed form and never leave the executors. Newton's method
-finds the rest, in a handful of passes where raking a sparse table can take thousands.
+The cells are raked: each dimension in turn gets a table of factors that mends its margins, until
+all hold. Every dimension may have any number of levels. Small and thinly filled tables can take
+thousands of such sweeps, so a table that fits into a task starts from Newton's solution. The
+answer is unique, and the start changes only how soon it is reached.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floorcost.workspace import materialize
-
-MAX_LEVELS = 1_000
-MAX_PASSES = 200
-TOLERANCE = 1e-11
-# The most that one step may change a factor's logarithm.
-MAX_STEP = 4.0
+from floorcost.operators.joins import lookup
+from floorcost.workspace import materialize, materialize_and_measure
 
+TOLERANCE = 1e-10
+CELLS_IN_ONE_TASK = 500_000
 
-@dataclass(frozen=True)
-class _Fit:
-    """How well given log factors fit: the loss, its two derivatives and the worst margin."""
-
-    loss: float
-    gradient: np.ndarray
-    hessian: np.ndarray
-    error: float
+NEWTON_STEPS = 200
+CONJUGATE_STEPS = 2_000
+# The most that one step may change a rate's logarithm.
+MAX_STEP = 4.0
 
 
 def fit_margins(
-    cells: DataFrame, wide: str, narrow: Sequence[str], exposure: str, amount: str
+    cells: DataFrame, dimensions: Sequence[str], exposure: str, amount: str
 ) -> DataFrame:
     """Add ``fitted_rate``, such that ``exposure`` times it sums to ``amount`` within every level.
 
-    ``cells`` has one row per combination of the ``wide`` and the ``narrow`` dimensions, with
-    exposure and amount above 0. Null is a level. The narrow dimensions may have ``MAX_LEVELS``
-    levels together, which also bounds the cells of one wide level.
+    ``cells`` has one row per combination of the ``dimensions``, with exposure and amount above 0.
+    Null is a level.
     """
-    labels = [F.to_json(F.struct(F.lit(at), name)) for at, name in enumerate(narrow)]
-    labeled = materialize(cells.withColumn("_labels", F.array(*labels)))
-    found = labeled.select(F.explode("_labels")).distinct().take(MAX_LEVELS + 1)
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(narrow)} have more than {MAX_LEVELS} levels together")
-    if not found:
-        return cells.withColumn("fitted_rate", F.lit(None).cast("double"))
-
-    known = F.lit(sorted(row[0] for row in found))
-    levels = F.transform("_labels", lambda label: F.array_position(known, label) - 1)
-    indexed = labeled.withColumn("_levels", levels)
-    cell = F.concat(F.array(exposure, amount).cast("array<double>"), "_levels")
-    blocks = indexed.groupBy(wide).agg(F.collect_list(cell).alias("cells"))
-    log_factors = F.lit(_minimize(materialize(blocks.select("cells")), len(found)).tolist())
-
-    product = F.exp(sum(log_factors[F.col("_levels")[at]] for at in range(len(narrow))))
-    return indexed.select(*cells.columns, _scaled(product, wide, exposure, amount))
-
-
-def _scaled(product: Column, wide: str, exposure: str, amount: str) -> Column:
-    level = Window.partitionBy(wide)
-    wide_factor = F.sum(amount).over(level) / F.sum(F.col(exposure) * product).over(level)
-    return (product * wide_factor).alias("fitted_rate")
-
-
-def _minimize(blocks: DataFrame, size: int) -> np.ndarray:
-    log_factors, damping = np.zeros(size), 1.0
-    fit = _evaluate(blocks, log_factors)
-    for _ in range(MAX_PASSES):
-        step = damping * _newton_step(fit)
-        if fit.error <= TOLERANCE or np.abs(step).max() <= TOLERANCE:
-            return log_factors
-        trial = _evaluate(blocks, log_factors + step)
-        # Near the optimum the loss changes by less than its rounding error.
-        if trial.loss <= fit.loss + 1e-13 * abs(fit.loss):
-            log_factors, fit, damping = log_factors + step, trial, 1.0
-        else:
-            damping /= 2
-    raise ArithmeticError(f"margins are still off by {fit.error:.1e} after {MAX_PASSES} passes")
-
-
-def _newton_step(fit: _Fit) -> np.ndarray:
-    """Least squares, because the factors are only fixed up to scale and the Hessian is singular."""
-    step = np.linalg.lstsq(fit.hessian, -fit.gradient, rcond=1e-13)[0]
-    return step / max(1.0, np.abs(step).max() / MAX_STEP)
-
-
-def _evaluate(blocks: DataFrame, log_factors: np.ndarray) -> _Fit:
-    """One pass over the cells. Tasks return sums whose size depends on the levels alone."""
-    size = len(log_factors)
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        loss, observed, expected = 0.0, np.zeros(size), np.zeros(size)
-        hessian = np.zeros((size, size))
-        for batch in batches:
-            for block in map(np.stack, batch["cells"]):
-                exposure, amount, levels = block[:, 0], block[:, 1], block[:, 2:].astype(int)
-                weight = exposure * np.exp(log_factors[levels].sum(axis=1))
-                share, paid = weight / weight.sum(), amount.sum()
-                level_share = np.zeros(size)
-                np.add.at(level_share, levels, share[:, None])
-                np.add.at(observed, levels, amount[:, None])
-                level_pairs = (levels[:, :, None], levels[:, None, :])
-                np.add.at(hessian, level_pairs, paid * share[:, None, None])
-                hessian -= paid * np.outer(level_share, level_share)
-                expected += paid * level_share
-                loss -= amount @ np.log(share)
-        sums = np.concatenate([[loss], observed, expected, hessian.ravel()])
-        yield pd.DataFrame({"slot": np.arange(len(sums)), "value": sums})
-
-    totals = blocks.mapInPandas(add_up, "slot long, value double").groupBy("slot").sum("value")
-    sums = totals.toArrow().sort_by("slot").column(1).to_numpy()
-    (loss,), observed, expected, hessian = np.split(sums, [1, 1 + size, 1 + 2 * size])
-    # Each level's equation is divided by its amount, so small levels fit as closely as large ones.
-    gradient = expected / observed - 1
-    hessian = hessian.reshape(size, size) / observed[:, None]
-    return _Fit(loss, gradient, hessian, np.abs(gradient).max())
+    start = {"_amount": F.col(amount).cast("double"), "_fitted": F.col(exposure).cast("double")}
+    fit, seen = materialize_and_measure(cells.withColumns(start), cells=F.count("*"))
+    if seen["cells"] <= CELLS_IN_ONE_TASK:
+        fit = materialize(_newton_start(fit, dimensions))
+    while True:
+        fit, seen = materialize_and_measure(_rake(fit, dimensions), miss=F.max("_miss"))
+        if (seen["miss"] or 0) <= TOLERANCE:
+            rate = F.col("_fitted") / F.col(exposure)
+            return fit.select(*cells.columns, rate.alias("fitted_rate"))
+
+
+def _rake(fit: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """One sweep. ``_miss`` is by how much the worst of a cell's margins was off."""
+    factor = F.col("_factor")
+    mended = {"_fitted": F.col("_fitted") * factor, "_miss": F.greatest("_miss", F.abs(factor - 1))}
+    fit = fit.withColumn("_miss", F.lit(0.0))
+    for name in dimensions:
+        factors = fit.groupBy(name).agg(F.expr("sum(_amount) / sum(_fitted) AS _factor"))
+        fit = lookup(fit, factors, name, nulls_match=True).withColumns(mended).drop("_factor")
+    return fit
+
+
+def _newton_start(fit: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Poisson regression by conjugate gradients, in memory that is linear in the cells."""
+
+    def solve(table: pa.Table) -> pa.Table:
+        coded = [table[name].combine_chunks().dictionary_encode("encode") for name in dimensions]
+        offsets = np.cumsum([0, *(len(column.dictionary) for column in coded)])
+        levels = np.array([column.indices.to_numpy() + at for column, at in zip(coded, offsets)])
+        amount, fitted = table["_amount"].to_numpy(), table["_fitted"].to_numpy()
+
+        def margins(values: np.ndarray) -> np.ndarray:
+            return np.bincount(levels.ravel(), np.tile(values, len(levels)))
+
+        def newton_step(residual: np.ndarray) -> np.ndarray:
+            diagonal, step = margins(fitted), np.zeros(len(fitted))
+            direction = residual / diagonal
+            left = at_first = residual @ direction
+            for _ in range(CONJUGATE_STEPS):
+                change = direction[levels].sum(axis=0)
+                # The factors are only fixed up to scale, so the system needs a touch of damping.
+                pushed = margins(fitted * change) + 1e-12 * diagonal * direction
+                length = left / (direction @ pushed)
+                step, residual = step + length * change, residual - length * pushed
+                before, left = left, residual @ (residual / diagonal)
+                if left <= 1e-10 * at_first:
+                    break
+                direction = residual / diagonal + left / before * direction
+            return step / max(1.0, np.abs(step).max() / MAX_STEP)
+
+        for _ in range(NEWTON_STEPS):
+            for level in levels:
+                fitted = fitted * (margins(amount) / margins(fitted))[level]
+            residual = margins(amount - fitted)
+            if np.abs(residual / margins(amount)).max() <= TOLERANCE / 1_000:
+                break
+            step = newton_step(residual)
+            while amount @ step < fitted @ np.expm1(step) and np.abs(step).max() > 1e-3:
+                step /= 2
+            fitted = fitted * np.exp(step)
+        return table.drop_columns("_fitted").append_column("_fitted", [fitted])
+
+    return fit.groupBy().applyInArrow(solve, fit.schema)

@@ -196,6 +196,7 @@ def test_neighbors_through_a_deep_tree_are_nearly_the_true_ones(spark):
     similarity = points @ points.T
     np.fill_diagonal(similarity, -1)
     vectors = spark.createDataFrame([(str(at), point) for at, point in enumerate(points.tolist())])
+    vectors = vectors.select("_1", F.posexplode("_2"))
     found = nearest_neighbors(vectors, 3, cell_size=40, probes=6, max_children=12).toPandas()
     own, other = found["id"].astype(int), found["neighbor"].astype(int)
     assert len(set(zip(own, other))) == len(found) == 3 * len(points)
@@ -222,7 +223,7 @@ def test_fitted_rates_are_products_that_match_every_margin(spark, draw):
     table = spark.createDataFrame(
         cells, "market string, kind string, year int, area double, paid double"
     )
-    fitted = fit_margins(table, "market", ["kind", "year"], "area", "paid").collect()
+    fitted = fit_margins(table, ["market", "kind", "year"], "area", "paid").collect()
     levels = sorted({(at, str(row[at])) for row in fitted for at in range(3)})
     design = np.array([[str(row[at]) == level for at, level in levels] for row in fitted], float)
     area, paid, rate = np.array([row[3:] for row in fitted]).T
