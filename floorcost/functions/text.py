@@ -13,8 +13,10 @@ NUMERIC_CATEGORY = r"\A[0-9.]+\z"
 # What a spreadsheet shows for a failed formula, such as #DIV/0!, #NAME? or #N/A.
 SPREADSHEET_ERROR = r"#(?:[A-Z0-9/]+[!?]|N/A)"
 
-# A whole run of letters, unless it starts a number such as PO-4711.
-WORD = r"(?<![\p{L}\p{M}])[\p{L}\p{M}]++(?![-#]?\d{4})"
+WORD = r"[\p{L}\p{M}\p{N}]+"
+
+# The number of a document, such as PO-4711 or #4711. Other numbers belong to the item's name.
+ORDER_NUMBER = r"(?:(?<![\p{L}\p{N}])(?:po|so|wo|order|inv|invoice|ref)[ .:#-]{0,3}|#)(\d{4,}+)"
 
 
 def _swap(text: Column | str, old: str, new: str) -> Column:
@@ -57,8 +59,14 @@ def clean_category(category: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The distinct runs of letters in a text, lower-cased. Order numbers fall away."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
+    """The distinct runs of letters and digits in a text, lower-cased. Order numbers fall away."""
+    named = F.regexp_replace(F.lower(text), ORDER_NUMBER, " ")
+    return F.array_distinct(F.regexp_extract_all(named, F.lit(WORD), 0))
+
+
+def order_number(text: Column | str) -> Column:
+    """The digits of the first order number in a text, or null."""
+    return F.nullif(F.regexp_extract(F.lower(text), ORDER_NUMBER, 1), F.lit(""))
 
 
 def wording(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floorcost.analytics.harmonized import harmonize
-from floorcost.functions.text import DEFAULT_CATEGORY, wording
+from floorcost.functions.text import DEFAULT_CATEGORY, order_number, wording
 from floorcost.operators.edit_distance import close_pairs
 from floorcost.operators.grouping import top
 from floorcost.operators.joins import lookup, pool
@@ -33,9 +33,13 @@ WORD_DIFFERENCES = {
     "words: one more": (False, True),
     "words: one fewer": (True, False),
 }
+REPLACED = "words: swapped one"
 
+# How many links of each kind are taken for granted before any is seen, by what the texts share.
+PRIOR_LINKS = {"text": 8.0, "order number": 4.0, "wording": 2.0, "less": 1.0}
 
-def _word_sets(texts: DataFrame, side: str, less_one: bool) -> DataFrame:
+
+def _word_sets(texts: DataFrame, side: str, less_one: bool, *keep: str) -> DataFrame:
     """A ``key`` for each text's set of words, or one for each way to leave a word out.
 
     A leading word tends to name another room and a later one to be a remark, so ``place`` says
@@ -45,45 +49,80 @@ def _word_sets(texts: DataFrame, side: str, less_one: bool) -> DataFrame:
     all_words = F.aggregate(hashes, F.lit(0).cast("long"), lambda key, word: key.bitwiseXOR(word))
     keyed = texts.withColumns({side: F.col("text"), "key": all_words})
     if not less_one:
-        return keyed.select("project_uuid", side, "key")
+        return keyed.select("project_uuid", side, "key", *keep)
     return keyed.select("*", F.posexplode(hashes).alias("at", "word")).selectExpr(
-        "project_uuid", side, "key ^ word AS key", "if(at = 0, 'leading', 'later') AS place"
+        "project_uuid", side, "key ^ word AS key", "if(at = 0, 'leading', 'later') AS place", *keep
+    )
+
+
+def _replaced_words(lines: DataFrame, spent: DataFrame) -> DataFrame:
+    """Texts of three or more words that differ in one, which is not a number.
+
+    Of the budget lines in one category that differ in the same place, the largest fits best.
+    """
+    block, long = ["project_uuid", "numbers", "key"], F.size(F.split("text", " ")) > 2
+    budgeted = lines.where("budgeted").withColumn("text", F.col("wording")).where(long)
+    offered = (
+        _word_sets(budgeted, "left", True, "numbers", "cpi", "budget")
+        .groupBy(*block, "cpi")
+        .agg(F.max(F.struct("budget", "left"))["left"].alias("left"))
     )
+    alike = lookup(_word_sets(spent.where(long), "right", True, "numbers"), offered, block)
+    return alike.withColumn("difference", F.lit(REPLACED))
 
 
 def similar_wordings(lines: DataFrame) -> DataFrame:
-    """Per project, a ``budget_wording`` and a cost's ``wording`` with their ``difference``."""
+    """Per project, a ``budget_wording`` and a cost's ``wording`` with their ``difference``.
+
+    Another number names another product, so it is neither a typo nor a replaced word.
+    """
     texts = materialize(
         lines.where("wording != ''")
-        .groupBy("project_uuid", F.col("wording").alias("text"))
+        .groupBy("project_uuid", "numbers", F.col("wording").alias("text"))
         .agg(F.max("budgeted").alias("budgeted"), F.max("spent").alias("spent"))
     )
     budgeted, spent = texts.where("budgeted"), texts.where("spent")
-    misspelled = close_pairs(budgeted, spent, ["project_uuid"], MAX_EDITS)
+    misspelled = close_pairs(budgeted, spent, ["project_uuid", "numbers"], MAX_EDITS)
     found = [misspelled.withColumn("difference", F.concat(F.lit("edits: "), "distance"))]
     for difference, (budget_loses, cost_loses) in WORD_DIFFERENCES.items():
         offered = _word_sets(budgeted, "left", budget_loses)
         alike = lookup(_word_sets(spent, "right", cost_loses), offered, ["project_uuid", "key"])
         found.append(alike.withColumn("difference", F.lit(difference)))
     slightest = F.min(F.concat_ws(", ", "difference", "place"))
-    pairs = pool(*found).groupBy("project_uuid", "left", "right").agg(slightest)
-    return pairs.toDF("project_uuid", "budget_wording", "wording", "difference")
+    pairs = pool(*found, _replaced_words(lines, spent)).groupBy("project_uuid", "left", "right")
+    return pairs.agg(slightest).toDF("project_uuid", "budget_wording", "wording", "difference")
+
+
+def _with_marks(lines: DataFrame) -> DataFrame:
+    """Each line with its whole text, with its order number if it has one, and with neither."""
+    marks = F.array(F.lit(""), order_number("line_item"), "line_item")
+    return lines.select("*", F.posexplode(marks).alias("kind", "mark")).dropna(subset="mark")
 
 
 def compare_candidates(lines: DataFrame) -> DataFrame:
     """Each cost line beside the similar budget lines, its ``target``s, with the evidence for each.
 
-    Of budget lines with one wording and category, the largest stands for all.
+    Every budget line can be reached by its text and by its order number. Among those that offer
+    a cost line the very same evidence, none can beat the largest, so the others are not listed.
     """
     target = F.expr("max(struct(budget, cpi AS budget_cpi, line_item AS budget_item)) AS target")
     targets = (
-        lines.where("budgeted")
-        .groupBy("project_uuid", F.col("wording").alias("budget_wording"), "cpi")
+        _with_marks(lines.where("budgeted"))
+        .groupBy("project_uuid", F.col("wording").alias("budget_wording"), "kind", "mark", "cpi")
         .agg(target)
         .drop("cpi")
     )
-    offered = similar_wordings(lines).join(targets, ["project_uuid", "budget_wording"])
+    offered = lookup(targets, similar_wordings(lines), ["project_uuid", "budget_wording"])
+    met = lookup(
+        _with_marks(lines.where("spent")), offered, ["project_uuid", "wording", "kind", "mark"]
+    )
     own, other = F.col("cpi"), F.col("target.budget_cpi")
+    shared = (
+        F.when(F.col("kind") == 2, "text")
+        .when(F.col("kind") == 1, "order number")
+        .when(F.col("wording") == F.col("budget_wording"), "wording")
+        .otherwise("less")
+    )
     category = (
         F.when(own == other, "same")
         .when(F.lit(DEFAULT_CATEGORY.lower()).isin(own, other), "unfiled")
@@ -95,18 +134,23 @@ def compare_candidates(lines: DataFrame) -> DataFrame:
         .when(F.col("w_budget") <= AMOUNT_LEEWAY * F.col("target.budget"), "within")
         .otherwise("beyond")
     )
-    is_itself = (F.col("wording") == F.col("budget_wording")) & (own == other)
-    truth = F.when(F.col("budgeted"), is_itself)
-    return lookup(lines.where("spent"), offered, ["project_uuid", "wording"]).select(
+    truth = F.when(F.col("budgeted"), (shared == "text") & (own == other))
+    return top(met, [*COST_LINE, "target"], [F.desc("kind")], 1).select(
         *COST_LINE,
         "target",
         "difference",
+        shared.alias("shared"),
         category.alias("category"),
         amount.alias("amount"),
         truth.alias("truth"),
     )
 
 
+def _prior_links() -> Column:
+    priors = F.map_from_arrays(F.lit(list(PRIOR_LINKS)), F.lit(list(PRIOR_LINKS.values())))
+    return priors[F.col("shared")]
+
+
 def weigh_candidates(candidates: DataFrame, open_per_exact: float) -> DataFrame:
     """Add ``probability`` to the candidates whose ``truth`` is unknown, learned from the others."""
     true, false, unknown = F.col("truth"), ~F.col("truth"), F.isnull("truth")
@@ -119,10 +163,11 @@ def weigh_candidates(candidates: DataFrame, open_per_exact: float) -> DataFrame:
 
     amount_odds = frequency(true, known["true"]) / frequency(false, known["false"])
     by_chance = F.count_if(false) * open_per_exact + 0.5
-    text_odds = F.greatest(F.count_if(unknown) - by_chance, F.lit(0.5)) / by_chance
+    text_odds = (F.greatest(F.count_if(unknown) - by_chance, F.lit(0)) + _prior_links()) / by_chance
 
     weighed = candidates.where(unknown).withColumn("odds", F.lit(1.0))
-    for evidence, factor in ((["difference", "category"], text_odds), (["amount"], amount_odds)):
+    of_text = ["difference", "shared", "category"]
+    for evidence, factor in ((of_text, text_odds), (["amount"], amount_odds)):
         # The evidence has a fixed handful of values.
         factors = F.broadcast(candidates.groupBy(*evidence).agg(factor.alias("factor")))
         weighed = lookup(weighed, factors, evidence).withColumn("odds", F.expr("odds * factor"))
@@ -139,6 +184,7 @@ def link_lines(harmonized: DataFrame) -> DataFrame:
     budget = F.coalesce(F.col("a_budget").cast("double"), "s_budget")
     described = {
         "wording": wording("line_item"),
+        "numbers": F.trim(F.regexp_replace(wording("line_item"), r"\P{N}+", " ")),
         "budget": budget,
         "budgeted": budget.isNotNull(),
         "spent": F.coalesce("w_budget", "w_projected", "w_paid").isNotNull(),
@@ -149,9 +195,11 @@ def link_lines(harmonized: DataFrame) -> DataFrame:
         open=F.count_if(F.expr("spent AND NOT budgeted")),
     )
     weighed = weigh_candidates(compare_candidates(lines), seen["open"] / max(seen["exact"], 1))
-    best = top(weighed, COST_LINE, [F.desc("probability"), F.desc("target")], 1)
-
     exact, likely = F.col("budgeted"), F.col("probability") >= MIN_PROBABILITY
+    # Among the likely candidates, sharing more of the text goes before being of a common kind.
+    order = [F.when(likely, _prior_links()).desc(), F.desc("probability"), F.desc("target")]
+    best = top(weighed, COST_LINE, order, 1)
+
     itself = F.expr("struct(budget, cpi AS budget_cpi, line_item AS budget_item)")
     same_text = F.col("target.budget_item") == F.col("line_item")
     link = F.when(exact, "exact").when(likely & same_text, "refiled").when(likely, "reworded")
