@@ -6,6 +6,7 @@ import math
 import random
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from floorcost.analytics.harmonized import harmonized_lines
 from floorcost.matching.linkage import link_lines
+from floorcost.models import contingency
 from floorcost.models.anomalies import entry_anomaly_scores
 from floorcost.models.baskets import likely_omissions, suggest_missing_lines
 from floorcost.models.categories import predict_category
@@ -30,7 +32,11 @@ def test_categories_agree_with_those_that_budgets_were_filed_under(spark, sample
     counts = dict(zip(predicted.line_item, predicted.line_count))
     assert counts == dict(lines.line_item.value_counts())
     assert predicted.confidence.between(0, 1).all()
-    judged = lines[lines.cpi.isin(predicted.predicted_cpi)].merge(predicted)
+    sql = """
+        SELECT DISTINCT replace(upper(replace(cpi, '_', ' ')), 'COSTS', 'COST') AS label
+        FROM job_costs WHERE purchase_item != '' AND label != 'OTHER'
+    """
+    judged = lines[lines.cpi.isin(run_sql(sample_dir, sql)["label"].to_pylist())].merge(predicted)
     assert np.mean(judged.cpi == judged.predicted_cpi) > 0.85
 
 
@@ -204,6 +210,58 @@ def test_reworded_and_refiled_costs_find_their_budget_line_again(spark, sample_d
     assert links[stray].link == "none"
 
 
+def test_numbers_replaced_words_and_split_lines_link_to_the_right_budget_line(spark):
+    budget = {
+        "cat 5 cable": 9_000,
+        "cat 6 cable": 1_000,
+        "ergonomic task chair": 500,
+        "carpet po-1111": 100,
+        "carpet po-2222": 900,
+    }
+    costs = {
+        ("it", "cat 6 cable po-123456"): "cat 6 cable",
+        ("av", "cat 6 cable"): "cat 6 cable",
+        ("it", "cat 5 cable deposit"): "cat 5 cable",
+        ("it", "cat 5 cable balance"): "cat 5 cable",
+        ("it", "cat 7 cable"): None,
+        ("it", "ergonomic office chair"): "ergonomic task chair",
+        ("it", "carpets po-1111"): "carpet po-1111",
+    }
+    rows = [("p", "it", item, float(amount), *[None] * 4) for item, amount in budget.items()]
+    rows += [("p", *line, None, None, 50.0, 50.0, 50.0) for line in costs]
+    amounts = "a_budget double, s_budget double, w_budget double, w_projected double, w_paid double"
+    schema = f"project_uuid string, cpi string, line_item string, {amounts}"
+    links = link_lines(spark.createDataFrame(rows, schema)).collect()
+    assert {(row.cpi, row.line_item): row.budget_item for row in links} == costs
+
+
+@pytest.mark.parametrize("ratios", [{"fit": [0.5, 1, 1.1, 1.3, 4], None: [2, 3]}, {}])
+def test_reserves_match_the_list_of_all_outcomes(spark, monkeypatch, ratios):
+    monkeypatch.setattr(contingency, "PROJECTS_PER_BATCH", 2)
+    monkeypatch.setattr(contingency, "RATIOS_PER_BATCH", 3)
+    unfinished = [("x", "fit", 100, 90), ("x", "fit", 70, None), (None, "fit", 30, 0)]
+    unfinished += [("x", "new", 50, 0), (None, None, 10, 25)]
+    finished = [("y", kind, 10, 10 * r, date(2023, 1, 1)) for kind in ratios for r in ratios[kind]]
+    rows = [(*row, None) for row in unfinished] + finished
+    table = spark.createDataFrame(
+        [(str(at), *row[:3], row[3] and round(row[3]), row[4]) for at, row in enumerate(rows)],
+        "uuid string, market string, project_type string, a int, w int, completed_date date",
+    )
+    totals = table.selectExpr("uuid AS project_uuid", "a AS a_budget", "w AS w_paid")
+    found = contingency.size_reserves(totals, table).collect()
+    assert {row[:2] for row in found} == {(0, None), (1, None), (1, "x")}
+    for row in found:
+        group = [project for project in unfinished if not row.level or project[0] == row.market]
+        fallback = sum(ratios.values(), []) or [1]
+        costs = ([max(b * r, p or 0) for r in ratios.get(t, fallback)] for _, t, b, p in group)
+        outcomes = list(map(sum, product(*costs)))
+        assert (row.project_count, row.budget) == (len(group), sum(one[2] for one in group))
+        assert row.expected_cost == pytest.approx(np.mean(outcomes))
+        for name, q in contingency.QUANTILES.items():
+            low, high = np.quantile(outcomes, [q - 0.02, q + 0.02], method="inverted_cdf")
+            assert low - 1e-9 <= row[name] <= high + 1e-9
+
+
 def test_planted_oddities_get_the_top_scores_for_the_right_reason(spark, sources):
     draw = random.Random(0)
 
