@@ -21,7 +21,7 @@ from floorcost.llm.corpus import (
     seniority,
     store,
 )
-from floorcost.llm.linking import similar_groups
+from floorcost.llm.linking import Jaccard, similar_groups
 from floorcost.llm.union_find import find
 from floorcost.operators.joins import lookup
 
@@ -53,6 +53,7 @@ def find_repeated_lines(
     """
     if min(shingle_chars, bands, band_rows) < 1:
         raise ValueError("shingle_chars, bands and band_rows must be positive")
+    similarity = Jaccard(threshold, lambda line: _shingles(line, shingle_chars))
     lines = (
         identified(documents)
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -73,8 +74,7 @@ def find_repeated_lines(
         members,
         members.groupBy(F.col("node").alias("a")).agg(F.min("head").alias("b")),
         store(places.where("wanted").groupBy("node").agg(F.first("line").alias("content"))),
-        threshold,
-        lambda line: _shingles(line, shingle_chars),
+        similarity,
     )
 
     places = find(places.select("node", seniority("line_no").alias("place")), "node", roots)

@@ -1,7 +1,7 @@
 """From buckets of possibly similar sets to groups whose every link is confirmed on the full sets.
 
-No two members of a bucket that are similar enough end in different groups, yet a bucket's pairs
-are never listed. A few likely pairs per member are checked first, which unites any number of
+No two members of a bucket that are similar enough end in different groups, yet a large bucket's
+pairs are never listed. A few likely pairs per member are checked first, which unites any number of
 near copies. Only where a bucket then still holds several groups are these held against each other.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from floorcost.llm.columns import bind
@@ -18,111 +18,131 @@ from floorcost.llm.corpus import store
 from floorcost.llm.union_find import find, union_find
 from floorcost.operators.joins import lookup, spread, tiled_join
 
+# A bucket with more members than this is a crowd.
+FEW = 8
 SETS_PER_TILE = 200
 
 
+class Jaccard:
+    """A least similarity of two contents, of which ``elements`` makes arrays that may repeat."""
+
+    def __init__(self, threshold: float, elements: Callable[[Column], Column] = lambda same: same):
+        if not 0 < threshold <= 1:
+            raise ValueError("threshold must lie in (0, 1]")
+        self.part, self.whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+        self.elements = elements
+
+    def reached_by(self, common: Column, size: Column, other_size: Column) -> Column:
+        """Whether common / (size + other_size - common) is enough, in whole numbers."""
+        weighted = common.cast("long") * (self.part + self.whole)
+        return weighted >= (size.cast("long") + other_size) * self.part
+
+    def links(self, content: Column, other_content: Column) -> Column:
+        def compare(both: Column) -> Column:
+            # Repeats only overstate the sizes, so they need removing only if the pair fails.
+            rough = F.size(both[0]), F.size(both[1])
+            exact = F.size(F.array_distinct(both[0])), F.size(F.array_distinct(both[1]))
+            common = F.size(F.array_intersect(both[0], both[1]))
+            return bind(common, lambda n: self.reached_by(n, *rough) | self.reached_by(n, *exact))
+
+        return bind(F.array(self.elements(content), self.elements(other_content)), compare)
+
+
 def similar_groups(
-    members: DataFrame,
-    likely: DataFrame,
-    contents: DataFrame,
-    threshold: float,
-    elements: Callable[[Column], Column] = lambda content: content,
+    members: DataFrame, likely: DataFrame, contents: DataFrame, similarity: Jaccard
 ) -> DataFrame:
-    """The ``union_find`` roots of the nodes that a Jaccard similarity of ``threshold`` links.
+    """The ``union_find`` roots of the nodes that ``similarity`` links within a bucket.
 
-    ``members`` has distinct rows of ``node`` and ``bucket``, and ``likely`` the pairs ``a`` and
-    ``b`` to try first. ``contents`` has each ``node`` with a ``content``, of which ``elements``
-    makes an array of numbers, which may repeat.
+    ``members`` has distinct rows of ``node`` and ``bucket``, ``likely`` the pairs ``a`` and ``b``
+    to try first, and ``contents`` each ``node`` with its ``content``.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must lie in (0, 1]")
-    least = Fraction(threshold).limit_denominator(10**6)
+    tried = store(_unordered(likely))
+    roots = union_find(_confirmed(tried, contents, similarity))
 
-    pairs = likely.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = pairs.where("a != b").distinct()
-    for end in ("a", "b"):
-        pairs = lookup(pairs, contents.select("node", "content").toDF(end, f"{end}_content"), end)
-    both = F.array(elements(F.col("a_content")), elements(F.col("b_content")))
-    roots = union_find(pairs.where(bind(both, lambda sets: _similar(sets, least))).select("a", "b"))
-
-    divided = store(lookup(_in_divided_buckets(members, roots), contents, "node"))
-    if divided.isEmpty():
-        return roots
-    sets = spread(divided).withColumn("content", F.array_distinct(elements(F.col("content"))))
-    hopeful = store(_sharing_enough(sets, least))
-    if hopeful.isEmpty():
+    divided = store(_in_divided_buckets(members, roots))
+    (largest,) = divided.agg(F.max("members")).first()
+    if not largest:
         return roots
-    return union_find(_links_across_groups(hopeful, least), roots)
+    untried = _pairs_across_groups(divided.where(F.col("members") <= FEW)).subtract(tried)
+    links = _confirmed(untried, contents, similarity)
+    if largest > FEW:
+        hopeful = _sharing_enough(divided.where(F.col("members") > FEW), contents, similarity)
+        links = links.union(_links_within_crowds(store(hopeful), similarity))
+    return union_find(links, roots)
 
 
-def _enough(common: Column, size: Column, other_size: Column, least: Fraction) -> Column:
-    """Whether common / (size + other_size - common) reaches ``least``, in whole numbers."""
-    weighted = common.cast("long") * (least.numerator + least.denominator)
-    return weighted >= (size.cast("long") + other_size) * least.numerator
+def _unordered(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where("a != b").distinct()
 
 
-def _similar(sets: Column, least: Fraction) -> Column:
-    """Repeats only overstate the sizes, so they need counting only if the pair fails with them."""
-    one, other = sets[0], sets[1]
-    exact_sizes = F.size(F.array_distinct(one)), F.size(F.array_distinct(other))
-    return bind(
-        F.size(F.array_intersect(one, other)),
-        lambda n: _enough(n, F.size(one), F.size(other), least) | _enough(n, *exact_sizes, least),
-    )
+def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Jaccard) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = lookup(pairs, contents.select("node", "content").toDF(end, f"{end}_content"), end)
+    return pairs.where(similarity.links(F.col("a_content"), F.col("b_content"))).select("a", "b")
 
 
 def _in_divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
-    """Per node, its ``buckets`` with several groups, and those in which its own is not largest."""
+    """The members of buckets with several groups: their ``root``, and that of the ``largest``."""
     members = find(members.select("node", "bucket", F.col("node").alias("root")), "root", roots)
     divided = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max_by(root, (count, root)) AS largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
-    )
-    outnumbered = F.when(F.col("root") != F.col("largest"), F.col("bucket"))
-    return (
-        lookup(members, divided, "bucket")
-        .groupBy("node", "root")
-        .agg(F.collect_list("bucket").alias("buckets"), F.collect_list(outnumbered).alias("minor"))
+        .agg(F.max(F.struct("count", "root")).alias("most"), F.sum("count").alias("members"))
+        .where("most.count < members")
+        .selectExpr("bucket", "members", "most.root AS largest")
     )
+    return lookup(members, divided, "bucket")
+
 
+def _pairs_across_groups(few: DataFrame) -> DataFrame:
+    earlier_groups = Window.partitionBy("bucket").orderBy("root")
+    others = F.collect_list("node").over(earlier_groups.rangeBetween(Window.unboundedPreceding, -1))
+    listed = few.select(F.col("node").alias("a"), others.alias("b"))
+    return _unordered(listed.withColumn("b", F.explode("b")))
 
-def _sharing_enough(sets: DataFrame, least: Fraction) -> DataFrame:
+
+def _sharing_enough(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> DataFrame:
     """Rule out the sets with too many elements that no other has, in time linear in their size.
 
-    This dissolves the crowds that form around a passage which many different texts share.
+    This dissolves the crowds that form around a passage which many different texts share. A node
+    that stays has its ``buckets``, the ``minor`` ones where its group is not the largest, its
+    ``content``, and the ``size`` and ``shared`` elements of its set.
     """
-    own = (
-        sets.select("node", F.explode_outer("content").alias("element"))
+    minor = F.collect_list(F.when(F.col("root") != F.col("largest"), F.col("bucket")))
+    nodes = crowded.groupBy("node", "root").agg(
+        F.collect_list("bucket").alias("buckets"), minor.alias("minor")
+    )
+    nodes = store(lookup(nodes, contents, "node"))
+    sets = spread(nodes.select("node", "content")).withColumn(
+        "content", F.array_distinct(similarity.elements(F.col("content")))
+    )
+    # A made-up element that is surely its own gives every set a row in the count.
+    marked = F.array_append("content", F.xxhash64("node"))
+    counts = (
+        sets.select("node", F.size("content").alias("size"), F.explode(marked).alias("element"))
         .groupBy("element")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("node", "size")))
         .where("holders = 1")
-        .groupBy("node")
-        .agg(F.count("*").alias("own"))
-    )
-    size = F.size("content").cast("long")
-    return (
-        sets.join(own, "node", "left")
-        .withColumn("shared", size - F.coalesce("own", F.lit(0)))
-        .where(F.col("shared") * least.denominator >= size * least.numerator)
-        .drop("own")
+        .groupBy("node", "size")
+        .agg((F.col("size") + 1 - F.count("*")).alias("shared"))
     )
+    size, shared = F.col("size"), F.col("shared")
+    return nodes.join(counts.where(similarity.reached_by(shared, size, shared)), "node")
 
 
-def _links_across_groups(sets: DataFrame, least: Fraction) -> DataFrame:
+def _links_within_crowds(nodes: DataFrame, similarity: Jaccard) -> DataFrame:
     """Hold each bucket's smaller groups against its other members, in tiles of bounded size."""
-    whole = F.struct(*sets.columns)
-    left = sets.select(F.explode("minor").alias("bucket"), whole.alias("a"))
-    right = sets.select(F.explode("buckets").alias("bucket"), whole.alias("b"))
+    whole = F.struct(*nodes.columns)
+    left = nodes.select(F.explode("minor").alias("bucket"), whole.alias("a"))
+    right = nodes.select(F.explode("buckets").alias("bucket"), whole.alias("b"))
     right = lookup(right, left.select("bucket").distinct(), "bucket", "semi")
 
     a, b, bucket = F.col("a"), F.col("b"), F.col("bucket")
-    sizes = F.size(a.content), F.size(b.content)
-    possible = (a.root != b.root) & _enough(F.least(a.shared, b.shared), *sizes, least)
+    possible = similarity.reached_by(F.least(a.shared, b.shared), a.size, b.size)
     one_way = (a.node < b.node) | ~F.array_contains(b.minor, bucket)
     first_meeting = F.array_min(F.array_intersect(a.buckets, b.buckets)) == bucket
-    similar = _enough(F.size(F.array_intersect(a.content, b.content)), *sizes, least)
+    due = (a.root != b.root) & possible & one_way & first_meeting
     met = tiled_join(left, right, "bucket", SETS_PER_TILE)
-    return met.where(possible & one_way & first_meeting & similar).select(a.root, b.root)
+    return met.where(due & similarity.links(a.content, b.content)).select(a.root, b.root)

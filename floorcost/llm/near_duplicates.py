@@ -28,7 +28,7 @@ from floorcost.llm.corpus import (
     without,
 )
 from floorcost.llm.hashing import BETWEEN_SPACES, hash_shingles, hash_words, map_texts, mix
-from floorcost.llm.linking import similar_groups
+from floorcost.llm.linking import Jaccard, similar_groups
 from floorcost.llm.union_find import find
 from floorcost.operators.joins import lookup
 from floorcost.operators.ordered import in_order
@@ -61,7 +61,7 @@ def find_near_duplicates(
     """
     if min(shingle_words, trees, min_depth) < 1:
         raise ValueError("shingle_words, trees and min_depth must be positive")
-    documents = identified(documents)
+    documents, similarity = identified(documents), Jaccard(threshold)
     sketches = store(_sketch(documents, shingle_words, trees * min_depth))
     nodes = store(
         sketches.where("n_shingles > 0")
@@ -74,7 +74,7 @@ def find_near_duplicates(
     wanted = lookup_table(in_company.select("node", "eldest.*"))
     texts = lookup(documents, wanted, IDENTITY, nulls_match=True).select("node", "text")
     sets = store(_full_sets(texts.dropDuplicates(["node"]), shingle_words))
-    roots = similar_groups(members, _likely_pairs(members, min_depth), sets, threshold)
+    roots = similar_groups(members, _likely_pairs(members, min_depth), sets, similarity)
 
     nodes = find(nodes.select(*SAME_SET, "node", "eldest"), "node", roots)
     eldest = nodes.groupBy("node").agg(F.min("eldest").alias("eldest"))
