@@ -8,6 +8,10 @@ but each shingle is hashed only once.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import pairwise
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +29,15 @@ from floorcost.llm.linking import Jaccard, similar_groups
 from floorcost.llm.union_find import find
 from floorcost.operators.joins import lookup
 
-# In UTF-32 any shingle is found without counting from the start of its line.
-CHAR_BYTES = 4
+# In UTF-16 any shingle is found without counting from the start of its line. The rare characters
+# beyond U+FFFF count as two.
+CHAR_BYTES = 2
 # Generated code hashes this many shingles per row, several times faster than a loop over an array.
 SHINGLES_PER_ROW = 32
 # A ring is cleared of repeats as a whole if they are a quarter of this many of its hashes.
 PROBED_HASHES = 12
+# No array of longs is longer than 2 ** 28.
+LONGEST_RING_BITS = 28
 
 
 def find_repeated_lines(
@@ -85,7 +92,7 @@ def find_repeated_lines(
 
 
 def _wide(line: Column) -> Column:
-    return F.encode(F.lower(line), "UTF-32")
+    return F.encode(F.lower(line), "UTF-16LE")
 
 
 def _count(wide: Column, chars: int) -> Column:
@@ -129,22 +136,18 @@ def _rings(wordings: DataFrame, chars: int) -> DataFrame:
 
 def _bands(rings: DataFrame, bands: int, rows: int) -> DataFrame:
     """``node`` and ``bucket``: a hash of the ``rows`` distinct hashes after each fixed point."""
-    points = F.lit([(band << 64) // bands - (1 << 63) for band in range(bands)]).cast("array<long>")
-    rings = rings.select(
-        "node",
-        F.sort_array(F.concat("ring", points)).alias("marked"),
-        F.concat("ring", F.slice("ring", 1, 4 * rows)).alias("looped"),
-    )
-    ahead = F.slice("looped", F.expr("int(array_position(marked, point)) - band"), 4 * rows)
-    plain = F.lit(True)
-    for at in range(1, rows):
-        plain &= F.get("ahead", at - 1) < F.get("ahead", at)
-    distinct = F.when(plain, F.col("ahead")).otherwise(F.array_distinct("ahead"))
-    return (
-        rings.select("*", F.posexplode(points).alias("band", "point"))
-        .select("node", ahead.alias("ahead"))
-        .select("node", F.xxhash64(F.slice(distinct, 1, rows)).alias("bucket"))
-    )
+    points = (F.lit((band << 64) // bands - (1 << 63)).cast("long") for band in range(bands))
+    found = rings.select("*", F.explode(F.array(*points)).alias("point"), F.lit(0).alias("at"))
+    # A binary search for the number of hashes before the point.
+    for step in (1 << power for power in reversed(range(LONGEST_RING_BITS))):
+        further = f"at + if(get(ring, at + {step - 1}) < point, {step}, 0) AS at"
+        found = found.selectExpr("node", "ring", "point", further)
+
+    ahead = [F.get("ring", F.col("at") + offset) for offset in range(rows)]
+    plain = reduce(and_, (a < b for a, b in pairwise(ahead)), ahead[-1].isNotNull())
+    around = F.concat(F.slice("ring", F.col("at") + 1, 4 * rows), F.slice("ring", 1, 4 * rows))
+    band = F.when(plain, F.array(*ahead)).otherwise(F.slice(F.array_distinct(around), 1, rows))
+    return found.select("node", F.xxhash64(band).alias("bucket"))
 
 
 def _rewritten(documents: DataFrame, **settings) -> DataFrame:
