@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +39,39 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file and its folders. Fails if the file exists."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. Fails if it exists."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def local_path(spark: SparkSession, path: str) -> str | None:
+    """The path for this machine's own file functions, unless it is in a remote store."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return rest if scheme == "file" else None
+
+
+def from_uri(spark: SparkSession, uri: str) -> str:
+    """The path behind one of the percent-encoded names that ``inputFiles`` gives."""
+    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -11,6 +14,17 @@ DATE = T.DateType()
 TIME = T.TimestampNTZType()
 FLAG = T.BooleanType()
 
+# An amount of any numeric type, held so that sums are exact and fractions of a cent stay.
+FINE_AMOUNT = T.DecimalType(28, 9)
+
+# The types that a warehouse may use in place of each declared one.
+STAND_INS = {
+    FINE_AMOUNT: T.NumericType,
+    T.DoubleType(): T.NumericType,
+    ID: T.IntegralType,
+    TIME: (T.TimestampType, T.DateType),
+}
+
 # System S marks a row as deleted in this column instead of removing it.
 DELETED = "_fivetran_deleted"
 
@@ -127,3 +141,24 @@ def check_schema(table: str, found: T.StructType, declared: T.StructType) -> Non
             problems.append(f"{field.name} is {held}, expected {wanted}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
+
+
+def conform(
+    table: str, rows: DataFrame, declared: T.StructType, renamed: Mapping[str, str]
+) -> DataFrame:
+    """The ``declared`` columns of a warehouse table, converted from their ``STAND_INS``."""
+    held = {field.name.lower(): field for field in rows.schema}
+    wanted, columns = T.StructType(), []
+    for field in declared:
+        data_type = FINE_AMOUNT if field.dataType == AMOUNT else field.dataType
+        wanted.add(field.name, data_type)
+        if found := held.get(renamed.get(f"{table}.{field.name}", field.name).lower()):
+            column = rows[f"`{found.name.replace('`', '``')}`"]
+            if isinstance(found.dataType, STAND_INS.get(data_type, ())):
+                # A single-precision 0.1 is 0.10000000149 unless it goes by its shortest spelling.
+                spelled = column.cast("string") if found.dataType == T.FloatType() else column
+                column = spelled.cast(data_type)
+            columns.append(column.alias(field.name))
+    conformed = rows.select(columns)
+    check_schema(table, conformed.schema, wanted)
+    return conformed

@@ -5,23 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from floorcost import files
-from floorcost.sources.schemas import check_schema, schema_of
+from floorcost.sources.layouts import check_files
+from floorcost.sources.schemas import schema_of
 from floorcost.sources.tables import table_path
 
 # By default Spark skips files stamped a week older than the newest; late loads must still count.
 MAX_FILE_AGE = "36500d"
 
 
+class Arrivals:
+    """A source table whose files keep coming. Its folder may still be empty."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, table: str):
+        self.spark, self.source_dir, self.table = spark, source_dir, table
+        self.path, self.declared = table_path(source_dir, table), schema_of(table)
+        self._checked: set[str] = set()
+
+    def check_new_files(self) -> None:
+        """Raise a ``SchemaError`` if a file has come since the last call that doesn't fit."""
+        present = set(self.spark.read.schema(self.declared).parquet(self.path).inputFiles())
+        new = sorted(present - self._checked)
+        check_files(self.spark, self.table, self.path, new, self.declared)
+        self._checked = present
+
+    def read(self, files_per_batch: int | None = None) -> DataFrame:
+        self.check_new_files()
+        reader = self.spark.readStream.schema(self.declared).option("maxFileAge", MAX_FILE_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
+        pattern = f"{self.source_dir}/{{{self.table}.parquet}}"
+        return reader.parquet(self.path if files.is_folder(self.spark, self.path) else pattern)
+
+
 def read_stream(
     spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a table with its declared schema. Its folder may still be empty."""
-    path, declared = table_path(source_dir, table), schema_of(table)
-    is_folder = files.is_folder(spark, path)
-    if not is_folder or spark.read.schema(declared).parquet(path).inputFiles():
-        check_schema(table, spark.read.parquet(path).schema, declared)
-    reader = spark.readStream.schema(declared).option("maxFileAge", MAX_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(path if is_folder else f"{source_dir}/{{{table}.parquet}}")
+    """Stream a table with its declared schema, after checking the files that it has so far."""
+    return Arrivals(spark, source_dir, table).read(files_per_batch)

@@ -7,7 +7,8 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
-from floorcost.sources.schemas import check_schema, schema_of
+from floorcost.sources.layouts import check_files
+from floorcost.sources.schemas import SchemaError, conform, schema_of
 from floorcost.workspace import run_together
 
 
@@ -16,14 +17,16 @@ def table_path(source_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, source_dir: str, table: str, extras: bool = True) -> DataFrame:
-    """Read one table with its declared schema, failing at once if the files don't fit it.
+    """Read one table with its declared schema, failing at once if any file doesn't fit it.
 
-    The check reads one file's footer. The files are listed here, so every plan built on the
-    result sees the same ones.
+    The files are listed here, so every plan built on the result sees just those that were checked.
     """
     path, declared = table_path(source_dir, table), schema_of(table, extras)
-    check_schema(table, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    rows = spark.read.schema(declared).parquet(path)
+    if not (found := rows.inputFiles()):
+        raise SchemaError(f"{table}: {path} holds no files")
+    check_files(spark, table, path, found, declared)
+    return rows
 
 
 def read_tables(
@@ -57,12 +60,22 @@ class ReportSources:
 
     @classmethod
     def from_catalog(
-        cls, spark: SparkSession, names: Mapping[str, str] | None = None, extras: bool = False
+        cls,
+        spark: SparkSession,
+        names: Mapping[str, str] | None = None,
+        columns: Mapping[str, str] | None = None,
+        extras: bool = False,
     ) -> ReportSources:
-        """Use catalog tables or views. ``names`` lists those that go by another name there."""
+        """Use catalog tables or views, whose amounts may be of any numeric type.
+
+        ``names`` lists the tables that go by another name there, as in ``{"fx": "finance.rates"}``,
+        and ``columns`` the columns, as in ``{"fx.rate_date": "date"}``.
+        """
         tables = {}
         for table in cls.table_names():
-            rows, declared = spark.table((names or {}).get(table, table)), schema_of(table, extras)
-            check_schema(table, rows.schema, declared)
-            tables[table] = rows.select(*declared.names)
+            name = (names or {}).get(table, table)
+            if not spark.catalog.tableExists(name):
+                raise SchemaError(f"{table}: there is no table {name}")
+            rows, declared = spark.table(name), schema_of(table, extras)
+            tables[table] = conform(table, rows, declared, columns or {})
         return cls(**tables)

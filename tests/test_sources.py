@@ -1,13 +1,19 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from floorcost.jobs.publish import publish_reports
-from floorcost.plans.reports import project_level, project_report
+from floorcost.jobs.publish import REPORTS, publish_reports
+from floorcost.jobs.warehouse import main as warehouse_main
+from floorcost.jobs.warehouse import publish_to_warehouse
+from floorcost.plans.reports import cpi_level, line_level, project_level, project_report
+from floorcost.quality.validation import validate_sources
 from floorcost.sources import ReportSources, SchemaError, read_stream, read_table
-from floorcost.sources.schemas import EXTRA_COLUMNS
+from floorcost.sources.schemas import AMOUNT, EXTRA_COLUMNS
+from floorcost.streaming.spend import stream_weekly_spend
 from tests.comparing import assert_same_rows, expected
 from tests.made_up import messy_tables
 
@@ -35,6 +41,26 @@ def test_nothing_is_written_when_a_source_is_broken(spark, sources, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("mistyped", [False, True])
+def test_one_bad_file_among_many_stops_every_job_before_it_writes(
+    spark, sources, tmp_path, mistyped
+):
+    source_dir = sources(job_costs=[{"project_id": "1000", "total_paid_amount": 5}])
+    folder = Path(source_dir, "job_costs.parquet")
+    good = pq.read_table(folder)
+    bad = good.drop_columns("total_paid_amount")
+    bad = bad.append_column("total_paid_amount", [["5"]]) if mistyped else bad
+    folder.unlink()
+    folder.mkdir()
+    for number in range(5):
+        pq.write_table(bad if number == 3 else good, folder / f"load {number}.parquet")
+    reports = (line_level, cpi_level, project_level, publish_reports)
+    for job in (*reports, validate_sources, stream_weekly_spend):
+        with pytest.raises(SchemaError, match="total_paid_amount is .* .*load 3.parquet"):
+            job(spark, source_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_reports_need_no_extra_columns_and_ignore_unknown_ones(spark, sources, messy_dir):
     def strip(rows: pa.Table) -> pa.Table:
         needed = [name for name in reversed(rows.column_names) if name not in EXTRA_COLUMNS]
@@ -52,3 +78,32 @@ def test_sources_can_come_from_the_catalog(spark, messy_dir):
         read_table(spark, messy_dir, table).createOrReplaceTempView(view)
     report = project_report(ReportSources.from_catalog(spark, names))
     assert_same_rows(report, expected("project_level", messy_dir))
+
+
+def test_reports_from_and_into_a_warehouse_with_other_types_and_names(spark, messy_dir, tmp_path):
+    money = {"a_budgets": "double", "job_costs": "decimal(24,4)", "revision_details": "float"}
+    names = {table: f"held_{table}" for table in ReportSources.table_names()}
+    for table, name in names.items():
+        rows = read_table(spark, messy_dir, table).withColumnRenamed("rate_date", "Date")
+        amounts = [field.name for field in rows.schema if field.dataType == AMOUNT]
+        rows = rows.withColumns({a: rows[a].cast(money.get(table, "double")) for a in amounts})
+        rows.select(rows.columns[::-1]).createOrReplaceTempView(name)
+    spark.table("held_floors").selectExpr(
+        "project_uuid", "floor_desks", "string(floor_usf)"
+    ).createOrReplaceTempView("typed_floors")
+    spark.sql(f"CREATE SCHEMA reporting LOCATION '{tmp_path}'")
+
+    renamed = {"fx.rate_date": "date"}
+    for tables, columns, complaint in (
+        (names, {}, "rate_date is missing"),
+        (names | {"fx": "nowhere"}, renamed, "no table nowhere"),
+        (names | {"floors": "typed_floors"}, renamed, "floor_usf is string"),
+    ):
+        with pytest.raises(SchemaError, match=complaint):
+            publish_to_warehouse(spark, tables, "reporting", columns)
+    assert not list(tmp_path.iterdir())
+
+    options = [f"--table={table}={name}" for table, name in names.items()]
+    warehouse_main(["reporting", "--column=fx.rate_date=date", *options])
+    for report in REPORTS:
+        assert_same_rows(spark.table(f"reporting.{report}"), expected(report, messy_dir))
