@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorcost.catalog import Job, all_jobs, summary
 from floorcost.session import build_session
-from floorcost.sinks import SnapshotTable
+from floorcost.sinks import PublishedTable
 from floorcost.sources import SchemaError
 from floorcost.streaming.runner import Pace
 
@@ -48,7 +48,7 @@ def run(spark: SparkSession, job: Job, sources: str, output: str | None, **optio
     result = job(spark, sources)
     if not output:
         return result
-    table = SnapshotTable(spark, f"{output}/{job.__name__}")
+    table = PublishedTable(spark, f"{output}/{job.__name__}")
     table.replace(result)
     return table.read()
 

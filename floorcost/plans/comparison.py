@@ -27,11 +27,14 @@ A_MEASURES = ("at_budget_line",)
 W_MEASURES = tuple(system_w.MEASURES)
 
 
-def extremes(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
+def extremes(
+    rows: DataFrame, by: Sequence[str], measures: Sequence[str], *more: Column
+) -> DataFrame:
     """``MEASURE_high`` and ``MEASURE_low`` per group, which is all its unit costs depend on."""
     return rows.groupBy(*by).agg(
         *(F.max(measure).alias(f"{measure}_high") for measure in measures),
         *(F.min(measure).alias(f"{measure}_low") for measure in measures),
+        *more,
     )
 
 
@@ -63,10 +66,14 @@ def _current_a_rows(a_budgets: DataFrame, per_line: bool) -> DataFrame:
 class Comparison:
     """The steps that lead from one state of the sources to a row per matched key.
 
-    Without ``per_line`` the key is the project alone.
+    Without ``per_line`` the key is the project alone. A caller that aggregates the job costs
+    anyway passes their ``extremes`` as ``w_lines``, so that they are not read again.
     """
 
-    def __init__(self, sources: ReportSources, per_line: bool = True):
+    def __init__(
+        self, sources: ReportSources, per_line: bool = True, w_lines: DataFrame | None = None
+    ):
+        self.w_lines = w_lines
         self.line = LINE if per_line else ()
         self.key = ("project_uuid", *self.line, *A_VARIANT, *S_VARIANT)
         self.projects = sized_projects(sources.projects, sources.floors)
@@ -87,6 +94,8 @@ class Comparison:
         return extremes(self.a_rows, ["project_code", *self.line, *A_VARIANT], A_MEASURES)
 
     def w_extremes(self) -> DataFrame:
+        if self.w_lines is not None:
+            return self.w_lines
         return extremes(self.w_rows, ["project_code", *self.line], W_MEASURES)
 
     def a_with_w(self) -> DataFrame:
@@ -107,18 +116,12 @@ class Comparison:
         key = ["project_uuid", *self.line]
         return anchored_full_join(self.a_with_w(), self.s_greatest(), key).drop(ANCHORED)
 
-    def detail(self, ordered: bool = False) -> DataFrame:
-        """One row per ``key``. Categories that differ only in case fall together here.
-
-        If the rows are to be ``ordered`` by the key, one shuffle serves both aggregate and sort.
-        """
+    def detail(self) -> DataFrame:
+        """One row per ``key``. Categories that differ only in case fall together here."""
         rows = self.all_three()
         if self.line:
             rows = rows.withColumn("cpi", F.lower("cpi"))
-        if not ordered:
-            return keep_greatest(rows, self.key)
-        in_ranges = rows.repartitionByRange(*self.key)
-        return keep_greatest(in_ranges, self.key).sortWithinPartitions(*self.key)
+        return keep_greatest(rows, self.key)
 
     def unmatched(self) -> DataFrame:
         """The rows of the three systems one under the other, for uses that need no match."""

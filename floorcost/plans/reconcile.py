@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from floorcost.functions.money import money, or_zero, total
 from floorcost.operators.joins import lookup, pool
 from floorcost.plans import system_a, system_w
-from floorcost.plans.comparison import A_MEASURES, W_MEASURES
+from floorcost.plans.comparison import A_MEASURES, LINE, W_MEASURES, extremes
 from floorcost.plans.reports import category_report, line_report, project_report
 from floorcost.plans.sizes import sized_projects
 from floorcost.sources import ReportSources
+from floorcost.workspace import materialize
 
 LEVEL_MEASURES = ("at_budget_line", "sg_budget", "jcr_actuals", "jcr_projected")
 HALF_A_CENT = 0.005
@@ -84,9 +85,12 @@ def reconcile_a(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_w(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per project, how far the line report is from each of the five job-cost totals."""
     sources = ReportSources.read(spark, source_dir)
-    entries = system_w.translate(sources.job_costs)
+    entries = system_w.translate(sources.job_costs).where("project_code IS NOT NULL")
+    sums = (F.sum(measure).alias(measure) for measure in W_MEASURES)
+    booked = materialize(extremes(entries, ["project_code", *LINE], W_MEASURES, *sums))
+    lines = line_report(sources, w_lines=booked.drop(*W_MEASURES))
     projects = sized_projects(sources.projects, sources.floors)
-    return against_source(line_report(sources), entries, projects, W_MEASURES)
+    return against_source(lines, booked, projects, W_MEASURES)
 
 
 def reconcile_levels(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from floorcost.plans import system_w
 from floorcost.plans.comparison import A_VARIANT, LINE, S_VARIANT, Comparison
 from floorcost.plans.sizes import SIZE
-from floorcost.sinks import SnapshotTable
+from floorcost.sinks import PublishedTable
 from floorcost.sources import ReportSources
 from floorcost.workspace import output_folder
 
@@ -41,9 +41,9 @@ def _summary(combine: Callable[[str], Column]) -> list[Column]:
     ]
 
 
-def line_report(sources: ReportSources, ordered: bool = False) -> DataFrame:
-    """One row per ``LINE_KEY``, with the greatest value of each measure."""
-    detail = Comparison(sources).detail(ordered)
+def line_report(sources: ReportSources, w_lines: DataFrame | None = None) -> DataFrame:
+    """One row per ``LINE_KEY``, with the greatest value of each measure; see ``Comparison``."""
+    detail = Comparison(sources, w_lines=w_lines).detail()
     columns = ("project_uuid", *SIZE, *LINE, *DETAIL_COLUMNS)
     return detail.select(*columns).withColumnsRenamed(LINE_NAMES)
 
@@ -70,7 +70,7 @@ def project_report(sources: ReportSources) -> DataFrame:
 def _publish(report: DataFrame, name: str, output_dir: str | None, view: str | None) -> DataFrame:
     """Replace the table ``name``, and the catalog ``view`` on it if one is named."""
     spark = report.sparkSession
-    table = SnapshotTable(spark, output_folder(spark, output_dir, name))
+    table = PublishedTable(spark, output_folder(spark, output_dir, name))
     table.replace(report)
     if view:
         table.expose(view)
@@ -81,8 +81,8 @@ def line_level(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, view: str | None = None
 ) -> DataFrame:
     """Publish both budgets and the job costs side by side for every line, in project order."""
-    report = line_report(ReportSources.read(spark, source_dir), ordered=True)
-    # Spark reads files in order of size, so the order they were written in has to be restored.
+    report = line_report(ReportSources.read(spark, source_dir))
+    # Sorting the stored rows spares Spark running the joins once more to sample their keys.
     return _publish(report, "line_level", output_dir, view).orderBy(*LINE_KEY)
 
 

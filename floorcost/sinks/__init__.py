@@ -1,7 +1,8 @@
 """Writing results so that readers see all of a write or none of it."""
 
 from floorcost.sinks.csv_extract import CsvExtract
+from floorcost.sinks.published import Published, PublishedTable
 from floorcost.sinks.tables import KeyedTable, SnapshotTable
 from floorcost.sinks.versions import Versions
 
-__all__ = ["CsvExtract", "KeyedTable", "SnapshotTable", "Versions"]
+__all__ = ["CsvExtract", "KeyedTable", "Published", "PublishedTable", "SnapshotTable", "Versions"]

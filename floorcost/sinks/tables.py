@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import posixpath
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from floorcost import files
 from floorcost.operators.joins import lookup
-from floorcost.sinks.versions import CHANGES_TAG, Versions
+from floorcost.sinks.versions import Versions, version_number
+
+MIN_BUCKETS = 16
+LAYOUT_FILE = "_layout.json"
 
 
 class SnapshotTable:
@@ -29,30 +35,33 @@ class SnapshotTable:
         self._schema = rows.schema
 
     def read(self) -> DataFrame:
-        return self._read_snapshot(self.versions.current())
-
-    def expose(self, view: str) -> None:
-        """Point a catalog view at the current files, as a lasting name for SQL and BI tools."""
-        files = self.versions.current().replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
-
-    def _read_snapshot(self, folder: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(folder)
+        return reader.parquet(self.versions.current())
 
 
-class KeyedTable(SnapshotTable):
-    """A table with one row per key, where an update writes only the rows it changes.
+class KeyedTable:
+    """A table with one row per key, where reading or updating some keys costs only their buckets.
 
-    Reading lays the change sets over the last snapshot. Once ``compact_after`` of them have
-    gathered they are folded into a new snapshot. Nulls in the key are equal.
+    Rows are dealt into buckets by the key's first column. Their number is fixed by the first
+    write: one per shuffle partition, as for streaming state. An update writes just the rows that
+    change, and reading lays these over the older ones. A bucket that has gathered
+    ``compact_after`` updates is rewritten. Nulls in the key are equal.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 24):
-        super().__init__(spark, path)
+        self.spark = spark
+        self.versions = Versions(spark, path)
         self.key = list(key)
         self.compact_after = compact_after
 
+    def exists(self) -> bool:
+        return self.versions.exists()
+
+    def replace(self, rows: DataFrame) -> None:
+        count = max(MIN_BUCKETS, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+        layout = {"columns": rows.schema.toDDL(), "count": count, "buckets": {}}
+        self._write(rows.withColumn("_present", F.lit(True)), layout)
+
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """In one step, store ``rows`` and drop the keys of ``remove`` that are not among them.
 
@@ -61,33 +70,76 @@ class KeyedTable(SnapshotTable):
         if not self.exists():
             self.replace(rows)
             return self.read()
-        changes = rows.withColumn("_present", F.lit(True))
+        layout, changes = self._layout(), rows.withColumn("_present", F.lit(True))
         if remove is not None:
             removals = remove.select(*self.key, F.lit(False).alias("_present"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        sequence = len(self.versions.live())
-        with self.versions.write(CHANGES_TAG) as folder:
-            changes.withColumn("_sequence", F.lit(sequence)).write.parquet(folder)
-        if sequence >= self.compact_after:
-            self.replace(self.read())
-        written = self.spark.read.schema(changes.schema).parquet(folder)
-        return written.where("_present").drop("_present")
+        written = self._files(layout, self._write(changes, layout, "changes"))
+
+        due = [name for name, parts in layout["buckets"].items() if len(parts) > self.compact_after]
+        if due:
+            merged = self._merge(layout, [layout["buckets"].pop(name) for name in due])
+            self._write(merged.withColumn("_present", F.lit(True)), layout)
+        return written.where("_present").drop("_present", "_sequence")
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """All rows, or those that match ``only``, a table of some of the key's columns."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            if only is None:
-                return rows
-            return lookup(rows, only, only.columns, "semi", nulls_match=True)
-
-        snapshot_folder, *change_folders = self.versions.live()
-        snapshot = wanted(self._read_snapshot(snapshot_folder))
-        if not change_folders:
-            return snapshot
-        schema = f"{snapshot.schema.toDDL()}, _present boolean, _sequence int"
-        changes = wanted(self.spark.read.schema(schema).parquet(*change_folders))
-        values = [name for name in snapshot.columns if name not in self.key]
+        """All rows, or those that match ``only``, a table of the key's leading columns."""
+        layout = self._layout()
+        if only is None:
+            return self._merge(layout, list(layout["buckets"].values()))
+        touched = only.select(self._bucket(layout)).distinct().collect()
+        buckets = (layout["buckets"].get(f"bucket={number}") for (number,) in touched)
+        return self._merge(layout, list(filter(None, buckets)), only)
+
+    def superseded(self) -> list[str]:
+        """The version folders that no bucket needs any more."""
+        needed = {posixpath.dirname(p) for ps in self._layout()["buckets"].values() for p in ps}
+        return [old for old in self.versions.superseded() if posixpath.basename(old) not in needed]
+
+    def expose(self, view: str) -> None:
+        """Fold all updates in, and point a catalog view at the table as it is now."""
+        self.replace(self.read())
+        folder = self.versions.current().replace("`", "``")
+        rows = f"SELECT * EXCEPT (_present, _sequence, bucket) FROM parquet.`{folder}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
+    def _layout(self) -> dict:
+        """The ``columns``, the ``count`` of buckets, and the folders of each, oldest first."""
+        return json.loads(files.read_text(self.spark, f"{self.versions.current()}/{LAYOUT_FILE}"))
+
+    def _bucket(self, layout: dict) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(layout["count"]))
+
+    def _write(self, rows: DataFrame, layout: dict, tag: str = "") -> list[str]:
+        """Commit ``rows`` as a new version, and add its folders to ``layout`` and return them."""
+        with self.versions.write(tag) as folder:
+            added = {"_sequence": F.lit(version_number(folder)), "bucket": self._bucket(layout)}
+            dealt = rows.withColumns(added).hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(folder)
+            parts = []
+            for name in map(posixpath.basename, files.glob(self.spark, folder, "bucket=*")):
+                parts.append(f"{posixpath.basename(folder)}/{name}")
+                layout["buckets"].setdefault(name, []).append(parts[-1])
+            files.write_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(layout))
+        return parts
+
+    def _files(self, layout: dict, parts: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{layout['columns']}, _present boolean, _sequence int")
+        return reader.parquet(*(f"{self.versions.path}/{part}" for part in parts))
+
+    def _merge(
+        self, layout: dict, buckets: list[list[str]], only: DataFrame | None = None
+    ) -> DataFrame:
+        def wanted(parts: Iterable[str]) -> DataFrame:
+            rows = self._files(layout, parts)
+            return rows if only is None else lookup(rows, only, only.columns, "semi", True)
+
+        oldest = wanted(parts[0] for parts in buckets).where("_present")
+        oldest = oldest.drop("_present", "_sequence")
+        if all(len(parts) == 1 for parts in buckets):
+            return oldest
+        changes = wanted(part for parts in buckets for part in parts[1:])
+        values = [name for name in oldest.columns if name not in self.key]
         newest = F.max_by(F.struct("_present", *values), F.struct("_sequence", "_present"))
         changed = (
             changes.groupBy(*self.key)
@@ -95,10 +147,5 @@ class KeyedTable(SnapshotTable):
             .where("_newest._present")
             .select(*self.key, *(f"_newest.{name}" for name in values))
         )
-        unchanged = lookup(snapshot, changes.select(*self.key), self.key, "anti", nulls_match=True)
+        unchanged = lookup(oldest, changes.select(*self.key), self.key, "anti", nulls_match=True)
         return unchanged.unionByName(changed)
-
-    def expose(self, view: str) -> None:
-        if len(self.versions.live()) > 1:
-            self.replace(self.read())
-        super().expose(view)

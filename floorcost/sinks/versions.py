@@ -13,11 +13,14 @@ from pyspark.sql import SparkSession
 from floorcost import files
 
 COMMIT_MARKER = "_COMMITTED"
-CHANGES_TAG = "changes"
 
 log = logging.getLogger(__name__)
 
 
+def version_number(folder: str) -> int:
+    return int(re.search(r"\d+", posixpath.basename(folder))[0])
+
+
 class Versions:
     """The folders ``PATH/version=00000001[-TAG]`` and so on, for one writer at a time.
 
@@ -34,23 +37,17 @@ class Versions:
         """Whether any write has finished."""
         return any(map(self._is_committed, reversed(self._all())))
 
-    def live(self) -> list[str]:
-        """The newest finished write of the whole content, followed by the change sets since."""
-        folders = []
-        for folder in filter(self._is_committed, reversed(self._all())):
-            folders.insert(0, folder)
-            if not folder.endswith(CHANGES_TAG):
-                return folders
-        raise FileNotFoundError(f"nothing has been written to {self.path} yet")
-
     def current(self) -> str:
         """The folder of the newest finished write."""
-        return self.live()[-1]
+        newest = next(filter(self._is_committed, reversed(self._all())), None)
+        if newest is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
+        return newest
 
     def superseded(self) -> list[str]:
-        """The folders, finished or not, that a reader who starts now doesn't need."""
-        oldest_needed = self.live()[0]
-        return [folder for folder in self._all() if folder < oldest_needed]
+        """The folders, finished or not, that come before the current one."""
+        current = self.current()
+        return [folder for folder in self._all() if folder < current]
 
     @contextmanager
     def write(self, tag: str = "", resume: bool = False) -> Iterator[str]:
@@ -64,7 +61,7 @@ class Versions:
             folder = newest
             log.info("resuming %s", folder)
         else:
-            number = int(re.search(r"\d+", posixpath.basename(newest))[0]) if newest else 0
+            number = version_number(newest) if newest else 0
             folder = f"{self.path}/version={number + 1:08d}{suffix}"
         yield folder
         files.touch(self.spark, f"{folder}/{COMMIT_MARKER}")

@@ -13,7 +13,6 @@ from floorcost.plans.reports import cpi_level, line_level, line_report, project_
 from floorcost.plans.sizes import project_total
 from floorcost.plans.system_a import a_latest_revision_lines
 from floorcost.plans.system_s import s_latest_revision, s_lines, s_lines_project
-from floorcost.sinks import SnapshotTable
 from floorcost.sources import ReportSources
 from floorcost.sources.schemas import DELETED
 from tests.comparing import assert_same_rows, expected
@@ -85,8 +84,9 @@ def test_category_translations(spark):
 
 
 def test_wording_drops_order_numbers(spark):
-    texts = spark.createDataFrame([(" Café  TABLE PO-4711234\t",), (None,)], "text string")
-    assert [row[0] for row in texts.select(wording("text")).collect()] == ["café table", ""]
+    cases = {" Café  TABLE PO-4711234\t": "café table", "Cat 6, RAL-9010 #4711": "cat 6 ral 9010"}
+    texts = spark.createDataFrame([(text,) for text in (*cases, None)], "text string")
+    assert dict(texts.select("text", wording("text")).collect()) == cases | {None: ""}
 
 
 def test_unmeasured_floors_keep_a_project_and_no_area_drops_it(spark, sources):
@@ -205,11 +205,8 @@ def test_a_report_replaces_the_previous_one_and_comes_in_project_order(
         report = line_level(spark, source_dir, str(tmp_path), view="line_report")
         uuids = [row.project_uuid for row in report.collect()]
         assert uuids == sorted(uuids)
-    in_files = pq.read_table(max((tmp_path / "line_level").iterdir()))
-    assert in_files["project_uuid"].to_pylist() == uuids
     assert_same_rows(spark.table("line_report"), report)
-    stored = SnapshotTable(spark, f"{tmp_path}/line_level").read()
-    assert_same_rows(stored, expected("line_level", sample_dir))
+    assert_same_rows(pq.read_table(tmp_path / "line_level"), expected("line_level", sample_dir))
 
 
 def test_repeats_row_order_and_join_strategy_change_nothing(spark, sources, messy_dir, configure):

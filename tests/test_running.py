@@ -11,7 +11,7 @@ from floorcost import files
 from floorcost.__main__ import main
 from floorcost.catalog import all_jobs, summary
 from floorcost.session import DEFAULTS, build_session
-from floorcost.sinks import SnapshotTable
+from floorcost.sinks import KeyedTable
 from floorcost.workspace import SHARED_FOLDER_SETTING, held, materialize, shared_folder
 from tests.comparing import assert_same_rows, expected
 
@@ -40,7 +40,9 @@ def test_a_job_leaves_its_table_in_the_output_folder(
     spark, messy_dir, tmp_path, job, table, options
 ):
     main([job, "--sources", messy_dir, "--output", str(tmp_path), *options])
-    assert_same_rows(SnapshotTable(spark, f"{tmp_path}/{table}").read(), expected(job, messy_dir))
+    path, key = f"{tmp_path}/{table}", ["project_id", "week_start"]
+    stored = KeyedTable(spark, path, key).read() if "stream" in job else spark.read.parquet(path)
+    assert_same_rows(stored, expected(job, messy_dir))
 
 
 @pytest.mark.parametrize(

@@ -6,7 +6,8 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from floorcost.sinks import CsvExtract, KeyedTable, SnapshotTable
+from floorcost import files
+from floorcost.sinks import CsvExtract, KeyedTable, PublishedTable, SnapshotTable
 
 # Made-up texts that CSV readers and writers tend to damage.
 AWKWARD = [None, "", '""', '\\"', "a,b", "a\r\nb", " x ", "#x", *' "\\\r\n\0﻿']
@@ -46,11 +47,47 @@ def test_updates_by_key_with_and_without_compaction(spark, tmp_path, compact_aft
     table.upsert(pairs(spark, a=3, b=None), remove=pairs(spark, null=0))
     table.upsert(pairs(spark), remove=pairs(spark, c=0, unknown=0))
     assert content(KeyedTable(spark, str(tmp_path), ["key"])) == {"a": 3, "b": None}
-    assert bool(table.versions.superseded()) == (compact_after == 2)
+    assert bool(table.superseded()) == (compact_after == 2)
     table.expose("keyed")
     assert dict(spark.table("keyed").collect()) == {"a": 3, "b": None}
 
 
+def test_an_update_reads_writes_and_compacts_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], compact_after=1)
+    values = {f"k{number}": number for number in range(200)}
+    table.replace(pairs(spark, **values))
+    assert len(table.read().inputFiles()) == 16
+    assert len(table.read(only=pairs(spark, k7=0).select("key")).inputFiles()) == 1
+    table.upsert(pairs(spark, k7=-1))
+    assert len(list(tmp_path.rglob("*.parquet"))) == 16 + 2
+    assert content(table) == values | {"k7": -1}
+
+
+@pytest.mark.parametrize("has_links", [True, False])
+def test_a_plain_reader_finds_exactly_the_current_content(
+    spark, tmp_path, stop_before_commit, monkeypatch, has_links
+):
+    if not has_links:
+        monkeypatch.setattr(files, "local_path", lambda *_: None)
+    table = PublishedTable(spark, f"{tmp_path}/table")
+    table.replace(pairs(spark, a=1))
+    table.expose("published")
+    stop_before_commit(lambda _: True)
+    with pytest.raises(InterruptedError):
+        table.replace(pairs(spark, b=2))
+    assert spark.read.parquet(table.path).collect() == [("a", 1)]
+    table.replace(pairs(spark, c=3))
+    for rows in (spark.read.parquet(table.path), spark.table("published"), table.read()):
+        assert rows.collect() == [("c", 3)]
+    assert len(table.versions.superseded()) == 2
+
+
+def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        PublishedTable(spark, str(tmp_path)).replace(pairs(spark, a=1))
+
+
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @example(texts=AWKWARD)
 @given(texts=st.lists(st.text('",\\\r\n\t x') | st.text() | st.none(), min_size=40, max_size=80))
@@ -64,8 +101,8 @@ def test_csv_gives_back_any_text(spark, tmp_path_factory, texts):
 
 def test_other_tools_can_read_the_csv(spark, tmp_path):
     schema, text = "text string, kind string", ' say "é",\\\nthen '
-    extract = CsvExtract(spark, str(tmp_path), schema, folder_by="kind")
+    extract = CsvExtract(spark, f"{tmp_path}/extract", schema, folder_by="kind")
     extract.replace(spark.createDataFrame([(text, "a")], schema))
-    (path,) = tmp_path.glob("*/kind=a/*.csv")
+    (path,) = tmp_path.glob("extract/kind=a/*.csv")
     with path.open(encoding="utf-8", newline="") as file:
         assert list(csv.DictReader(file)) == [{"text": text}]

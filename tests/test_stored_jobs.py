@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floorcost.jobs.backfill import cpi_level_as_of, read_snapshots
+from floorcost.jobs.extract import export_bi_extract
 from floorcost.jobs.merge import merge_detail_changes, merge_into, unchanged_lines
 from floorcost.jobs.publish import publish_reports, read_release
 from floorcost.jobs.refresh import refresh_cpi_level
@@ -40,7 +41,8 @@ def test_readers_keep_the_old_release_until_a_restart_finishes_the_new(
     assert_same_rows(publish_reports(spark, newer, output), expected("publish_reports", newer))
     for name, report in read_release(spark, f"{output}/reports").items():
         assert_same_rows(report, expected(name, newer))
-    assert set(finished_writes(tmp_path, "reports/*/*").values()) == {2}
+    writes = finished_writes(tmp_path, "_versions/reports/*/content/_versions/*")
+    assert set(writes.values()) == {2}
 
 
 def test_a_restart_on_changed_sources_reuses_nothing(
@@ -53,6 +55,13 @@ def test_a_restart_on_changed_sources_reuses_nothing(
     assert_same_rows(published, expected("publish_reports", messy_dir))
 
 
+def test_a_second_extract_replaces_the_first_for_any_reader(spark, sources, messy_dir, tmp_path):
+    for source_dir in (sources(**messy_tables(seed=2)), messy_dir):
+        export_bi_extract(spark, source_dir, str(tmp_path))
+    plain = spark.read.csv(f"{tmp_path}/bi_extract", header=True, multiLine=True, escape='"')
+    assert plain.count() == expected("export_bi_extract", messy_dir).num_rows
+
+
 def test_the_feed_can_be_merged_in_any_order_and_again(spark, messy_dir, tmp_path):
     details, changes = read_tables(spark, messy_dir, "revision_details", "detail_changes")
     table = KeyedTable(spark, str(tmp_path), ["detail_id"])
@@ -96,8 +105,8 @@ def test_a_refresh_rewrites_touched_projects_only(spark, sources, tmp_path, stop
             ("to", "it", True),
             ("to", "site", True),
         ]
-    rewritten = spark.read.parquet(f"{tmp_path}/*/*-changes").select("project_uuid").distinct()
-    assert sorted(rewritten.collect()) == [("from",), ("to",)]
+    rewritten = spark.read.parquet(f"{tmp_path}/*/*-changes", recursiveFileLookup=True)
+    assert sorted(rewritten.select("project_uuid").distinct().collect()) == [("from",), ("to",)]
 
 
 def test_a_refresh_keeps_lines_that_are_current_through_an_untouched_code(spark, sources):
