@@ -13,11 +13,14 @@ from floorcost.operators.grouping import recency
 from floorcost.operators.joins import lookup, pool
 from floorcost.plans.system_s import is_live
 from floorcost.sources import read_table
+from floorcost.sources.schemas import DELETED
 from floorcost.streaming.runner import Pace, StreamRun
 from floorcost.workspace import held
 
 TIMELY_WITHIN = timedelta(hours=24)
 
+LINE_STATE = ("detail_id", "revision_uuid", "final_cost", "initial_cost", DELETED, "last_change_id")
+
 
 def newest_revisions(revisions: DataFrame) -> DataFrame:
     """Per budget, its newest revision, whether that is live, and how many it has."""
@@ -44,6 +47,15 @@ def live_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def _add_up(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("revision_uuid").agg(
+        F.sum("live_lines").alias("live_lines"),
+        total("final_total").alias("final_total"),
+        total("initial_total").alias("initial_total"),
+        F.max("batch").alias("batch"),
+    )
+
+
 def timely_totals(revisions: DataFrame, loads: DataFrame) -> DataFrame:
     """Each revision with the sum of those ``loads`` of its lines that came close to its own."""
     timely = (
@@ -71,33 +83,35 @@ def stream_revision_totals(
 ) -> DataFrame:
     """Keep each revision's live total current as line edits, moves and deletes stream in.
 
-    Only the lines that ever changed are stored, and only the revisions that a batch's lines
-    leave or enter are summed again.
+    The first batch stores what each line contributes. Later ones look up just the lines that they
+    change, and move the totals of the revisions that those leave or enter by the difference.
     """
     run = StreamRun(spark, source_dir, output_dir, "revision_totals", pace)
     original = unchanged_lines(read_table(spark, source_dir, "revision_details"))
-    edited = run.table("edited_lines", ["detail_id"])
-    totals = run.table("totals", ["revision_uuid"])
-
-    # The edits are stored last. Until then a repeated batch still finds the revisions they left.
-    def update(changes: DataFrame, _: int) -> None:
-        if not edited.exists():
-            edits = changed_lines(changes)
-            totals.replace(live_totals(overlay(original, edits)))
-            edited.replace(edits)
+    lines, totals = run.table("lines", ["detail_id"]), run.table("totals", ["revision_uuid"])
+
+    # The lines are stored last. Until then a repeated batch finds the same differences again, and
+    # passes over the totals that already bear its number.
+    def update(changes: DataFrame, batch: int) -> None:
+        number = F.lit(batch).cast("long")
+        if not lines.exists():
+            current = overlay(original, changed_lines(changes)).select(*LINE_STATE)
+            totals.replace(live_totals(current).withColumn("batch", number))
+            lines.replace(current)
             return
-        earlier = edited.read()
-        with held(not_yet_applied(earlier, changes)) as edits:
-            older_states = lookup(pool(original, earlier), edits, "detail_id", "semi")
-            with held(pool(older_states, edits).select("revision_uuid").distinct()) as touched:
-                unedited = lookup(original, touched, "revision_uuid", "semi")
-                current = overlay(unedited, overlay(earlier, edits))
-                lines = lookup(current, touched, "revision_uuid", "semi")
-                totals.upsert(live_totals(lines), remove=touched)
-            edited.upsert(edits)
+        before = lines.read(only=changes.select("detail_id"))
+        with held(not_yet_applied(before, changes).select(*LINE_STATE)) as edits:
+            left = live_totals(lookup(before, edits, "detail_id", "semi"))
+            left = left.withColumns({name: -F.col(name) for name in left.columns[1:]})
+            with held(pool(left, live_totals(edits))) as moves:
+                touched = moves.select("revision_uuid")
+                moved = _add_up(pool(totals.read(only=touched), moves))
+                due = moved.where(~F.col("batch").eqNullSafe(number)).withColumn("batch", number)
+                totals.upsert(due.where("live_lines > 0"), remove=due)
+            lines.upsert(edits)
 
     run.consume(run.read("detail_changes"), update)
-    return totals.read()
+    return totals.read().drop("batch")
 
 
 def stream_revision_arrivals(

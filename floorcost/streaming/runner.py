@@ -9,9 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from floorcost import files
 from floorcost.sinks import KeyedTable
-from floorcost.sources import read_stream
+from floorcost.sources.streams import Arrivals
 from floorcost.workspace import output_folder
 
+# Late rows must always count, so state is never dropped and belongs on disk rather than the heap.
+# These give way to the cluster's own settings.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -35,9 +44,11 @@ class StreamRun:
         self.source_dir = source_dir
         self.folder = output_folder(spark, output_dir, name)
         self.pace = pace
+        self.sources: list[Arrivals] = []
 
     def read(self, table: str) -> DataFrame:
-        return read_stream(self.spark, self.source_dir, table, self.pace.files_per_batch)
+        self.sources.append(Arrivals(self.spark, self.source_dir, table))
+        return self.sources[-1].read(self.pace.files_per_batch)
 
     def table(self, name: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", key)
@@ -46,10 +57,20 @@ class StreamRun:
         """Hand ``on_batch`` each batch's new rows, or changed aggregates, and its number.
 
         If nothing has ever arrived it gets one empty batch, so that the job's tables exist.
+        A file with a missing or mistyped column stops the stream before its batch writes anything.
         """
+
+        def checked(batch: DataFrame, number: int) -> None:
+            for source in self.sources:
+                source.check_new_files()
+            on_batch(batch, number)
+
+        for name, value in STATE_DEFAULTS.items():
+            if self.spark.conf.get(name, None) is None:
+                self.spark.conf.set(name, value)
         trigger = {"processingTime": self.pace.every} if self.pace.every else {"availableNow": True}
         progress = f"{self.folder}/progress"
-        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(checked).trigger(**trigger)
         query = writer.option("checkpointLocation", progress).start()
         try:
             query.awaitTermination()

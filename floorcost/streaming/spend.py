@@ -18,7 +18,7 @@ from floorcost.plans.system_a import current_budgets
 from floorcost.sinks import KeyedTable
 from floorcost.sources import read_table, read_tables
 from floorcost.streaming.runner import Pace, StreamRun
-from floorcost.workspace import held, materialize
+from floorcost.workspace import held
 
 DAYS_TO_CLOSE_WEEK = 9
 
@@ -128,14 +128,16 @@ def stream_overrun_alerts(
     run = StreamRun(spark, source_dir, output_dir, "overrun_alerts", pace)
     projection = daily_projection(run.read("job_costs"))
     a_budgets = read_table(spark, source_dir, "a_budgets")
-    budgets = materialize(current_budgets(a_budgets).where("budget > 0"))
+    budgets = run.table("budgets", ["project_code"])
+    budgets.replace(current_budgets(a_budgets).where("budget > 0"))
     days, alerts = run.table("days", ["project_code", "day"]), run.table("alerts", ["project_code"])
 
     def update(changed_days: DataFrame, _: int) -> None:
         # Going on from the stored rows keeps Spark from updating its state a second time.
         stored = days.upsert(changed_days)
         with held(stored.select("project_code").distinct()) as codes:
-            revise_alerts(alerts, first_overruns(days.read(only=codes), budgets), codes)
+            overruns = first_overruns(days.read(only=codes), budgets.read(only=codes))
+            revise_alerts(alerts, overruns, codes)
 
     run.consume(projection, update)
     return alerts.read()

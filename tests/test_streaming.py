@@ -18,7 +18,7 @@ from floorcost.streaming.revisions import (
     stream_revision_arrivals,
     stream_revision_totals,
 )
-from floorcost.streaming.runner import Pace
+from floorcost.streaming.runner import Pace, StreamRun
 from floorcost.streaming.spend import (
     stream_overrun_alerts,
     stream_spend_per_usf,
@@ -34,7 +34,7 @@ STREAMS = [
     (stream_weekly_spend, ["job_costs"], "weeks"),
     (stream_overrun_alerts, ["job_costs"], "alerts"),
     (stream_latest_revision, ["revisions"], "budgets"),
-    (stream_revision_totals, ["detail_changes"], "edited_lines"),
+    (stream_revision_totals, ["detail_changes"], "lines"),
     (stream_revision_arrivals, ["revisions", "revision_details"], "revisions"),
 ]
 
@@ -126,6 +126,44 @@ def test_a_move_empties_a_revision_and_a_late_change_does_not_undo_it(inbox):
     assert inbox.run(stream_revision_totals).collect() == [("third", 1, 5, 0)]
 
 
+def test_a_batch_of_one_change_reads_only_its_own_buckets(inbox):
+    line = {"final_cost": 5, DELETED: False}
+    lines = [{**line, "detail_id": n, "revision_uuid": f"r{n // 2}"} for n in range(200)]
+    inbox.deliver(revision_details=lines, detail_changes=[{**lines[9], "change_id": 1}])
+    inbox.run(stream_revision_totals)
+
+    # The data in all other files is deliberately corrupted for the length of the next batch.
+    others = {path: path.read_bytes() for path in inbox.sources.glob("revision_details.parquet/*")}
+    for table, key, touched in (("lines", "detail_id", 0), ("totals", "revision_uuid", "r0")):
+        for path in inbox.output.glob(f"*/{table}/*/*/*.parquet"):
+            if touched not in pq.read_table(path)[key].to_pylist():
+                others[path] = path.read_bytes()
+    assert len(others) == 1 + 2 * 15
+    for path, content in others.items():
+        path.write_bytes(content[:4] + bytes(200) + content[204:])
+    inbox.deliver(detail_changes=[{**lines[0], "change_id": 2, "final_cost": 7}])
+    totals = inbox.run(stream_revision_totals)
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert totals.count() == 100
+    assert totals.where("final_total != 10").collect() == [("r0", 2, 12, 0)]
+
+
+def test_state_is_kept_on_disk(inbox):
+    inbox.deliver(job_costs=[{"project_id": "1000", "posted_at": "2024-01-01"}])
+    inbox.run(stream_weekly_spend)
+    assert "RocksDBStateStoreProvider" in next(inbox.output.glob("*/*/offsets/0")).read_text()
+
+
+def test_a_bad_file_that_arrives_after_the_start_stops_the_stream(inbox):
+    run = StreamRun(inbox.spark, str(inbox.sources), str(inbox.output), "rates", Pace())
+    stream, batches = run.read("fx"), []
+    pq.write_table(arrow_table("fx", [{}]).drop_columns("rate"), inbox.sources / "fx.parquet/late")
+    with pytest.raises(StreamingQueryException, match="rate is missing"):
+        run.consume(stream, lambda _, number: batches.append(number))
+    assert not batches
+
+
 def test_a_write_killed_between_two_months_is_completed_without_doubling(inbox):
     days = ("2024-01-31 23:59:59", "2024-02-01", None)
     inbox.deliver(job_costs=[{"project_id": "1000", "posted_at": day} for day in days])
