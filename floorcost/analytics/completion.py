@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from floorcost.analytics.harmonized import EXACT_AMOUNTS, harmonize
+from floorcost.analytics.harmonized import AMOUNTS, harmonize
 from floorcost.functions.money import money, or_zero, ratio
 from floorcost.operators.joins import lookup
 from floorcost.operators.ordered import in_order
@@ -13,6 +13,11 @@ from floorcost.plans.sizes import measured_floors
 from floorcost.sources import ReportSources
 
 
+def _s_budget_in_cents() -> Column:
+    # Converted sums may sit on half a cent, where their last bits must not decide the rounding.
+    return money(F.col("s_budget").cast("decimal(32,6)"))
+
+
 def estimate_at_completion(categories: DataFrame, projects: DataFrame) -> DataFrame:
     """The final cost of each harmonized category of the projects that are still under way.
 
@@ -22,9 +27,7 @@ def estimate_at_completion(categories: DataFrame, projects: DataFrame) -> DataFr
     under_way = projects.where("completed_date IS NULL").selectExpr("uuid AS project_uuid")
     # The two systems file lines differently, so a project takes its whole budget from one of them.
     has_a = F.count("a_budget").over(Window.partitionBy("project_uuid")) > 0
-    # Converted sums may sit on half a cent, where their last bits must not decide the rounding.
-    s_budget = money(F.col("s_budget").cast("decimal(32,6)"))
-    budget = or_zero(F.when(has_a, F.col("a_budget")).otherwise(s_budget))
+    budget = or_zero(F.when(has_a, F.col("a_budget")).otherwise(_s_budget_in_cents()))
     paid = or_zero("w_paid")
     committed = F.greatest("w_projected", paid)
     final = F.greatest(budget, committed)
@@ -44,7 +47,8 @@ def charge_to_floors(totals: DataFrame, floors: DataFrame) -> DataFrame:
     """Split each project's harmonized totals over its floors by area, to the cent.
 
     Rounding each share would leave stray cents. The running total over the floors is rounded
-    instead, and a floor is charged the step from the one before.
+    instead, and a floor is charged the step from the one before. System S's converted budget is
+    first rounded to cents.
     """
     named = (
         measured_floors(floors)
@@ -59,8 +63,9 @@ def charge_to_floors(totals: DataFrame, floors: DataFrame) -> DataFrame:
         lower = money(F.col(amount) * ratio(before, "usf_overall"))
         return money(upper - lower).alias(amount)
 
-    area, shares = F.col("usf").cast("double").alias("floor_usf"), map(share, EXACT_AMOUNTS)
-    with_totals = lookup(stacked, totals, "project_uuid")
+    area, shares = F.col("usf").cast("double").alias("floor_usf"), map(share, AMOUNTS)
+    in_cents = totals.withColumn("s_budget", _s_budget_in_cents())
+    with_totals = lookup(stacked, in_cents, "project_uuid")
     return with_totals.select("project_uuid", "floor_name", area, *shares)
 
 

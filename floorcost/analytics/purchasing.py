@@ -12,6 +12,7 @@ from floorcost.operators.grouping import merge_part
 from floorcost.operators.joins import pool
 from floorcost.operators.ordered import in_order
 from floorcost.sources import read_table
+from floorcost.workspace import materialize
 
 # An item is in a tier while the items before it hold less than this share of all spend.
 TIER_A_SHARE = Decimal("0.80")
@@ -101,13 +102,22 @@ def estimate_variety(job_costs: DataFrame) -> DataFrame:
 
 
 def most_booked(job_costs: DataFrame, share: Decimal = FREQUENT_SHARE) -> DataFrame:
-    """The items held by at least ``share`` of all entries that name an item, counted exactly."""
-    named = job_costs.where("purchase_item IS NOT NULL")
-    return (
-        named.groupBy(F.lower("purchase_item").alias("line_item"))
+    """The items held by at least ``share`` of all entries that name an item, counted exactly.
+
+    A sketch of 2 / ``share`` counters names the candidates, so that no other text is shuffled.
+    """
+    named = job_costs.select(F.lower("purchase_item").alias("line_item")).dropna()
+    sketch = named.freqItems(["line_item"], float(share) / 2).toDF("items")
+    candidates = F.broadcast(sketch.select(F.explode("items").alias("candidate")))
+    counts = materialize(
+        named.join(candidates, F.col("line_item") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("line_item"))
         .agg(F.count("*").alias("estimated_entries"))
-        .withColumn("total_entries", named.agg(F.count("*")).scalar())
+    )
+    return (
+        counts.withColumn("total_entries", counts.agg(F.sum("estimated_entries")).scalar())
         .where(F.col("estimated_entries") >= F.col("total_entries") * share)
+        .dropna()
     )
 
 

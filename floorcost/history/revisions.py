@@ -67,11 +67,14 @@ def revision_changes(revisions: DataFrame, details: DataFrame) -> DataFrame:
 def editing_sessions(
     revisions: DataFrame, details: DataFrame, pause: timedelta = PAUSE
 ) -> DataFrame:
-    """Group the dated revisions of a budget that follow each other within ``pause``.
+    """Group the live, dated revisions of a budget that follow each other within ``pause``.
+
+    A revision that is deleted, or not known to be live, counts as never saved: it neither holds
+    a session together nor supplies a total.
 
     ``total_change`` is what the whole session did to the total; a budget starts from 0.
     """
-    saves = with_totals(revisions.where("created_date IS NOT NULL"), details)
+    saves = with_totals(revisions.where(is_live() & F.isnotnull("created_date")), details)
     budget, order = ["budget_uuid"], ["created_date", "revision_uuid"]
     continues = F.col("created_date") - F.col("created_date_before") <= F.lit(pause)
     steps = in_order(saves, budget, order, neighbors=["created_date", "total"]).select(

@@ -4,7 +4,7 @@ WITH saves AS (
            total - lag(total, 1, 0) OVER in_time AS change,
            (created_date <= lag(created_date) OVER in_time + INTERVAL 1 HOUR) IS NOT TRUE AS starts
     FROM revisions_with_totals
-    WHERE created_date IS NOT NULL
+    WHERE live AND created_date IS NOT NULL
     WINDOW in_time AS (PARTITION BY budget_uuid ORDER BY created_date, uuid)
 )
 SELECT budget_uuid, session,

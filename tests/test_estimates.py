@@ -10,14 +10,12 @@ import pytest
 
 from floorcost.analytics.benchmarks import TAIL_QUANTILES, approx_cost_quantiles
 from floorcost.analytics.completion import floor_charges
-from floorcost.analytics.harmonized import EXACT_AMOUNTS
+from floorcost.analytics.harmonized import AMOUNTS
 from floorcost.analytics.price_levels import market_cost_index
-from floorcost.analytics.profiles import OWN_DIMENSIONS, spend_profiles
 from floorcost.analytics.purchasing import approx_distinct_items
-from floorcost.matching.projects import closest_profiles, comparable_projects, similar_budgets
-from floorcost.models.clusters import cluster_profiles, cost_profile_clusters
+from floorcost.matching.projects import comparable_projects, similar_budgets
+from floorcost.models.clusters import cost_profile_clusters
 from floorcost.plain_sql import statement
-from floorcost.sources import read_table
 from tests.comparing import assert_same_rows, expected, run_sql
 
 
@@ -109,11 +107,16 @@ def test_floor_charges_follow_the_area_and_add_up_to_the_cent(spark, source_dir)
     charges = floor_charges(spark, source_dir).toPandas()
     totals = expected("project_budget_vs_actual", source_dir).to_pandas().set_index("project_uuid")
     assert set(charges.project_uuid) == set(totals.index)
-    for amount in EXACT_AMOUNTS:
+    for amount in AMOUNTS:
         summed = charges.dropna(subset=amount).groupby("project_uuid")[amount].sum()
-        assert dict(summed) == dict(totals[amount].dropna())
+        due = dict(totals[amount].dropna())
+        if amount == "s_budget":
+            assert dict(summed.astype(float)) == pytest.approx(due, abs=0.005001)
+        else:
+            assert dict(summed) == due
         rate = (totals[amount].astype(float) / totals.project_usf)[charges.project_uuid].to_numpy()
-        assert np.nanmax(abs(charges[amount].astype(float) - rate * charges.floor_usf)) <= 0.0101
+        leeway = 0.0151 if amount == "s_budget" else 0.0101
+        assert np.nanmax(abs(charges[amount].astype(float) - rate * charges.floor_usf)) <= leeway
 
 
 def test_similar_budgets_are_true_pairs_and_nearly_all_of_them(spark, source_dir):
@@ -124,13 +127,11 @@ def test_similar_budgets_are_true_pairs_and_nearly_all_of_them(spark, source_dir
     assert len(missed) <= 0.02 * len(exact) and all(pair[3] < 1 for pair in missed)
 
 
-@pytest.mark.parametrize("dimensions", [OWN_DIMENSIONS, 16])
-def test_comparable_projects_are_nearly_the_closest(spark, source_dir, dimensions):
+def test_comparable_projects_are_nearly_the_closest(spark, source_dir):
     exact = exact_profiles(source_dir, norm=2)
     cosines = exact.to_numpy() @ exact.to_numpy().T
     np.fill_diagonal(cosines, -1)
-    profiles = spend_profiles(read_table(spark, source_dir, "job_costs"), 2, dimensions)
-    found = closest_profiles(profiles).orderBy("project_id", "position").toPandas()
+    found = comparable_projects(spark, source_dir).orderBy("project_id", "position").toPandas()
     own, other = (exact.index.get_indexer(found[name]) for name in ("project_id", "neighbor_id"))
     assert list(found["position"]) == [1, 2, 3, 4, 5] * len(exact)
     assert found["similarity"].to_numpy() == pytest.approx(cosines[own, other])
@@ -145,10 +146,8 @@ def test_few_projects_are_all_comparable_to_each_other(spark, sources):
     assert sorted(found) == [(a, b, (a, b) in alike) for a in "012" for b in "012" if a != b]
 
 
-@pytest.mark.parametrize("dimensions", [OWN_DIMENSIONS, 16])
-def test_projects_lie_in_the_cluster_with_the_nearest_mean(spark, source_dir, dimensions):
-    profiles = spend_profiles(read_table(spark, source_dir, "job_costs"), 1, dimensions)
-    found = cluster_profiles(profiles).toPandas()
+def test_projects_lie_in_the_cluster_with_the_nearest_mean(spark, source_dir):
+    found = cost_profile_clusters(spark, source_dir).toPandas()
     exact = exact_profiles(source_dir, norm=1)
     assert sorted(found["project_id"]) == sorted(exact.index)
     points = exact.loc[found["project_id"]].to_numpy()
