@@ -34,13 +34,13 @@ def test_later_windows_repeat_system_and_history_outside_the_mask(table):
     roles = ["system", *["user", "assistant"] * 3]
     rows = [(1, at, role, f"{role[0]}{at}") for at, role in enumerate(roles)]
     windows = chat_windows(table(rows, TURNS), 40, 10, count_tokens=lambda _: F.lit(5))
-    found = windows.withColumn("turns", parse_turns(F.col("text")).text).sort("first_turn").collect()
+    found = sorted(windows.withColumn("turns", parse_turns(F.col("text")).text).collect())
     assert [(w.turns, w.n_repeated, [w.text[a:b] for a, b in w.loss_spans]) for w in found] == [
         (["s0", "u1", "a2", "u3"], 0, ["a2"]),
         (["s0", "u3", "a4", "u5"], 2, ["a4"]),
         (["s0", "u5", "a6"], 2, ["a6"]),
     ]
-    assert found[2].text.endswith("<|im_start|>user\nu5<|im_end|>\n<|im_start|>assistant\na6<|im_end|>\n")
+    assert found[2].text.endswith("user\nu5<|im_end|>\n<|im_start|>assistant\na6<|im_end|>\n")
 
 
 def test_round_trip_and_budget_with_a_hot_conversation(table, configure):

@@ -29,11 +29,13 @@ def test_contamination_equals_brute_force(table, monkeypatch, width, threshold,
     monkeypatch.setattr(containment, "MAX_FILTER_CELLS", filter_cells)
     chance = random.Random(width)
     items = [prose(seed, size) for seed, size in enumerate([1, 3, 9, 10, 11, 25, 40, 60])]
-    items += [["a", "b"] * 6, ["la"] * 12, items[5][:15] + prose(50, 9), chance.choices("abc", k=14)]
+    items += [["a", "b"] * 6, ["la"] * 12, items[5][:15] + prose(50, 9)]
+    items.append(chance.choices("abc", k=14))
     texts = [None, "", "?!", ["b", "a"] * 5, ["la"] * 30, "-".join(items[3]).upper()]
     for seed in range(100, 160):
         item = chance.choice(items)
-        part = chance.choice([item, item[1:], item[:12], edited(item, seed, 1), item[7:] + item[:7]])
+        rotated = item[7:] + item[:7]
+        part = chance.choice([item, item[1:], item[:12], edited(item, seed, 1), rotated])
         texts.append(prose(seed, seed % 4) + part + chance.choices("abc", k=30) + part[:10])
     benchmark = numbered([*items, None, "..."])
     documents = numbered(texts)
@@ -85,7 +87,7 @@ def test_license_labels_by_hand(spark, table, tmp_path):
     cases = {
         None: (0, 0, None, None, "", "", 0.0),
         "Er kam mit dem Zug, by cc": (7, 0, None, None, "", "", 0.0),
-        "x MIT-License; apache\nlicense, mit license": (7, 3, 1, 5, "apache,mit", "apache,mit", 0.5),
+        "x MIT-License; apache\nlicense, mit license": (7, 3, 1, 5, *["apache,mit"] * 2, 0.5),
         "Licensed under CC BY-NC 4.0.": (7, 1, 2, 2, "cc-by", "cc-by,cc-by-nc", 1.0),
         "Licensed under CC BY 4.0.": (6, 1, 2, 2, "cc-by", "cc-by", 1.0),
         "licensed under the GNU Lesser General Public License": (8, 0, None, None, "", "lgpl", 1.0),

@@ -58,8 +58,8 @@ def test_a_bucket_loses_no_link_even_without_likely_pairs(table, monkeypatch):
 
 
 def test_near_duplicates_equal_brute_force(table):
-    at_threshold = prose(9, 14)
-    odd = [None, "", " \n", "One", "one\t", "ÉA b", "éa B", "a b c", at_threshold, at_threshold[:12]]
+    borderline = prose(9, 14)
+    odd = [None, "", " \n", "One", "one\t", "ÉA b", "éa B", "a b c", borderline, borderline[:12]]
     documents = numbered(odd + hard_cases(120, 2))
     sets = {doc_id: set(runs(spaced_words(text), 5)) for doc_id, text in documents}
     found = by_id(find_near_duplicates(table(documents, files=3)))

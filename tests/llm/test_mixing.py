@@ -24,7 +24,7 @@ def test_all_three_margins_hold_with_a_hot_source(table):
     targets = {"source": 0.5, "lang": {"en": 2, "de": 1, None: 1, "absent": 5}, "topic": 0.0}
     plan = plan_mixture(table(rows, UNITS), targets, share=0.3).toArrow().to_pandas()
 
-    plan = plan.fillna("null").assign(due=plan.rate * plan.n_tokens, got=plan.copies * plan.n_tokens)
+    plan = plan.fillna("null").eval("due = rate * n_tokens").eval("got = copies * n_tokens")
     assert not plan.query("lang == 'xx' or n_tokens == 0").rate.any()
     assert (plan.copies - plan.rate).abs().max() < 1
     budget = 0.3 * plan.n_tokens.sum()

@@ -56,7 +56,7 @@ def test_validators_context_and_redaction(table):
         "pay GB82 WEST 1234 5698 7654 32 BIC X": ("pay [IBAN] BIC X", [0.9]),
         "IBAN DE89370400440532013000.": ("IBAN [IBAN].", [1.0]),
         "IBAN DE89370400440532013001.": (None, []),
-        "﻿𝄞 4111-1111-1111-1111﻿": ("﻿𝄞 [CARD]﻿", [0.7]),
+        "\ufeff𝄞 4111-1111-1111-1111\ufeff": ("\ufeff𝄞 [CARD]\ufeff", [0.7]),
         "Visa 4111111111111111": ("Visa [CARD]", [1.0]),
         "Visa 4111111111111112": (None, []),
         "version 10.2.0.1": ("version [IP]", [0.5]),

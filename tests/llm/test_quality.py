@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from floorcost.llm.corpus import read_table
 from floorcost.llm.quality import PRIOR_NGRAMS, fit_log_ratios, judge_quality, trusted_documents
 from tests.llm.made_up import by_id, numbered, plan_of, prose
 
@@ -57,7 +58,7 @@ def test_the_score_is_the_mean_log_ratio(table):
 
 
 def test_verdicts_on_held_out_labels(spark, large_dir):
-    documents, labels = (spark.read.parquet(f"{large_dir}/{n}.parquet") for n in ("documents", "labels"))
+    documents, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     held_out = F.col("doc_id") % 3 == 0
     ratios = fit_log_ratios(documents, trusted_documents(labels.where(~held_out)))
     judged = judge_quality(documents.where(held_out), ratios).where("NOT base_failed")

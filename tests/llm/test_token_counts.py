@@ -11,13 +11,14 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from floorcost.llm.corpus import read_table
 from floorcost.llm.token_counts import LengthTable, count_tokens, document_token_counts
 from tests.llm.made_up import numbered, plan_of
 
 WHITE_SPACE = [chr(point) for point in range(sys.maxunicode) if chr(point).isspace()]
 PARTS = [
     *"the The don 's 'll ' 12 3 . , !! <|endoftext|> <| |> <s> é ñ 漢字 😀 ▁ « ’ a".split(),
-    *["\x00", "᠎", "​", "﻿", "é", *[" "] * 12, *["\n"] * 3, *WHITE_SPACE],
+    *["\x00", "\u180e", "\u200b", "\ufeff", "e\u0301", *[" "] * 12, *["\n"] * 3, *WHITE_SPACE],
 ]
 
 
@@ -54,7 +55,7 @@ def test_a_slot_never_answers_for_another_hash():
 
 
 def test_sample_documents(spark, sample_dir):
-    texts = [row.text for row in sorted(spark.read.parquet(f"{sample_dir}/documents.parquet").collect())]
+    texts = [row.text for row in sorted(read_table(spark, sample_dir, "documents").collect())]
     expected = library_counts(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", texts)
     found = sorted(document_token_counts(spark, sample_dir).collect())
     assert [row[2:] for row in found] == [(count, count > 512) for count in expected]
