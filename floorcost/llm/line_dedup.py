@@ -70,19 +70,16 @@ def find_repeated_lines(
     )
     wordings = lines.groupBy("node").agg(F.first("line").alias("line"))
     entries = store(_bands(_rings(wordings, shingle_chars), bands, band_rows))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("head"), F.max("node").alias("end"))
-    shared = lookup_table(buckets.where("head != end").drop("end"))
-    members = store(lookup(entries, shared, "bucket").distinct())
+    buckets = entries.groupBy("bucket").agg((F.min("node") != F.max("node")).alias("shared"))
+    shared = lookup_table(buckets.where("shared").select("bucket"))
+    members = store(entries.join(shared, "bucket", "semi").distinct())
 
     wanted = lookup_table(members.select("node", F.lit(True).alias("wanted")).distinct())
     places = lookup(lines, wanted, "node", "left")
     places = store(places.withColumn("line", F.when(F.col("wanted"), F.col("line"))))
-    roots = similar_groups(
-        members,
-        members.groupBy(F.col("node").alias("a")).agg(F.min("head").alias("b")),
-        store(places.where("wanted").groupBy("node").agg(F.first("line").alias("content"))),
-        similarity,
-    )
+    described = F.first("line").alias("content"), F.count("*").alias("copies")
+    contents = store(places.where("wanted").groupBy("node").agg(*described))
+    roots = similar_groups(members, _likely_originals(members, contents), contents, similarity)
 
     places = find(places.select("node", seniority("line_no").alias("place")), "node", roots)
     firsts = places.groupBy("node").agg(F.min("place").alias("kept"), F.count("*").alias("lines"))
@@ -91,6 +88,14 @@ def find_repeated_lines(
     return repeats.select("place.*", kept).drop("unnamed")
 
 
+def _likely_originals(members: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each line with the most copied one in its buckets, of which the rest tend to be variants."""
+    counted = members.join(contents.select("node", "copies"), "node")
+    heads = counted.groupBy("bucket").agg(F.max(F.struct("copies", "node")).alias("head"))
+    by_line = lookup(members, heads, "bucket").groupBy(F.col("node").alias("a"))
+    return by_line.agg(F.max("head")["node"].alias("b"))
+
+
 def _wide(line: Column) -> Column:
     return F.encode(F.lower(line), "UTF-16LE")
 

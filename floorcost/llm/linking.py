@@ -20,7 +20,8 @@ from floorcost.operators.joins import lookup, spread, tiled_join
 
 # A bucket with more members than this is a crowd.
 FEW = 8
-SETS_PER_TILE = 200
+SETS_PER_TILE = 500
+BITMAP_WORDS = 16
 
 
 class Jaccard:
@@ -108,28 +109,42 @@ def _sharing_enough(crowded: DataFrame, contents: DataFrame, similarity: Jaccard
 
     This dissolves the crowds that form around a passage which many different texts share. A node
     that stays has its ``buckets``, the ``minor`` ones where its group is not the largest, its
-    ``content``, and the ``size`` and ``shared`` elements of its set.
+    ``content``, and the ``size``, the ``shared`` elements and the ``bitmap`` of its set.
     """
     minor = F.collect_list(F.when(F.col("root") != F.col("largest"), F.col("bucket")))
     nodes = crowded.groupBy("node", "root").agg(
         F.collect_list("bucket").alias("buckets"), minor.alias("minor")
     )
-    nodes = store(lookup(nodes, contents, "node"))
-    sets = spread(nodes.select("node", "content")).withColumn(
-        "content", F.array_distinct(similarity.elements(F.col("content")))
-    )
-    # A made-up element that is surely its own gives every set a row in the count.
-    marked = F.array_append("content", F.xxhash64("node"))
-    counts = (
-        sets.select("node", F.size("content").alias("size"), F.explode(marked).alias("element"))
-        .groupBy("element")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("node", "size")))
+    distinct = F.array_distinct(similarity.elements(F.col("content")))
+    nodes = store(spread(lookup(nodes, contents, "node")).withColumn("set", distinct))
+    elements = nodes.select("node", F.explode("set").alias("element"))
+    own = (
+        elements.groupBy("element")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
         .where("holders = 1")
-        .groupBy("node", "size")
-        .agg((F.col("size") + 1 - F.count("*")).alias("shared"))
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    return (
+        nodes.withColumn("size", F.size("set"))
+        .drop("set")
+        .join(own, "node", "left")
+        .withColumn("shared", F.col("size") - F.zeroifnull("own"))
+        .where(similarity.reached_by(F.col("shared"), F.col("size"), F.col("shared")))
+        .join(_bitmaps(elements), "node")
+    )
+
+
+def _bitmaps(elements: DataFrame) -> DataFrame:
+    """Every element flips one bit, so two sets differ in at least as many elements as bits."""
+    word = F.pmod(F.shiftright("element", 6), F.lit(BITMAP_WORDS)).alias("word")
+    words = [F.bit_xor(F.expr(f"if(word = {at}, bits, 0)")) for at in range(BITMAP_WORDS)]
+    return (
+        elements.groupBy("node", word)
+        .agg(F.expr("bit_xor(shiftleft(1L, int(element & 63))) AS bits"))
+        .groupBy("node")
+        .agg(F.array(*words).alias("bitmap"))
     )
-    size, shared = F.col("size"), F.col("shared")
-    return nodes.join(counts.where(similarity.reached_by(shared, size, shared)), "node")
 
 
 def _links_within_crowds(nodes: DataFrame, similarity: Jaccard) -> DataFrame:
@@ -140,7 +155,9 @@ def _links_within_crowds(nodes: DataFrame, similarity: Jaccard) -> DataFrame:
     right = lookup(right, left.select("bucket").distinct(), "bucket", "semi")
 
     a, b, bucket = F.col("a"), F.col("b"), F.col("bucket")
-    possible = similarity.reached_by(F.least(a.shared, b.shared), a.size, b.size)
+    flipped = (F.bit_count(a.bitmap[at].bitwiseXOR(b.bitmap[at])) for at in range(BITMAP_WORDS))
+    most_common = F.least(a.shared, b.shared, F.shiftright(a.size + b.size - sum(flipped), 1))
+    possible = similarity.reached_by(most_common, a.size, b.size)
     one_way = (a.node < b.node) | ~F.array_contains(b.minor, bucket)
     first_meeting = F.array_min(F.array_intersect(a.buckets, b.buckets)) == bucket
     due = (a.root != b.root) & possible & one_way & first_meeting
