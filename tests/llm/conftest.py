@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable, Iterable
 
@@ -7,12 +8,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from floorcost.plain_sql import statement
-from tests.llm.made_up import DOCUMENTS
+from tests.llm.made_up import DOCUMENTS, plan_of
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +44,16 @@ def by_sql(sample_dir) -> Callable[[str], pa.Table]:
             return connection.sql(statement(name)).to_arrow_table()
 
     return run
+
+
+@pytest.fixture
+def built_in_only(monkeypatch) -> Callable[[DataFrame], DataFrame]:
+    """Fail on Python or a cross join in any step that is stored, and in what is passed in."""
+
+    def check(rows: DataFrame) -> DataFrame:
+        assert not re.search("EvalPython|InArrow|InPandas|Cartesian|NestedLoop", plan_of(rows))
+        return rows
+
+    start = DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda self, rows: start(self, check(rows)))
+    return check

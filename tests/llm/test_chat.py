@@ -72,11 +72,12 @@ def test_round_trip_and_budget_with_a_hot_conversation(table, configure):
     windows.unpersist()
 
 
-def test_nulls_ties_repeats_long_texts_and_clashing_columns(table):
+def test_nulls_ties_repeats_long_texts_and_clashing_columns(table, built_in_only):
     long = "x " * 200_000
     rows = [(None, None, "assistant", long), (None, 1, None, None), *[(None, 1, "user", "hi")] * 2]
     clashing = dict.fromkeys(["position", "tokens", "body", "start", "_slice"], F.lit("x"))
-    (found,) = read_back(chat_windows(table(rows, TURNS).withColumns(clashing))).collect()
+    windows = chat_windows(table(rows, TURNS).withColumns(clashing))
+    (found,) = built_in_only(read_back(windows)).collect()
     assert found.conv_id is None and found.loss_chars == len(long)
     assert found.turns_sha256 == sha(f"\n\nuser\nhi\nuser\nhi\nassistant\n{long}\n")
 

@@ -69,8 +69,12 @@ def test_near_duplicates_equal_brute_force(table):
         assert found[doc_id][2:] == (len(sets[doc_id]), group, group == doc_id)
 
 
-def test_near_duplicate_groups_equal_their_sql(spark, sample_dir, by_sql):
-    assert_same_rows(near_duplicate_groups(spark, sample_dir), by_sql("near_duplicate_groups"))
+def test_groups_equal_their_sql_after_all_that_executors_hold_is_lost(spark, sample_dir, by_sql):
+    groups = near_duplicate_groups(spark, sample_dir)
+    groups.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(groups, by_sql("near_duplicate_groups"))
 
 
 def test_repeated_lines_equal_brute_force(table):
@@ -94,8 +98,8 @@ def test_bands_find_lines_that_barely_reach_the_threshold(table):
     assert find_repeated_lines(table(documents)).count() >= 0.98 * len(documents)
 
 
-def test_texts_keep_their_other_lines_in_order(table):
+def test_texts_keep_their_other_lines_in_order(table, built_in_only):
     menu = "Home | About us | Products | Contact | Imprint"
     texts = [f"one\n\n{menu}\n", f"{menu}.\n\ntwo\n  \ntwo\nthree", f"{menu}\n\none", None, " "]
-    left = drop_repeated_lines(table(numbered(texts))).collect()
+    left = built_in_only(drop_repeated_lines(table(numbered(texts)))).collect()
     assert dict(left) == {0: texts[0], 1: "\ntwo\n  \nthree", 3: None, 4: " "}

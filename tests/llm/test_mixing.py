@@ -36,10 +36,10 @@ def test_all_three_margins_hold_with_a_hot_source(table):
         assert sums.got.to_numpy() == pytest.approx(np.array(wanted), abs=0.02)
 
 
-def test_contradictory_targets_meet_the_last_and_scarce_text_is_repeated(table, caplog):
+def test_the_last_of_contradictory_targets_is_met_by_repeating(table, caplog, built_in_only):
     rows = [(n, "one two", "web", "en") for n in range(6)] + [(6, "eins zwei", "wiki", "de")] * 2
     targets = {"source": {"web": 1, "wiki": 9}, "lang": {"en": 1, "de": 1}}
-    drawn = mix(table(rows, DOCUMENTS), targets=targets, share=1.5).collect()
+    drawn = built_in_only(mix(table(rows, DOCUMENTS), targets=targets, share=1.5)).collect()
     assert sorted(drawn) == sorted(rows[:6] + rows[6:] * 3)
     assert "not all target shares were met" in caplog.text
 

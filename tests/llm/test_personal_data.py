@@ -32,11 +32,11 @@ PARTS = [
 ]
 
 
-def test_base_spans_equal_the_plain_patterns(spark, table, tmp_path):
+def test_base_spans_equal_the_plain_patterns(spark, table, tmp_path, built_in_only):
     chance = random.Random(1)
     texts = [None, *("".join(chance.choices(PARTS, k=size % 40)) for size in range(1_500))]
     table(numbered(texts)).write.parquet(f"{tmp_path}/documents.parquet")
-    result = personal_data_spans(spark, str(tmp_path))
+    result = built_in_only(personal_data_spans(spark, str(tmp_path)))
     assert "Exchange" not in plan_of(result)
     for text, row in zip(texts, sorted(result.collect()), strict=True):
         spans = sorted(

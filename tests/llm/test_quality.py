@@ -32,11 +32,11 @@ def signals(text: str) -> dict:
     }
 
 
-def test_signals_equal_their_definitions(table):
+def test_signals_equal_their_definitions(table, built_in_only):
     chance, parts = random.Random(1), ["a ", "a ", "A ", "b\n", "\n", "\x0b", "\xa0", "𝄞#", "|\r"]
     texts = ["".join(chance.choices(parts, k=size)) for size in range(0, 200, 2)]
     texts += [None, prose(1, 49), prose(1, 50), prose(2, 15) * 2 + prose(3, 30), "x x x x"]
-    judged = judge_quality(table(numbered(texts)), [0])
+    judged = built_in_only(judge_quality(table(numbered(texts)), [0]))
     assert "Exchange" not in plan_of(judged)
     found = by_id(judged)
     for doc_id, text in numbered(texts):
