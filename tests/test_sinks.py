@@ -82,10 +82,11 @@ def test_a_plain_reader_finds_exactly_the_current_content(
     assert len(table.versions.superseded()) == 2
 
 
-def test_a_folder_with_other_files_is_not_taken_over(spark, tmp_path):
+@pytest.mark.parametrize("name", ["", "notes.txt"])
+def test_other_files_are_not_taken_over(spark, tmp_path, name):
     (tmp_path / "notes.txt").touch()
     with pytest.raises(FileExistsError):
-        PublishedTable(spark, str(tmp_path)).replace(pairs(spark, a=1))
+        PublishedTable(spark, str(tmp_path / name)).replace(pairs(spark, a=1))
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
