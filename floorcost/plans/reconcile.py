@@ -96,4 +96,5 @@ def reconcile_w(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_levels(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where the project report disagrees with the sum of the category report."""
     sources = ReportSources.read(spark, source_dir)
-    return between_levels(category_report(line_report(sources)), project_report(sources))
+    lines = materialize(line_report(sources))
+    return between_levels(category_report(lines), project_report(sources, lines))

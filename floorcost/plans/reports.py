@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floorcost.operators.joins import pool
 from floorcost.plans import system_w
 from floorcost.plans.comparison import A_VARIANT, LINE, S_VARIANT, Comparison
 from floorcost.plans.sizes import SIZE
@@ -58,12 +59,18 @@ def category_report(lines: DataFrame) -> DataFrame:
     return lines.groupBy("project_uuid", "cpi").agg(*_summary(F.sum))
 
 
-def project_report(sources: ReportSources) -> DataFrame:
+def project_report(sources: ReportSources, lines: DataFrame | None = None) -> DataFrame:
     """One row per project, whose ``_total`` columns hold the greatest line or budget, not a sum.
 
     A greatest value doesn't depend on what it is paired with, so the systems need no join.
+    If the line report is at hand as ``lines``, systems A and W are not read again.
     """
-    rows = Comparison(sources, per_line=False).unmatched()
+    whole = Comparison(sources, per_line=False)
+    if lines is None:
+        rows = whole.unmatched()
+    else:
+        a_and_w = lines.select("project_uuid", *SIZE, *A_COLUMNS, *system_w.UNIT_COSTS)
+        rows = pool(a_and_w, whole.s_rows)
     return rows.groupBy("project_uuid").agg(*_summary(F.max))
 
 
