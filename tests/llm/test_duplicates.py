@@ -101,5 +101,6 @@ def test_bands_find_lines_that_barely_reach_the_threshold(table):
 def test_texts_keep_their_other_lines_in_order(table, built_in_only):
     menu = "Home | About us | Products | Contact | Imprint"
     texts = [f"one\n\n{menu}\n", f"{menu}.\n\ntwo\n  \ntwo\nthree", f"{menu}\n\none", None, " "]
+    texts += [" ".join(prose(1, 3_000)), " ".join(edited(prose(1, 3_000), 1, 40))]
     left = built_in_only(drop_repeated_lines(table(numbered(texts)))).collect()
-    assert dict(left) == {0: texts[0], 1: "\ntwo\n  \nthree", 3: None, 4: " "}
+    assert dict(left) == {0: texts[0], 1: "\ntwo\n  \nthree", 3: None, 4: " ", 5: texts[5]}
