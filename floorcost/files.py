@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -21,8 +22,14 @@ def escape_glob(path: str) -> str:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match ``pattern``."""
+    return sorted(glob_backwards(spark, folder, pattern))
+
+
+def glob_backwards(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The matches from the last name on, each fetched from the JVM only when it is needed."""
     file_system, location = locate(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or ())
+    for found in reversed(file_system.globStatus(location) or ()):
+        yield found.getPath().toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

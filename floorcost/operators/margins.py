@@ -19,6 +19,7 @@ from floorcost.operators.joins import lookup
 from floorcost.workspace import materialize, materialize_and_measure
 
 TOLERANCE = 1e-10
+MAX_SWEEPS = 10_000
 CELLS_IN_ONE_TASK = 500_000
 
 NEWTON_STEPS = 200
@@ -39,11 +40,12 @@ def fit_margins(
     fit, seen = materialize_and_measure(cells.withColumns(start), cells=F.count("*"))
     if seen["cells"] <= CELLS_IN_ONE_TASK:
         fit = materialize(_newton_start(fit, dimensions))
-    while True:
+    for _ in range(MAX_SWEEPS):
         fit, seen = materialize_and_measure(_rake(fit, dimensions), miss=F.max("_miss"))
         if (seen["miss"] or 0) <= TOLERANCE:
             rate = F.col("_fitted") / F.col(exposure)
             return fit.select(*cells.columns, rate.alias("fitted_rate"))
+    raise ArithmeticError(f"margins are still off by {seen['miss']:.1e} after {MAX_SWEEPS} sweeps")
 
 
 def _rake(fit: DataFrame, dimensions: Sequence[str]) -> DataFrame:

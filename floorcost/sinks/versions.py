@@ -35,11 +35,11 @@ class Versions:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(map(self._is_committed, reversed(self._all())))
+        return any(map(self._is_committed, self._newest_first()))
 
     def current(self) -> str:
         """The folder of the newest finished write."""
-        newest = next(filter(self._is_committed, reversed(self._all())), None)
+        newest = next(filter(self._is_committed, self._newest_first()), None)
         if newest is None:
             raise FileNotFoundError(f"nothing has been written to {self.path} yet")
         return newest
@@ -47,7 +47,7 @@ class Versions:
     def superseded(self) -> list[str]:
         """The folders, finished or not, that come before the current one."""
         current = self.current()
-        return [folder for folder in self._all() if folder < current]
+        return sorted(folder for folder in self._newest_first() if folder < current)
 
     @contextmanager
     def write(self, tag: str = "", resume: bool = False) -> Iterator[str]:
@@ -56,7 +56,7 @@ class Versions:
         With ``resume``, the newest folder is taken up again if it is unfinished and has this tag.
         """
         suffix = f"-{tag}" if tag else ""
-        newest = max(self._all(), default=None)
+        newest = next(self._newest_first(), None)
         if resume and newest and newest.endswith(suffix) and not self._is_committed(newest):
             folder = newest
             log.info("resuming %s", folder)
@@ -67,8 +67,8 @@ class Versions:
         files.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
         log.info("committed %s", folder)
 
-    def _all(self) -> list[str]:
-        return files.glob(self.spark, self.path, "version=*")
+    def _newest_first(self) -> Iterator[str]:
+        return files.glob_backwards(self.spark, self.path, "version=*")
 
     def _is_committed(self, folder: str) -> bool:
         return files.exists(self.spark, f"{folder}/{COMMIT_MARKER}")
