@@ -82,7 +82,7 @@ def test_a_session_ends_after_more_than_an_hour(spark, sources):
     saves = [("a", "2024-01-01 09:00"), ("b", "2024-01-01 10:00"), ("c", "2024-01-01 11:01")]
     costs = [("a", 10, False), ("b", 30, False), ("c", 25, False)]
     source_dir = sources(
-        revisions=rows("uuid created_date", *saves, budget_uuid="b"),
+        revisions=rows("uuid created_date", *saves, budget_uuid="b", **{DELETED: False}),
         revision_details=rows(f"revision_uuid final_cost {DELETED}", *costs),
     )
     sessions = s_editing_sessions(spark, source_dir)
