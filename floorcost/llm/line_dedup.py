@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 from itertools import pairwise
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from floorcost.llm.linking import Jaccard, similar_groups
 from floorcost.llm.union_find import find
 from floorcost.operators.joins import lookup
 
+BLANKS = " \t\x0b\x0c\r"
 # In UTF-16 any shingle is found without counting from the start of its line. The rare characters
 # beyond U+FFFF count as two.
 CHAR_BYTES = 2
@@ -64,7 +65,7 @@ def find_repeated_lines(
     lines = (
         identified(documents)
         .select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", F.btrim("line", F.lit(" \t\x0b\x0c\r")))
+        .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
         .withColumn("node", F.xxhash64("line"))
     )
@@ -88,6 +89,12 @@ def find_repeated_lines(
     return repeats.select("place.*", kept).drop("unnamed")
 
 
+def _trimmed(line: Column) -> Column:
+    # Trimming walks through the whole line, so it is left to the few that need it.
+    padded = reduce(or_, map(line.endswith, BLANKS), F.ascii(line) <= ord(" "))
+    return F.when(padded, F.btrim(line, F.lit(BLANKS))).otherwise(line)
+
+
 def _likely_originals(members: DataFrame, contents: DataFrame) -> DataFrame:
     """Each line with the most copied one in its buckets, of which the rest tend to be variants."""
     counted = members.join(contents.select("node", "copies"), "node")
