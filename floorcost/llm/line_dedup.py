@@ -37,8 +37,7 @@ CHAR_BYTES = 2
 SHINGLES_PER_ROW = 32
 # A ring is cleared of repeats as a whole if they are a quarter of this many of its hashes.
 PROBED_HASHES = 12
-# No array of longs is longer than 2 ** 28.
-LONGEST_RING_BITS = 28
+SEARCH_STEPS = 12
 
 
 def find_repeated_lines(
@@ -53,7 +52,8 @@ def find_repeated_lines(
     Lines end at ``\\n``. A line's set is its runs of ``shingle_chars`` characters, trimmed and in
     lower case; a shorter line is one run, and blank lines are left alone. Lines are linked if the
     Jaccard similarity of their full sets reaches ``threshold``. A link of similarity s goes
-    unnoticed with a probability of about (1 - s ** band_rows) ** bands: 2 in 1,000 at 0.8.
+    unnoticed with a probability of about (1 - s ** band_rows) ** bands: 2 in 1,000 at 0.8, and
+    more where lines have under 20 shingles, since their bands overlap.
 
     Of all that links reach, the first line of the smallest ``doc_id`` is kept, in all rows that
     repeat that document. Null ids come last, and the text's hash decides between equal ids.
@@ -115,21 +115,22 @@ def _starts(count: Column, step: int) -> Column:
     return F.sequence(F.lit(1), count * CHAR_BYTES, F.lit(step * CHAR_BYTES))
 
 
-def _hash_at(wide: Column, start: Column | int, chars: int) -> Column:
-    return F.xxhash64(F.substring(wide, start, chars * CHAR_BYTES))
+def _shingle(wide: Column, start: Column | int, chars: int) -> Column:
+    return F.substring(wide, start, chars * CHAR_BYTES)
 
 
 def _shingles(line: Column, chars: int) -> Column:
     def hash_all(wide: Column) -> Column:
-        return F.transform(_starts(_count(wide, chars), 1), lambda at: _hash_at(wide, at, chars))
+        starts = _starts(_count(wide, chars), 1)
+        return F.transform(starts, lambda at: F.xxhash64(_shingle(wide, at, chars)))
 
     return bind(_wide(line), hash_all)
 
 
 def _rings(wordings: DataFrame, chars: int) -> DataFrame:
-    """Each line's ``_shingles`` in order. Its rows stay together, so regrouping is no shuffle."""
+    """Each line's sorted 32-bit hashes. Its rows stay together, so regrouping is no shuffle."""
     wide, stretch, ring = F.col("wide"), F.col("stretch"), F.col("ring")
-    hashes = [_hash_at(stretch, at * CHAR_BYTES + 1, chars) for at in range(SHINGLES_PER_ROW)]
+    hashes = [F.hash(_shingle(stretch, n * CHAR_BYTES + 1, chars)) for n in range(SHINGLES_PER_ROW)]
     left = F.col("count") - ((F.col("start") - 1) / CHAR_BYTES).cast("int")
     stretch_bytes = (SHINGLES_PER_ROW + chars - 1) * CHAR_BYTES
     probe = F.slice(ring, 1, PROBED_HASHES)
@@ -139,7 +140,8 @@ def _rings(wordings: DataFrame, chars: int) -> DataFrame:
         .withColumn("count", _count(wide, chars))
         .withColumn("start", F.explode(_starts(F.col("count"), SHINGLES_PER_ROW)))
         .withColumn("stretch", F.substring(wide, F.col("start"), stretch_bytes))
-        .select("node", F.slice(F.array(*hashes), 1, left).alias("hashes"))
+        .select("node", F.array(*hashes).alias("hashes"), left.alias("left"))
+        .selectExpr("node", "if(left < size(hashes), slice(hashes, 1, left), hashes) AS hashes")
         .groupBy("node")
         .agg(F.sort_array(F.flatten(F.collect_list("hashes"))).alias("ring"))
         .withColumn("ring", F.when(repetitive, F.array_distinct(ring)).otherwise(ring))
@@ -148,10 +150,13 @@ def _rings(wordings: DataFrame, chars: int) -> DataFrame:
 
 def _bands(rings: DataFrame, bands: int, rows: int) -> DataFrame:
     """``node`` and ``bucket``: a hash of the ``rows`` distinct hashes after each fixed point."""
-    points = (F.lit((band << 64) // bands - (1 << 63)).cast("long") for band in range(bands))
-    found = rings.select("*", F.explode(F.array(*points)).alias("point"), F.lit(0).alias("at"))
-    # A binary search for the number of hashes before the point.
-    for step in (1 << power for power in reversed(range(LONGEST_RING_BITS))):
+    points = (F.lit((band << 32) // bands - (1 << 31)) for band in range(bands))
+    # How many hashes lie before the point: by a binary search, or for very long lines by sorting.
+    by_sorting = F.expr("int(array_position(sort_array(concat(ring, array(point))), point)) - 1")
+    found = rings.withColumn("point", F.explode(F.array(*points))).withColumn(
+        "at", F.when(F.size("ring") >= 1 << SEARCH_STEPS, by_sorting).otherwise(0)
+    )
+    for step in (1 << power for power in reversed(range(SEARCH_STEPS))):
         further = f"at + if(get(ring, at + {step - 1}) < point, {step}, 0) AS at"
         found = found.selectExpr("node", "ring", "point", further)
 
