@@ -97,10 +97,11 @@ def _trimmed(line: Column) -> Column:
 
 def _likely_originals(members: DataFrame, contents: DataFrame) -> DataFrame:
     """Each line with the most copied one in its buckets, of which the rest tend to be variants."""
-    counted = members.join(contents.select("node", "copies"), "node")
-    heads = counted.groupBy("bucket").agg(F.max(F.struct("copies", "node")).alias("head"))
+    ranks = contents.select("node", (F.col("copies") + F.col("node") / 2.0**65).alias("rank"))
+    heads = members.join(ranks, "node").groupBy("bucket")
+    heads = heads.agg(F.max_by("node", "rank").alias("head"), F.max("rank").alias("rank"))
     by_line = lookup(members, heads, "bucket").groupBy(F.col("node").alias("a"))
-    return by_line.agg(F.max("head")["node"].alias("b"))
+    return by_line.agg(F.max_by("head", "rank").alias("b"))
 
 
 def _wide(line: Column) -> Column:

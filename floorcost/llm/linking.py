@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorcost.llm.columns import bind
+from floorcost.llm.columns import bind, settle
 from floorcost.llm.corpus import store
 from floorcost.llm.union_find import find, union_find
 from floorcost.operators.joins import lookup, spread, tiled_join
@@ -21,7 +21,7 @@ from floorcost.operators.joins import lookup, spread, tiled_join
 # A bucket with more members than this is a crowd.
 FEW = 8
 SETS_PER_TILE = 500
-BITMAP_WORDS = 16
+BITMAP = [f"bits_{word}" for word in range(16)]
 
 
 class Jaccard:
@@ -109,7 +109,7 @@ def _sharing_enough(crowded: DataFrame, contents: DataFrame, similarity: Jaccard
 
     This dissolves the crowds that form around a passage which many different texts share. A node
     that stays has its ``buckets``, the ``minor`` ones where its group is not the largest, its
-    ``content``, and the ``size``, the ``shared`` elements and the ``bitmap`` of its set.
+    ``content``, and the ``size``, the ``shared`` elements and the ``BITMAP`` of its set.
     """
     minor = F.collect_list(F.when(F.col("root") != F.col("largest"), F.col("bucket")))
     nodes = crowded.groupBy("node", "root").agg(
@@ -137,29 +137,34 @@ def _sharing_enough(crowded: DataFrame, contents: DataFrame, similarity: Jaccard
 
 def _bitmaps(elements: DataFrame) -> DataFrame:
     """Every element flips one bit, so two sets differ in at least as many elements as bits."""
-    word = F.pmod(F.shiftright("element", 6), F.lit(BITMAP_WORDS)).alias("word")
-    words = [F.bit_xor(F.expr(f"if(word = {at}, bits, 0)")) for at in range(BITMAP_WORDS)]
+    word = F.pmod(F.shiftright("element", 6), F.lit(len(BITMAP))).alias("word")
+    words = [F.expr(f"bit_xor(if(word = {n}, bits, 0)) AS {name}") for n, name in enumerate(BITMAP)]
     return (
         elements.groupBy("node", word)
         .agg(F.expr("bit_xor(shiftleft(1L, int(element & 63))) AS bits"))
         .groupBy("node")
-        .agg(F.array(*words).alias("bitmap"))
+        .agg(*words)
     )
 
 
 def _links_within_crowds(nodes: DataFrame, similarity: Jaccard) -> DataFrame:
     """Hold each bucket's smaller groups against its other members, in tiles of bounded size."""
-    whole = F.struct(*nodes.columns)
-    left = nodes.select(F.explode("minor").alias("bucket"), whole.alias("a"))
-    right = nodes.select(F.explode("buckets").alias("bucket"), whole.alias("b"))
-    right = lookup(right, left.select("bucket").distinct(), "bucket", "semi")
-
-    a, b, bucket = F.col("a"), F.col("b"), F.col("bucket")
-    flipped = (F.bit_count(a.bitmap[at].bitwiseXOR(b.bitmap[at])) for at in range(BITMAP_WORDS))
-    most_common = F.least(a.shared, b.shared, F.shiftright(a.size + b.size - sum(flipped), 1))
-    possible = similarity.reached_by(most_common, a.size, b.size)
-    one_way = (a.node < b.node) | ~F.array_contains(b.minor, bucket)
-    first_meeting = F.array_min(F.array_intersect(a.buckets, b.buckets)) == bucket
-    due = (a.root != b.root) & possible & one_way & first_meeting
-    met = tiled_join(left, right, "bucket", SETS_PER_TILE)
-    return met.where(due & similarity.links(a.content, b.content)).select(a.root, b.root)
+
+    def side(prefix: str, buckets: str) -> DataFrame:
+        renamed = (F.col(name).alias(f"{prefix}_{name}") for name in nodes.columns)
+        return nodes.select(F.explode(buckets).alias("bucket"), *renamed)
+
+    left = side("a", "minor")
+    right = lookup(side("b", "buckets"), left.select("bucket").distinct(), "bucket", "semi")
+    flipped = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in BITMAP)
+    most_common = F.expr(f"least(a_shared, b_shared, (a_size + b_size - ({flipped})) div 2)")
+    possible = (
+        tiled_join(left, right, "bucket", SETS_PER_TILE)
+        .where("a_root != b_root")
+        .where(similarity.reached_by(most_common, F.col("a_size"), F.col("b_size")))
+        .where("a_node < b_node OR NOT array_contains(b_minor, bucket)")
+        .where("array_min(array_intersect(a_buckets, b_buckets)) = bucket")
+    )
+    # Kept out of the join, the exact check leaves the cheap bounds in generated code.
+    checked = settle(possible, "linked", similarity.links(F.col("a_content"), F.col("b_content")))
+    return checked.where("linked").select("a_root", "b_root")
