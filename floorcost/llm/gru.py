@@ -38,6 +38,8 @@ SHAPES = {
     "member_bias": (CLASSES, CLASS_SIZE, 1),
 }
 SIZES = [math.prod(shape) for shape in SHAPES.values()]
+# The gates' sigmoid is taken as (1 + tanh(x / 2)) / 2, which can't overflow.
+HALVED = np.array([0.5, 0.5, 1], np.float32).reshape(3, 1, 1)
 
 
 def unpack(weights: np.ndarray) -> SimpleNamespace:
@@ -59,46 +61,61 @@ def initial_weights(counts: np.ndarray, seed: int) -> np.ndarray:
 
 def _advance(w: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
     """Run a window of (steps, lanes) inputs, keeping what backpropagation needs."""
-    gates = np.take(w.embedding @ w.input + w.bias, inputs, axis=1)
-    goes_on = (inputs != END)[..., None].astype(state.dtype)
+    gates = np.take(w.embedding @ (w.input * HALVED) + w.bias * HALVED, inputs, axis=1)
+    recurrent, fresh = w.recurrent * HALVED, inputs == END
     before, recalled, after = np.empty_like(gates)
     for step in range(len(inputs)):
-        state = np.multiply(state, goes_on[step], out=before[step])
-        fed, gate = state @ w.recurrent, gates[:, step]
-        gate[:2] = 0.5 + 0.5 * np.tanh(0.5 * (gate[:2] + fed[:2]))
-        gate[2] = np.tanh(gate[2] + gate[0] * fed[2])
-        recalled[step] = fed[2]
-        after[step] = state = gate[2] + gate[1] * (state - gate[2])
-    return SimpleNamespace(
-        gates=gates, goes_on=goes_on, before=before, recalled=recalled, after=after
-    )
-
-
-def _softmax(logits: np.ndarray, chosen: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Turn columns of logits into probabilities in place, and give the log of the chosen ones."""
+        before[step] = state
+        before[step][fresh[step]] = 0
+        fed, both, candidate = before[step] @ recurrent, gates[:2, step], gates[2, step]
+        both += fed[:2]
+        np.tanh(both, out=both)
+        both += 1
+        reset, update = np.multiply(both, 0.5, out=both)
+        candidate += np.multiply(reset, fed[2], out=recalled[step])
+        np.tanh(candidate, out=candidate)
+        state = np.subtract(before[step], candidate, out=after[step])
+        state *= update
+        state += candidate
+    return SimpleNamespace(gates=gates, fresh=fresh, before=before, recalled=recalled, after=after)
+
+
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray, leave_errors: bool) -> np.ndarray:
+    """The log-probability of each column's chosen row.
+
+    ``logits`` is used up, and can be left holding the probabilities less 1 at the chosen rows.
+    """
+    cells = chosen * len(chosen) + np.arange(len(chosen))
     logits -= logits.max(axis=0)
-    picked = logits[chosen]
-    totals = np.exp(logits, out=logits).sum(axis=0)
-    logits /= totals
+    picked = logits.take(cells)
+    totals = np.ones(len(logits), logits.dtype) @ np.exp(logits, out=logits)
+    if leave_errors:
+        logits *= 1 / totals
+        logits.ravel()[cells] -= 1
     return picked - np.log(totals)
 
 
-def _predict(w: SimpleNamespace, states: np.ndarray, targets: np.ndarray) -> SimpleNamespace:
+def _predict(
+    w: SimpleNamespace, states: np.ndarray, targets: np.ndarray, with_errors: bool = False
+) -> SimpleNamespace:
     """Both softmaxes for all states, in the ``order`` of their targets' classes."""
     order = np.argsort((targets // CLASS_SIZE).astype(np.uint8), kind="stable")
-    states, (classes, members) = states[order], np.divmod(targets[order], CLASS_SIZE)
+    classes, members = np.divmod(targets[order], CLASS_SIZE)
     edges = np.searchsorted(classes, np.arange(CLASSES + 1)).tolist()
     groups = [(at, slice(*ends)) for at, ends in enumerate(pairwise(edges)) if ends[0] < ends[1]]
-    of_class = w.to_class @ states.T + w.class_bias
+    # A last row of ones lets the products add the biases.
+    columns = np.ones((HIDDEN + 1, len(order)), states.dtype)
+    columns[:-1] = states.take(order, axis=0).T
+    of_class = np.hstack([w.to_class, w.class_bias]) @ columns
     of_member = np.empty((CLASS_SIZE, len(order)), states.dtype)
-    for at, rows in groups:
-        of_member[:, rows] = w.to_member[at] @ states[rows].T + w.member_bias[at]
-    each, logs = np.arange(len(order)), np.empty(len(order), states.dtype)
-    logs[order] = _softmax(of_class, (classes, each)) + _softmax(of_member, (members, each))
-    of_class[classes, each] -= 1
-    of_member[members, each] -= 1
+    to_member = np.dstack([w.to_member, w.member_bias])
+    for at, some in groups:
+        np.matmul(to_member[at], columns[:, some], out=of_member[:, some])
+    logs = np.empty(len(order), states.dtype)
+    logs[order] = _log_softmax(of_class, classes, with_errors)
+    logs[order] += _log_softmax(of_member, members, with_errors)
     return SimpleNamespace(
-        logs=logs, order=order, states=states, groups=groups, errors=(of_class, of_member)
+        logs=logs, order=order, states=columns.T, groups=groups, errors=(of_class, of_member)
     )
 
 
@@ -109,36 +126,40 @@ def gradient(
     slopes = np.zeros_like(weights)
     w, d = unpack(weights), unpack(slopes)
     run = _advance(w, inputs, state)
-    out = _predict(w, run.after.reshape(-1, HIDDEN), targets.ravel())
+    out = _predict(w, run.after.reshape(-1, HIDDEN), targets.ravel(), with_errors=True)
 
     of_class, of_member = out.errors
-    d.to_class[:], d.class_bias[:, 0] = of_class @ out.states, of_class.sum(axis=1)
+    d.to_class[:], d.class_bias[:] = np.hsplit(of_class @ out.states, [HIDDEN])
+    d_members = np.zeros((CLASSES, CLASS_SIZE, HIDDEN + 1), weights.dtype)
     d_sorted = of_class.T @ w.to_class
-    for at, rows in out.groups:
-        errors = of_member[:, rows]
-        d.to_member[at], d.member_bias[at, :, 0] = errors @ out.states[rows], errors.sum(axis=1)
-        d_sorted[rows] += errors.T @ w.to_member[at]
+    for at, some in out.groups:
+        np.matmul(of_member[:, some], out.states[some], out=d_members[at])
+        d_sorted[some] += of_member[:, some].T @ w.to_member[at]
+    d.to_member[:], d.member_bias[:] = np.dsplit(d_members, [HIDDEN])
     d_after = np.empty_like(run.after)
     d_after.reshape(-1, HIDDEN)[out.order] = d_sorted
 
-    d_gates, d_fed = np.empty((2, *run.gates.shape), weights.dtype)
+    # Each step's gates are needed for the last time here, and make room for their gradients.
     backward, d_state = np.ascontiguousarray(w.recurrent.swapaxes(1, 2)), 0
+    d_fed = np.empty_like(run.gates[:, 0])
     for step in reversed(range(len(inputs))):
         (reset, update, candidate), d_state = run.gates[:, step], d_state + d_after[step]
         d_kept = d_state * update
-        d_gates[2, step] = d_candidate = (d_state - d_kept) * (1 - candidate * candidate)
-        d_fed[2, step] = d_candidate * reset
-        d_fed[1, step] = d_kept * (run.before[step] - candidate) * (1 - update)
-        d_fed[0, step] = d_fed[2, step] * run.recalled[step] * (1 - reset)
-        d_state = (d_kept + (d_fed[:, step] @ backward).sum(axis=0)) * run.goes_on[step]
-    d_gates[:2] = d_fed[:2]
-
-    d_gates, symbols = d_gates.reshape(3, -1, HIDDEN), inputs.ravel()
-    d.recurrent[:] = run.before.reshape(-1, HIDDEN).T @ d_fed.reshape(3, -1, HIDDEN)
-    d.input[:] = w.embedding[symbols].T @ d_gates
+        np.multiply(d_kept, run.before[step] - run.after[step], out=d_fed[1])
+        d_candidate = np.multiply(d_state - d_kept, 1 - candidate * candidate, out=candidate)
+        np.multiply(d_candidate, reset, out=d_fed[2])
+        np.multiply(d_candidate - d_fed[2], run.recalled[step], out=d_fed[0])
+        run.gates[:2, step] = d_fed[:2]
+        d.recurrent += run.before[step].T @ d_fed
+        d_state = sum(d_fed @ backward, d_kept)
+        d_state[run.fresh[step]] = 0
+
+    d_gates, symbols = run.gates.reshape(3, -1, HIDDEN), inputs.ravel()
+    d.input[:] = w.embedding.take(symbols, axis=0).T @ d_gates
     d.bias[:] = np.ones((1, len(symbols)), weights.dtype) @ d_gates
-    for column, by_input in enumerate((w.input @ d_gates.swapaxes(1, 2)).sum(axis=0)):
-        d.embedding[:, column] = np.bincount(symbols, by_input, SYMBOLS)
+    d_inputs = sum(d_gates @ np.ascontiguousarray(w.input.swapaxes(1, 2)))
+    for column in range(EMBEDDING):
+        d.embedding[:, column] = np.bincount(symbols, d_inputs[:, column], SYMBOLS)
     return slopes / targets.size, run.after[-1]
 
 
