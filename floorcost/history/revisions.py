@@ -73,24 +73,33 @@ def editing_sessions(
     a session together nor supplies a total.
 
     ``total_change`` is what the whole session did to the total; a budget starts from 0.
+
+    No session can end inside a stretch of time as long as ``pause``, so saves are first merged per
+    stretch. However often a budget is saved, an hour's pause leaves it at most 24 rows a day.
     """
+    if pause <= timedelta(0):
+        raise ValueError("pause must be positive")
     saves = with_totals(revisions.where(is_live() & F.isnotnull("created_date")), details)
-    budget, order = ["budget_uuid"], ["created_date", "revision_uuid"]
-    continues = F.col("created_date") - F.col("created_date_before") <= F.lit(pause)
-    steps = in_order(saves, budget, order, neighbors=["created_date", "total"]).select(
-        *saves.columns,
-        (F.col("total") - or_zero("total_before")).alias("change"),
-        F.when(continues, 0).otherwise(1).alias("starts"),
+    elapsed = F.expr("created_date - TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    stretches = saves.groupBy("budget_uuid", F.call_function("div", elapsed, F.lit(pause))).agg(
+        F.min("created_date").alias("started_at"),
+        F.count("*").alias("saves"),
+        F.max(F.struct("created_date", "revision_uuid", "total")).alias("last"),
     )
+    in_time = Window.partitionBy("budget_uuid").orderBy("started_at")
+    before = F.lag("last").over(in_time)
+    continues = F.col("started_at") - before.created_date <= F.lit(pause)
+    change = F.col("last.total") - or_zero(before.total)
     return (
-        in_order(steps, budget, order, sums=["starts"])
-        .groupBy("budget_uuid", F.col("starts_running").alias("session"))
+        stretches.withColumns({"change": change, "starts": F.when(continues, 0).otherwise(1)})
+        .withColumn("session", F.sum("starts").over(in_time))
+        .groupBy("budget_uuid", "session")
         .agg(
-            F.min("created_date").alias("started_at"),
-            F.max("created_date").alias("ended_at"),
-            F.count("*").alias("saves"),
-            F.max_by("revision_uuid", "position").alias("last_revision_uuid"),
-            F.max_by("total", "position").alias("total"),
+            F.min("started_at").alias("started_at"),
+            F.max("last").created_date.alias("ended_at"),
+            F.sum("saves").alias("saves"),
+            F.max("last").revision_uuid.alias("last_revision_uuid"),
+            F.max("last").total.alias("total"),
             total("change").alias("total_change"),
         )
     )
