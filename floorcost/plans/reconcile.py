@@ -22,6 +22,7 @@ from floorcost.workspace import materialize
 
 LEVEL_MEASURES = ("at_budget_line", "sg_budget", "jcr_actuals", "jcr_projected")
 HALF_A_CENT = 0.005
+FINE_MONEY = "decimal(38,10)"
 
 
 def against_source(
@@ -29,13 +30,14 @@ def against_source(
 ) -> DataFrame:
     """Per project and measure, the total of the translated ``source`` and of the line report.
 
-    A unit cost times the area is a source amount again, up to floating-point error. Taking each
-    product to the cent recovers it, so the sums are exact however many lines a project has.
+    A unit cost times the area is a source amount again, up to floating-point error. The products
+    are added as decimals, so that their order doesn't matter, and only the sum goes to the cent.
     """
     booked = source.groupBy("project_code").agg(*(total(m).alias(f"{m}_source") for m in measures))
     area = F.col("project_total_usf")
+    amounts = {m: (F.col(f"{m}_per_usf") * area).cast(FINE_MONEY) for m in measures}
     shown = lines.groupBy("project_uuid").agg(
-        *(total(money(F.col(f"{m}_per_usf") * area)).alias(f"{m}_report") for m in measures)
+        *(money(F.sum(amount)).alias(f"{m}_report") for m, amount in amounts.items())
     )
     per_measure = [
         F.struct(
