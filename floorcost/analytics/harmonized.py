@@ -12,6 +12,7 @@ from floorcost.functions.text import clean_category, clean_item
 from floorcost.operators.joins import lookup, pool
 from floorcost.plans import system_a, system_s
 from floorcost.plans.comparison import LINE
+from floorcost.plans.gathering import PLACE, Gathering
 from floorcost.plans.sizes import sized_projects
 from floorcost.sources import ReportSources
 
@@ -42,15 +43,17 @@ def harmonize(sources: ReportSources, by: Sequence[str] = LINE) -> DataFrame:
     )
     exact_sums = [money(F.sum(amount)).alias(amount) for amount in EXACT_AMOUNTS]
     by_code = pool(a_rows, w_rows).groupBy("project_code", *by).agg(*exact_sums)
-    by_project = lookup(by_code, sized_projects(sources.projects, sources.floors), "project_code")
 
-    quotes = system_s.best_quotes(sources.fx)
-    s_rows = system_s.unit_cost_lines(
-        sources.budgets, sources.revisions, sources.revision_details, quotes, sources.floors
-    ).withColumn("s_budget", F.col("sg_budget_per_usf") * F.col("project_total_usf"))
+    gathering = Gathering(sources, w_rows)
+    s_budget = F.col("sg_budget_per_usf") * F.col("project_total_usf")
+    s_rows = gathering.s_lines(system_s.best_quotes(sources.fx)).withColumn("s_budget", s_budget)
+    if "line_item" in by:
+        rows, place = gathering.by_project(by_code, s_rows, clean_item("line_item")), PLACE
+    else:
+        projects = sized_projects(sources.projects, sources.floors)
+        rows, place = pool(lookup(by_code, projects, "project_code"), s_rows), ()
     return (
-        pool(by_project, s_rows)
-        .groupBy("project_uuid", *(CLEANING[name](name).alias(name) for name in by))
+        rows.groupBy(*place, "project_uuid", *(CLEANING[name](name).alias(name) for name in by))
         .agg(*exact_sums, F.sum("s_budget").alias("s_budget"))
         .select("project_uuid", *by, *AMOUNTS)
     )

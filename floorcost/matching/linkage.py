@@ -10,18 +10,20 @@ do show how often it occurs by chance, and what the unmatched lines have beyond
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floorcost.analytics.harmonized import harmonize
 from floorcost.functions.text import DEFAULT_CATEGORY, order_number, wording
 from floorcost.operators.edit_distance import close_pairs
 from floorcost.operators.grouping import top
-from floorcost.operators.joins import lookup, pool
+from floorcost.operators.joins import lookup, pool, sifted
+from floorcost.plans.comparison import LINE
 from floorcost.sources import ReportSources
 from floorcost.workspace import materialize, materialize_and_measure
 
-COST_LINE = ["project_uuid", "cpi", "line_item"]
+# Lines travel under a 64-bit digest of the project's uuid, which would be most of their bytes.
+COST_LINE = ["project", "cpi", "line_item"]
 MAX_EDITS = 2
 MIN_PROBABILITY = 0.5
 # A cost line fits into a budget line while its own budget is at most this multiple of it.
@@ -49,9 +51,9 @@ def _word_sets(texts: DataFrame, side: str, less_one: bool, *keep: str) -> DataF
     all_words = F.aggregate(hashes, F.lit(0).cast("long"), lambda key, word: key.bitwiseXOR(word))
     keyed = texts.withColumns({side: F.col("text"), "key": all_words})
     if not less_one:
-        return keyed.select("project_uuid", side, "key", *keep)
+        return keyed.select("project", side, "key", *keep)
     return keyed.select("*", F.posexplode(hashes).alias("at", "word")).selectExpr(
-        "project_uuid", side, "key ^ word AS key", "if(at = 0, 'leading', 'later') AS place", *keep
+        "project", side, "key ^ word AS key", "if(at = 0, 'leading', 'later') AS place", *keep
     )
 
 
@@ -60,7 +62,7 @@ def _replaced_words(lines: DataFrame, spent: DataFrame) -> DataFrame:
 
     Of the budget lines in one category that differ in the same place, the largest fits best.
     """
-    block, long = ["project_uuid", "numbers", "key"], F.size(F.split("text", " ")) > 2
+    block, long = ["project", "numbers", "key"], F.size(F.split("text", " ")) > 2
     budgeted = lines.where("budgeted").withColumn("text", F.col("wording")).where(long)
     offered = (
         _word_sets(budgeted, "left", True, "numbers", "cpi", "budget")
@@ -68,7 +70,7 @@ def _replaced_words(lines: DataFrame, spent: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("budget", "left"))["left"].alias("left"))
     )
     alike = lookup(_word_sets(spent.where(long), "right", True, "numbers"), offered, block)
-    return alike.withColumn("difference", F.lit(REPLACED))
+    return alike.where(F.col("left") != F.col("right")).withColumn("difference", F.lit(REPLACED))
 
 
 def similar_wordings(lines: DataFrame) -> DataFrame:
@@ -76,21 +78,23 @@ def similar_wordings(lines: DataFrame) -> DataFrame:
 
     Another number names another product, so it is neither a typo nor a replaced word.
     """
+    # Stored in this order, equal texts of different projects compress in every later shuffle.
     texts = materialize(
         lines.where("wording != ''")
-        .groupBy("project_uuid", "numbers", F.col("wording").alias("text"))
+        .groupBy("project", "numbers", F.col("wording").alias("text"))
         .agg(F.max("budgeted").alias("budgeted"), F.max("spent").alias("spent"))
+        .sortWithinPartitions("text")
     )
     budgeted, spent = texts.where("budgeted"), texts.where("spent")
-    misspelled = close_pairs(budgeted, spent, ["project_uuid", "numbers"], MAX_EDITS)
+    misspelled = close_pairs(budgeted, spent, ["project", "numbers"], MAX_EDITS)
     found = [misspelled.withColumn("difference", F.concat(F.lit("edits: "), "distance"))]
     for difference, (budget_loses, cost_loses) in WORD_DIFFERENCES.items():
         offered = _word_sets(budgeted, "left", budget_loses)
-        alike = lookup(_word_sets(spent, "right", cost_loses), offered, ["project_uuid", "key"])
+        alike = lookup(_word_sets(spent, "right", cost_loses), offered, ["project", "key"])
         found.append(alike.withColumn("difference", F.lit(difference)))
     slightest = F.min(F.concat_ws(", ", "difference", "place"))
-    pairs = pool(*found, _replaced_words(lines, spent)).groupBy("project_uuid", "left", "right")
-    return pairs.agg(slightest).toDF("project_uuid", "budget_wording", "wording", "difference")
+    pairs = pool(*found, _replaced_words(lines, spent)).groupBy("project", "left", "right")
+    return pairs.agg(slightest).toDF("project", "budget_wording", "wording", "difference")
 
 
 def _with_marks(lines: DataFrame) -> DataFrame:
@@ -99,27 +103,51 @@ def _with_marks(lines: DataFrame) -> DataFrame:
     return lines.select("*", F.posexplode(marks).alias("kind", "mark")).dropna(subset="mark")
 
 
+def _targets(lines: DataFrame) -> DataFrame:
+    """Each budget line once, under the widest of its marks among whose lines it is the largest.
+
+    A cost line that shares a narrower mark with it also has that one.
+    """
+    alike = ["project", "budget_wording", "cpi"]
+
+    def largest(*by: str) -> Column:
+        ranked = Window.partitionBy(*by).orderBy(F.desc("budget"), F.desc("line_item"))
+        return F.row_number().over(ranked) == 1
+
+    leads_order = F.isnotnull("number") & largest(*alike, "number")
+    return (
+        lines.where("budgeted")
+        .withColumnRenamed("wording", "budget_wording")
+        .repartition("project", "budget_wording")
+        .withColumn("number", order_number("line_item"))
+        .withColumn("kind", F.when(largest(*alike), 0).when(leads_order, 1).otherwise(2))
+        .selectExpr(
+            "project",
+            "budget_wording",
+            "kind",
+            "array('', number, line_item)[kind] AS mark",
+            "struct(budget, cpi AS budget_cpi, line_item AS budget_item) AS target",
+        )
+    )
+
+
 def compare_candidates(lines: DataFrame) -> DataFrame:
     """Each cost line beside the similar budget lines, its ``target``s, with the evidence for each.
 
     Every budget line can be reached by its text and by its order number. Among those that offer
     a cost line the very same evidence, none can beat the largest, so the others are not listed.
     """
-    target = F.expr("max(struct(budget, cpi AS budget_cpi, line_item AS budget_item)) AS target")
-    targets = (
-        _with_marks(lines.where("budgeted"))
-        .groupBy("project_uuid", F.col("wording").alias("budget_wording"), "kind", "mark", "cpi")
-        .agg(target)
-        .drop("cpi")
-    )
-    offered = lookup(targets, similar_wordings(lines), ["project_uuid", "budget_wording"])
-    met = lookup(
-        _with_marks(lines.where("spent")), offered, ["project_uuid", "wording", "kind", "mark"]
-    )
+    targets, key = _targets(lines), ["project", "wording", "kind", "mark"]
+    offered = targets.join(similar_wordings(lines), ["project", "budget_wording"])
+    # Few budget lines stand under a narrow mark, so few cost lines need to look there.
+    sought, narrow = _with_marks(lines.where("spent")), F.col("kind") > 0
+    slot = F.xxhash64("project", "kind", "mark")
+    asked, taken = (rows.where(narrow).withColumn("slot", slot) for rows in (sought, targets))
+    met = lookup(pool(sought.where(~narrow), sifted(asked, taken, "slot")), offered, key)
     own, other = F.col("cpi"), F.col("target.budget_cpi")
     shared = (
-        F.when(F.col("kind") == 2, "text")
-        .when(F.col("kind") == 1, "order number")
+        F.when(F.col("line_item") == F.col("target.budget_item"), "text")
+        .when(order_number("line_item") == order_number("target.budget_item"), "order number")
         .when(F.col("wording") == F.col("budget_wording"), "wording")
         .otherwise("less")
     )
@@ -135,7 +163,7 @@ def compare_candidates(lines: DataFrame) -> DataFrame:
         .otherwise("beyond")
     )
     truth = F.when(F.col("budgeted"), (shared == "text") & (own == other))
-    return top(met, [*COST_LINE, "target"], [F.desc("kind")], 1).select(
+    return met.select(
         *COST_LINE,
         "target",
         "difference",
@@ -183,6 +211,7 @@ def link_lines(harmonized: DataFrame) -> DataFrame:
     """
     budget = F.coalesce(F.col("a_budget").cast("double"), "s_budget")
     described = {
+        "project": F.when(F.isnotnull("project_uuid"), F.xxhash64("project_uuid")),
         "wording": wording("line_item"),
         "numbers": F.trim(F.regexp_replace(wording("line_item"), r"\P{N}+", " ")),
         "budget": budget,
@@ -208,11 +237,11 @@ def link_lines(harmonized: DataFrame) -> DataFrame:
         "probability": F.when(exact, 1.0).otherwise(F.col("probability")),
         "target": F.when(exact, itself).when(likely, F.col("target")),
     }
+    spent = lines.where("spent")
     return (
-        lines.where("spent")
-        .join(best, COST_LINE, "left")
+        pool(spent.where(exact), spent.where(~exact).join(best, COST_LINE, "left"))
         .withColumns(decided)
-        .select(*COST_LINE, "w_projected", "w_paid", "link", "probability", "target.*")
+        .select("project_uuid", *LINE, "w_projected", "w_paid", "link", "probability", "target.*")
     )
 
 

@@ -61,11 +61,16 @@ def _meet(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _split_by_length(left: DataFrame, right: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    length = F.length("rest")
-    within_reach = left.withColumn("length", F.explode(F.sequence(length - limit, length + limit)))
+    """Block by ranges of lengths so wide that at most two are within reach of a left text."""
+
+    def length_range(longer_by: int) -> Column:
+        return F.floor((F.length("rest") + longer_by) / max(2 * limit, 1))
+
+    reach = F.sequence(length_range(-limit), length_range(limit))
+    within_reach = left.withColumn("length", F.explode(reach))
     return (
         within_reach.withColumn("block", F.xxhash64("block", "length")).drop("length"),
-        right.withColumn("block", F.xxhash64("block", length)),
+        right.withColumn("block", F.xxhash64("block", length_range(0))),
     )
 
 
