@@ -3,6 +3,7 @@
 No two members of a bucket that are similar enough end in different groups, yet a large bucket's
 pairs are never listed. A few likely pairs per member are checked first, which unites any number of
 near copies. Only where a bucket then still holds several groups are these held against each other.
+Every pair meets a bound on the outlines of its sets before the sets themselves are compared.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from floorcost.llm.columns import bind, settle
+from floorcost.llm.columns import settle
 from floorcost.llm.corpus import store
 from floorcost.llm.union_find import find, union_find
 from floorcost.operators.joins import lookup, spread, tiled_join
@@ -22,6 +23,8 @@ from floorcost.operators.joins import lookup, spread, tiled_join
 FEW = 8
 SETS_PER_TILE = 500
 BITMAP = [f"bits_{word}" for word in range(16)]
+# Bitmaps show most of this many differences. Beyond a quarter of their bits, too many cancel out.
+VISIBLE_DIFFERENCES = 64 * len(BITMAP) // 4
 
 
 class Jaccard:
@@ -38,15 +41,28 @@ class Jaccard:
         weighted = common.cast("long") * (self.part + self.whole)
         return weighted >= (size.cast("long") + other_size) * self.part
 
-    def links(self, content: Column, other_content: Column) -> Column:
-        def compare(both: Column) -> Column:
-            # Repeats only overstate the sizes, so they need removing only if the pair fails.
-            rough = F.size(both[0]), F.size(both[1])
-            exact = F.size(F.array_distinct(both[0])), F.size(F.array_distinct(both[1]))
-            common = F.size(F.array_intersect(both[0], both[1]))
-            return bind(common, lambda n: self.reached_by(n, *rough) | self.reached_by(n, *exact))
+    def leeway(self, size: Column) -> Column:
+        """In how many elements two sets of ``size`` may differ and still be linked."""
+        return size * (2 * (self.whole - self.part) / (self.whole + self.part))
 
-        return bind(F.array(self.elements(content), self.elements(other_content)), compare)
+    def sets(self, contents: DataFrame) -> DataFrame:
+        """Each ``node`` with its ``set``, given ``contents`` that are partitioned by node."""
+        distinct = F.array_distinct(self.elements(F.col("content")))
+        return contents.select("node", distinct.alias("set"))
+
+    def within_reach(self, *limits: str) -> Column:
+        """Whether outlines ``a`` and ``b``, and other ``limits`` on the overlap, allow a link."""
+        flipped = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in BITMAP)
+        sizes = F.col("a_size"), F.col("b_size")
+        by_bits = F.expr(f"shiftright(a_size + b_size - ({flipped}), 1)")
+        return self.reached_by(F.least(*sizes, *limits), *sizes) & self.reached_by(by_bits, *sizes)
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar enough, by the ``content`` and ``size`` of both ends."""
+        both = (self.elements(F.col(f"{end}_content")) for end in "ab")
+        # Kept out of the joins, the exact check leaves the cheap bounds in generated code.
+        counted = settle(pairs, "common", F.size(F.array_intersect(*both)))
+        return counted.where(self.reached_by(F.col("common"), F.col("a_size"), F.col("b_size")))
 
 
 def similar_groups(
@@ -57,30 +73,61 @@ def similar_groups(
     ``members`` has distinct rows of ``node`` and ``bucket``, ``likely`` the pairs ``a`` and ``b``
     to try first, and ``contents`` each ``node`` with its ``content``.
     """
+    outlines = store(_outlines(contents, similarity)).fillna(0, ["size", *BITMAP])
     tried = store(_unordered(likely))
-    roots = union_find(_confirmed(tried, contents, similarity))
+    roots = union_find(_confirmed(tried, outlines, contents, similarity))
 
     divided = store(_in_divided_buckets(members, roots))
     (largest,) = divided.agg(F.max("members")).first()
     if not largest:
         return roots
     untried = _pairs_across_groups(divided.where(F.col("members") <= FEW)).subtract(tried)
-    links = _confirmed(untried, contents, similarity)
+    links = _confirmed(untried, outlines, contents, similarity)
     if largest > FEW:
-        hopeful = _sharing_enough(divided.where(F.col("members") > FEW), contents, similarity)
-        links = links.union(_links_within_crowds(store(hopeful), similarity))
+        hopeful = _hopeful(divided.where(F.col("members") > FEW), outlines, contents, similarity)
+        links = links.union(_links_within_crowds(hopeful, similarity))
     return union_find(links, roots)
 
 
+def _elements(contents: DataFrame, similarity: Jaccard) -> DataFrame:
+    sets = similarity.sets(spread(contents.select("node", "content"), "node"))
+    # A plain explode would compute each set again, to see whether it is empty.
+    return sets.select("node", F.explode_outer("set").alias("element"))
+
+
+def _outlines(contents: DataFrame, similarity: Jaccard) -> DataFrame:
+    """The ``size`` and ``BITMAP`` of each node's set.
+
+    Every element flips one bit, so two sets differ in at least as many elements as bits.
+    """
+    word = F.pmod(F.shiftright("element", 6), F.lit(len(BITMAP))).alias("word")
+    words = [F.expr(f"bit_xor(if(word = {n}, bits, 0)) AS {name}") for n, name in enumerate(BITMAP)]
+    bits = F.expr("bit_xor(shiftleft(1L, int(element & 63))) AS bits")
+    return (
+        _elements(contents, similarity)
+        .groupBy("node", word)
+        .agg(F.count("element").alias("size"), bits)
+        .groupBy("node")
+        .agg(F.sum("size").alias("size"), *words)
+    )
+
+
 def _unordered(pairs: DataFrame) -> DataFrame:
     ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where("a != b").distinct()
 
 
-def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Jaccard) -> DataFrame:
-    for end in ("a", "b"):
-        pairs = lookup(pairs, contents.select("node", "content").toDF(end, f"{end}_content"), end)
-    return pairs.where(similarity.links(F.col("a_content"), F.col("b_content"))).select("a", "b")
+def _confirmed(
+    pairs: DataFrame, outlines: DataFrame, contents: DataFrame, similarity: Jaccard
+) -> DataFrame:
+    def described(rows: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+        for end in "ab":
+            renamed = (f"{end}_{name}" for name in columns)
+            rows = lookup(rows, table.select("node", *columns).toDF(end, *renamed), end)
+        return rows
+
+    possible = described(pairs, outlines, "size", *BITMAP).where(similarity.within_reach())
+    return similarity.links(described(possible, contents, "content")).select("a", "b")
 
 
 def _in_divided_buckets(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -104,46 +151,47 @@ def _pairs_across_groups(few: DataFrame) -> DataFrame:
     return _unordered(listed.withColumn("b", F.explode("b")))
 
 
-def _sharing_enough(crowded: DataFrame, contents: DataFrame, similarity: Jaccard) -> DataFrame:
-    """Rule out the sets with too many elements that no other has, in time linear in their size.
+def _hopeful(
+    crowded: DataFrame, outlines: DataFrame, contents: DataFrame, similarity: Jaccard
+) -> DataFrame:
+    """The members of crowds that may have a link there, with their outline and ``content``.
 
-    This dissolves the crowds that form around a passage which many different texts share. A node
-    that stays has its ``buckets``, the ``minor`` ones where its group is not the largest, its
-    ``content``, and the ``size``, the ``shared`` elements and the ``BITMAP`` of its set.
+    A row has a node's ``buckets``, the ``minor`` ones where its group is not the largest, and a
+    bound on the elements ``shared`` in them. Outlines settle a crowd of few and small sets faster
+    than its elements can be counted. The other crowds are ``hard``, and get a row of their own.
     """
+    large_sets = outlines.where(similarity.leeway(F.col("size")) > VISIBLE_DIFFERENCES)
+    blunt = lookup(crowded, large_sets.select("node"), "node", "semi").groupBy("bucket").count()
+    hard = (F.col("members") > SETS_PER_TILE) | F.col("count").isNotNull()
     minor = F.collect_list(F.when(F.col("root") != F.col("largest"), F.col("bucket")))
-    nodes = crowded.groupBy("node", "root").agg(
-        F.collect_list("bucket").alias("buckets"), minor.alias("minor")
+    nodes = (
+        lookup(crowded, blunt.where(F.col("count") > FEW), "bucket", "left")
+        .groupBy("node", "root", hard.alias("hard"))
+        .agg(F.collect_list("bucket").alias("buckets"), minor.alias("minor"))
     )
-    distinct = F.array_distinct(similarity.elements(F.col("content")))
-    nodes = store(spread(lookup(nodes, contents, "node")).withColumn("set", distinct))
-    elements = nodes.select("node", F.explode("set").alias("element"))
+    nodes = store(nodes.join(outlines, "node").join(contents.select("node", "content"), "node"))
+    easy, rest = nodes.where("NOT hard").withColumn("shared", F.col("size")), nodes.where("hard")
+    return easy if rest.isEmpty() else easy.unionByName(store(_sharing_enough(rest, similarity)))
+
+
+def _sharing_enough(nodes: DataFrame, similarity: Jaccard) -> DataFrame:
+    """Rule out the sets with too many elements that no other has, in time linear in their size.
+
+    This dissolves the crowds that form around a passage which many different texts share.
+    """
     own = (
-        elements.groupBy("element")
+        _elements(nodes, similarity)
+        .groupBy("element")
         .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
         .where("holders = 1")
         .groupBy("node")
         .agg(F.count("*").alias("own"))
     )
     return (
-        nodes.withColumn("size", F.size("set"))
-        .drop("set")
-        .join(own, "node", "left")
+        nodes.join(own, "node", "left")
         .withColumn("shared", F.col("size") - F.zeroifnull("own"))
         .where(similarity.reached_by(F.col("shared"), F.col("size"), F.col("shared")))
-        .join(_bitmaps(elements), "node")
-    )
-
-
-def _bitmaps(elements: DataFrame) -> DataFrame:
-    """Every element flips one bit, so two sets differ in at least as many elements as bits."""
-    word = F.pmod(F.shiftright("element", 6), F.lit(len(BITMAP))).alias("word")
-    words = [F.expr(f"bit_xor(if(word = {n}, bits, 0)) AS {name}") for n, name in enumerate(BITMAP)]
-    return (
-        elements.groupBy("node", word)
-        .agg(F.expr("bit_xor(shiftleft(1L, int(element & 63))) AS bits"))
-        .groupBy("node")
-        .agg(*words)
+        .drop("own")
     )
 
 
@@ -151,20 +199,19 @@ def _links_within_crowds(nodes: DataFrame, similarity: Jaccard) -> DataFrame:
     """Hold each bucket's smaller groups against its other members, in tiles of bounded size."""
 
     def side(prefix: str, buckets: str) -> DataFrame:
-        renamed = (F.col(name).alias(f"{prefix}_{name}") for name in nodes.columns)
-        return nodes.select(F.explode(buckets).alias("bucket"), *renamed)
+        # Every pair passes through the join, so it gets few columns and no nulls to check for.
+        bounds = (f"coalesce({name}, 0) AS {prefix}_{name}" for name in ("size", "shared", *BITMAP))
+        rest = f"root AS {prefix}_root", f"struct(node, buckets, minor, content) AS {prefix}"
+        return nodes.selectExpr(f"explode({buckets}) AS bucket", *bounds, *rest)
 
     left = side("a", "minor")
     right = lookup(side("b", "buckets"), left.select("bucket").distinct(), "bucket", "semi")
-    flipped = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in BITMAP)
-    most_common = F.expr(f"least(a_shared, b_shared, (a_size + b_size - ({flipped})) div 2)")
     possible = (
         tiled_join(left, right, "bucket", SETS_PER_TILE)
         .where("a_root != b_root")
-        .where(similarity.reached_by(most_common, F.col("a_size"), F.col("b_size")))
-        .where("a_node < b_node OR NOT array_contains(b_minor, bucket)")
-        .where("array_min(array_intersect(a_buckets, b_buckets)) = bucket")
+        .where(similarity.within_reach("a_shared", "b_shared"))
+        .where("a.node < b.node OR NOT array_contains(b.minor, bucket)")
+        .where("array_min(array_intersect(a.buckets, b.buckets)) = bucket")
     )
-    # Kept out of the join, the exact check leaves the cheap bounds in generated code.
-    checked = settle(possible, "linked", similarity.links(F.col("a_content"), F.col("b_content")))
-    return checked.where("linked").select("a_root", "b_root")
+    pairs = possible.withColumns({f"{end}_content": F.col(f"{end}.content") for end in "ab"})
+    return similarity.links(pairs).select("a_root", "b_root")

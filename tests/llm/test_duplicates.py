@@ -22,6 +22,7 @@ from tests.llm.made_up import (
     runs,
     spaced_words,
 )
+from tests.traffic import WITHOUT_BROADCASTS, shuffled_bytes
 
 
 def hard_cases(size: int, changes: int) -> list[list[str]]:
@@ -57,6 +58,38 @@ def test_a_bucket_loses_no_link_even_without_likely_pairs(table, monkeypatch):
     assert {node: roots.get(node, node) for node in sets} == groups_by_brute_force(sets)
 
 
+def test_members_of_a_small_and_a_large_crowd_keep_their_links_in_both(table, monkeypatch):
+    monkeypatch.setattr(linking, "SETS_PER_TILE", 16)
+    sets = {node: {*range(5), *range(100 * node, 100 * node + 20)} for node in range(1, 40)}
+    # In the large crowd, most of node 25 is its own. Its twin is only in the small one.
+    sets |= {2: sets[1] - {0}, 39: sets[25] - {0}}
+    contents = table(zip(sets, map(list, sets.values())), "node long, content array<long>")
+    crowds = [(node, 1) for node in range(1, 30)] + [(node, 2) for node in range(25, 40)]
+    members, no_pairs = table(crowds, "node long, bucket long"), table([], "a long, b long")
+    roots = dict(similar_groups(members, no_pairs, contents, Jaccard(0.8)).collect())
+    assert roots == {2: 1, 39: 25}
+
+
+def test_a_small_crowd_is_told_apart_without_shuffling_its_elements(spark, table, configure):
+    configure(WITHOUT_BROADCASTS)
+    count, common, own = 60, 300, 800
+
+    def elements(seed):
+        places = F.sequence(F.lit(1), F.lit(common + own))
+        return F.transform(places, lambda at: F.xxhash64(at, F.when(at > common, seed)))
+
+    contents = table([(node, max(node, 1)) for node in range(count)], "node long, content long")
+    members, no_pairs = contents.selectExpr("node", "1L AS bucket"), table([], "a long, b long")
+    roots = {}
+
+    def link():
+        roots.update(similar_groups(members, no_pairs, contents, Jaccard(0.8, elements)).collect())
+
+    moved = shuffled_bytes(spark, link)
+    assert roots == {1: 0}
+    assert 0 < moved < count * own * 8
+
+
 def test_near_duplicates_equal_brute_force(table):
     borderline = prose(9, 14)
     odd = [None, "", " \n", "One", "one\t", "ÉA b", "éa B", "a b c", borderline, borderline[:12]]
