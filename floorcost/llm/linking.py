@@ -37,9 +37,12 @@ class Jaccard:
         self.elements = elements
 
     def reached_by(self, common: Column, size: Column, other_size: Column) -> Column:
-        """Whether common / (size + other_size - common) is enough, in whole numbers."""
-        weighted = common.cast("long") * (self.part + self.whole)
-        return weighted >= (size.cast("long") + other_size) * self.part
+        """Whether common / (size + other_size - common) is enough, in whole numbers.
+
+        Doubles hold these exactly, and unlike integers are not checked for overflow at every step.
+        """
+        weighted = common.cast("double") * (self.part + self.whole)
+        return weighted >= (size.cast("double") + other_size) * self.part
 
     def leeway(self, size: Column) -> Column:
         """In how many elements two sets of ``size`` may differ and still be linked."""
@@ -52,9 +55,9 @@ class Jaccard:
 
     def within_reach(self, *limits: str) -> Column:
         """Whether outlines ``a`` and ``b``, and other ``limits`` on the overlap, allow a link."""
-        flipped = " + ".join(f"bit_count(a_{word} ^ b_{word})" for word in BITMAP)
+        flipped = " + ".join(f"double(bit_count(a_{word} ^ b_{word}))" for word in BITMAP)
         sizes = F.col("a_size"), F.col("b_size")
-        by_bits = F.expr(f"shiftright(a_size + b_size - ({flipped}), 1)")
+        by_bits = F.expr(f"double(a_size) + b_size - ({flipped})") * 0.5
         return self.reached_by(F.least(*sizes, *limits), *sizes) & self.reached_by(by_bits, *sizes)
 
     def links(self, pairs: DataFrame) -> DataFrame:

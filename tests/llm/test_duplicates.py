@@ -7,7 +7,7 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from floorcost.llm import corpus, linking
+from floorcost.llm import corpus, line_dedup, linking
 from floorcost.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from floorcost.llm.linking import Jaccard, similar_groups
 from floorcost.llm.near_duplicates import find_near_duplicates, near_duplicate_groups
@@ -22,7 +22,7 @@ from tests.llm.made_up import (
     runs,
     spaced_words,
 )
-from tests.traffic import WITHOUT_BROADCASTS, shuffled_bytes
+from tests.traffic import WITHOUT_BROADCASTS, shuffled_bytes, shuffled_rows
 
 
 def hard_cases(size: int, changes: int) -> list[list[str]]:
@@ -90,6 +90,13 @@ def test_a_small_crowd_is_told_apart_without_shuffling_its_elements(spark, table
     assert 0 < moved < count * own * 8
 
 
+def test_the_threshold_is_exact_for_the_largest_sets(table):
+    size, common = 1_799_999_000, 1_599_998_000
+    overlaps = table([(common - 1, size), (common, size)], "common int, size int")
+    enough = Jaccard(0.799_999).reached_by(F.col("common"), F.col("size"), F.col("size"))
+    assert [row.common for row in overlaps.where(enough).collect()] == [common]
+
+
 def test_near_duplicates_equal_brute_force(table):
     borderline = prose(9, 14)
     odd = [None, "", " \n", "One", "one\t", "ÉA b", "éa B", "a b c", borderline, borderline[:12]]
@@ -131,6 +138,24 @@ def test_bands_find_lines_that_barely_reach_the_threshold(table):
     assert find_repeated_lines(table(documents)).count() >= 0.98 * len(documents)
 
 
+def test_unrelated_lines_are_not_shuffled_once_per_band(spark, table):
+    lines = [" ".join(prose(seed, 30)) for seed in range(2_000)]
+    documents, found = table(numbered([*lines, f"{lines[7]}!"])), []
+    moved = shuffled_rows(spark, lambda: found.extend(find_repeated_lines(documents).collect()))
+    assert [(row.doc_id, row.kept.doc_id) for row in found] == [(len(lines), 7)]
+    assert 0 < moved < 2 * len(lines)
+
+
+def test_every_shared_bucket_is_found_whether_or_not_its_lines_are_probed(table, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BUCKETS_PER_LIST", 500)
+    probed = line_dedup.LINES_PER_PROBE
+    buckets = {-5: [1, 2], 0: [1, probed], 1: [1, 2, 3], 2: [-probed, probed], 3: range(3_000)}
+    buckets |= {bucket: [bucket] for bucket in range(10, 900)}
+    rows = [(node, bucket) for bucket, nodes in buckets.items() for node in nodes]
+    shared = line_dedup._shared_buckets(table(rows, "node long, bucket long", files=3))
+    assert sorted(shared.collect()) == [(-5, True), (0, True), (1, False), (2, False), (3, False)]
+
+
 def test_texts_keep_their_other_lines_in_order(table, built_in_only):
     menu = "Home | About us | Products | Contact | Imprint"
     texts = [f"one\n\n{menu}\n", f"{menu}.\n\ntwo\n  \ntwo\nthree", f"{menu}\n\none", None, " "]

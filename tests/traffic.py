@@ -1,4 +1,4 @@
-"""How many bytes Spark shuffles for a piece of work."""
+"""How much Spark shuffles for a piece of work."""
 
 from __future__ import annotations
 
@@ -12,6 +12,14 @@ WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteBytes() for stage in _stages(spark, work))
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, work))
+
+
+def _stages(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -22,4 +30,4 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, finished = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(finished.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+    return [finished.lastStageAttempt(stage) for stage in stages]
